@@ -37,6 +37,7 @@ def advance_alarms(before: DataFrame, readings: DataFrame, master: DataFrame) ->
     carried = before.where("is_latest").select(*SERIES, "ts", "alarmed")
     rows = series_rows(readings).where(is_good()).drop("status").unionByName(carried, allowMissingColumns=True)
     alarmed = F.col("alarmed")
+    changes_state = present("run_ts") & (alarmed != holds(F.col("was_alarmed")))
     return (
         Timeline.of(rows, SERIES, ["run_ts", "ts"], spread_by=TAG)
         .keep_greatest("value")
@@ -47,7 +48,7 @@ def advance_alarms(before: DataFrame, readings: DataFrame, master: DataFrame) ->
         .look_back(was_alarmed=alarmed)
         .look_ahead(next_ts="ts")
         .with_columns(
-            event=F.when(alarmed != holds(F.col("was_alarmed")), F.when(alarmed, "raised").otherwise("cleared")),
+            event=F.when(changes_state, F.when(alarmed, "raised").otherwise("cleared")),
             is_latest=F.col("next_ts").isNull(),
         )
         .rows.where(present("event") | F.col("is_latest"))

@@ -1,12 +1,11 @@
 """Both daily reports from a stream, written when a day closes at 06:30 the next morning."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.clock import REPORT_TIME, arrived_on_time, day_of, plus_seconds, report_day
+from plumeline.functions.columns import holds
 from plumeline.operators.rows import days_of
 from plumeline.operators.time_in_state import seconds_in_state
 from plumeline.plans.daily_report import store_report
@@ -31,26 +30,21 @@ def start_daily_report(readings: DataFrame, store: Store, drain: bool = False) -
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = clock.before(batch_id)
         closed = batch.select(report_day(plus_seconds("run_ts", -REPORT_TIME)).alias("closed_day")).union(earlier)
-        was_closed = _latest_day(earlier)
-        now_closed = _latest_day(clock.save(batch_id, closed.agg(F.max("closed_day").alias("closed_day"))))
+        later = clock.save(batch_id, closed.agg(F.max("closed_day").alias("closed_day")))
+        closed_before, closed_now = (state.agg(F.max("closed_day")).first()[0] for state in (earlier, later))
+        was_closed, is_closed = (holds(F.col("day") <= last_day) for last_day in (closed_before, closed_now))
 
-        day = F.col("day")
         on_time = batch.where(arrived_on_time()).withColumns({"batch_id": F.lit(batch_id), "day": day_of("ts")})
         waiting.begin_batch(batch_id)
-        waiting.append(on_time.where(day > now_closed))
-        if now_closed > was_closed:
-            _report(waiting.read().unionByName(on_time).where((day > was_closed) & (day <= now_closed)), store)
+        waiting.append(on_time.where(~is_closed))
+        if closed_now != closed_before:
+            _report(waiting.read().unionByName(on_time).where(is_closed & ~was_closed), store)
             # Days closed by this batch keep their rows for now, in case the batch is repeated.
-            waiting.delete(day <= was_closed)
+            waiting.delete(was_closed)
 
     return start_stream(readings, handle_batch, folder, drain)
 
 
-def _latest_day(clock: DataFrame) -> date:
-    row = clock.first()
-    return row.closed_day if row and row.closed_day else date.min
-
-
 def _report(readings: DataFrame, store: Store) -> None:
     seconds = checkpoint(seconds_in_state(readings, store.tag_master.read(), ["status", "alarm"]))
     days = days_of(seconds)
