@@ -30,12 +30,13 @@ def flow_weighted_emissions(readings: DataFrame, max_age: int = 2 * HOUR) -> Dat
         .regroup(stack, ties=["is_concentration"])
         .look_back(flow=F.when(~F.col("is_concentration"), F.struct("ts", "value")))
         .rows.where(F.col("is_concentration") & (F.col("ts") <= plus_seconds("flow.ts", max_age)))
-        .groupBy(*SERIES, day_of("ts").alias("day"))
+        .groupBy(*SERIES, "station", day_of("ts").alias("day"))
         .agg(
             F.count("*").alias("points"),
             F.avg(load).alias("mean_load"),
             F.try_divide(F.sum(load), F.sum("flow.value")).alias("flow_weighted_mean"),
         )
+        .drop("station")
     )
 
 

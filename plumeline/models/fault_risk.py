@@ -67,7 +67,7 @@ def train(history: DataFrame, before: date, model_path: str) -> None:
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.001, maxIter=25),
     ]
-    Pipeline(stages=stages).fit(examples.union(neutral)).save(model_path)
+    Pipeline(stages=stages).fit(examples.union(neutral)).write().overwrite().save(model_path)
 
 
 def score(history: DataFrame, model_path: str) -> DataFrame:

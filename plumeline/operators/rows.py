@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +15,16 @@ from plumeline.functions.values import GOOD, has_status, is_waste, nan_to_null
 from plumeline.schemas import QUALITY_SPLIT
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table. The limit lets Spark see that it is one, and drop the joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def single_value(rows: DataFrame, aggregate: Column) -> Any:
+    """Run one aggregate over all of ``rows``."""
+    return rows.agg(aggregate).first()[0]
+
+
 def normalize_missing(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that there is one way to be missing."""
     floats = [field.name for field in rows.schema if isinstance(field.dataType, T.FloatType | T.DoubleType)]

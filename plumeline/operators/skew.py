@@ -15,35 +15,37 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_of
 
-SLICE_ROWS_SETTING = "spark.plumeline.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 2_000_000
+# A key is crowded if it would fill half a shuffle partition, but that limit is kept within these
+# numbers of rows: a smaller key isn't worth splitting, and a larger one shouldn't be left to one task.
+CROWDED_ROWS_RANGE = (200_000, 2_000_000)
+CROWDED_ROWS_SETTING = "spark.plumeline.crowdedRows"
 
-# No input is cut into more slices than this, which bounds all that is collected or broadcast here.
-MAX_SLICES = 100_000
+# The limit rises until at most this many keys can exceed it, which bounds what is collected or broadcast.
+MAX_CROWDED_KEYS = 50_000
 
-_COUNTED_PER_SLICE = 100
+_SLICES_PER_LIMIT = 4
+_COUNTED_PER_LIMIT = 100
 _SORTED_PER_SLICE = 20
 _SEED = 7
 
 
 @dataclass(frozen=True)
 class Crowding:
-    """Which values of ``keys`` hold more than ``slice_rows`` rows.
+    """Which values of ``keys`` hold more than ``limit`` rows.
 
     Keys are known by their hash. If two collide, a quiet key is treated as crowded, which is harmless.
     """
 
     keys: tuple[str, ...]
-    slice_rows: int
+    limit: int
     hashes: DataFrame | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
         """Count a sample of ``rows``. This runs a job, so pass a scan or a checkpoint."""
         spark = rows.sparkSession
-        least, most = _slice_limits(spark)
-        fraction = min(1.0, _COUNTED_PER_SLICE / least)
+        least, most = _limit_range(spark)
+        fraction = min(1.0, _COUNTED_PER_LIMIT / least)
         heaviest = (
             rows.sample(fraction, _SEED)
             .select(F.xxhash64(*keys).alias("key_hash"))
@@ -51,15 +53,15 @@ class Crowding:
             .count()
             .where(F.col("count") > least * fraction)
             .orderBy(F.desc("count"))
-            .take(MAX_SLICES + 1)
+            .take(MAX_CROWDED_KEYS + 1)
         )
         estimates = {key_hash: count / fraction for key_hash, count in heaviest}
         total = estimates.pop(None, 0)
         half_a_partition = total / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = int(max(least, min(half_a_partition, most), total / MAX_SLICES))
-        crowded = [key_hash for key_hash, size in estimates.items() if size > slice_rows]
+        limit = int(max(least, min(half_a_partition, most), total / MAX_CROWDED_KEYS))
+        crowded = [key_hash for key_hash, size in estimates.items() if size > limit]
         hashes = spark.createDataFrame(pa.table({"_key_hash": crowded})) if crowded else None
-        return cls(tuple(keys), slice_rows, hashes)
+        return cls(tuple(keys), limit, hashes)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of quiet keys and those of crowded keys; the latter is None if there are none."""
@@ -69,26 +71,22 @@ class Crowding:
         return rows.join(hashes, self._matches(), "left_anti"), rows.join(hashes, self._matches(), "left_semi")
 
     def number_slices(self, crowded: DataFrame, position: Column, name: str) -> DataFrame:
-        """Cut each crowded key along ``position`` into ranges of about ``slice_rows`` rows.
+        """Cut each crowded key along ``position`` into ranges well below the limit.
 
         Column ``name`` gets the number of the range. The cuts are quantiles, not fixed periods, so a
         burst is spread as evenly as a steady feed.
         """
-        sample = crowded.sample(min(1.0, _SORTED_PER_SLICE / self.slice_rows), _SEED)
-        stride = min(_SORTED_PER_SLICE, self.slice_rows)
+        slice_rows = max(1, self.limit // _SLICES_PER_LIMIT)
+        stride = min(_SORTED_PER_SLICE, slice_rows)
+        sample = crowded.sample(stride / slice_rows, _SEED)
         quantiles = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % stride == 0)
         cuts = sample.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).agg(quantiles.alias("_cuts"))
         # Fixed here, so that a task that is run again sees the same cuts as its first attempt.
         fixed = cuts.toArrow()
         most_cuts = max((len(key_cuts) for key_cuts in fixed["_cuts"]), default=0)
         cuts = crowded.sparkSession.createDataFrame(fixed, cuts.schema)
-
-        numbered = crowded.join(F.broadcast(cuts), self._matches(), "left").withColumn(name, F.lit(0))
-        for bit in reversed(range(most_cuts.bit_length())):
-            probe = F.col(name) + (1 << bit)
-            passed = F.get("_cuts", probe - 1) < position
-            numbered = numbered.withColumn(name, F.when(passed, probe).otherwise(F.col(name)))
-        return numbered.drop("_key_hash", "_cuts")
+        joined = crowded.join(F.broadcast(cuts), self._matches(), "left")
+        return _count_lesser(joined, "_cuts", most_cuts, position, name).drop("_key_hash", "_cuts")
 
     def _matches(self) -> Column:
         return F.xxhash64(*self.keys) == F.col("_key_hash")
@@ -110,6 +108,16 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(theirs, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), "left_anti")
 
 
-def _slice_limits(spark: SparkSession) -> tuple[int, int]:
-    fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
-    return (int(fixed), int(fixed)) if fixed else (MIN_SLICE_ROWS, MAX_SLICE_ROWS)
+def _count_lesser(rows: DataFrame, array: str, max_size: int, value: Column, name: str) -> DataFrame:
+    """Add how many items of a sorted ``array`` are less than ``value``: a binary search, unrolled for codegen."""
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_size.bit_length())):
+        probe = F.col(name) + (1 << bit)
+        rows = rows.withColumn(name, F.when(F.get(array, probe - 1) < value, probe).otherwise(F.col(name)))
+    # The optimizer can't see through an explode. If it could, it would inline each step into the next.
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
+def _limit_range(spark: SparkSession) -> tuple[int, int]:
+    fixed = spark.conf.get(CROWDED_ROWS_SETTING, None)
+    return (int(fixed), int(fixed)) if fixed else CROWDED_ROWS_RANGE

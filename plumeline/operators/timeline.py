@@ -78,7 +78,7 @@ class Timeline:
     def lookup(self, dimension: DataFrame, how: str = "left") -> "Timeline":
         """Add the columns of a table that has one row for each value of the ``spread_by`` keys.
 
-        Its rows for crowded keys, at most ``MAX_SLICES``, are broadcast; the rest meet the quiet
+        Its rows for crowded keys, at most ``MAX_CROWDED_KEYS``, are broadcast; the rest meet the quiet
         rows where those already are.
         """
         on = list(self.crowding.keys)
@@ -94,7 +94,7 @@ class Timeline:
 
         def last_in_sort(rows: DataFrame) -> DataFrame:
             position = _position(self.order)
-            following = F.lead(position).over(Window.partitionBy(*self.keys).orderBy(*self.order, *rank))
+            following = F.lead(position).over(self._within_key(*rank))
             return rows.withColumn("_last", ~position.eqNullSafe(following)).where("_last").drop("_last")
 
         def combined_before_shuffle(rows: DataFrame) -> DataFrame:
@@ -206,8 +206,10 @@ class Timeline:
     def _position_if_present(self, name: str) -> Column:
         return F.when(F.col(name).isNotNull(), _position(self.order))
 
-    def _within_key(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self.order)
+    def _within_key(self, *ties: str) -> WindowSpec:
+        """The shuffle keys come first, so that a merge join on them finds the rows sorted already."""
+        keys = dict.fromkeys([*self.crowding.keys, *self.keys])
+        return Window.partitionBy(*keys).orderBy(*self.order, *ties)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE).orderBy(*self.order)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import arrived_on_time
-from plumeline.operators.rows import conform, days_of, on_days, stack
+from plumeline.functions.columns import or_zero
+from plumeline.operators.rows import conform, days_of, on_days, single_value, stack
 from plumeline.operators.time_in_state import REPORT_KEYS, seconds_in_state, whole_minutes
 from plumeline.plans.run_log import RunLog, utc_now
 from plumeline.session import checkpoint
@@ -47,13 +48,13 @@ def backfill_report(readings: DataFrame, master: DataFrame, store: Store, state:
 
 def report_new_batches(store: Store) -> None:
     """Rebuild both reports for the days that gained rows since this was last done."""
-    reported = store.reported_batches.read().agg(F.max("batch_id")).first()[0] or 0
-    applied = store.applied_runs.read().agg(F.max("batch_id")).first()[0] or 0
+    latest = or_zero(F.max("batch_id"))
+    reported, applied = (single_value(table.read(), latest) for table in (store.reported_batches, store.applied_runs))
     if applied > reported:
         readings = store.readings.read()
         days = days_of(readings.where(F.col("batch_id") > reported))
         run_daily_report(readings, store.tag_master.read(), store, days=days)
-        store.reported_batches.append(store.spark.range(applied, applied + 1, numPartitions=1).toDF("batch_id"))
+        store.reported_batches.append(store.spark.range(reported + 1, applied + 1, numPartitions=1).toDF("batch_id"))
 
 
 def refresh_late_days(readings: DataFrame, master: DataFrame, store: Store, state: str = "status") -> DataFrame:

@@ -7,13 +7,15 @@ can be repeated, so a job that is stopped anywhere picks up without losing or do
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import midnight, time_literal
+from plumeline.functions.columns import or_zero
 from plumeline.operators.polls import Batch, assemble_batch
-from plumeline.operators.rows import days_of, on_days, union_readings_waste
+from plumeline.operators.rows import days_of, no_rows, on_days, single_value, union_readings_waste
 from plumeline.operators.skew import lookup, without_keys
 from plumeline.plans.exports import export_batch, write_snapshots
 from plumeline.plans.maintenance import (
@@ -24,6 +26,7 @@ from plumeline.plans.maintenance import (
     upsert_master,
 )
 from plumeline.plans.run_log import RunLog, utc_now
+from plumeline.schemas import TAG_CONFIG
 from plumeline.session import checkpoint
 from plumeline.sources.inputs import InputFolder
 from plumeline.sources.store import Store
@@ -44,62 +47,76 @@ class IngestOptions:
 
 
 def run_ingest(
-    landing: InputFolder, store: Store, options: IngestOptions = IngestOptions(), today: date | None = None
+    landing: InputFolder,
+    store: Store,
+    options: IngestOptions = IngestOptions(),
+    today: date | None = None,
+    landed: DataFrame | None = None,
 ) -> None:
-    """Apply the runs in the landing folder that the store hasn't seen. The log is filed under ``today``."""
-    ingest_rows(landing.read("landed"), landing, store, options, today)
+    """Apply the runs and tag settings in the landing folder that the store hasn't seen.
 
-
-def ingest_rows(
-    landed: DataFrame, landing: InputFolder, store: Store, options: IngestOptions, today: date | None = None
-) -> None:
-    """Apply the whole runs in ``landed``, and the tag settings in the landing folder."""
+    A stream passes the ``landed`` rows of its batch, which saves looking through the older ones. The
+    log is filed under ``today``.
+    """
     with RunLog(store, JOB_NAME, today or utc_now().date()) as log:
         with log.step("find_new_runs", file=landing.root.path):
-            new_rows, batch_id = _new_runs(landed, store)
-        steps = {"update_master": lambda: _update_master(landing, store)}
-        if new_rows is None:
-            log.run_steps(**steps)
+            waiting = _waiting_runs(landing.read("landed") if landed is None else landed, store)
+        if waiting is None:
+            log.run_steps(update_master=lambda: _update_master(landing, store))
             return
 
+        batch_id = waiting.batch_id
         with log.step("assemble_batch"):
             store.readings.begin_batch(batch_id)
-            batch = assemble_batch(new_rows)
+            batch = assemble_batch(waiting.rows)
             if options.store_once:
                 batch = replace(batch, readings=checkpoint(_unseen_readings(batch.readings, store)))
         if options.single_table:
-            steps["store_rows"] = lambda: _store_together(store, batch, batch_id)
+            storing = {"store_rows": lambda: _store_together(store, batch, batch_id)}
         else:
-            steps["store_readings"] = lambda: store.readings.append(as_stored_readings(batch.readings, batch_id))
-            steps["store_waste"] = lambda: replace_waste_months(store, batch.waste)
+            storing = {
+                "store_readings": lambda: store.readings.append(as_stored_readings(batch.readings, batch_id)),
+                "store_waste": lambda: replace_waste_months(store, batch.waste),
+            }
         rejected = batch.rejected.withColumn("batch_id", F.lit(batch_id))
         log.run_steps(
-            **steps,
+            **storing,
+            update_master=lambda: _update_master(landing, store),
             quarantine=lambda: store.rejected_landed.overwrite_partitions(rejected),
             snapshot_batch=lambda: _snapshot_batch(store, batch),
             export_batch=lambda: export_batch(store, batch, batch_id),
         )
         with log.step("mark_applied"):
-            store.applied_runs.append(new_rows.select("run_ts", F.lit(batch_id).alias("batch_id")).distinct())
+            store.applied_runs.append(waiting.rows.select("run_ts", F.lit(batch_id).alias("batch_id")).distinct())
+
+
+class _Waiting(NamedTuple):
+    rows: DataFrame
+    batch_id: int
 
 
-def _new_runs(landed: DataFrame, store: Store) -> tuple[DataFrame | None, int]:
-    """The rows of runs that are not applied yet, if any, and the number of the batch that they form."""
+def _waiting_runs(landed: DataFrame, store: Store) -> _Waiting | None:
+    """The rows of runs that are not applied yet, and the number of the batch that they form."""
     applied = store.applied_runs.read()
-    batch_id = (applied.agg(F.max("batch_id")).first()[0] or 0) + 1
-    waiting = landed.join(applied, "run_ts", "left_anti")
-    first_run = waiting.agg(F.min("run_ts")).first()[0]
+    rows = landed.join(applied, "run_ts", "left_anti")
+    first_run = single_value(rows, F.min("run_ts"))
     if first_run is None:
-        return None, batch_id
+        return None
     # The bound changes no result, but lets every later scan skip the files of older runs.
-    return waiting.where(F.col("run_ts") >= time_literal(first_run)), batch_id
+    rows = rows.where(F.col("run_ts") >= time_literal(first_run))
+    return _Waiting(rows, single_value(applied, or_zero(F.max("batch_id"))) + 1)
 
 
 def _unseen_readings(readings: DataFrame, store: Store) -> DataFrame:
-    """The first row for each key that the store lacks. Only the days in question are searched."""
+    """The first row for each key that the store lacks.
+
+    A batch is far smaller than the days that it touches, so those are first narrowed by the batch's hashes.
+    """
     first = readings.groupBy(*READING_KEY).agg(F.min(F.struct("run_ts", "status", "value")).alias("first"))
-    stored_keys = on_days(store.readings.read(), days_of(readings)).select(*READING_KEY).distinct()
-    return without_keys(first.select(*READING_KEY, "first.*"), stored_keys, READING_KEY)
+    key_hash = F.xxhash64(*READING_KEY).alias("key_hash")
+    stored = on_days(store.readings.read(), days_of(readings)).select(*READING_KEY, key_hash)
+    candidates = lookup(stored, readings.select(key_hash).distinct(), ["key_hash"], "left_semi").distinct()
+    return without_keys(first.select(*READING_KEY, "first.*"), candidates, READING_KEY)
 
 
 def _store_together(store: Store, batch: Batch, batch_id: int) -> None:
@@ -113,9 +130,20 @@ def _store_together(store: Store, batch: Batch, batch_id: int) -> None:
 
 
 def _update_master(landing: InputFolder, store: Store) -> None:
-    if landing.has("tag_config"):
-        upsert_master(store, landing.read("tag_config"))
+    """Apply the settings from the earliest unseen run on, so that a late delivery can't undo a newer one.
+
+    Edits are rare. Without any, the master is rewritten only once, which tidies a freshly loaded one.
+    """
+    settings = landing.read("tag_config") if landing.has("tag_config") else no_rows(store.spark, TAG_CONFIG)
+    unseen = settings.select("run_ts").subtract(store.applied_settings.read())
+    first_run = single_value(unseen, F.min("run_ts"))
+    if first_run is not None:
+        settings = settings.where(F.col("run_ts") >= time_literal(first_run))
+    elif store.applied_settings.location.exists():
+        return
+    upsert_master(store, settings)
     write_snapshots(store, master=store.tag_master.read())
+    store.applied_settings.append(unseen)
 
 
 def _snapshot_batch(store: Store, batch: Batch) -> None:

@@ -106,7 +106,7 @@ def replace_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jdbc_append(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The database table ``run_log`` after the log rows of all runs were appended to it."""
-    database = database or Database.from_settings(spark)
+    database = database or Database.from_settings(spark, or_in_memory=True)
     database.append(log_rows(read_input(spark, data_dir, "step_outcomes")), "run_log")
     return database.read("run_log", "processing_ts")
 

@@ -62,7 +62,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
     All of them end before the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()

@@ -1,7 +1,7 @@
 """Reading and appending to a relational database over JDBC. The caller supplies the connection."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -14,6 +14,7 @@ from plumeline.session import runs_locally
 SETTINGS_PREFIX = "spark.plumeline.jdbc."
 
 _BATCH_ROWS = 10_000
+_FILL_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -25,10 +26,10 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_in_memory: bool = False) -> "Database":
         """The database named by the session's ``spark.plumeline.jdbc.url`` and its sibling settings.
 
-        A local session without one gets a new in-memory database, which only this process can see.
+        For a trial, a local session can do with a new in-memory database, which only this process sees.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -37,7 +38,7 @@ class Database:
         }
         if "url" in options:
             return cls(spark, options.pop("url"), options)
-        if not runs_locally(spark):
+        if not (or_in_memory and runs_locally(spark)):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
@@ -47,21 +48,35 @@ class Database:
         The outer ranges are open and the first takes the nulls, so each row is in exactly one.
         """
         options = {"preferTimestampNTZ": "true", "fetchsize": str(_BATCH_ROWS), **self.options}
+        if self.url.startswith("jdbc:derby:"):
+            # Spark stores text in Derby as CLOB, which Derby refuses to compare.
+            options["pushDownPredicate"] = "false"
         predicates = self._time_ranges(table, time_column, slices) if time_column else None
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
-    def append(self, rows: DataFrame, table: str, connections: int = 8) -> None:
+    def append(self, rows: DataFrame, table: str, replacing: Sequence[str] = (), connections: int = 8) -> None:
         """Add all of ``rows`` to ``table`` or none, creating it if need be.
 
+        Stored rows that agree with a new row in the ``replacing`` columns are deleted in the same
+        transaction. With a key that is an upsert; with ``day`` it replaces whole days.
+
         Each task commits on its own, so the tasks fill a staging table and one statement moves it over.
         """
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(map(self._quoted, rows.columns))
+        statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"]
+        if replacing:
+            agree = " AND ".join(
+                f"(staged.{key} = {table}.{key} OR staged.{key} IS NULL AND {table}.{key} IS NULL)"
+                for key in map(self._quoted, replacing)
+            )
+            statements.insert(0, f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {agree})")
+
         self.load(rows.limit(0), table)
         self.load(rows.limit(0), staging)
-        columns = ", ".join(self._quoted(name) for name in rows.columns)
         try:
-            self.load(rows, staging, connections)
-            self.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            self._fill_exactly(rows, staging, connections)
+            self.execute(*statements)
         finally:
             self.execute(f"DROP TABLE {staging}")
 
@@ -70,10 +85,21 @@ class Database:
         options = {"batchsize": str(_BATCH_ROWS), "numPartitions": str(connections), **self.options}
         normalize_missing(rows).write.jdbc(self.url, table, mode="append", properties=options)
 
-    def execute(self, statement: str) -> None:
-        """Run one statement in its own transaction."""
-        with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def _fill_exactly(self, rows: DataFrame, staging: str, connections: int) -> None:
+        """An executor that is lost just after its commit has its rows inserted twice. Counting shows that."""
+        expected = rows.count()
+        for _ in range(_FILL_ATTEMPTS):
+            self.load(rows, staging, connections)
+            if self.read(f"(SELECT COUNT(*) AS filled FROM {staging}) counted").first()[0] == expected:
+                return
+            self.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"{staging} did not receive exactly {expected} rows in {_FILL_ATTEMPTS} attempts")
 
     def _time_ranges(self, table: str, time_column: str, slices: int) -> list[str] | None:
         """Spark can derive such ranges itself, but not for timestamps without a zone."""
@@ -90,12 +116,17 @@ class Database:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _transaction(self) -> Iterator:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
+            connection.setAutoCommit(False)
             yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumeline import schemas
-from plumeline.schemas import COUNT, DATE, TEXT, extend
+from plumeline.schemas import COUNT, DATE, TEXT, TIME, extend
 from plumeline.session import scratch_folder
 from plumeline.sources.csv_files import LOSSLESS_CSV
 from plumeline.sources.files import Location
@@ -31,6 +31,7 @@ class Store:
         self.tag_master = Table(root, "tag_master", schemas.TAG_MASTER)
         self.configuration = Table(root, "configuration", schemas.CONFIGURATION)
         self.applied_runs = Table(root, "applied_runs", schemas.APPLIED_RUNS)
+        self.applied_settings = Table(root, "applied_settings", schemas.columns(run_ts=TIME))
         self.reported_batches = Table(root, "reported_batches", schemas.columns(batch_id=COUNT))
         self.waste_revisions = Table(root, "waste_revisions", schemas.WASTE_REVISIONS, ["month_end"])
 

@@ -7,7 +7,7 @@ short, readers see the staged rows and the next writer completes it. One writer
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.functions.columns import holds
+from plumeline.operators.rows import no_rows
 from plumeline.operators.skew import without_keys
 from plumeline.sources.files import Location, OwnFolder
 
@@ -109,7 +110,7 @@ class Table:
             (staged / "rows").move_to(self.location)
         staged.discard(first=_READY)
 
-    def merge(self, incoming: DataFrame, combine) -> None:
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``."""
         partitions = self._partitions_of(incoming)
         if partitions != []:
@@ -177,7 +178,7 @@ class Table:
         return rows.select(self.schema.names).to(self.schema)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def _partition_name(self) -> Column:
         (column,) = self.partition_by

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.clock import REPORT_TIME, arrived_on_time, day_of, plus_seconds, report_day
 from plumeline.functions.columns import holds
-from plumeline.operators.rows import days_of
+from plumeline.operators.rows import days_of, single_value
 from plumeline.operators.time_in_state import seconds_in_state
 from plumeline.plans.daily_report import store_report
 from plumeline.schemas import COUNT, DATE, READINGS, columns, extend
@@ -31,7 +31,7 @@ def start_daily_report(readings: DataFrame, store: Store, drain: bool = False) -
         earlier = clock.before(batch_id)
         closed = batch.select(report_day(plus_seconds("run_ts", -REPORT_TIME)).alias("closed_day")).union(earlier)
         later = clock.save(batch_id, closed.agg(F.max("closed_day").alias("closed_day")))
-        closed_before, closed_now = (state.agg(F.max("closed_day")).first()[0] for state in (earlier, later))
+        closed_before, closed_now = (single_value(state, F.max("closed_day")) for state in (earlier, later))
         was_closed, is_closed = (holds(F.col("day") <= last_day) for last_day in (closed_before, closed_now))
 
         on_time = batch.where(arrived_on_time()).withColumns({"batch_id": F.lit(batch_id), "day": day_of("ts")})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeline.plans.ingest import IngestOptions, ingest_rows
+from plumeline.plans.ingest import IngestOptions, run_ingest
 from plumeline.sources.inputs import InputFolder
 from plumeline.sources.store import Store
 from plumeline.streaming.runner import start_stream
@@ -17,6 +17,6 @@ def start_ingest(landing: InputFolder, store: Store, drain: bool = False) -> Str
     """
 
     def handle_batch(landed: DataFrame, _: int) -> None:
-        ingest_rows(landed, landing, store, IngestOptions(store_once=True))
+        run_ingest(landing, store, IngestOptions(store_once=True), landed=landed)
 
     return start_stream(landing.stream("landed"), handle_batch, store.stream_folder("ingest"), drain)

@@ -22,6 +22,7 @@ from plumeline.functions.clock import (
 from plumeline.functions.values import BAD, has_status, in_alarm, is_good
 from plumeline.operators.master import with_threshold
 from plumeline.operators.points import series_rows
+from plumeline.operators.rows import single_value
 from plumeline.schemas import COUNT, SERIES, TEXT, TIME, columns
 from plumeline.session import checkpoint
 from plumeline.sources.store import Store
@@ -71,7 +72,7 @@ def advance_presence(before: DataFrame, readings: DataFrame, master: DataFrame)
         )
     )
     presence = marked.unionByName(before)
-    oldest_open = before.agg(_block(_first_window(plus_seconds(F.max("run_ts"), -ALLOWED_DELAY)))).first()[0]
+    oldest_open = single_value(before, _block(_first_window(plus_seconds(F.max("run_ts"), -ALLOWED_DELAY))))
     if oldest_open is not None:
         presence = presence.where(F.col("block") >= oldest_open)
     return presence.groupBy(*SERIES, "block").agg(

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.clock import DAY, day_of, plus_seconds, time_literal, week_start
 from plumeline.operators.points import series_rows
+from plumeline.operators.rows import single_value
 from plumeline.operators.timeline import Timeline
 from plumeline.schemas import FLAG, SERIES, SILENCE_ALERTS, extend
 from plumeline.sources.store import Store
@@ -39,7 +40,7 @@ def advance_silences(before: DataFrame, readings: DataFrame, patience: int) -> D
     """Each sensor's running silence, which is its state, and the overdue ones that this batch ended."""
     running = before.where(F.col("resumed_ts").isNull()).select(*SERIES, "last_heard_ts", "overdue")
     heard = running.union(series_rows(readings).select(*SERIES, "run_ts", F.lit(False)))
-    now = heard.agg(F.max("last_heard_ts")).first()[0]
+    now = single_value(heard, F.max("last_heard_ts"))
     if now is None:
         return before
     return (

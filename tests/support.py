@@ -1,6 +1,8 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -14,12 +16,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumeline.schemas import INPUTS
+from plumeline.sources.table import Table
 
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def at(text: str) -> datetime:
     """``"10:20"`` is that time on 15 January 2024; anything with a date is taken as written."""
     return datetime.fromisoformat(text if "-" in text else f"2024-01-15 {text}")
@@ -76,3 +94,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             same = pc.equal(ours, theirs).fill_null(True).to_numpy()
         differing = np.flatnonzero(~same | pc.not_equal(ours.is_null(), theirs.is_null()).to_numpy())[:3]
         assert not len(differing), f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+
+
+def data_files(table: Table) -> set[str]:
+    """Spark names every file anew, so an unchanged set means that nothing was rewritten."""
+    return {str(file) for file in Path(table.location.path).rglob("part-*")}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_, **__):
+    raise Stopped("made-up stop")
