@@ -6,7 +6,7 @@ cause that explains a symptom takes it:
 * ``plant_link``: most polls of the plant failed, or a plant with several stations delivered nothing.
   It explains the silences that are centred in it and not much longer than it.
 * ``station``: overlapping symptoms on several of a station's sensors, and on more than half of them.
-* ``sensor``: whatever remains, one incident per sensor.
+* ``sensor``: whatever remains, one incident per tag.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from plumeline.functions.clock import POLL_INTERVAL, day_of, floor_time, micros_
 from plumeline.functions.columns import or_zero, present
 from plumeline.functions.text import station_of
 from plumeline.functions.values import BAD, has_status
-from plumeline.operators.intervals import find_holes, label_overlaps
+from plumeline.operators.intervals import find_holes, label_overlaps, mark_holes
 from plumeline.operators.points import points, series_rows
 from plumeline.operators.rows import stack
 from plumeline.operators.skew import lookup
@@ -64,10 +64,11 @@ def _station_sizes(readings: DataFrame) -> DataFrame:
 
 
 def _sensor_symptoms(readings: DataFrame) -> DataFrame:
+    line = points(readings).look_ahead(repaired_ts=F.when(~has_status(BAD), F.col("ts")))
+    suspect = checkpoint(mark_holes(line).rows.where(has_status(BAD) | F.col("is_hole")))
+    silences = suspect.where("is_hole").select(*SERIES, "start_ts", "end_ts", "gap", "usual_gap")
     bad_spells = (
-        points(readings)
-        .look_ahead(repaired_ts=F.when(~has_status(BAD), F.col("ts")))
-        .rows.where(has_status(BAD))
+        suspect.where(has_status(BAD))
         .groupBy(*SERIES, "repaired_ts")
         .agg(
             F.min("ts").alias("start_ts"),
@@ -76,7 +77,7 @@ def _sensor_symptoms(readings: DataFrame) -> DataFrame:
         )
         .drop("repaired_ts")
     )
-    return stack("kind", bad_spell=bad_spells, silence=find_holes(readings, SERIES, "ts")).select("*", _station())
+    return stack("kind", bad_spell=bad_spells, silence=silences).select("*", _station())
 
 
 def _link_failures(readings: DataFrame, outcomes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _link_failures(readings: DataFrame, outcomes: DataFrame, stations: DataFrame
         .withColumn("end_ts", plus_seconds("start_ts", POLL_INTERVAL))
     )
     large_plants = stations.groupBy("plant").count().where(F.col("count") > 1)
-    deliveries = checkpoint(readings.select("plant", "run_ts").distinct().join(large_plants, "plant", "left_semi"))
+    deliveries = checkpoint(readings.select("plant", "run_ts").distinct().join(large_plants, "plant"))
     evidence = checkpoint(stack("kind", polls=failed_slots, hole=find_holes(deliveries, ["plant"], "run_ts")))
     return (
         label_overlaps(evidence, ["plant"], ["kind"], "opened")

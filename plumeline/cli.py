@@ -5,12 +5,12 @@ import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from plumeline.functions.clock import time_literal
 from plumeline.functions.values import EMISSION_TYPE
 from plumeline.operators.polls import assemble_batch
-from plumeline.operators.rows import days_between, on_days
+from plumeline.operators.rows import days_between
 from plumeline.plans import daily_report, exports, maintenance
 from plumeline.plans.ingest import IngestOptions, run_ingest
 from plumeline.plans.run_log import utc_now
@@ -72,13 +72,13 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.new_batches:
         daily_report.report_new_batches(store)
     else:
-        daily_report.run_daily_report(store.readings.read(), store.tag_master.read(), store, args.run_time, _days(args))
+        daily_report.run_daily_report(store, args.run_time, _days(args))
 
 
 def refresh_late(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair both reports for days whose readings came after their morning run."""
     store = _store(spark, args)
-    readings = _on_chosen_days(store.readings.read(), args)
+    readings = store.readings.read(_days(args))
     for state in ("status", "alarm"):
         daily_report.refresh_late_days(readings, store.tag_master.read(), store, state).groupBy("change").count().show()
 
@@ -87,7 +87,7 @@ def sync_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace days of both reports in the database that the spark.plumeline.jdbc.* settings name."""
     store, database = _store(spark, args), Database.from_settings(spark)
     for name, table in {"tag_health": store.tag_health, "tag_alarm": store.tag_alarm}.items():
-        database.append(_on_chosen_days(table.read(), args), name, replacing=["day"])
+        database.append(table.read(_days(args)), name, replacing=["day"])
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,8 +113,9 @@ def delete_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop resent copies from the stored readings and merge small files."""
-    summary = maintenance.compact_readings(_store(spark, args), _days(args))
-    summary.groupBy().sum("rows_before", "rows_after").show()
+    store = _store(spark, args)
+    maintenance.compact_readings(store, _days(args)).groupBy().sum("rows_before", "rows_after").show()
+    maintenance.compact_records(store)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,7 +191,3 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _days(args: argparse.Namespace) -> list[date] | None:
     return days_between(*args.days) if args.days else None
-
-
-def _on_chosen_days(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
-    return on_days(rows, _days(args)) if args.days else rows

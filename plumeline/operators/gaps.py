@@ -1,6 +1,7 @@
 """For every single reading, how long ago the one before it was."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,18 +32,16 @@ def feed_gaps(readings: DataFrame) -> DataFrame:
 def _with_previous_ts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``prev_ts`` within each day and ``keys``.
 
-    No cut can separate identical rows, so those of a crowded key are counted instead of sorted. Only
+    No cut can separate identical rows, so where they pile up they are counted instead of sorted. Only
     one of them has an earlier row to find; the others follow their twin at no distance.
     """
-    dated = rows.where(present("ts")).withColumn("day", day_of("ts"))
-    line = Timeline.of(dated, [*keys, "day"], order).map(
-        lambda quiet: quiet.withColumn("count", F.lit(1)), lambda crowded: crowded.groupBy(crowded.columns).count()
-    )
-    distinct = line.look_back(prev_ts="ts").rows.select(*rows.columns, "prev_ts")
-    if line.crowded is None:
-        return distinct
-    twins = line.crowded.select(*rows.columns, F.col("ts").alias("prev_ts"), (F.col("count") - 1).alias("times"))
-    return distinct.unionByName(_repeat(twins.where(F.col("times") > 0)))
+    line = Timeline.of(rows.where(present("ts")).withColumn("day", day_of("ts")), [*keys, "day"], order)
+    if not line.piled:
+        return line.look_back(prev_ts="ts").rows.select(*rows.columns, "prev_ts")
+    counted = line.crowded.groupBy(line.crowded.columns).count()
+    originals = replace(line, crowded=counted.drop("count")).look_back(prev_ts="ts").rows
+    twins = counted.select(*rows.columns, F.col("ts").alias("prev_ts"), (F.col("count") - 1).alias("times"))
+    return originals.select(*rows.columns, "prev_ts").union(_repeat(twins.where(F.col("times") > 0)))
 
 
 def _repeat(rows: DataFrame) -> DataFrame:

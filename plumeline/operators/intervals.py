@@ -21,19 +21,20 @@ USUAL_GAPS_PER_HOLE = 3
 
 
 def find_holes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The gaps between a key's distinct times that are long both absolutely and for that key.
+    """The holes between each key's distinct times, with the columns of :func:`mark_holes`."""
+    times = rows.where(present(*keys, time)).select(*keys, time)
+    return mark_holes(Timeline.of(times, keys, [time]).keep_greatest()).rows.where("is_hole")
+
+
+def mark_holes(line: Timeline) -> Timeline:
+    """Describe the gap before each row, which ``is_hole`` if it is long both absolutely and for its key.
 
     ``gap`` and ``usual_gap``, the key's lower median, are in microseconds.
     """
-    times = rows.where(present(*keys, time)).select(*keys, F.col(time).alias("end_ts"))
-    gaps = (
-        Timeline.of(times, keys, ["end_ts"])
-        .keep_greatest()
-        .look_back(start_ts="end_ts")
-        .with_columns(gap=micros_between("start_ts", "end_ts"))
-    )
+    (time,) = line.order
+    gaps = line.look_back(start_ts=time).with_columns(end_ts=F.col(time), gap=micros_between("start_ts", time))
     limit = F.greatest(F.col("usual_gap") * USUAL_GAPS_PER_HOLE, F.lit(MIN_HOLE * MICROS_PER_SECOND))
-    return with_median(gaps, "gap", "usual_gap", lower=True).rows.where(F.col("gap") > limit)
+    return with_median(gaps, "gap", "usual_gap", lower=True).with_columns(is_hole=F.col("gap") > limit)
 
 
 def label_overlaps(intervals: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str) -> DataFrame:

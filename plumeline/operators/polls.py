@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import parse_landed_time, previous_month_end
+from plumeline.functions.clock import day_of, parse_landed_time, previous_month_end
 from plumeline.functions.columns import present
 from plumeline.functions.values import finite, is_waste, nan_to_null
 from plumeline.operators.master import with_plant_labels
@@ -63,6 +63,11 @@ def runs_with_waste(landed: DataFrame) -> DataFrame:
     return landed.groupBy("run_ts").agg(F.bool_or(is_waste()).alias("has_waste"))
 
 
+def days_by_run(landed: DataFrame) -> DataFrame:
+    """Each run with every ``day`` for which it brings readings. Its other rows give a null day."""
+    return landed.select("run_ts", F.when(~is_waste(), day_of(parse_landed_time("ts"))).alias("day")).distinct()
+
+
 def superseding_polls(stored: DataFrame, polled: DataFrame) -> DataFrame:
     """The rows of each month's latest poll, unless the stored month came from a later run still."""
     poll = ["month_end", "run_ts"]

@@ -67,29 +67,53 @@ class Crowding:
         """The rows of quiet keys and those of crowded keys; the latter is None if there are none."""
         if self.hashes is None:
             return rows, None
-        hashes = F.broadcast(self.hashes)
-        return rows.join(hashes, self._matches(), "left_anti"), rows.join(hashes, self._matches(), "left_semi")
+        hashes, matches = F.broadcast(self.hashes), _has_hash(self.keys)
+        return rows.join(hashes, matches, "left_anti"), rows.join(hashes, matches, "left_semi")
 
-    def number_slices(self, crowded: DataFrame, position: Column, name: str) -> DataFrame:
+    def cut(self, crowded: DataFrame, position: Column) -> "Cuts":
         """Cut each crowded key along ``position`` into ranges well below the limit.
 
-        Column ``name`` gets the number of the range. The cuts are quantiles, not fixed periods, so a
-        burst is spread as evenly as a steady feed.
+        The cuts are quantiles of a sample, not fixed periods, so a burst is spread as evenly as a steady
+        feed. They are fixed here, so that a task that is run again sees the same as its first attempt.
         """
         slice_rows = max(1, self.limit // _SLICES_PER_LIMIT)
         stride = min(_SORTED_PER_SLICE, slice_rows)
-        sample = crowded.sample(stride / slice_rows, _SEED)
         quantiles = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % stride == 0)
-        cuts = sample.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).agg(quantiles.alias("_cuts"))
-        # Fixed here, so that a task that is run again sees the same cuts as its first attempt.
+        cuts = (
+            crowded.sample(stride / slice_rows, _SEED)
+            .groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
+            .agg(quantiles.alias("_cuts"))
+            .withColumn("_repeated", F.size("_cuts") > F.size(F.array_distinct("_cuts")))
+        )
         fixed = cuts.toArrow()
-        most_cuts = max((len(key_cuts) for key_cuts in fixed["_cuts"]), default=0)
-        cuts = crowded.sparkSession.createDataFrame(fixed, cuts.schema)
-        joined = crowded.join(F.broadcast(cuts), self._matches(), "left")
-        return _count_lesser(joined, "_cuts", most_cuts, position, name).drop("_key_hash", "_cuts")
+        return Cuts(
+            self.keys,
+            position,
+            per_key=crowded.sparkSession.createDataFrame(fixed, cuts.schema).drop("_repeated"),
+            most=max(map(len, fixed["_cuts"]), default=0),
+            piled=any(fixed["_repeated"].to_pylist()),
+        )
+
 
-    def _matches(self) -> Column:
-        return F.xxhash64(*self.keys) == F.col("_key_hash")
+@dataclass(frozen=True)
+class Cuts:
+    """Where the crowded keys are cut. They are ``piled`` if one position holds more rows than a slice should."""
+
+    keys: tuple[str, ...]
+    position: Column
+    per_key: DataFrame
+    most: int
+    piled: bool
+
+    def number(self, crowded: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's slice, by a binary search that is unrolled so that it compiles."""
+        rows = crowded.join(F.broadcast(self.per_key), _has_hash(self.keys), "left").withColumn(name, F.lit(0))
+        for bit in reversed(range(self.most.bit_length())):
+            probe = F.col(name) + (1 << bit)
+            is_passed = F.get("_cuts", probe - 1) < self.position
+            rows = rows.withColumn(name, F.when(is_passed, probe).otherwise(F.col(name)))
+        # The optimizer can't see through an explode. If it could, it would inline each step into the next.
+        return rows.withColumn(name, F.explode(F.array(name))).drop("_key_hash", "_cuts")
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
@@ -108,14 +132,8 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(theirs, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), "left_anti")
 
 
-def _count_lesser(rows: DataFrame, array: str, max_size: int, value: Column, name: str) -> DataFrame:
-    """Add how many items of a sorted ``array`` are less than ``value``: a binary search, unrolled for codegen."""
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_size.bit_length())):
-        probe = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(array, probe - 1) < value, probe).otherwise(F.col(name)))
-    # The optimizer can't see through an explode. If it could, it would inline each step into the next.
-    return rows.withColumn(name, F.explode(F.array(name)))
+def _has_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) == F.col("_key_hash")
 
 
 def _limit_range(spark: SparkSession) -> tuple[int, int]:

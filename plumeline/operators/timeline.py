@@ -9,6 +9,7 @@ is exactly that of the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,13 +24,18 @@ _NUMBER = "_number"
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first."""
+    """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
+
+    They are held in two parts: those of ``quiet`` keys, and those of ``crowded`` keys if there are any.
+    The latter are ``piled`` if so many share one place in the order that no cut can spread them.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     crowding: Crowding
     quiet: DataFrame
-    crowded: DataFrame | None
+    crowded: DataFrame | None = None
+    piled: bool = False
 
     @classmethod
     def of(
@@ -42,10 +48,12 @@ class Timeline:
         """
         crowding = Crowding.measure(rows, spread_by or keys)
         quiet, crowded = crowding.split(rows)
-        if crowded is not None:
-            crowded = crowding.number_slices(crowded, _position(order), _NUMBER)
-            crowded = crowded.withColumn(SLICE, F.struct(_NUMBER, *keys)).drop(_NUMBER)
-        return cls(tuple(keys), tuple(order), crowding, quiet.repartition(*crowding.keys), crowded)
+        line = cls(tuple(keys), tuple(order), crowding, quiet.repartition(*crowding.keys))
+        if crowded is None:
+            return line
+        cuts = crowding.cut(crowded, _position(order))
+        sliced = cuts.number(crowded, _NUMBER).withColumn(SLICE, F.struct(_NUMBER, *keys)).drop(_NUMBER)
+        return replace(line, crowded=sliced, piled=cuts.piled)
 
     @property
     def rows(self) -> DataFrame:
@@ -92,10 +100,10 @@ class Timeline:
         identity = [*self.keys, *self.order]
         carried = [*rank, *(name for name in self.quiet.columns if name not in (*identity, *rank))]
 
-        def last_in_sort(rows: DataFrame) -> DataFrame:
+        def last_in_sort(rows: DataFrame, window: WindowSpec) -> DataFrame:
             position = _position(self.order)
-            following = F.lead(position).over(self._within_key(*rank))
-            return rows.withColumn("_last", ~position.eqNullSafe(following)).where("_last").drop("_last")
+            is_last = ~position.eqNullSafe(F.lead(position).over(window.orderBy(*self.order, *rank)))
+            return rows.withColumn("_last", is_last).where("_last").drop("_last")
 
         def combined_before_shuffle(rows: DataFrame) -> DataFrame:
             if not carried:
@@ -103,7 +111,10 @@ class Timeline:
             greatest = rows.groupBy(*self.order, *self.keys, SLICE).agg(F.max(F.struct(*carried)).alias("_row"))
             return greatest.select(SLICE, *identity, "_row.*")
 
-        return self.map(last_in_sort, combined_before_shuffle)
+        return self.map(
+            partial(last_in_sort, window=self._within_key()),
+            combined_before_shuffle if self.piled else partial(last_in_sort, window=self._within_slice()),
+        )
 
     def look_back(self, **values: ColumnOrName) -> "Timeline":
         """Add each value as of the nearest earlier row on which it is not null."""
@@ -206,10 +217,10 @@ class Timeline:
     def _position_if_present(self, name: str) -> Column:
         return F.when(F.col(name).isNotNull(), _position(self.order))
 
-    def _within_key(self, *ties: str) -> WindowSpec:
+    def _within_key(self) -> WindowSpec:
         """The shuffle keys come first, so that a merge join on them finds the rows sorted already."""
         keys = dict.fromkeys([*self.crowding.keys, *self.keys])
-        return Window.partitionBy(*keys).orderBy(*self.order, *ties)
+        return Window.partitionBy(*keys).orderBy(*self.order)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE).orderBy(*self.order)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import arrived_on_time
-from plumeline.functions.columns import or_zero
-from plumeline.operators.rows import conform, days_of, on_days, single_value, stack
+from plumeline.operators.rows import conform, days_of, on_days, stack
 from plumeline.operators.time_in_state import REPORT_KEYS, seconds_in_state, whole_minutes
 from plumeline.plans.run_log import RunLog, utc_now
 from plumeline.session import checkpoint
+from plumeline.sources.inputs import InputFolder
 from plumeline.sources.store import Store
 from plumeline.sources.table import Table
 
@@ -19,22 +19,24 @@ JOB_NAME = "report"
 
 
 def run_daily_report(
-    readings: DataFrame,
-    master: DataFrame,
     store: Store,
     run_time: datetime | None = None,
     days: Sequence[date] | None = None,
+    source: InputFolder | None = None,
 ) -> None:
     """Rebuild both reports for ``days``, by default the day before ``run_time``, which is by default now.
 
-    The readings are read and shuffled once for both. Each day's rows are replaced whole and no other
-    day is touched, so a run that stopped between the two tables is simply run again.
+    The readings and the master are the store's own unless a ``source`` is given, and are shuffled once
+    for both reports. Each day's rows are replaced whole and no other day is touched, so a run that
+    stopped between the two tables is simply run again.
     """
     yesterday = (run_time or utc_now()).date() - timedelta(days=1)
     days = [yesterday] if days is None else days
     with RunLog(store, JOB_NAME, yesterday) as log:
         with log.step("measure_states"):
-            seconds = checkpoint(seconds_in_state(on_days(readings, days), master, ["status", "alarm"]))
+            readings = on_days(source.read("readings"), days) if source else store.readings.read(days)
+            master = source.read("tag_master") if source else store.tag_master.read()
+            seconds = checkpoint(seconds_in_state(readings, master, ["status", "alarm"]))
         log.run_steps(
             store_health=lambda: store_report(store, "status", seconds, days),
             store_alarm=lambda: store_report(store, "alarm", seconds, days),
@@ -48,13 +50,11 @@ def backfill_report(readings: DataFrame, master: DataFrame, store: Store, state:
 
 def report_new_batches(store: Store) -> None:
     """Rebuild both reports for the days that gained rows since this was last done."""
-    latest = or_zero(F.max("batch_id"))
-    reported, applied = (single_value(table.read(), latest) for table in (store.reported_batches, store.applied_runs))
-    if applied > reported:
-        readings = store.readings.read()
-        days = days_of(readings.where(F.col("batch_id") > reported))
-        run_daily_report(readings, store.tag_master.read(), store, days=days)
-        store.reported_batches.append(store.spark.range(reported + 1, applied + 1, numPartitions=1).toDF("batch_id"))
+    unreported = checkpoint(store.applied_runs.read().join(store.reported_batches.read(), "batch_id", "left_anti"))
+    days = days_of(unreported)
+    if days:
+        run_daily_report(store, days=days)
+        store.reported_batches.append(unreported.select("batch_id").distinct())
 
 
 def refresh_late_days(readings: DataFrame, master: DataFrame, store: Store, state: str = "status") -> DataFrame:

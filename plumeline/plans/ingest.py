@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import midnight, time_literal
 from plumeline.functions.columns import or_zero
-from plumeline.operators.polls import Batch, assemble_batch
-from plumeline.operators.rows import days_of, no_rows, on_days, single_value, union_readings_waste
+from plumeline.operators.polls import Batch, assemble_batch, days_by_run
+from plumeline.operators.rows import days_of, no_rows, single_value, union_readings_waste
 from plumeline.operators.skew import lookup, without_keys
 from plumeline.plans.exports import export_batch, write_snapshots
 from plumeline.plans.maintenance import (
@@ -87,7 +87,7 @@ def run_ingest(
             export_batch=lambda: export_batch(store, batch, batch_id),
         )
         with log.step("mark_applied"):
-            store.applied_runs.append(waiting.rows.select("run_ts", F.lit(batch_id).alias("batch_id")).distinct())
+            store.applied_runs.append(days_by_run(waiting.rows).withColumn("batch_id", F.lit(batch_id)))
 
 
 class _Waiting(NamedTuple):
@@ -114,7 +114,7 @@ def _unseen_readings(readings: DataFrame, store: Store) -> DataFrame:
     """
     first = readings.groupBy(*READING_KEY).agg(F.min(F.struct("run_ts", "status", "value")).alias("first"))
     key_hash = F.xxhash64(*READING_KEY).alias("key_hash")
-    stored = on_days(store.readings.read(), days_of(readings)).select(*READING_KEY, key_hash)
+    stored = store.readings.read(days_of(readings)).select(*READING_KEY, key_hash)
     candidates = lookup(stored, readings.select(key_hash).distinct(), ["key_hash"], "left_semi").distinct()
     return without_keys(first.select(*READING_KEY, "first.*"), candidates, READING_KEY)
 
@@ -122,8 +122,7 @@ def _unseen_readings(readings: DataFrame, store: Store) -> DataFrame:
 def _store_together(store: Store, batch: Batch, batch_id: int) -> None:
     """With one table, a waste poll clears every row timed at its month's mark, sensor rows too."""
     last_polls = batch.waste.groupBy(midnight("month_end").alias("ts")).agg(F.max("run_ts").alias("cleared_by"))
-    months = [month for (month,) in batch.waste.select("month_end").distinct().collect()]
-    store.readings.delete(F.col("day").isin(months) & (F.col("ts") == midnight("day")))
+    store.readings.delete(F.col("ts") == midnight("day"), days_of(last_polls))
     rows = lookup(union_readings_waste(batch.readings, batch.waste), last_polls, ["ts"], "left")
     surviving = rows.where(F.col("cleared_by").isNull() | (F.col("run_ts") >= F.col("cleared_by")))
     store.readings.append(as_stored_readings(surviving, batch_id))

@@ -83,20 +83,22 @@ def upsert_readings(store: Store, readings: DataFrame) -> None:
 
 
 def replace_waste_months(store: Store, polled: DataFrame) -> None:
-    """Let each month's latest poll replace that month for all plants. Months without a poll stay."""
-    store.waste.overwrite_partitions(as_stored_waste(superseding_polls(store.waste.read(), polled)))
+    """Let each month's latest poll replace that month for all plants. Without waste rows nothing is written."""
+    months = store.waste.partitions_of(polled)
+    if months:
+        store.waste.overwrite_partitions(as_stored_waste(superseding_polls(store.waste.read(months), polled)))
 
 
 def revise_waste(store: Store, polled: DataFrame) -> None:
     """Replace waste months and record what each poll changed. The record is saved first, while it can be."""
-    revisions = checkpoint(poll_revisions(store.waste.read(), polled))
-    store.waste_revisions.upsert(revisions, ["run_ts", "plant", "tag"])
+    stored = store.waste.read(store.waste.partitions_of(polled))
+    store.waste_revisions.upsert(poll_revisions(stored, polled), ["run_ts", "plant", "tag"])
     replace_waste_months(store, polled)
 
 
 def delete_day(store: Store, day: date, reading_type: str = EMISSION_TYPE) -> None:
     """Remove one day's readings of one type ahead of a reload. No other day is read or written."""
-    store.readings.delete((F.col("day") == day) & (F.col("type") == reading_type))
+    store.readings.delete(F.col("type") == reading_type, [day])
 
 
 def compact_readings(store: Store, days: Sequence[date] | None = None) -> DataFrame:
@@ -104,22 +106,24 @@ def compact_readings(store: Store, days: Sequence[date] | None = None) -> DataFr
 
     Returns the rows before and after, and the runs still represented, per day and type.
     """
-    stored = store.readings.read() if days is None else on_days(store.readings.read(), days)
+    stored = store.readings.read(days)
+    before = checkpoint(stored.groupBy("day", "type").agg(F.count("*").alias("rows_before")))
     kept = stored.groupBy(*READING_KEY, "value", "status").agg(
-        F.min("run_ts").alias("run_ts"), F.min_by("batch_id", "run_ts").alias("batch_id"), F.count("*").alias("copies")
-    )
-    per_run = kept.groupBy(day_of("ts").alias("day"), "type", "run_ts").agg(
-        F.sum("copies").alias("rows_before"), F.count("*").alias("rows_after")
-    )
-    summary = checkpoint(
-        per_run.groupBy("day", "type").agg(
-            F.sum("rows_before").alias("rows_before"),
-            F.sum("rows_after").alias("rows_after"),
-            F.count("*").alias("runs_after"),
-        )
+        F.min("run_ts").alias("run_ts"), F.min_by("batch_id", "run_ts").alias("batch_id")
     )
     store.readings.replace(as_stored_readings(kept, F.col("batch_id")), days)
-    return summary
+
+    after = store.readings.read(days).groupBy("day", "type", "run_ts").agg(F.count("*").alias("rows_after"))
+    totals = [F.sum(name).alias(name) for name in ("rows_before", "rows_after")]
+    both = before.unionByName(after, allowMissingColumns=True)
+    return both.groupBy("day", "type").agg(*totals, F.count("run_ts").alias("runs_after"))
+
+
+def compact_records(store: Store) -> None:
+    """Merge the small files that every batch adds to the store's records of what it has done."""
+    for table in (store.applied_runs, store.applied_settings, store.reported_batches):
+        if table.location.exists():
+            table.replace(table.read().hint("rebalance"))
 
 
 def load_configuration(store: Store, folder: str) -> DataFrame:

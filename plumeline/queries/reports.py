@@ -8,8 +8,7 @@ from plumeline.functions.clock import arrived_on_time
 from plumeline.operators.time_in_state import REPORT_KEYS, health_report, seconds_in_state
 from plumeline.plans.daily_report import backfill_report, refresh_late_days, run_daily_report, stored_reports
 from plumeline.schemas import SERIES
-from plumeline.session import checkpoint
-from plumeline.sources.inputs import read_inputs
+from plumeline.sources.inputs import InputFolder, read_inputs
 from plumeline.sources.store import Store
 
 
@@ -32,7 +31,7 @@ def daily_report_run(
 ) -> DataFrame:
     """Both reports as the morning run at ``run_time`` stores them."""
     store = store or Store.scratch(spark)
-    run_daily_report(*read_inputs(spark, data_dir, "readings", "tag_master"), store, run_time)
+    run_daily_report(store, run_time, source=InputFolder(spark, data_dir))
     return stored_reports(store)
 
 
@@ -49,7 +48,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Store.scratch(spark).tag_health
     readings, master = read_inputs(spark, data_dir, "readings", "tag_master")
     table.append(health_report(readings.where(arrived_on_time()), master))
-    table.upsert(checkpoint(health_report(readings, master)), [*REPORT_KEYS, "status"])
+    table.upsert(health_report(readings, master), [*REPORT_KEYS, "status"])
     return table.read()
 
 

@@ -58,7 +58,7 @@ INPUTS = {
 # batch_id names the ingest batch that stored a row; it is null for rows loaded as history.
 STORED_READINGS = extend(READINGS, u_id=TEXT, batch_id=COUNT, day=DATE)
 STORED_WASTE = extend(WASTE, u_id=TEXT, run_ts=TIME)
-APPLIED_RUNS = columns(run_ts=TIME, batch_id=COUNT)
+APPLIED_RUNS = columns(run_ts=TIME, day=DATE, batch_id=COUNT)
 FAILED_VALIDATION = extend(LANDED, reason=TEXT)
 REJECTED_LANDED = extend(FAILED_VALIDATION, batch_id=COUNT)
 REJECTED_READINGS = extend(READINGS, week=DATE)

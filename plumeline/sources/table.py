@@ -17,8 +17,12 @@ from pyspark.sql.types import StructType
 from plumeline.functions.columns import holds
 from plumeline.operators.rows import no_rows
 from plumeline.operators.skew import without_keys
+from plumeline.session import checkpoint
 from plumeline.sources.files import Location, OwnFolder
 
+# Values of a table's partition column, or None for the whole table.
+Partitions = Iterable[object] | None
+
 # Spark's name for the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -59,18 +63,28 @@ class Table:
         self._staging = root / "_staging" / name
         self._batches = root / "_batches" / name
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table has never been written."""
-        rows = self._load(self.location)
-        for staged, partitions in self._unfinished():
-            untouched = rows.limit(0) if partitions is None else rows.where(~self._is_in(partitions))
-            rows = untouched.union(self._load(staged / "rows"))
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The current rows; none if the table has never been written.
+
+        Naming ``partitions`` is cheaper than filtering, as the files of the others aren't even listed.
+        """
+        names = _folder_values(partitions)
+        rows = self._load(self.location, names)
+        for staged, replaced in self._unfinished():
+            untouched = rows.limit(0) if replaced is None else rows.where(~self._folder_value().isin(replaced))
+            rows = untouched.union(self._load(staged / "rows", names))
         return rows
 
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions that ``rows`` fall in; None if the table has no partitions."""
+        if not self.partition_by:
+            return None
+        return [name for (name,) in rows.select(self._folder_value()).distinct().collect()]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, repeats included."""
         self._recover()
-        self._writer(rows).mode("append").save(self.location.path)
+        self._writer(self._arranged(rows)).mode("append").save(self.location.path)
 
     def begin_batch(self, batch_id: int) -> None:
         """Prepare to append the rows marked ``batch_id``, taking out any that an earlier attempt left."""
@@ -79,28 +93,28 @@ class Table:
             begun.create()
             return
         # The output of a killed write lies hidden until the next one commits, so let that happen first.
-        self.append(self._no_rows())
+        self.append(no_rows(self.spark, self.schema))
         self.delete(F.col("batch_id") == batch_id)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that come from elsewhere and could be computed again."""
         self._recover()
-        self._overwrite(rows, "static")
+        self._overwrite(self._arranged(rows), "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. If the job fails, the old rows stay."""
         self._recover()
-        self._overwrite(rows, "dynamic")
+        self._overwrite(self._arranged(rows), "dynamic")
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table; they may be read from it.
 
         A partition that gets no rows is emptied, and rows of other partitions are an error.
         """
         self._recover()
-        names = None if partitions is None else [_NULL_PARTITION if p is None else str(p) for p in partitions]
+        names = _folder_values(partitions)
         staged = OwnFolder(self._staging)
-        self._writer(rows).save((staged / "rows").path)
+        self._writer(self._arranged(rows)).save((staged / "rows").path)
         if names is not None and not self._partitions_under(staged / "rows") <= set(names):
             raise ValueError(f"rows for {self.location.path} lie outside the partitions {names}")
         if self.location.exists():
@@ -112,26 +126,30 @@ class Table:
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``."""
-        partitions = self._partitions_of(incoming)
-        if partitions != []:
-            self.replace(combine(self._read_only(partitions), self._fit(incoming)), partitions)
+        touched = self.partitions_of(incoming)
+        if touched != []:
+            self.replace(combine(self.read(touched), self._fit(incoming)), touched)
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
-        """Update the rows whose key is stored and insert the others. A key that comes twice raises."""
-        repeated = incoming.groupBy(*keys).count().where(F.col("count") > 1).take(1)
+        """Update the rows whose key is stored and insert the others. A key that comes twice raises.
+
+        The key must determine the partition.
+        """
+        incoming = checkpoint(self._fit(incoming))
+        repeated = incoming.groupBy(*keys).count().where(F.col("count") > 1).first()
         if repeated:
-            raise ValueError(f"cannot upsert into {self.location.path}: repeated key {repeated[0]}")
+            raise ValueError(f"cannot upsert into {self.location.path}: repeated key {repeated}")
         self.merge(incoming, lambda stored, new: without_keys(stored, new, keys).union(new))
 
-    def delete(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true, rewriting only the partitions that hold some."""
-        partitions = self._partitions_of(self.read().where(condition))
-        if partitions != []:
-            self.replace(self._read_only(partitions).where(~holds(condition)), partitions)
+    def delete(self, condition: Column, partitions: Partitions = None) -> None:
+        """Remove the rows of ``partitions`` for which ``condition`` is true, rewriting only where there are some."""
+        touched = self.partitions_of(self.read(partitions).where(condition))
+        if touched != []:
+            self.replace(self.read(touched).where(~holds(condition)), touched)
 
     def _recover(self) -> None:
-        for staged, partitions in self._unfinished():
-            self._copy_in(staged, partitions)
+        for staged, names in self._unfinished():
+            self._copy_in(staged, names)
             (staged / _COMPLETED).create()
 
     def _unfinished(self) -> list[tuple[Location, list[str] | None]]:
@@ -143,56 +161,52 @@ class Table:
             if (staged / _READY).exists() and not (staged / _COMPLETED).exists()
         ]
 
-    def _copy_in(self, staged: Location, partitions: list[str] | None) -> None:
-        rows = self._load(staged / "rows")
-        self._overwrite(rows, "static" if partitions is None else "dynamic")
-        if partitions is None:
-            return
-        (column,) = self.partition_by
-        emptied = set(partitions) - self._partitions_under(staged / "rows")
-        for name in emptied & self._partitions_under(self.location):
-            writer = self._no_rows().drop(column).write.format(self.file_format.name)
-            writer.mode("overwrite").save((self.location / f"{column}={name}").path)
+    def _copy_in(self, staged: Location, names: list[str] | None) -> None:
+        self._overwrite(self._load(staged / "rows"), "static" if names is None else "dynamic")
+        if names is not None:
+            emptied = set(names) - self._partitions_under(staged / "rows")
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            for name in emptied & self._partitions_under(self.location):
+                nothing.write.save(self._partition_path(self.location, name), self.file_format.name, "overwrite")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.location.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file, and still spreads a large one over many tasks."""
-        fitted = self._fit(rows)
-        if self.partition_by:
-            fitted = fitted.hint("rebalance", *self.partition_by)
-        writer = fitted.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         return writer.partitionBy(self.partition_by)
 
-    def _load(self, folder: Location) -> DataFrame:
-        if not folder.exists():
-            return self._no_rows()
+    def _load(self, folder: Location, names: list[str] | None = None) -> DataFrame:
+        if names is None:
+            paths = [folder.path] if folder.exists() else []
+        else:
+            paths = [self._partition_path(folder, name) for name in self._partitions_under(folder) & set(names)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        return reader.schema(self.schema).load(folder.path).select(self.schema.names)
-
-    def _read_only(self, partitions: list[str] | None) -> DataFrame:
-        return self.read() if partitions is None else self.read().where(self._is_in(partitions))
+        return reader.schema(self.schema).load(paths, basePath=folder.path).select(self.schema.names)
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
-    def _no_rows(self) -> DataFrame:
-        return no_rows(self.spark, self.schema)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, and still spreads a large one over many tasks."""
+        fitted = self._fit(rows)
+        return fitted.hint("rebalance", *self.partition_by) if self.partition_by else fitted
 
-    def _partition_name(self) -> Column:
+    def _folder_value(self) -> Column:
         (column,) = self.partition_by
         return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
 
-    def _is_in(self, partitions: list[str]) -> Column:
-        return self._partition_name().isin(partitions)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that ``rows`` fall in; None stands for all of an unpartitioned table."""
-        if not self.partition_by:
-            return None
-        return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
+    def _partition_path(self, folder: Location, name: str) -> str:
+        (column,) = self.partition_by
+        return (folder / f"{column}={name}").path
 
     def _partitions_under(self, folder: Location) -> set[str]:
-        prefix = f"{self.partition_by[0]}="
-        return {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}
+        (column,) = self.partition_by
+        return {name.removeprefix(f"{column}=") for name in folder.names() if name.startswith(f"{column}=")}
+
+
+def _folder_values(partitions: Partitions) -> list[str] | None:
+    """Partition values as they are spelt in folder names."""
+    return None if partitions is None else [_NULL_PARTITION if value is None else str(value) for value in partitions]

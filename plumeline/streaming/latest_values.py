@@ -8,7 +8,6 @@ from plumeline.functions.values import GOOD, alarm_label, has_status
 from plumeline.operators.master import with_threshold
 from plumeline.operators.points import PRECEDENCE, series_rows
 from plumeline.schemas import SERIES
-from plumeline.session import checkpoint
 from plumeline.sources.store import Store
 from plumeline.streaming.runner import start_stream
 
@@ -29,7 +28,7 @@ def start_latest_values(readings: DataFrame, store: Store, drain: bool = False)
     )
 
     def handle_batch(changed: DataFrame, _: int) -> None:
-        judged = with_threshold(checkpoint(changed), store.tag_master.read()).withColumn("alarm", alarm_label())
+        judged = with_threshold(changed, store.tag_master.read()).withColumn("alarm", alarm_label())
         store.latest_values.upsert(judged, SERIES)
 
     return start_stream(latest, handle_batch, store.stream_folder("latest_values"), drain, "update")

@@ -24,7 +24,6 @@ from plumeline.operators.master import with_threshold
 from plumeline.operators.points import series_rows
 from plumeline.operators.rows import single_value
 from plumeline.schemas import COUNT, SERIES, TEXT, TIME, columns
-from plumeline.session import checkpoint
 from plumeline.sources.store import Store
 from plumeline.streaming.runner import CarriedState, start_stream
 
@@ -47,7 +46,7 @@ def start_plant_windows(readings: DataFrame, store: Store, drain: bool = False)
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         after = state.save(batch_id, advance_presence(state.before(batch_id), batch, store.tag_master.read()))
         counts = count_windows(after).withColumn("week", week_start(day_of("window_start")))
-        store.plant_windows.upsert(checkpoint(counts), ["plant", "window_start"])
+        store.plant_windows.upsert(counts, ["plant", "window_start"])
 
     return start_stream(readings, handle_batch, folder, drain)
 

@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from plumeline.operators.rows import conform
 from plumeline.operators.time_in_state import health_report
 from plumeline.plans.daily_report import backfill_report, refresh_late_days, run_daily_report, stored_reports
+from plumeline.plans.maintenance import delete_day, load_history
 from plumeline.schemas import READINGS, TAG_HEALTH, TAG_MASTER
 from tests.support import Stopped, at, data_files, frame, reading, rows_of, stop
 
@@ -27,23 +29,27 @@ def readings(spark):
 
 
 def test_a_recomputed_day_replaces_all_its_rows_and_no_others(readings, master, store):
-    run_daily_report(readings, master, store, days=[SUNDAY, MONDAY])
-    run_daily_report(readings.where("status = 'Good'"), master, store, TUESDAY_MORNING)
+    load_history(store, readings, master=master)
+    run_daily_report(store, days=[SUNDAY, MONDAY])
+    store.readings.delete(F.col("status") == "Bad")
+    run_daily_report(store, TUESDAY_MORNING)
     assert rows_of(store.tag_health.read(), "day", "status", "minutes") == [(SUNDAY, "Good", 30), (MONDAY, "Good", None)]
-    run_daily_report(readings.limit(0), master, store, TUESDAY_MORNING)
+    delete_day(store, MONDAY)
+    run_daily_report(store, TUESDAY_MORNING)
     assert rows_of(stored_reports(store), "report", "day") == [("alarm", SUNDAY), ("health", SUNDAY)]
 
 
 def test_a_stop_between_the_two_tables_is_logged_and_mended_by_a_rerun(readings, master, store, monkeypatch):
+    load_history(store, readings, master=master)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(store.tag_alarm, "replace", stop)
-        run_daily_report(readings, master, store, TUESDAY_MORNING)
+        run_daily_report(store, TUESDAY_MORNING)
     assert rows_of(store.run_log.read(), "day", "method_name", "status") == [
         (MONDAY, "measure_states", "passed"),
         (MONDAY, "store_alarm", "Failed"),
         (MONDAY, "store_health", "passed"),
     ]
-    run_daily_report(readings, master, store, TUESDAY_MORNING)
+    run_daily_report(store, TUESDAY_MORNING)
     assert rows_of(stored_reports(store), "state", "minutes") == [
         ("Alarm", 10),
         ("Bad", 10),

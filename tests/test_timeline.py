@@ -61,6 +61,14 @@ def test_scans(line, sequences, method, answer):
     assert by_key(method(line, result="value"), "result") == for_each_row(sequences, answer)
 
 
+@pytest.mark.parametrize(("versions", "piled"), [(2, False), (9, True)])
+def test_the_greatest_version_is_kept_whether_or_not_versions_pile_up(spark, sliced, versions, piled):
+    rows = [(None, step, rank or None, f"v{rank}") for step in range(20) for rank in range(versions)]
+    line = Timeline.of(frame(spark, rows, "key string, step long, rank long, label string"), ["key"], ["step"])
+    assert line.piled == piled
+    assert rows_of(line.keep_greatest("rank").rows) == rows[versions - 1 :: versions]
+
+
 def test_runs_are_labelled_with_their_start(line, sequences):
     expected = defaultdict(list)
     for key, values in sequences.items():
