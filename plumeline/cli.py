@@ -24,6 +24,7 @@ from plumeline.sources.store import Store
 from plumeline.sources.table import PARQUET
 from plumeline.streaming.alarm_events import start_alarm_events
 from plumeline.streaming.daily_report import start_daily_report
+from plumeline.streaming.feed_volume import start_feed_volume
 from plumeline.streaming.ingest import start_ingest
 from plumeline.streaming.latest_values import start_latest_values
 from plumeline.streaming.plant_windows import start_plant_windows
@@ -37,6 +38,7 @@ READING_STREAMS = {
     "alarm-events": start_alarm_events,
     "silence-alerts": start_silence_alerts,
     "plant-windows": start_plant_windows,
+    "feed-volume": start_feed_volume,
 }
 
 

@@ -10,6 +10,7 @@ from plumeline.functions.columns import ColumnOrName, as_column, holds
 # Spellings that the plants, the tag master and the dashboard use. Case matters.
 GOOD = "Good"
 BAD = "Bad"
+CALIBRATING = "Calibrating"
 ALARM = "Alarm"
 NO_ALARM = "No Alarm"
 EMISSION_TYPE = "Emission"

@@ -6,6 +6,7 @@ from plumeline.analytics import (
     alarms,
     audits,
     baselines,
+    compliance,
     health,
     incidents,
     operations,
@@ -71,6 +72,16 @@ def rolling_day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.rolling_mean(*read_inputs(spark, data_dir, "readings", "tag_master"))
 
 
+def daily_limit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's valid daily averages per month, and how many were over its limit."""
+    return compliance.daily_limit_compliance(*read_inputs(spark, data_dir, "readings", "tag_master"))
+
+
+def calibration_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calibration, with its time out of service and the step that it left in the values."""
+    return compliance.calibration_log(read_input(spark, data_dir, "readings"))
+
+
 def alarm_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alarm minutes under the thresholds that were in force at the time."""
     return thresholds.alarm_report_as_of(*read_inputs(spark, data_dir, "readings", "tag_config"))

@@ -9,12 +9,13 @@ from plumeline.functions.columns import present
 from plumeline.operators.rows import stack, waste_as_readings
 from plumeline.plans.daily_report import stored_reports
 from plumeline.plans.maintenance import load_history
-from plumeline.schemas import ALARM_EVENTS, LANDED, PLANT_WINDOWS, SILENCE_ALERTS
+from plumeline.schemas import ALARM_EVENTS, FEED_VOLUME, LANDED, PLANT_WINDOWS, SILENCE_ALERTS
 from plumeline.session import scratch_folder
 from plumeline.sources.inputs import InputFolder, read_input, read_inputs
 from plumeline.sources.store import Store
 from plumeline.streaming.alarm_events import start_alarm_events
 from plumeline.streaming.daily_report import start_daily_report
+from plumeline.streaming.feed_volume import start_feed_volume
 from plumeline.streaming.ingest import start_ingest
 from plumeline.streaming.latest_values import start_latest_values
 from plumeline.streaming.plant_windows import start_plant_windows
@@ -64,6 +65,12 @@ def stream_plant_windows(spark: SparkSession, data_dir: str, deliveries: int = 2
     return store.plant_windows.read().select(PLANT_WINDOWS.names)
 
 
+def stream_feed_volume(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """The rows that each plant delivered per hour, how many were good, and how late they came."""
+    store = _replay_readings(spark, data_dir, start_feed_volume, deliveries)
+    return store.feed_volume.read().select(FEED_VOLUME.names)
+
+
 def _replay_readings(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], deliveries: int
 ) -> Store:

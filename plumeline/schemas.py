@@ -92,3 +92,6 @@ ALARM_EVENTS = columns(
 )
 SILENCE_ALERTS = columns(plant=TEXT, type=TEXT, tag=TEXT, last_heard_ts=TIME, resumed_ts=TIME)
 PLANT_WINDOWS = columns(plant=TEXT, window_start=TIME, sensors=COUNT, bad_sensors=COUNT, alarm_sensors=COUNT)
+FEED_VOLUME = columns(
+    plant=TEXT, hour_start=TIME, row_count=COUNT, good_rows=COUNT, missed_report=COUNT, max_delay_seconds=COUNT
+)

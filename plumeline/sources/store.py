@@ -42,6 +42,7 @@ class Store:
         self.alarm_events = Table(root, "alarm_events", extend(schemas.ALARM_EVENTS, batch_id=COUNT), ["batch_id"])
         self.silence_alerts = Table(root, "silence_alerts", extend(schemas.SILENCE_ALERTS, week=DATE), ["week"])
         self.plant_windows = Table(root, "plant_windows", extend(schemas.PLANT_WINDOWS, week=DATE), ["week"])
+        self.feed_volume = Table(root, "feed_volume", extend(schemas.FEED_VOLUME, week=DATE), ["week"])
 
         self.rejected_landed = Table(root, "rejected_landed", schemas.REJECTED_LANDED, ["batch_id"])
         self.failed_validation = Table(root, "failed_validation", schemas.FAILED_VALIDATION)

@@ -16,6 +16,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that every test shows that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "3g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
