@@ -105,23 +105,22 @@ def _link_failures(readings: DataFrame, outcomes: DataFrame, stations: DataFrame
 def _with_link_failure(symptoms: DataFrame, links: DataFrame) -> DataFrame:
     """Give each silence the ``opened`` of the link failure that explains it, if one does.
 
-    A plant's failures don't overlap and last ten minutes or more, so a silence meets few on its day
-    and its middle lies in one at most.
+    A plant's failures don't overlap and last ten minutes or more, so a day has few of them, and the
+    middle of a silence lies in one at most.
     """
-    link_days = links.select(
-        F.col("plant").alias("link_plant"),
-        F.explode(F.sequence(day_of("opened"), day_of("end_ts"))).alias("link_day"),
-        "opened",
-        F.col("end_ts").alias("closed"),
+    failures_by_day = (
+        links.withColumn("day", F.explode(F.sequence(day_of("start_ts"), day_of("end_ts"))))
+        .groupBy("plant", "day")
+        .agg(F.collect_list(F.struct("start_ts", "end_ts")).alias("failures"))
     )
     middle = F.col("start_ts") + (F.col("end_ts") - F.col("start_ts")) / 2
-    explains = (
-        (F.col("plant") == F.col("link_plant"))
-        & (day_of(middle) == F.col("link_day"))
-        & middle.between(F.col("opened"), F.col("closed"))
-        & (F.col("gap") <= 2 * (micros_between("opened", "closed") + F.col("usual_gap")))
-    )
-    return lookup(symptoms, link_days, explains, "left").select(*symptoms.columns, "opened")
+
+    def explains(failure: Column) -> Column:
+        longest = 2 * (micros_between(failure.start_ts, failure.end_ts) + F.col("usual_gap"))
+        return middle.between(failure.start_ts, failure.end_ts) & (F.col("gap") <= longest)
+
+    joined = lookup(symptoms.withColumn("day", day_of(middle)), failures_by_day, ["plant", "day"], "left")
+    return joined.select(*symptoms.columns, F.get(F.filter("failures", explains), 0).start_ts.alias("opened"))
 
 
 def _blame_on_site(symptoms: DataFrame, stations: DataFrame) -> DataFrame:

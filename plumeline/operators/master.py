@@ -16,7 +16,7 @@ from plumeline.schemas import TAG
 
 def enrich_with_master(readings: DataFrame, master: DataFrame) -> DataFrame:
     """Add ``sub_type`` and ``threshold``. Unknown tags keep nulls, and a tag listed twice doubles its rows."""
-    joined = readings.join(master, list(TAG), "left")
+    joined = lookup(readings, master, TAG, "left")
     return normalize_missing(joined.select(*readings.columns, "sub_type", "threshold"))
 
 

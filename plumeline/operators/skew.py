@@ -116,14 +116,24 @@ class Cuts:
         return rows.withColumn(name, F.explode(F.array(name))).drop("_key_hash", "_cuts")
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to an aggregate that grows with the data.
+def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed ``rows`` to a table that grows with the data.
 
     There is no broadcast hint: Spark broadcasts ``dimension`` while its measured size allows, and
-    otherwise shuffles and splits the oversized partitions. It splits them only if both sides come
-    straight from a shuffle, which is what the rebalance ensures.
+    otherwise shuffles and splits the oversized partitions. But it won't split a shuffle that a grouping
+    before or after the join shares. Joining on the keys' hash as well gives the join one of its own.
     """
-    return rows.join(dimension.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
+    require_same_types(rows, dimension, on)
+    left, right = (side.withColumn("_join_hash", F.xxhash64(*on)) for side in (rows, dimension))
+    return left.join(right, ["_join_hash", *on], how).drop("_join_hash")
+
+
+def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so they would silently fail to match."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"cannot join on {key}: {left_types[key]} is not {right_types[key]}")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

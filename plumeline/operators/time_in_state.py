@@ -50,26 +50,27 @@ def seconds_in_state(
     for the join, the window and the sum together. A crowded tag is first thinned to one row per second
     and state, so that its day fits a task no matter how many analysers send it.
     """
-    levels = ["value", "threshold"] if "alarm" in states else []
-    order = ["ts", "plant", "type", "status", *levels]
-    sensors = _sensor_listings(master, with_thresholds=bool(levels))
-    timed = normalize_missing(readings).where(present("ts", *TAG))
-    quiet, crowded = Crowding.measure(timed, ["tag"]).split(timed)
+    judged = "alarm" in states
+    order = ["ts", "plant", "type", "status", *(["value", "threshold"] if judged else [])]
 
     def described(pairs: DataFrame) -> DataFrame:
         pairs = pairs.withColumns({"day": day_of("ts"), "second": epoch_seconds("ts")})
-        return pairs.withColumn("alarm", alarm_label()) if levels else pairs
+        return pairs.withColumn("alarm", alarm_label()) if judged else pairs
 
     def summed(pairs: DataFrame) -> DataFrame:
         gap = F.col("second") - F.lag("second").over(Window.partitionBy(*per, "day").orderBy(*order))
         gaps = pairs.withColumn("seconds", F.coalesce(gap, F.when(F.col("copies") > 1, 0)))
         return gaps.groupBy(*REPORT_KEYS, *states).agg(F.sum("seconds").alias("seconds"))
 
-    result = summed(described(quiet.repartition("tag").join(sensors, _is_listed())))
+    timed = normalize_missing(readings).where(present("ts", *TAG))
+    crowding = Crowding.measure(timed, ["tag"])
+    quiet, crowded = crowding.split(timed)
+    result = summed(described(_join_by_tag(quiet, _sensor_listings(master, judged))))
     if crowded is None:
         return result
+    _, crowded_master = crowding.split(master)
     thinned = (
-        described(lookup(crowded, sensors, _is_listed()))
+        described(lookup(crowded, _sensor_listings(crowded_master, judged), TAG))
         .groupBy("second", *REPORT_KEYS, "type", *states)
         .agg(F.min(F.struct(*order)).alias("first"), F.sum("copies").alias("copies"))
         .withColumns({name: F.col("first")[name] for name in order})
@@ -78,16 +79,25 @@ def seconds_in_state(
 
 
 def _sensor_listings(master: DataFrame, with_thresholds: bool) -> DataFrame:
-    """The master's sensors, with equal rows counted in ``copies`` so that they don't multiply readings.
+    """At most three rows per sensor that give the same report as all its rows in the master.
 
-    A copy follows its original at no distance. All it can change is null minutes into zero.
+    Only a reading's first listing, that with the least threshold, gets any time. The others follow at
+    no distance, and can do no more than show a state with zero minutes. Equal ones are therefore
+    counted in ``copies``, and of further thresholds the next and the greatest stand for all between.
     """
-    settings = ["threshold"] if with_thresholds else []
     sensors = normalize_missing(master).where(is_sensor())
-    listed = sensors.groupBy(F.col("type").alias("listed_type"), F.col("tag").alias("listed_tag"), *settings)
-    return listed.agg(F.count("*").alias("copies"))
+    if not with_thresholds:
+        return sensors.groupBy(*TAG).agg(F.count("*").alias("copies"))
+    listings = sensors.groupBy(*TAG, "threshold").agg(F.count("*").alias("copies"))
+
+    def first(count: int, order: Column) -> DataFrame:
+        ranked = listings.withColumn("rank", F.row_number().over(Window.partitionBy(*TAG).orderBy(order)))
+        return ranked.where(F.col("rank") <= count).drop("rank")
+
+    return first(2, F.asc_nulls_first("threshold")).union(first(1, F.desc_nulls_last("threshold"))).distinct()
 
 
-def _is_listed() -> Column:
-    """Equal type and tag. The type is compared as a range to keep it out of the join's shuffle key."""
-    return (F.col("tag") == F.col("listed_tag")) & F.col("type").between(F.col("listed_type"), F.col("listed_type"))
+def _join_by_tag(readings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Join on type and tag. The type is compared as a range, which keeps it out of the shuffle key."""
+    joined = readings.repartition("tag").join(listings.withColumnRenamed("type", "listed_type"), "tag")
+    return joined.where(F.col("type").between(F.col("listed_type"), F.col("listed_type")))

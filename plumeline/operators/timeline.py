@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import ColumnOrName, as_column, or_zero
-from plumeline.operators.skew import Crowding
+from plumeline.operators.skew import Crowding, require_same_types
 
 # On crowded rows: a struct of the keys and the slice's number.
 SLICE = "_slice"
@@ -90,6 +90,7 @@ class Timeline:
         rows where those already are.
         """
         on = list(self.crowding.keys)
+        require_same_types(self.quiet, dimension, on)
         _, for_crowded = self.crowding.split(dimension)
         return self.map(
             lambda rows: rows.join(dimension, on, how), lambda rows: rows.join(F.broadcast(for_crowded), on, how)

@@ -98,13 +98,14 @@ class _Waiting(NamedTuple):
 def _waiting_runs(landed: DataFrame, store: Store) -> _Waiting | None:
     """The rows of runs that are not applied yet, and the number of the batch that they form."""
     applied = store.applied_runs.read()
-    rows = landed.join(applied, "run_ts", "left_anti")
-    first_run = single_value(rows, F.min("run_ts"))
+    latest_run, latest_batch = applied.agg(F.max("run_ts"), or_zero(F.max("batch_id"))).first()
+    first_run = single_value(landed.select("run_ts").distinct().exceptAll(applied.select("run_ts")), F.min("run_ts"))
     if first_run is None:
         return None
-    # The bound changes no result, but lets every later scan skip the files of older runs.
-    rows = rows.where(F.col("run_ts") >= time_literal(first_run))
-    return _Waiting(rows, single_value(applied, or_zero(F.max("batch_id"))) + 1)
+    rows = landed.where(F.col("run_ts") >= time_literal(first_run))
+    if latest_run is not None and first_run < latest_run:
+        rows = lookup(rows, applied, ["run_ts"], "left_anti")
+    return _Waiting(rows, latest_batch + 1)
 
 
 def _unseen_readings(readings: DataFrame, store: Store) -> DataFrame:
@@ -134,7 +135,7 @@ def _update_master(landing: InputFolder, store: Store) -> None:
     Edits are rare. Without any, the master is rewritten only once, which tidies a freshly loaded one.
     """
     settings = landing.read("tag_config") if landing.has("tag_config") else no_rows(store.spark, TAG_CONFIG)
-    unseen = settings.select("run_ts").subtract(store.applied_settings.read())
+    unseen = settings.select("run_ts").distinct().exceptAll(store.applied_settings.read())
     first_run = single_value(unseen, F.min("run_ts"))
     if first_run is not None:
         settings = settings.where(F.col("run_ts") >= time_literal(first_run))

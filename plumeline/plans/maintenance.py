@@ -123,7 +123,7 @@ def compact_records(store: Store) -> None:
     """Merge the small files that every batch adds to the store's records of what it has done."""
     for table in (store.applied_runs, store.applied_settings, store.reported_batches):
         if table.location.exists():
-            table.replace(table.read().hint("rebalance"))
+            table.replace(table.read())
 
 
 def load_configuration(store: Store, folder: str) -> DataFrame:

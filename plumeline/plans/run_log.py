@@ -30,8 +30,8 @@ def replace_run_log(store: Store, outcomes: DataFrame) -> None:
     Each day and job has its own folder, so different jobs can save their logs at the same time.
     """
     rows = log_rows(latest_runs(outcomes)).withColumn("job", folder_name("job_name"))
-    store.run_log.overwrite_partitions(rows)
-    store.run_log_copy.overwrite_partitions(rows)
+    tables = (store.run_log, store.run_log_copy)
+    run_together(store.spark, *(partial(table.overwrite_partitions, rows) for table in tables))
 
 
 class RunLog:

@@ -53,7 +53,7 @@ def lay_out_config_files(lines: DataFrame, folder: str) -> None:
     # A byte order mark would be dropped if it opened a part. An empty line before it is harmless.
     line = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     file = F.concat(F.lit("_"), F.translate(F.url_encode("file_name"), "%", "~"))
-    ordered = lines.withColumn("file", file).hint("rebalance", "file").sortWithinPartitions("file", "line_id")
+    ordered = lines.withColumn("file", file).sortWithinPartitions("file", "line_id")
     ordered.select("file", line.alias("line")).write.partitionBy("file").text(folder)
 
 

@@ -82,9 +82,9 @@ class Table:
         return [name for (name,) in rows.select(self._folder_value()).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, repeats included."""
+        """Add rows, repeats included. Each task writes those that it holds, so nothing is shuffled."""
         self._recover()
-        self._writer(self._arranged(rows)).mode("append").save(self.location.path)
+        self._writer(rows).mode("append").save(self.location.path)
 
     def begin_batch(self, batch_id: int) -> None:
         """Prepare to append the rows marked ``batch_id``, taking out any that an earlier attempt left."""
@@ -99,12 +99,12 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that come from elsewhere and could be computed again."""
         self._recover()
-        self._overwrite(self._arranged(rows), "static")
+        self._overwrite(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. If the job fails, the old rows stay."""
         self._recover()
-        self._overwrite(self._arranged(rows), "dynamic")
+        self._overwrite(rows, "dynamic")
 
     def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table; they may be read from it.
@@ -114,7 +114,8 @@ class Table:
         self._recover()
         names = _folder_values(partitions)
         staged = OwnFolder(self._staging)
-        self._writer(self._arranged(rows)).save((staged / "rows").path)
+        # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
+        self._writer(rows.hint("rebalance", *self.partition_by)).save((staged / "rows").path)
         if names is not None and not self._partitions_under(staged / "rows") <= set(names):
             raise ValueError(f"rows for {self.location.path} lie outside the partitions {names}")
         if self.location.exists():
@@ -173,7 +174,7 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.location.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer = self._fit(rows).write.format(self.file_format.name).options(**self.file_format.write_options)
         return writer.partitionBy(self.partition_by)
 
     def _load(self, folder: Location, names: list[str] | None = None) -> DataFrame:
@@ -189,11 +190,6 @@ class Table:
     def _fit(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file, and still spreads a large one over many tasks."""
-        fitted = self._fit(rows)
-        return fitted.hint("rebalance", *self.partition_by) if self.partition_by else fitted
-
     def _folder_value(self) -> Column:
         (column,) = self.partition_by
         return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))

@@ -70,7 +70,7 @@ def test_a_small_master_is_broadcast(spark):
     assert shuffles_of_readings(plan) == 0
 
 
-def test_a_large_master_has_its_skewed_partition_split(spark, no_broadcasts):
+def test_a_skewed_join_is_split_even_before_a_grouping_on_its_keys(spark, no_broadcasts):
     number, kind = F.col("id"), F.lit("Emission").alias("type")
     tag = F.when(number % 3 == 0, 0).otherwise(number % 1000).cast("string").alias("tag")
     readings = spark.range(60_000).select(kind, tag, F.md5(number.cast("string")).alias("status"))
@@ -81,9 +81,9 @@ def test_a_large_master_has_its_skewed_partition_split(spark, no_broadcasts):
         "spark.sql.shuffle.partitions": "32",
     }
     with session_settings(spark, small_partitions):
-        joined = with_threshold(readings, master)
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+        per_tag = with_threshold(readings, master).groupBy("type", "tag").agg(F.count("*"), F.max_by("status", "threshold"))
+        assert sum(row[2] for row in per_tag.collect()) == 60_000
+        assert "skew=true" in plan_of(per_tag)
 
 
 def test_a_day_filter_and_the_column_choice_reach_the_scan(spark):

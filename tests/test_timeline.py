@@ -13,7 +13,7 @@ from plumeline.operators.components import connected_components
 from plumeline.operators.gaps import feed_gaps
 from plumeline.operators.intervals import count_events_within, label_overlaps
 from plumeline.operators.medians import with_median
-from plumeline.operators.skew import CROWDED_ROWS_SETTING
+from plumeline.operators.skew import CROWDED_ROWS_SETTING, lookup
 from plumeline.operators.timeline import SLICE, Timeline
 from plumeline.schemas import READINGS
 from tests.support import at, frame, reading, rows_of, session_settings
@@ -116,6 +116,11 @@ def test_regrouping_must_keep_the_shuffle_keys(line):
         line.regroup(["value"])
 
 
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="cannot join on id"):
+        lookup(spark.range(3), frame(spark, [(1,)], "id int"), ["id"])
+
+
 def test_a_mass_of_identical_rows_is_kept_whole(spark, sliced):
     copies = frame(spark, [reading("10:00")] * 25_000 + [reading("09:00"), reading("11:00")], READINGS)
     assert rows_of(feed_gaps(copies).groupBy("ts", "prev_ts").count()) == [
