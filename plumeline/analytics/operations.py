@@ -56,7 +56,11 @@ def failure_streaks(outcomes: DataFrame, min_attempts: int = 2) -> DataFrame:
         .look_ahead(recovered_run_ts=F.when(~F.col("failed"), F.col("run_ts")))
         .rows.where("failed")
         .groupBy(*step, "recovered_run_ts")
-        .agg(F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts"), F.count("*").alias("attempts"))
+        .agg(
+            F.min("run_ts").alias("first_run_ts"),
+            F.max("run_ts").alias("last_run_ts"),
+            F.count("*").alias("attempts"),
+        )
         .where(F.col("attempts") >= min_attempts)
         .select(*step, "first_run_ts", "last_run_ts", "attempts", "recovered_run_ts")
     )

@@ -30,7 +30,8 @@ def spikes(readings: DataFrame, min_score: float = 4.0, min_points: int = 12) ->
     """Points far from their sensor's median that day, in units of a spread that spikes can't inflate."""
     line = good_points(readings).with_columns(day=day_of("ts"))
     line = with_median(line, "value", "day_median", per=["day"], count_as="day_points")
-    line = line.where(F.col("day_points") >= min_points).with_columns(distance=F.abs(F.col("value") - F.col("day_median")))
+    line = line.where(F.col("day_points") >= min_points)
+    line = line.with_columns(distance=F.abs(F.col("value") - F.col("day_median")))
     score = F.try_divide("distance", MAD_TO_DEVIATION * F.col("usual_distance"))
     return (
         with_median(line, "distance", "usual_distance", per=["day"])

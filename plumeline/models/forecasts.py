@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.analytics.waste import STREAM, monthly_figures
-from plumeline.functions.clock import DAY, HOUR, end_of_month_number, midnight, month_number, period_number, plus_seconds
+from plumeline.functions.clock import (
+    DAY,
+    HOUR,
+    end_of_month_number,
+    midnight,
+    month_number,
+    period_number,
+    plus_seconds,
+)
 from plumeline.functions.columns import or_zero
 from plumeline.functions.values import finite
 from plumeline.models.regression import fit_per_group, predict

@@ -61,11 +61,9 @@ def soft_sensor_estimates(
 def _train(hours: DataFrame, target: str, inputs: Sequence[str]) -> DataFrame:
     quantities = [target, *inputs]
     stack, stack_day = Window.partitionBy(*STACK), Window.partitionBy(*STACK, F.floor(F.col("hour") / 24))
-    swings = (
-        hours.withColumn("recency", F.row_number().over(stack.orderBy(F.desc("hour"))))
-        .withColumns({f"swing_{name}": F.col(name) - F.median(name).over(stack_day) for name in quantities})
-    )
-    excess = [F.abs(f"swing_{name}") - _SPIKE_DEVIATIONS * F.stddev_pop(f"swing_{name}").over(stack) for name in quantities]
+    swing_of = {f"swing_{name}": F.col(name) - F.median(name).over(stack_day) for name in quantities}
+    swings = hours.withColumns(swing_of).withColumn("recency", F.row_number().over(stack.orderBy(F.desc("hour"))))
+    excess = [F.abs(swing) - _SPIKE_DEVIATIONS * F.stddev_pop(swing).over(stack) for swing in swing_of]
     is_recent = F.col("recency") <= _ANCHOR_HOURS
     return fit_per_group(
         swings.withColumn("calm_swing", F.when(F.greatest(*excess) <= 0, F.col(f"swing_{target}"))),

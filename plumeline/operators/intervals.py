@@ -47,7 +47,9 @@ def label_overlaps(intervals: DataFrame, keys: Sequence[str], identity: Sequence
     return labelled.withColumn(name, F.col(name)["start_ts"]).drop("_reach")
 
 
-def count_events_within(intervals: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+def count_events_within(
+    intervals: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
     """Add the number of the key's events after ``start_ts`` and up to ``end_ts``.
 
     It is the difference of a running count at the two ends. ``intervals`` is read twice.

@@ -54,7 +54,7 @@ def report_new_batches(store: Store) -> None:
     days = days_of(unreported)
     if days:
         run_daily_report(store, days=days)
-        store.reported_batches.append(unreported.select("batch_id").distinct())
+        store.reported_batches.record(unreported.select("batch_id").distinct())
 
 
 def refresh_late_days(readings: DataFrame, master: DataFrame, store: Store, state: str = "status") -> DataFrame:

@@ -87,7 +87,7 @@ def run_ingest(
             export_batch=lambda: export_batch(store, batch, batch_id),
         )
         with log.step("mark_applied"):
-            store.applied_runs.append(days_by_run(waiting.rows).withColumn("batch_id", F.lit(batch_id)))
+            store.applied_runs.record(days_by_run(waiting.rows).withColumn("batch_id", F.lit(batch_id)))
 
 
 class _Waiting(NamedTuple):
@@ -102,6 +102,7 @@ def _waiting_runs(landed: DataFrame, store: Store) -> _Waiting | None:
     first_run = single_value(landed.select("run_ts").distinct().exceptAll(applied.select("run_ts")), F.min("run_ts"))
     if first_run is None:
         return None
+    # Unless a run landed out of order, this bound alone picks the rows, and lets scans skip older files.
     rows = landed.where(F.col("run_ts") >= time_literal(first_run))
     if latest_run is not None and first_run < latest_run:
         rows = lookup(rows, applied, ["run_ts"], "left_anti")
@@ -143,7 +144,7 @@ def _update_master(landing: InputFolder, store: Store) -> None:
         return
     upsert_master(store, settings)
     write_snapshots(store, master=store.tag_master.read())
-    store.applied_settings.append(unseen)
+    store.applied_settings.record(unseen)
 
 
 def _snapshot_batch(store: Store, batch: Batch) -> None:

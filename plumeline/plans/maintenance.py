@@ -13,7 +13,7 @@ from plumeline.functions.values import EMISSION_TYPE
 from plumeline.operators.master import merge_master
 from plumeline.operators.points import settle
 from plumeline.operators.polls import poll_revisions, superseding_polls
-from plumeline.operators.rows import normalize_missing, on_days
+from plumeline.operators.rows import normalize_missing
 from plumeline.schemas import READINGS, SERIES, TAG, TIME
 from plumeline.session import checkpoint, run_together
 from plumeline.sources.csv_files import parse_config_lines, read_config_files
@@ -104,14 +104,15 @@ def delete_day(store: Store, day: date, reading_type: str = EMISSION_TYPE) -> No
 def compact_readings(store: Store, days: Sequence[date] | None = None) -> DataFrame:
     """Drop resent copies, keeping the earliest, and rewrite ``days`` (or all) as a few large files.
 
-    Returns the rows before and after, and the runs still represented, per day and type.
+    The files are sorted by tag, so that a scan for one sensor can skip most of each. Returns the rows
+    before and after, and the runs still represented, per day and type.
     """
     stored = store.readings.read(days)
     before = checkpoint(stored.groupBy("day", "type").agg(F.count("*").alias("rows_before")))
     kept = stored.groupBy(*READING_KEY, "value", "status").agg(
         F.min("run_ts").alias("run_ts"), F.min_by("batch_id", "run_ts").alias("batch_id")
     )
-    store.readings.replace(as_stored_readings(kept, F.col("batch_id")), days)
+    store.readings.replace(as_stored_readings(kept, F.col("batch_id")), days, sort_by=["tag", "plant", "ts"])
 
     after = store.readings.read(days).groupBy("day", "type", "run_ts").agg(F.count("*").alias("rows_after"))
     totals = [F.sum(name).alias(name) for name in ("rows_before", "rows_after")]
@@ -119,13 +120,6 @@ def compact_readings(store: Store, days: Sequence[date] | None = None) -> DataFr
     return both.groupBy("day", "type").agg(*totals, F.count("run_ts").alias("runs_after"))
 
 
-def compact_records(store: Store) -> None:
-    """Merge the small files that every batch adds to the store's records of what it has done."""
-    for table in (store.applied_runs, store.applied_settings, store.reported_batches):
-        if table.location.exists():
-            table.replace(table.read())
-
-
 def load_configuration(store: Store, folder: str) -> DataFrame:
     """Store the valid lines of the CSV files in ``folder``, set the others aside, and return both."""
     parsed = parse_config_lines(read_config_files(store.spark, folder))

@@ -9,5 +9,6 @@ raises AS (
     SELECT *, row_number() OVER (PARTITION BY plant, type, tag, clearings ORDER BY ts) = 1 AS first_since_clear
     FROM marked WHERE value > threshold AND NOT was_above
 )
-SELECT plant, type, tag, ts::DATE AS day, count(*) AS plain_raises, count(*) FILTER (first_since_clear) AS deadband_raises
+SELECT plant, type, tag, ts::DATE AS day, count(*) AS plain_raises,
+       count(*) FILTER (first_since_clear) AS deadband_raises
 FROM raises GROUP BY 1, 2, 3, 4

@@ -12,4 +12,5 @@ totals AS (
            coalesce(sum(gap) FILTER (down), 0)::BIGINT AS down_seconds
     FROM steps GROUP BY ALL
 )
-SELECT *, up_seconds / nullif(failures, 0) AS mtbf_seconds, down_seconds / nullif(repairs, 0) AS mttr_seconds FROM totals
+SELECT *, up_seconds / nullif(failures, 0) AS mtbf_seconds, down_seconds / nullif(repairs, 0) AS mttr_seconds
+FROM totals

@@ -54,9 +54,8 @@ class Store:
         self.run_log = Table(root, "run_log", log_schema, ["day", "job"])
         self.run_log_copy = Table(self.outbox, "run_log", log_schema, ["day", "job"], LOSSLESS_CSV)
         self.daily_export = Table(self.outbox, "daily_export", schemas.EXPORT, ["export_day"], export_format)
-        self.batch_export = Table(
-            self.outbox, "batch_export", extend(schemas.EXPORT, batch_id=COUNT), ["export_day", "batch_id"], export_format
-        )
+        batch_schema = extend(schemas.EXPORT, batch_id=COUNT)
+        self.batch_export = Table(self.outbox, "batch_export", batch_schema, ["export_day", "batch_id"], export_format)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":

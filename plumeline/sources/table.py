@@ -106,7 +106,7 @@ class Table:
         self._recover()
         self._overwrite(rows, "dynamic")
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = None, sort_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table; they may be read from it.
 
         A partition that gets no rows is emptied, and rows of other partitions are an error.
@@ -115,7 +115,10 @@ class Table:
         names = _folder_values(partitions)
         staged = OwnFolder(self._staging)
         # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
-        self._writer(rows.hint("rebalance", *self.partition_by)).save((staged / "rows").path)
+        rows = rows.hint("rebalance", *self.partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
+        self._writer(rows).save((staged / "rows").path)
         if names is not None and not self._partitions_under(staged / "rows") <= set(names):
             raise ValueError(f"rows for {self.location.path} lie outside the partitions {names}")
         if self.location.exists():
@@ -131,6 +134,10 @@ class Table:
         if touched != []:
             self.replace(combine(self.read(touched), self._fit(incoming)), touched)
 
+    def record(self, rows: DataFrame) -> None:
+        """Add to a small table by rewriting it. Unlike an append, this is all or nothing and leaves no small files."""
+        self.merge(rows, lambda stored, new: stored.union(new))
+
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Update the rows whose key is stored and insert the others. A key that comes twice raises.
 

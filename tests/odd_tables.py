@@ -10,8 +10,9 @@ from datetime import date, datetime, timedelta
 
 PLANTS = ["North"] * 5 + ["Süd", "Süd", "north", "North ", "NorthE", "", None]
 TYPES = ["Emission"] * 9 + ["Water", "emission", "mission", "", None]
-TAGS = ["S.SO2"] * 6 + ["S.FLOW", "S.FLOW", "S.NOX", "s.so2 ", 'a,"b"\\.c.PH', "plain", ".FLOW", "𝒳.\n", "\uffee.X", "", None]
-STATUSES = ["Good"] * 9 + ["Bad", "Bad", "Bad", "Uncertain", "GOOD", "Good ", "", None]
+TAGS = ["S.SO2"] * 6 + ["S.FLOW", "S.FLOW", "S.NOX"]
+TAGS += ["s.so2 ", 'a,"b"\\.c.PH', "plain", ".FLOW", "𝒳.\n", "\uffee.X", "", None]
+STATUSES = ["Good"] * 9 + ["Bad", "Bad", "Bad", "Uncertain", "Calibrating", "GOOD", "Good ", "", None]
 VALUES = [1.0, 9.5, 9.75, 10.0, 10.25, 12.0, 12.0, 30.0, 0.0, -4.0, None, math.nan, math.inf, -math.inf]
 THRESHOLDS = [10.0, 10.0, 11.0, 0.0, -1.0, None, math.nan, math.inf, -math.inf]
 SUB_TYPES = ["SO2"] * 4 + ["FLOW", "Waste", "waste ", "", None]
@@ -143,7 +144,8 @@ def _landed(rng: random.Random) -> list[tuple]:
     for run_ts in (runs[0], runs[1], runs[3], runs[5]):
         for _ in range(15):
             plant, _, *figure = _measurement(rng)
-            rows.append((run_ts, rng.choice([None, "2024-01-15 10:00:00"]), plant, rng.choice(["waste"] * 5 + ["Waste"]), *figure))
+            ts, kind = rng.choice([None, "2024-01-15 10:00:00"]), rng.choice(["waste"] * 5 + ["Waste"])
+            rows.append((run_ts, ts, plant, kind, *figure))
     return rows
 
 

@@ -80,7 +80,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order, allowing for rounding in doubles."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
@@ -93,7 +93,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             same = pc.equal(ours, theirs).fill_null(True).to_numpy()
         differing = np.flatnonzero(~same | pc.not_equal(ours.is_null(), theirs.is_null()).to_numpy())[:3]
-        assert not len(differing), f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+        assert not len(differing), (name, actual.take(differing).to_pylist(), expected.take(differing).to_pylist())
 
 
 def data_files(table: Table) -> set[str]:

@@ -33,7 +33,8 @@ def test_a_recomputed_day_replaces_all_its_rows_and_no_others(readings, master,
     run_daily_report(store, days=[SUNDAY, MONDAY])
     store.readings.delete(F.col("status") == "Bad")
     run_daily_report(store, TUESDAY_MORNING)
-    assert rows_of(store.tag_health.read(), "day", "status", "minutes") == [(SUNDAY, "Good", 30), (MONDAY, "Good", None)]
+    health = rows_of(store.tag_health.read(), "day", "status", "minutes")
+    assert health == [(SUNDAY, "Good", 30), (MONDAY, "Good", None)]
     delete_day(store, MONDAY)
     run_daily_report(store, TUESDAY_MORNING)
     assert rows_of(stored_reports(store), "report", "day") == [("alarm", SUNDAY), ("health", SUNDAY)]

@@ -41,7 +41,7 @@ def land(spark, landing):
 
 @pytest.fixture
 def stocked(spark, store, landing):
-    waste = [(month, plant, "waste", "Y.ASH", 1.0, "Good") for month, plant in [(NOVEMBER, "North"), (DECEMBER, "West")]]
+    waste = [(NOVEMBER, "North", "waste", "Y.ASH", 1.0, "Good"), (DECEMBER, "West", "waste", "Y.ASH", 1.0, "Good")]
     master = [("Emission", "S.SO2", "SO2", 50.0), ("Water", "O.PH", "PH", 9.0)]
     load_history(
         store, frame(spark, [reading("10:00")], READINGS), frame(spark, waste, WASTE), frame(spark, master, TAG_MASTER)
@@ -90,7 +90,7 @@ def test_runs_applied_one_by_one_and_never_twice(spark, stocked, landing, land):
 def test_a_failure_is_logged_and_raised_and_the_next_run_resumes(stocked, landing, land, monkeypatch):
     land(FIRST_RUN)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(stocked.applied_runs, "append", stop)
+        patch.setattr(stocked.applied_runs, "record", stop)
         run_ingest(landing, stocked, today=TODAY)
     (failure,) = stocked.run_log.read().where("status = 'Failed'").collect()
     assert (failure.method_name, failure.error) == ("mark_applied", "Stopped: made-up stop")
@@ -121,7 +121,7 @@ def test_in_one_table_a_poll_clears_sensor_rows_at_the_months_mark(spark, store,
     load_history(store, frame(spark, [reading(mark, 1), reading("2023-12-31 00:00:01", 2)], READINGS))
     land([sensor_row("10:00", mark, 3.0), sensor_row("10:10", mark, 4.0), waste_row("10:10", 5.0)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(store.applied_runs, "append", stop)
+        patch.setattr(store.applied_runs, "record", stop)
         run_ingest(landing, store, options)
     run_ingest(landing, store, options)
     assert rows_of(store.readings.read(), "value", "type") == [(2.0, "Emission"), (4.0, "Emission"), (5.0, "waste")]

@@ -64,8 +64,10 @@ def expected_segments(readings):
 
 
 def as_readings(spark, series, step):
-    rows = [reading(at("00:00") + i * step, value, tag=tag) for tag, values in series.items() for i, value in enumerate(values)]
-    ignored = [reading("00:00:01", 1e6, "Bad", tag=tag) for tag in series] + [reading("00:00:02", math.inf), reading(None)]
+    rows, ignored = [], [reading("00:00:02", math.inf), reading(None)]
+    for tag, values in series.items():
+        rows += [reading(at("00:00") + i * step, value, tag=tag) for i, value in enumerate(values)]
+        ignored.append(reading("00:00:01", 1e6, "Bad", tag=tag))
     return frame(spark, rows + rows[:5] + ignored, READINGS)
 
 

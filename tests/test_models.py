@@ -140,7 +140,8 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, folder, hourly, st
 )
 def test_predictions_are_the_same_without_the_future(spark, folder, table, future, predict):
     everything = read_input(spark, folder, table)
-    informed, blind = (predict(rows).drop("actual", "faulted") for rows in (everything, everything.where(f"NOT ({future})")))
+    past = everything.where(f"NOT ({future})")
+    informed, blind = (predict(rows).drop("actual", "faulted") for rows in (everything, past))
     assert_same_rows(informed.toArrow(), blind.toArrow())
 
 
@@ -168,7 +169,8 @@ def test_group_regression_recovers_each_groups_own_plane(spark):
 
 def test_degenerate_histories_get_finite_predictions(spark):
     hours = [at("00:00") + timedelta(hours=hour) for hour in range(100)]
-    constant = frame(spark, [reading(ts, 5, tag=f"S.{name}") for ts in hours for name in ("SO2", "NOX", "DUST")], READINGS)
+    tags = ["S.SO2", "S.NOX", "S.DUST"]
+    constant = frame(spark, [reading(ts, 5, tag=tag) for ts in hours for tag in tags], READINGS)
     assert rows_of(hourly_forecast(constant, date(2024, 1, 19)), "forecast") == [(pytest.approx(5.0),)] * 3 * 48
     assert rows_of(soft_sensor_estimates(constant, date(2024, 1, 19)), "estimate") == [(5.0,)] * 4
 

@@ -81,7 +81,8 @@ def test_a_skewed_join_is_split_even_before_a_grouping_on_its_keys(spark, no_bro
         "spark.sql.shuffle.partitions": "32",
     }
     with session_settings(spark, small_partitions):
-        per_tag = with_threshold(readings, master).groupBy("type", "tag").agg(F.count("*"), F.max_by("status", "threshold"))
+        joined = with_threshold(readings, master)
+        per_tag = joined.groupBy("type", "tag").agg(F.count("*"), F.max_by("status", "threshold"))
         assert sum(row[2] for row in per_tag.collect()) == 60_000
         assert "skew=true" in plan_of(per_tag)
 

@@ -112,7 +112,8 @@ def test_an_alert_opens_before_the_sensor_returns_and_then_closes(feed, store):
 def test_a_sensor_counts_once_per_window_across_batches(feed, store):
     feed(start_plant_windows, reading("08:05"))
     too_late = reading("08:04", tag="S.NOX", run="14:35")
-    feed(start_plant_windows, reading("08:05", 99, run="14:35"), reading("08:10", 1, "Bad", run="14:35"), too_late, repeat=True)
+    just_in_time = [reading("08:05", 99, run="14:35"), reading("08:10", 1, "Bad", run="14:35")]
+    feed(start_plant_windows, *just_in_time, too_late, repeat=True)
     assert rows_of(store.plant_windows.read(), "window_start", "sensors", "bad_sensors", "alarm_sensors") == [
         (at("07:10"), 1, 0, 1),
         *((at(start), 1, 1, 1) for start in ("07:20", "07:30", "07:40", "07:50", "08:00")),

@@ -99,7 +99,8 @@ def test_of_two_thresholds_the_lesser_gets_the_time(spark):
 def test_many_thresholds_show_every_state_that_any_of_them_gives(spark):
     values = {"below all": 0, "above the least": 1.5, "in the middle": 50, "above all": 999}
     master = [("Emission", tag, "SO2", float(threshold)) for tag in values for threshold in range(1, 100)]
-    assert minutes(spark, alarm_report, [reading("10:00", value, tag=tag) for tag, value in values.items()], master) == {
+    readings = [reading("10:00", value, tag=tag) for tag, value in values.items()]
+    assert minutes(spark, alarm_report, readings, master) == {
         ("North", "below all", "No Alarm"): 0,
         ("North", "above the least", "Alarm"): None,
         ("North", "above the least", "No Alarm"): 0,

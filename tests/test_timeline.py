@@ -135,7 +135,7 @@ def test_a_mass_of_identical_rows_is_kept_whole(spark, sliced):
 def spans():
     rng = random.Random(7)
     starts = [at("00:00") + timedelta(minutes=rng.randrange(300)) for _ in range(60)]
-    return [("North", number, start, start + timedelta(minutes=rng.randrange(8))) for number, start in enumerate(starts)]
+    return [("North", i, start, start + timedelta(minutes=rng.randrange(8))) for i, start in enumerate(starts)]
 
 
 SPANS = "plant string, number long, start_ts timestamp_ntz, end_ts timestamp_ntz"
