@@ -8,7 +8,7 @@ from plumeline.functions.columns import or_zero, present
 from plumeline.functions.text import error_family
 from plumeline.operators.intervals import count_events_within, find_holes
 from plumeline.operators.periods import fill_periods
-from plumeline.operators.skew import lookup
+from plumeline.operators.skew import broadcast_if_small, lookup
 from plumeline.operators.timeline import Timeline
 from plumeline.schemas import SERIES
 from plumeline.session import checkpoint
@@ -43,7 +43,7 @@ def failure_summary(outcomes: DataFrame) -> DataFrame:
     )
     totals = families.groupBy("step").agg(F.sum("failures").alias("outcomes"))
     rate = (F.col("failures") / F.col("outcomes")).alias("failure_rate")
-    failed = lookup(families.where(present("error_family")), totals, ["step"])
+    failed = lookup(families.where(present("error_family")), broadcast_if_small(totals), ["step"])
     return failed.select("step.*", "error_family", "failures", "jobs", "first_ts", "last_ts", rate)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import HOUR, day_of, plus_seconds
-from plumeline.functions.columns import present
 from plumeline.functions.text import quantity_of, station_of
 from plumeline.functions.values import EMISSION_TYPE, is_good
 from plumeline.operators.components import connected_components
@@ -21,10 +20,10 @@ _FLAT_RANGE = 1e-9
 def flow_weighted_emissions(readings: DataFrame, max_age: int = 2 * HOUR) -> DataFrame:
     """Daily emission loads: each concentration times its stack's latest flow, if that is recent enough."""
     stack = ["plant", "station"]
-    emissions = series_rows(readings).where(F.col("type") == EMISSION_TYPE).withColumn("station", station_of())
+    emissions = series_rows(readings).where((F.col("type") == EMISSION_TYPE) & F.col("tag").contains("."))
     load = F.col("value") * F.col("flow.value")
     return (
-        settle(emissions.where(present("station")), keys=[*SERIES, "station"], spread_by=stack)
+        settle(emissions.withColumn("station", station_of()), keys=[*SERIES, "station"], spread_by=stack)
         .where(is_good())
         .with_columns(is_concentration=quantity_of() != FLOW_QUANTITY)
         .regroup(stack, ties=["is_concentration"])

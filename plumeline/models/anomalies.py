@@ -35,6 +35,9 @@ LEAST_SPREADS = {
 _OUTLYING_SCORE = 5.0
 _VARIANCE_FLOOR = 0.1
 
+# Deviations are held to this, so that one absurd value can't overflow the sums of the whole fleet.
+_MAX_DEVIATION = 1000.0
+
 
 def tag_day_anomalies(readings: DataFrame, master: DataFrame) -> DataFrame:
     """Every sensor-day with its ``score``, its ``main_factor`` and its ``position`` in its plant, worst first.
@@ -90,7 +93,8 @@ def _deviations(measures: DataFrame) -> DataFrame:
     def standardized(name: str) -> Column:
         least = LEAST_SPREADS[name] * (F.abs("usual_level") if name == "level" else F.lit(1))
         spread = F.greatest(MAD_TO_DEVIATION * F.median(F.abs(name)).over(sensor), least)
-        return or_zero(finite(F.try_divide(name, spread)))
+        deviation = or_zero(finite(F.try_divide(name, spread)))
+        return F.signum(deviation) * F.least(F.abs(deviation), F.lit(_MAX_DEVIATION))
 
     return centred.withColumns({name: standardized(name) for name in LEAST_SPREADS}).drop("usual_level")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import MINUTE, boundaries_crossed, day_of
 from plumeline.functions.columns import present
 from plumeline.operators.timeline import Timeline
+from plumeline.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -47,7 +48,7 @@ def _with_previous_ts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 def _repeat(rows: DataFrame) -> DataFrame:
     """Each row ``times`` times, produced in chunks so that one huge count is shared by many tasks."""
     starts = F.sequence(F.lit(1), "times", F.lit(_COPIES_PER_CHUNK))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     chunks = rows.withColumn("start", F.explode(starts)).repartition(tasks, *rows.columns, "start")
     copies = F.sequence("start", F.least("times", F.col("start") + _COPIES_PER_CHUNK - 1))
     return chunks.withColumn("copy", F.explode(copies)).drop("times", "start", "copy")

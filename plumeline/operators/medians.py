@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import present
-from plumeline.operators.skew import lookup
+from plumeline.operators.skew import broadcast_if_small, lookup
 from plumeline.operators.timeline import Timeline
 from plumeline.session import checkpoint
 
@@ -31,8 +31,9 @@ def with_median(
 
     def by_rank(rows: DataFrame) -> DataFrame:
         low, high = F.min(value).cast("double"), F.max(value).cast("double")
-        middle = _middle_values(rows, groups, value).groupBy(*groups)
-        return lookup(rows, middle.agg(*named(low if lower else low / 2 + high / 2, F.max("size"))), groups, "left")
+        results = named(low if lower else low / 2 + high / 2, F.max("size"))
+        medians = _middle_values(rows, groups, value).groupBy(*groups).agg(*results)
+        return lookup(rows, broadcast_if_small(medians), groups, "left")
 
     return line.map(in_task, by_rank)
 

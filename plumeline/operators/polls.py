@@ -10,7 +10,7 @@ from plumeline.functions.columns import present
 from plumeline.functions.values import finite, is_waste, nan_to_null
 from plumeline.operators.master import with_plant_labels
 from plumeline.operators.rows import normalize_missing, route_by_type
-from plumeline.operators.skew import lookup
+from plumeline.operators.skew import broadcast_if_small, lookup
 from plumeline.schemas import READINGS, WASTE, WASTE_REVISIONS
 
 
@@ -72,7 +72,7 @@ def superseding_polls(stored: DataFrame, polled: DataFrame) -> DataFrame:
     """The rows of each month's latest poll, unless the stored month came from a later run still."""
     poll = ["month_end", "run_ts"]
     latest = polled.select(poll).union(stored.select(poll)).groupBy("month_end").agg(F.max("run_ts").alias("run_ts"))
-    return lookup(polled, latest, poll, "left_semi")
+    return lookup(polled, broadcast_if_small(latest), poll, "left_semi")
 
 
 def poll_revisions(stored: DataFrame, polled: DataFrame) -> DataFrame:
@@ -87,8 +87,9 @@ def poll_revisions(stored: DataFrame, polled: DataFrame) -> DataFrame:
         .join(stored_runs, "month_end", "left")
         .where(F.col("stored_run").isNull() | (F.col("run_ts") > F.col("stored_run")))
         .withColumn("next_run", F.lead("run_ts").over(Window.partitionBy("month_end").orderBy("run_ts")))
+        .transform(broadcast_if_small)
     )
-    first_polls = polls.groupBy("month_end").agg(F.min("run_ts").alias("next_run"))
+    first_polls = broadcast_if_small(polls.groupBy("month_end").agg(F.min("run_ts").alias("next_run")))
     current = lookup(polled, polls, ["month_end", "run_ts"])
     replaced = lookup(stored, first_polls, ["month_end"]).unionByName(current, allowMissingColumns=True)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_of
+from plumeline.session import checkpoint, shuffle_partitions
 
 # A key is crowded if it would fill half a shuffle partition, but that limit is kept within these
 # numbers of rows: a smaller key isn't worth splitting, and a larger one shouldn't be left to one task.
@@ -23,6 +24,8 @@ CROWDED_ROWS_SETTING = "spark.plumeline.crowdedRows"
 # The limit rises until at most this many keys can exceed it, which bounds what is collected or broadcast.
 MAX_CROWDED_KEYS = 50_000
 
+MAX_BROADCAST_ROWS = 500_000
+
 _SLICES_PER_LIMIT = 4
 _COUNTED_PER_LIMIT = 100
 _SORTED_PER_SLICE = 20
@@ -57,7 +60,7 @@ class Crowding:
         )
         estimates = {key_hash: count / fraction for key_hash, count in heaviest}
         total = estimates.pop(None, 0)
-        half_a_partition = total / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        half_a_partition = total / (2 * shuffle_partitions(spark))
         limit = int(max(least, min(half_a_partition, most), total / MAX_CROWDED_KEYS))
         crowded = [key_hash for key_hash, size in estimates.items() if size > limit]
         hashes = spark.createDataFrame(pa.table({"_key_hash": crowded})) if crowded else None
@@ -128,6 +131,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return left.join(right, ["_join_hash", *on], how).drop("_join_hash")
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Compute and count a table, and mark it for broadcast if it has at most ``MAX_BROADCAST_ROWS``.
+
+    For a small result of large inputs, Spark would find that out only after shuffling the other side.
+    """
+    computed = checkpoint(dimension)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
+
+
 def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so they would silently fail to match."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)

@@ -20,7 +20,7 @@ from plumeline.functions.columns import present
 from plumeline.functions.values import alarm_label
 from plumeline.operators.master import is_sensor
 from plumeline.operators.rows import normalize_missing
-from plumeline.operators.skew import Crowding, lookup
+from plumeline.operators.skew import Crowding, broadcast_if_small, lookup
 from plumeline.schemas import TAG
 
 REPORT_KEYS = ("day", "plant", "tag")
@@ -70,7 +70,7 @@ def seconds_in_state(
         return result
     _, crowded_master = crowding.split(master)
     thinned = (
-        described(lookup(crowded, _sensor_listings(crowded_master, judged), TAG))
+        described(lookup(crowded, broadcast_if_small(_sensor_listings(crowded_master, judged)), TAG))
         .groupBy("second", *REPORT_KEYS, "type", *states)
         .agg(F.min(F.struct(*order)).alias("first"), F.sum("copies").alias("copies"))
         .withColumns({name: F.col("first")[name] for name in order})

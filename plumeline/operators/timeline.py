@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.columns import ColumnOrName, as_column, or_zero
 from plumeline.operators.skew import Crowding, require_same_types
+from plumeline.session import shuffle_partitions
 
 # On crowded rows: a struct of the keys and the slice's number.
 SLICE = "_slice"
@@ -53,7 +54,7 @@ class Timeline:
             return line
         cuts = crowding.cut(crowded, _position(order))
         sliced = cuts.number(crowded, _NUMBER).withColumn(SLICE, F.struct(_NUMBER, *keys)).drop(_NUMBER)
-        return replace(line, crowded=sliced, piled=cuts.piled)
+        return replace(line, crowded=sliced if cuts.piled else _shuffle_slices(sliced, keys), piled=cuts.piled)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,10 +79,10 @@ class Timeline:
         """The same rows under other ``keys``, with ``ties`` as further order columns."""
         if not set(self.crowding.keys) <= set(keys):
             raise ValueError(f"the keys {keys} must include {self.crowding.keys}, by which the rows are spread")
-        regrouped = self.map(
-            lambda rows: rows, lambda rows: rows.withColumn(SLICE, F.struct(f"{SLICE}.{_NUMBER}", *keys))
-        )
-        return replace(regrouped, keys=tuple(keys), order=(*self.order, *ties))
+        crowded = self.crowded
+        if crowded is not None:
+            crowded = _shuffle_slices(crowded.withColumn(SLICE, F.struct(f"{SLICE}.{_NUMBER}", *keys)), keys)
+        return replace(self, keys=tuple(keys), order=(*self.order, *ties), crowded=crowded)
 
     def lookup(self, dimension: DataFrame, how: str = "left") -> "Timeline":
         """Add the columns of a table that has one row for each value of the ``spread_by`` keys.
@@ -98,8 +99,7 @@ class Timeline:
 
     def keep_greatest(self, *rank: str) -> "Timeline":
         """Of rows equal in keys and order, keep one: the greatest by ``rank``, nulls lowest."""
-        identity = [*self.keys, *self.order]
-        carried = [*rank, *(name for name in self.quiet.columns if name not in (*identity, *rank))]
+        carried = [*rank, *(name for name in self.quiet.columns if name not in (*self.keys, *self.order, *rank))]
 
         def last_in_sort(rows: DataFrame, window: WindowSpec) -> DataFrame:
             position = _position(self.order)
@@ -107,10 +107,8 @@ class Timeline:
             return rows.withColumn("_last", is_last).where("_last").drop("_last")
 
         def combined_before_shuffle(rows: DataFrame) -> DataFrame:
-            if not carried:
-                return rows.distinct()
-            greatest = rows.groupBy(*self.order, *self.keys, SLICE).agg(F.max(F.struct(*carried)).alias("_row"))
-            return greatest.select(SLICE, *identity, "_row.*")
+            greatest = rows.groupBy(*self.order, SLICE).agg(F.max(F.struct(*carried)).alias("_row"))
+            return _shuffle_slices(greatest.select(SLICE, *self.order, "_row.*"), self.keys)
 
         return self.map(
             partial(last_in_sort, window=self._within_key()),
@@ -230,6 +228,15 @@ class Timeline:
         return Window.partitionBy(*(f"{SLICE}.{key}" for key in self.keys)).orderBy(f"{SLICE}.{_NUMBER}")
 
 
+def _shuffle_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each slice together, in a stated number of partitions so that Spark won't merge them again.
+
+    The keys travel inside the slice column only, which lets rows and summaries share the shuffle.
+    """
+    shuffled = rows.drop(*keys).repartition(shuffle_partitions(rows.sparkSession), SLICE)
+    return shuffled.withColumns({key: F.col(SLICE)[key] for key in keys})
+
+
 def _position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 

@@ -16,7 +16,7 @@ from plumeline.functions.clock import midnight, time_literal
 from plumeline.functions.columns import or_zero
 from plumeline.operators.polls import Batch, assemble_batch, days_by_run
 from plumeline.operators.rows import days_of, no_rows, single_value, union_readings_waste
-from plumeline.operators.skew import lookup, without_keys
+from plumeline.operators.skew import broadcast_if_small, lookup, without_keys
 from plumeline.plans.exports import export_batch, write_snapshots
 from plumeline.plans.maintenance import (
     READING_KEY,
@@ -124,6 +124,7 @@ def _unseen_readings(readings: DataFrame, store: Store) -> DataFrame:
 def _store_together(store: Store, batch: Batch, batch_id: int) -> None:
     """With one table, a waste poll clears every row timed at its month's mark, sensor rows too."""
     last_polls = batch.waste.groupBy(midnight("month_end").alias("ts")).agg(F.max("run_ts").alias("cleared_by"))
+    last_polls = broadcast_if_small(last_polls)
     store.readings.delete(F.col("ts") == midnight("day"), days_of(last_polls))
     rows = lookup(union_readings_waste(batch.readings, batch.waste), last_polls, ["ts"], "left")
     surviving = rows.where(F.col("cleared_by").isNull() | (F.col("run_ts") >= F.col("cleared_by")))

@@ -9,12 +9,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plumeline.functions.text import folder_name
 from plumeline.operators.log_rows import latest_runs, log_rows
 from plumeline.schemas import STEP_OUTCOMES
-from plumeline.session import run_together
+from plumeline.session import run_together, shuffle_partitions
 from plumeline.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -30,6 +31,8 @@ def replace_run_log(store: Store, outcomes: DataFrame) -> None:
     Each day and job has its own folder, so different jobs can save their logs at the same time.
     """
     rows = log_rows(latest_runs(outcomes)).withColumn("job", folder_name("job_name"))
+    # The work lies in the number of folders, so those are spread over all tasks; a huge log stays in its parts.
+    rows = rows.repartition(shuffle_partitions(store.spark), "day", "job", F.spark_partition_id())
     tables = (store.run_log, store.run_log_copy)
     run_together(store.spark, *(partial(table.overwrite_partitions, rows) for table in tables))
 

@@ -1 +1 @@
-plant || type || tag || '|' || (epoch_us(ts) / 1e6)::VARCHAR
+plant || type || tag || '|' || regexp_replace((epoch_us(ts) * 0.000001)::VARCHAR, '(\.\d+?)0*$', '\1')
