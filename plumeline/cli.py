@@ -5,17 +5,18 @@ import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from plumeline.functions.clock import time_literal
 from plumeline.functions.values import EMISSION_TYPE
 from plumeline.operators.polls import assemble_batch
-from plumeline.operators.rows import days_between
+from plumeline.operators.rows import conform, days_between, on_days
 from plumeline.plans import daily_report, exports, maintenance
 from plumeline.plans.ingest import IngestOptions, run_ingest
 from plumeline.plans.run_log import utc_now
 from plumeline.queries.catalog import named_queries
-from plumeline.schemas import TAG_MASTER
+from plumeline.schemas import READINGS, TAG_MASTER, WASTE
 from plumeline.session import build_session
 from plumeline.sources.csv_files import LOSSLESS_CSV
 from plumeline.sources.database import Database
@@ -54,6 +55,21 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.load_history(_store(spark, args), *history)
 
 
+def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill a store from tables or parenthesized queries of the database, matching columns by position."""
+    database = Database.from_settings(spark)
+
+    def fetched(table: str | None, schema: StructType, time_column: str | None = None) -> DataFrame | None:
+        return conform(database.read(table, time_column, args.slices), schema) if table else None
+
+    maintenance.load_history(
+        _store(spark, args),
+        fetched(args.readings, READINGS, args.time_column),
+        fetched(args.waste, WASTE),
+        fetched(args.master, TAG_MASTER),
+    )
+
+
 def load_config(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read hand-kept CSV files of tag settings, and merge the valid lines into the master."""
     store = _store(spark, args)
@@ -64,7 +80,7 @@ def load_config(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the landed runs that the store hasn't seen."""
-    options = IngestOptions(store_once=args.store_once, single_table=args.single_table)
+    options = IngestOptions(args.store_once, args.single_table, args.record_revisions)
     run_ingest(InputFolder(spark, args.landing), _store(spark, args), options)
 
 
@@ -80,9 +96,9 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh_late(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair both reports for days whose readings came after their morning run."""
     store = _store(spark, args)
-    readings = store.readings.read(_days(args))
+    readings, master = store.readings.read_existing(_days(args)), store.tag_master.read_existing()
     for state in ("status", "alarm"):
-        daily_report.refresh_late_days(readings, store.tag_master.read(), store, state).groupBy("change").count().show()
+        daily_report.refresh_late_days(readings, master, store, state).groupBy("change").count().show()
 
 
 def sync_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,7 +121,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export stored readings and waste to one folder per run day."""
     store = _store(spark, args)
-    exports.export_days(store, store.readings.read(), store.waste.read(), _days(args))
+    exports.export_days(store, store.readings.read_existing(), store.waste.read(), _days(args))
 
 
 def delete_day(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,6 +129,12 @@ def delete_day(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.delete_day(_store(spark, args), args.day, args.type)
 
 
+def reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge landed readings into the store by sensor and time, even from runs that were applied before."""
+    readings = assemble_batch(InputFolder(spark, args.landing).read("landed")).readings
+    maintenance.upsert_readings(_store(spark, args), on_days(readings, _days(args)) if args.days else readings)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop resent copies from the stored readings and merge small files."""
     summary = maintenance.compact_readings(_store(spark, args), _days(args))
@@ -141,11 +163,13 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    def add_job(command) -> argparse.ArgumentParser:
+    def add_job(command, from_landing: bool = False) -> argparse.ArgumentParser:
         options = add(command)
         options.add_argument("--store", required=True, help="folder of the stored tables")
         options.add_argument("--outbox", help="folder for exports and CSV copies (default: inside the store)")
         options.add_argument("--export-format", choices=EXPORT_FORMATS, default="parquet")
+        if from_landing:
+            options.add_argument("--landing", required=True, help="folder in which polls land")
         return options
 
     def add_days(options) -> None:
@@ -154,23 +178,30 @@ def build_parser() -> argparse.ArgumentParser:
     add_job(load).add_argument("--data", required=True, help="folder of input tables")
     add_job(load_config).add_argument("--files", required=True, help="folder of CSV files")
 
-    options = add_job(ingest)
-    options.add_argument("--landing", required=True, help="folder in which polls land")
+    options = add_job(load_database)
+    for table in ("readings", "waste", "master"):
+        options.add_argument(f"--{table}", metavar="TABLE")
+    options.add_argument("--time-column", default="ts", help="column of the readings by which their read is sliced")
+    options.add_argument("--slices", type=int, default=8, help="parallel connections")
+
+    options = add_job(ingest, from_landing=True)
     options.add_argument("--store-once", action="store_true", help="keep only the first row per sensor and time")
-    options.add_argument("--single-table", action="store_true", help="keep waste figures among the readings")
+    waste_mode = options.add_mutually_exclusive_group()
+    waste_mode.add_argument("--single-table", action="store_true", help="keep waste figures among the readings")
+    waste_mode.add_argument("--record-revisions", action="store_true", help="store what each waste poll changed")
 
     which_days = add_job(report).add_mutually_exclusive_group()
     which_days.add_argument("--run-time", type=datetime.fromisoformat, help="report the day before (default: now)")
     which_days.add_argument("--new-batches", action="store_true", help="report the days that gained rows")
     add_days(which_days)
 
-    options = add_job(stream)
+    options = add_job(stream, from_landing=True)
     options.add_argument("job", choices=["ingest", *READING_STREAMS])
-    options.add_argument("--landing", required=True, help="folder in which polls land")
     options.add_argument("--drain", action="store_true", help="process what has landed, then stop")
 
     for command in (refresh_late, sync_reports, export, compact):
         add_days(add_job(command))
+    add_days(add_job(reload, from_landing=True))
 
     options = add_job(delete_day)
     options.add_argument("day", type=date.fromisoformat)

@@ -34,8 +34,8 @@ def run_daily_report(
     days = [yesterday] if days is None else days
     with RunLog(store, JOB_NAME, yesterday) as log:
         with log.step("measure_states"):
-            readings = on_days(source.read("readings"), days) if source else store.readings.read(days)
-            master = source.read("tag_master") if source else store.tag_master.read()
+            readings = on_days(source.read("readings"), days) if source else store.readings.read_existing(days)
+            master = source.read("tag_master") if source else store.tag_master.read_existing()
             seconds = checkpoint(seconds_in_state(readings, master, ["status", "alarm"]))
         log.run_steps(
             store_health=lambda: store_report(store, "status", seconds, days),

@@ -23,6 +23,7 @@ from plumeline.plans.maintenance import (
     as_stored_readings,
     as_stored_waste,
     replace_waste_months,
+    revise_waste,
     upsert_master,
 )
 from plumeline.plans.run_log import RunLog, utc_now
@@ -39,11 +40,13 @@ class IngestOptions:
     """How rows are stored.
 
     ``store_once`` keeps only the first row for each plant, type, tag and time; otherwise repeats and
-    corrections are all appended. ``single_table`` keeps the waste figures among the readings.
+    corrections are all appended. ``single_table`` keeps the waste figures among the readings. Where
+    they have their own table, ``record_revisions`` also stores what each poll changed in it.
     """
 
     store_once: bool = False
     single_table: bool = False
+    record_revisions: bool = False
 
 
 def run_ingest(
@@ -74,9 +77,10 @@ def run_ingest(
         if options.single_table:
             storing = {"store_rows": lambda: _store_together(store, batch, batch_id)}
         else:
+            store_waste = revise_waste if options.record_revisions else replace_waste_months
             storing = {
                 "store_readings": lambda: store.readings.append(as_stored_readings(batch.readings, batch_id)),
-                "store_waste": lambda: replace_waste_months(store, batch.waste),
+                "store_waste": lambda: store_waste(store, batch.waste),
             }
         rejected = batch.rejected.withColumn("batch_id", F.lit(batch_id))
         log.run_steps(

@@ -15,8 +15,8 @@ class Store:
     """All tables of one installation, each in a subfolder of ``folder``.
 
     Files meant for people and other systems (exports, CSV snapshots, the log's CSV copy) go below
-    ``outbox``, which may be on another file system. Partition columns are dates and numbers only:
-    the plants' text can be empty or differ just in case, which a folder name would not preserve.
+    ``outbox``, which may be on another file system. No table is partitioned by raw text, which can be
+    empty or differ just in case; a folder name would not preserve that.
     """
 
     def __init__(

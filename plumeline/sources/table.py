@@ -75,6 +75,12 @@ class Table:
             rows = untouched.union(self._load(staged / "rows", names))
         return rows
 
+    def read_existing(self, partitions: Partitions = None) -> DataFrame:
+        """Like :meth:`read`, for jobs that would do harm by taking a missing table for an empty one."""
+        if not (self.location.exists() or self._unfinished()):
+            raise FileNotFoundError(f"no table at {self.location.path}")
+        return self.read(partitions)
+
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` fall in; None if the table has no partitions."""
         if not self.partition_by:
@@ -113,14 +119,7 @@ class Table:
         """
         self._recover()
         names = _folder_values(partitions)
-        staged = OwnFolder(self._staging)
-        # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *self.partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
-        self._writer(rows).save((staged / "rows").path)
-        if names is not None and not self._partitions_under(staged / "rows") <= set(names):
-            raise ValueError(f"rows for {self.location.path} lie outside the partitions {names}")
+        staged = self._stage(rows, names, sort_by)
         if self.location.exists():
             (staged / _READY).create(json.dumps(names))
             self._copy_in(staged, names)
@@ -155,6 +154,21 @@ class Table:
         if touched != []:
             self.replace(self.read(touched).where(~holds(condition)), touched)
 
+    def _stage(self, rows: DataFrame, names: list[str] | None, sort_by: Sequence[str]) -> OwnFolder:
+        """Rebalancing gives a small partition one file, and still spreads a large one over many tasks."""
+        rows = rows.hint("rebalance", *self.partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
+        staged = OwnFolder(self._staging)
+        try:
+            self._writer(rows).save((staged / "rows").path)
+            if names is not None and not self._partitions_under(staged / "rows") <= set(names):
+                raise ValueError(f"rows for {self.location.path} lie outside the partitions {names}")
+        except Exception:
+            staged.discard(first=_READY)
+            raise
+        return staged
+
     def _recover(self) -> None:
         for staged, names in self._unfinished():
             self._copy_in(staged, names)

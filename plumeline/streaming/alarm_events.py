@@ -22,7 +22,8 @@ def start_alarm_events(readings: DataFrame, store: Store, drain: bool = False) -
     state = CarriedState(folder, _STATE)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        after = state.save(batch_id, advance_alarms(state.before(batch_id), batch, store.tag_master.read()))
+        master = store.tag_master.read_existing()
+        after = state.save(batch_id, advance_alarms(state.before(batch_id), batch, master))
         store.alarm_events.overwrite_partitions(after.where(present("event")).withColumn("batch_id", F.lit(batch_id)))
 
     return start_stream(readings, handle_batch, folder, drain)

@@ -46,7 +46,7 @@ def start_daily_report(readings: DataFrame, store: Store, drain: bool = False) -
 
 
 def _report(readings: DataFrame, store: Store) -> None:
-    seconds = checkpoint(seconds_in_state(readings, store.tag_master.read(), ["status", "alarm"]))
+    seconds = checkpoint(seconds_in_state(readings, store.tag_master.read_existing(), ["status", "alarm"]))
     days = days_of(seconds)
     run_together(
         store.spark,

@@ -28,7 +28,7 @@ def start_latest_values(readings: DataFrame, store: Store, drain: bool = False)
     )
 
     def handle_batch(changed: DataFrame, _: int) -> None:
-        judged = with_threshold(changed, store.tag_master.read()).withColumn("alarm", alarm_label())
+        judged = with_threshold(changed, store.tag_master.read_existing()).withColumn("alarm", alarm_label())
         store.latest_values.upsert(judged, SERIES)
 
     return start_stream(latest, handle_batch, store.stream_folder("latest_values"), drain, "update")

@@ -44,7 +44,8 @@ def start_plant_windows(readings: DataFrame, store: Store, drain: bool = False)
     state = CarriedState(folder, _STATE)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        after = state.save(batch_id, advance_presence(state.before(batch_id), batch, store.tag_master.read()))
+        master = store.tag_master.read_existing()
+        after = state.save(batch_id, advance_presence(state.before(batch_id), batch, master))
         counts = count_windows(after).withColumn("week", week_start(day_of("window_start")))
         store.plant_windows.upsert(counts, ["plant", "window_start"])
 

@@ -6,12 +6,18 @@ from datetime import date
 import pytest
 
 from plumeline.cli import main
-from plumeline.schemas import LANDED
+from plumeline.schemas import LANDED, READINGS
 from plumeline.sources.database import SETTINGS_PREFIX, Database
 from tests.support import at, frame, reading, rows_of, session_settings, write_inputs
 
 
-def test_from_loading_history_to_reloading_a_day(spark, store, landing, tmp_path):
+@pytest.fixture
+def database(spark):
+    with session_settings(spark, {f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}):
+        yield Database.from_settings(spark)
+
+
+def test_from_loading_history_to_reloading_a_day(spark, store, landing, database, tmp_path):
     def run(*arguments):
         main([*arguments, "--store", store.root.path])
 
@@ -35,15 +41,23 @@ def test_from_loading_history_to_reloading_a_day(spark, store, landing, tmp_path
     run("stream", "alarm-events", "--landing", landing.root.path, "--drain")
     assert rows_of(store.alarm_events.read(), "ts", "event") == [(at("10:10"), "raised")]
     run("refresh-late", "--days", "2024-01-09", "2024-01-15")
-    with session_settings(spark, {f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}):
-        run("sync-reports")
-        assert alarm_minutes(Database.from_settings(spark).read("tag_alarm")) == [(date(2024, 1, 15), 30)]
+    run("sync-reports")
+    assert alarm_minutes(database.read("tag_alarm")) == [(date(2024, 1, 15), 30)]
 
     run("compact")
     run("export", "--outbox", str(tmp_path / "outbox"), "--export-format", "csv")
     assert spark.read.csv(str(tmp_path / "outbox" / "daily_export"), header=True).count() == 3
     run("delete-day", "2024-01-15")
     assert store.readings.read().isEmpty()
+    run("reload", "--landing", landing.root.path, "--days", "2024-01-15", "2024-01-15")
+    assert rows_of(store.readings.read(), "ts") == [(at("10:10"),), (at("10:30"),)]
+
+
+def test_a_store_is_filled_from_a_database_with_other_column_names(spark, store, database):
+    rows = [reading("10:00"), reading("10:10")]
+    database.append(frame(spark, rows, READINGS).withColumnsRenamed({"ts": "taken", "tag": "tag/name"}), "sensor_rows")
+    main(["load-database", "--store", store.root.path, "--readings", "sensor_rows", "--time-column", "taken"])
+    assert rows_of(store.readings.read(), *READINGS.names) == rows
 
 
 def test_a_query_writes_its_result(spark, tmp_path):

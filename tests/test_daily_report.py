@@ -60,6 +60,14 @@ def test_a_stop_between_the_two_tables_is_logged_and_mended_by_a_rerun(readings,
     assert rows_of(store.run_log.read(), "status") == [("passed",)] * 3
 
 
+def test_a_missing_master_fails_the_run_instead_of_emptying_the_day(readings, master, store):
+    load_history(store, readings)
+    backfill_report(readings, master, store, "status")
+    with pytest.raises(FileNotFoundError, match="tag_master"):
+        run_daily_report(store, TUESDAY_MORNING)
+    assert store.tag_health.read([MONDAY]).count() == 2
+
+
 def test_late_rows_repair_only_their_day_and_only_once(spark, readings, master, store):
     backfill_report(readings, master, store, "status")
     sunday_files = {file for file in data_files(store.tag_health) if str(SUNDAY) in file}

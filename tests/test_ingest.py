@@ -127,9 +127,16 @@ def test_in_one_table_a_poll_clears_sensor_rows_at_the_months_mark(spark, store,
     assert rows_of(store.readings.read(), "value", "type") == [(2.0, "Emission"), (4.0, "Emission"), (5.0, "waste")]
 
 
-def test_reports_follow_new_batches_once(stocked, landing, land):
+def test_revisions_and_reports_follow_new_batches_once(stocked, landing, land):
     land(FIRST_RUN + SECOND_RUN)
-    run_ingest(landing, stocked)
+    run_ingest(landing, stocked, IngestOptions(record_revisions=True))
+    assert rows_of(stocked.waste_revisions.read(), "plant", "change") == [
+        ("North", "added"),
+        ("North", "revised"),
+        ("South", "added"),
+        ("South", "removed"),
+        ("West", "removed"),
+    ]
     report_new_batches(stocked)
     assert rows_of(stocked.tag_health.read(), "status", "minutes") == [("Good", 15)]
     assert rows_of(stocked.tag_alarm.read(), "alarm", "minutes") == [("Alarm", 10), ("No Alarm", 5)]
