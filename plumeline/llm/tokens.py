@@ -12,18 +12,25 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from plumeline.llm.buffers import cut_bytes, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+_ID_LISTS = pa.large_list(pa.uint32())
 _REMEMBERED_BYTES = 64 << 20
-_STRETCHES_AT_ONCE = 256
+_WORDS_PER_CALL = 64
 
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# Latin or Cyrillic letters after at most one space, which the pre-tokenizer would leave in one piece.
+_PLAIN_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+$"
+
+# The zero byte, and its spelling in a byte-level vocabulary.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "Ā"
+
 
 def tokenizer_definition(path: str | None = None) -> str:
     """The JSON of a ``tokenizers`` file; by default that of ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
@@ -38,77 +45,80 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._word_tokenizer = Tokenizer(self._tokenizer.model)
+        self._word_tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+
         settings = json.loads(definition)
         self._can_cut = _is_plain_byte_level(settings)
-
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
-
-        byte = np.arange(256)
-        in_added_token = np.isin(byte, list("".join(token["content"] for token in settings["added_tokens"]).encode()))
-        self._is_letter = np.isin(byte, list(string.ascii_letters.encode()))
-        self._ends_letters = (byte < 0x80) & ~self._is_letter & ~in_added_token
-        self._takes_space = (byte > 0x20) & ~np.isin(byte, list(_WIDE_SPACE_LEADS)) & ~in_added_token
+        added = [token["content"].encode() for token in settings["added_tokens"]]
+        self._letters = set(string.ascii_letters.encode())
+        self._after_letters = set(range(0x80)).difference(self._letters, *added)
+        self._after_space = set(range(0x21, 0x100)).difference(_WIDE_SPACE_LEADS, (token[0] for token in added))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offsets at which each text's begin and the last ends."""
         if not self._can_cut:
-            each = [self._ids(text.as_py()) for text in texts]
-            return np.concatenate(each), np.cumsum([0, *map(len, each)])
+            ids = self._encode_each(texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = flat_bytes(texts)
         borders = self._borders(data, offsets)
         stretches = cut_bytes(data, borders).dictionary_encode()
-        ids = self._ids_of_each(stretches.dictionary).take(stretches.indices)
+        ids = self._ids_of(stretches.dictionary.cast(pa.large_string())).take(stretches.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(borders, offsets)]
 
     def _borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where a text or a run of letters ends, and before a space that belongs to the word after it."""
+
+        def among(members: set[int]) -> np.ndarray:
+            return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[1:-1] = self._is_letter[data[:-1]] & self._ends_letters[data[1:]]
-        is_border[:-2] |= (data[:-1] == 0x20) & self._takes_space[data[1:]]
+        is_border[1:-1] = among(self._letters)[:-1] & among(self._after_letters)[1:]
+        is_border[:-2] |= (data[:-1] == ord(" ")) & among(self._after_space)[1:]
         is_border[offsets] = True
         return np.flatnonzero(is_border)
 
-    def _ids_of_each(self, distinct: pa.Array) -> pa.Array:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._known) + np.arange(len(new))
-        known, known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, self._compute(new)])
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = distinct.take(new[is_word]), distinct.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._known) + np.arange(len(new))
+        known = pa.concat_arrays([self._known, words, others])
+        known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words), self._encode_each(others)])
         if known.nbytes + known_ids.nbytes <= _REMEMBERED_BYTES:
             self._known, self._known_ids = known, known_ids
         return known_ids.take(places)
 
-    def _compute(self, stretches: pa.Array) -> pa.Array:
-        """Many stretches go into one call, and the tokens' sizes tell afterwards where each one ends."""
-        words = stretches.cast(pa.large_string()).to_pylist()
-        calls = (words[at : at + _STRETCHES_AT_ONCE] for at in range(0, len(words), _STRETCHES_AT_ONCE))
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, calls)])
-        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), flat_bytes(stretches)[1], side="right")
-        return pa.LargeListArray.from_arrays(offsets, ids)
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()], _ID_LISTS)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, and many share one call, each ended by a byte that never merges."""
+        words = words.to_numpy(zero_copy_only=False)
+        calls = (_SEPARATOR.join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, np.uint32), *(_ids(self._word_tokenizer, c + _SEPARATOR) for c in calls)])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR_TOKEN))
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        is_cut = isinstance(text, list)
-        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=is_cut, add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    added_tokens_are_plain = all(
-        token["content"].isascii()
-        and " " not in token["content"]
-        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added_tokens_are_plain = not any(
+        token["content"].isalpha() or " " in token["content"] or any(map(token.get, ["lstrip", "rstrip", "single_word"]))
         for token in settings["added_tokens"]
     )
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and settings["normalizer"] is None
-        and settings["model"]["type"] == "BPE"
-        and not any(map(settings["model"].get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
-        and sum(len(token) == 1 for token in settings["model"]["vocab"]) >= 256
+        and model["type"] == "BPE"
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]))
+        and [token for token in model["vocab"] if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
         and added_tokens_are_plain
     )
