@@ -1,148 +1,167 @@
 """The cutting-stock problem, by Gilmore and Gomory's column generation (1961).
 
 Given how many pieces there are of each length, it finds *patterns*, the lengths that share a sequence,
-and how often to use each. The linear program has a row per length and a column per pattern. The simplex
-method keeps only the basic columns; a knapsack over the dual prices finds those that improve on them.
+and how often to use each. The linear program has a row per length and a column per pattern. It is solved
+over the patterns known so far, and a knapsack over its dual prices finds those that would improve it.
 Time and memory depend on the capacity alone, never on the number of pieces.
+
+The program is highly degenerate, which stalls the simplex method. An interior-point method doesn't mind,
+and its well-centred prices need only a few passes (Gondzio, González-Brevis and Munari, 2013).
 """
 
+import itertools
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
 # Lengths in descending order.
 Pattern = tuple[int, ...]
 
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
-_EPSILON = 1e-7
-_COLUMNS_PER_PRICING = 64
-_SMOOTHING = 0.9
-_PATIENCE = 20
+_MAX_NEWTON_STEPS = 500
 
 
 def choose_patterns(demand: Mapping[int, int], capacity: int, tolerance: float = TOLERANCE) -> Counter[Pattern]:
     """Patterns and their numbers of uses, which hold exactly ``demand[length]`` pieces of each length.
 
-    Columns are generated until none improves the program, or until ``_PATIENCE`` passes of pricing save
-    less than half a sequence or the share ``tolerance`` of all. Uses are then rounded, and the few pieces
-    that this leaves over are packed greedily.
+    The uses of :func:`fractional_patterns` are rounded down, then up where the pieces allow it, and the few
+    pieces that are left over are packed greedily.
     """
-    lengths = np.array(sorted((length for length in demand if demand[length]), reverse=True), np.int64)
-    if not len(lengths):
-        return Counter()
-    if lengths[0] > capacity or lengths[-1] < 1:
-        raise ValueError(f"lengths must be from 1 to {capacity}")
-    left = np.array([demand[length] for length in lengths], np.int64)
-    program = _Program(lengths, left, capacity)
-    program.optimise(tolerance)
+    uses = fractional_patterns(demand, capacity, tolerance)
+    left, chosen = _by_length(demand, capacity), Counter()
+    for pattern, times in uses.items():
+        chosen[pattern] += _take(left, pattern, int(times))
+    for pattern in sorted(uses, key=lambda pattern: uses[pattern] % 1, reverse=True):
+        chosen[pattern] += _take(left, pattern, round(uses[pattern] % 1))
+    return chosen + _greedy(left)
 
-    chosen = Counter()
 
-    def use(column: np.ndarray, wanted: int) -> None:
-        times = int(min(wanted, (left[column > 0] // column[column > 0]).min()))
-        left[:] -= times * column
-        chosen[tuple(np.repeat(lengths, column).tolist())] += times
-
-    whole = np.floor(program.uses + _EPSILON)
-    for column, times in zip(program.columns, whole):
-        use(column, max(0, int(times)))
-    for index in np.argsort(whole - program.uses, kind="stable"):
-        if program.uses[index] - whole[index] >= 0.5:
-            use(program.columns[index], 1)
-    while left.any():
-        use(_fullest(lengths, left, capacity), left.max())
-    return +chosen
-
-
-class _Program:
-    """A basic solution: one of ``columns`` per length, their ``uses``, and the inverse of their matrix."""
-
-    def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
-        self.lengths, self.capacity = lengths, capacity
-        # Unequal small additions keep the pivots from stalling on ties.
-        self.demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
-        self.columns, self.uses = self._greedy_basis()
-        self.inverse = np.linalg.inv(self.columns.T)
-
-    def optimise(self, tolerance: float) -> None:
-        totals = [self.uses.sum()]
-        while self._improve(_SMOOTHING) or self._improve(0.0):
-            totals.append(self.uses.sum())
-            if len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] < max(0.5, tolerance * totals[-1]):
-                return
-
-    def _improve(self, smoothing: float) -> bool:
-        """One pass of pricing; false if it finds no column that is worth more than a sequence.
-
-        The dual prices swing widely from pass to pass. Drawing them towards each length's share of the
-        capacity (Wentges, 1997) finds better columns.
-        """
-        prices, improved = self.inverse.sum(axis=0), False
-        smoothed = prices + smoothing * (self.lengths / self.capacity - prices)
-        for column in _best_columns(self.lengths, smoothed, self.capacity):
-            if (gain := column @ prices - 1) > _EPSILON:
-                prices -= gain * self._enter(column)
-                improved = True
-        return improved
-
-    def _greedy_basis(self) -> tuple[np.ndarray, np.ndarray]:
-        """Use the fullest pattern until one of its lengths runs out, and so on. The matrix is triangular."""
-        left, columns, uses = self.demand.copy(), [], []
-        is_open = np.ones(len(left), bool)
-        while is_open.any():
-            column = _fullest(self.lengths, np.where(is_open, left.clip(1), 0), self.capacity)
-            used = np.flatnonzero(column)
-            scarcest = used[np.argmin(left[used] / column[used])]
-            columns.append(column)
-            uses.append(left[scarcest] / column[scarcest])
-            left = (left - uses[-1] * column).clip(0)
-            is_open[scarcest] = False
-        return np.array(columns), np.array(uses)
-
-    def _enter(self, column: np.ndarray) -> np.ndarray:
-        """Pivot ``column`` into the basis, and return its row of the new inverse."""
-        used = np.flatnonzero(column)
-        direction = self.inverse[:, used] @ column[used]
-        falling = np.flatnonzero(direction > _EPSILON)
-        leaving = falling[np.argmin(self.uses[falling] / direction[falling])]
-        step, row = self.uses[leaving] / direction[leaving], self.inverse[leaving] / direction[leaving]
-        changed = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-        self.uses = (self.uses - step * direction).clip(0)
-        self.inverse[changed] -= np.outer(direction[changed], row)
-        self.columns[leaving], self.uses[leaving], self.inverse[leaving] = column, step, row
-        return row
-
-
-def _best_columns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
-    """The dearest pattern of all, then the dearest that hold other lengths, from one unbounded knapsack."""
-    price_of = np.zeros(capacity + 1)
-    price_of[lengths] = prices.clip(0)
-    worth, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+def fractional_patterns(demand: Mapping[int, int], capacity: int, tolerance: float = TOLERANCE) -> dict[Pattern, float]:
+    """The program's solution, with an allowance of one sequence or the share ``tolerance`` of all.
+
+    Columns are generated until it is that close to a lower bound, or two passes save no more than that.
+    """
+    wanted = _by_length(demand, capacity)
+    lengths = np.flatnonzero(wanted).tolist()
+    if not lengths:
+        return {}
+    known = {*_greedy(wanted.copy()), *((length,) for length in lengths)}
+    bound = wanted @ (np.arange(capacity + 1) / capacity)
+    allowed, totals = max(1.0, tolerance * bound), [np.inf, np.inf]
+    while True:
+        patterns = sorted(known)
+        uses, prices = _solve(patterns, wanted, allowed / 4)
+        dearest = _dearest_patterns(prices, lengths)
+        # Farley's bound: scaled so that no pattern is worth more than a sequence, the prices are feasible.
+        bound = max(bound, wanted @ prices.clip(0) / max(dearest.values()))
+        better = {pattern for pattern, worth in dearest.items() if worth > 1} - known
+        totals.append(uses.sum())
+        if min(totals[-1] - bound, totals[-3] - totals[-1]) <= allowed or not better:
+            return dict(zip(patterns, uses.tolist()))
+        known |= better
+
+
+def _solve(patterns: Sequence[Pattern], wanted: np.ndarray, precision: float) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest uses of ``patterns`` that meet the demand, and each length's price, by primal-dual path following."""
+    lengths = np.flatnonzero(wanted)
+    matrix = _Matrix(patterns, lengths)
+    scale = wanted[lengths].mean()
+    demand = wanted[lengths] / scale
+    prices = lengths / (2 * len(wanted))
+    uses, slack = np.ones(len(patterns)), 1 - matrix.worth(prices)
+    centring = 0.5
+    for _ in range(_MAX_NEWTON_STEPS):
+        if scale * max(uses @ slack, np.abs(demand - matrix.supply(uses)).sum()) <= precision:
+            return scale * uses, np.bincount(lengths, prices, len(wanted))
+        aim = centring * (uses @ slack) / len(uses) / slack
+        price_step = np.linalg.solve(matrix.normal(uses / slack), demand - matrix.supply(aim))
+        slack_step = -matrix.worth(price_step)
+        use_step = aim - uses - uses / slack * slack_step
+        primal, dual = _step_size(uses, use_step), _step_size(slack, slack_step)
+        uses, slack, prices = uses + primal * use_step, slack + dual * slack_step, prices + dual * price_step
+        centring = np.clip((1 - min(primal, dual)) ** 2, 0.05, 0.5)
+    raise ArithmeticError("the cutting-stock program did not converge")
+
+
+class _Matrix:
+    """How many pieces of each length each pattern holds, as a sparse matrix."""
+
+    def __init__(self, patterns: Sequence[Pattern], lengths: np.ndarray):
+        self._size = len(lengths)
+        row_of = {length: row for row, length in enumerate(lengths.tolist())}
+        entries, pairs = [], []
+        for column, pattern in enumerate(patterns):
+            own = [(row_of[length], column, count) for length, count in Counter(pattern).items()]
+            pairs += itertools.product(range(len(entries), len(entries) + len(own)), repeat=2)
+            entries += own
+        self._rows, self._columns, self._counts = np.array(entries).T
+        self._first, self._second = np.array(pairs).T
+
+    def supply(self, uses: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._counts * uses[self._columns])
+
+    def worth(self, prices: np.ndarray) -> np.ndarray:
+        return np.bincount(self._columns, self._counts * prices[self._rows])
+
+    def normal(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times ``weights`` times its transpose, with the diagonal raised just enough to invert it."""
+        cells = self._rows[self._first] * self._size + self._rows[self._second]
+        terms = self._counts[self._first] * self._counts[self._second] * weights[self._columns[self._first]]
+        product = np.bincount(cells, terms, self._size**2)
+        product[:: self._size + 1] *= 1 + 1e-13
+        return product.reshape(self._size, self._size)
+
+
+def _step_size(values: np.ndarray, step: np.ndarray) -> float:
+    """As much of ``step`` as keeps all ``values`` clearly positive."""
+    return 0.95 / max(0.95, (-step / values).max())
+
+
+def _dearest_patterns(prices: np.ndarray, lengths: Sequence[int]) -> dict[Pattern, float]:
+    """For each length the pattern of most worth that holds it, all from one unbounded knapsack."""
+    capacity, prices = len(prices) - 1, prices.clip(0)
+    worth, filling = np.zeros(capacity + 1), [()]
     for room in range(1, capacity + 1):
-        options = worth[:room] + price_of[room:0:-1]
-        rest = options.argmax()
-        worth[room], last[room] = options[rest], room - rest
-    for first in lengths[np.argsort(-(prices + worth[capacity - lengths]), kind="stable")[:_COLUMNS_PER_PRICING]]:
-        taken, room = [first], capacity - first
-        while room:
-            taken.append(last[room])
-            room -= last[room]
-        yield np.bincount(taken, minlength=capacity + 1)[lengths] * (prices > 0)
-
-
-def _fullest(lengths: np.ndarray, supply: np.ndarray, capacity: int) -> np.ndarray:
-    """The longest piece in ``supply``, then the one or two that fill the rest, or else the longest that fits."""
-    left = np.zeros(capacity + 1, np.int64)
-    left[lengths] = supply
-    taken, room = [], capacity
-    while len(fitting := np.flatnonzero(left[: room + 1])):
-        length = fitting[-1]
-        if taken and length < room:
-            pairs = np.minimum(left[fitting], left[room - fitting] - (2 * fitting == room))
-            length = fitting[pairs.argmax()] if pairs.any() else length
-        taken.append(length)
-        left[length] -= 1
-        room -= length
-    return np.bincount(taken, minlength=capacity + 1)[lengths]
+        options = worth[:room] + prices[room:0:-1]
+        rest = int(options.argmax())
+        worth[room] = options[rest]
+        filling.append((*filling[rest], room - rest) if prices[room - rest] else filling[rest])
+    return {
+        tuple(sorted((length, *filling[capacity - length]), reverse=True)): prices[length] + worth[capacity - length]
+        for length in lengths
+    }
+
+
+def _greedy(left: np.ndarray) -> Counter[Pattern]:
+    """Use up ``left``: the longest piece, then the one or two that fill the rest, or else the longest that fits."""
+    chosen = Counter()
+    while left.any():
+        spare, taken, room = left.copy(), [], len(left) - 1
+        while len(fitting := np.flatnonzero(spare[: room + 1])):
+            length = fitting[-1]
+            if taken and length < room:
+                pairs = np.minimum(spare[fitting], spare[room - fitting] - (2 * fitting == room))
+                length = fitting[pairs.argmax()] if pairs.any() else length
+            taken.append(int(length))
+            spare[length] -= 1
+            room -= length
+        pattern = tuple(sorted(taken, reverse=True))
+        chosen[pattern] += _take(left, pattern, left.max())
+    return chosen
+
+
+def _take(left: np.ndarray, pattern: Pattern, wanted: int) -> int:
+    """Use ``pattern`` as often as ``left`` allows, up to ``wanted`` times."""
+    needs = Counter(pattern)
+    times = int(min(wanted, *(left[length] // count for length, count in needs.items())))
+    for length, count in needs.items():
+        left[length] -= times * count
+    return times
+
+
+def _by_length(demand: Mapping[int, int], capacity: int) -> np.ndarray:
+    if any(length not in range(1, capacity + 1) for length in demand):
+        raise ValueError(f"lengths must be from 1 to {capacity}")
+    return np.array([demand.get(length, 0) for length in range(capacity + 1)], np.int64)
