@@ -86,8 +86,8 @@ def with_revisits(responses: DataFrame, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, record_type: str, *columns: str) -> DataFrame:
-    records = read_warc(spark, folder, ["record_type", "target_uri", "other_headers", *columns])
-    return records.where(F.col("record_type") == record_type).select(
+    needed = ["record_type", "target_uri", "other_headers", *columns]
+    return read_warc(spark, folder, needed, where=F.col("record_type") == record_type).select(
         F.col("other_headers")[_PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
         F.col("target_uri").alias("url"),
         *columns,

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
@@ -61,16 +62,21 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names)) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names), where: Column | str = "true"
+) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all below a folder; none for an empty folder.
 
-    Spark doesn't prune the columns of a Python source, so name those that are needed. It also keeps just
-    one set of pushed filters per source: call this again for each differently filtered use.
+    Spark doesn't prune the columns of a Python source, so name those that are needed. The parts of
+    ``where`` that concern headers are pushed down; later filters are not. Spark keeps just one set of
+    pushed filters per loaded source, so two differently filtered uses would otherwise get the same rows.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     reader = spark.read.format(WarcSource.name()).schema(StructType([SCHEMA[name] for name in columns]))
-    return reader.load(path, minPartitions=spark.sparkContext.defaultParallelism)
+    records = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism).where(where)
+    # The optimizer moves no filter past the generator that makes its columns.
+    return records.select(F.inline(F.array(F.struct(*columns))))
 
 
 def write_warc(records: DataFrame, folder: str, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:
