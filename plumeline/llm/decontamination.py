@@ -58,7 +58,7 @@ def contamination(
     prefixes = checkpoint(_prefixes(checkpoint(_windows(benchmark, window_words)), texts))
     probe = functools.partial(_probe, sieve=_Sieve.of(prefixes), reach=window_words - 1)
     probe_type = "n_words long, probes array<struct<token: long, position: int, lead: int, context: string>>"
-    probed = checkpoint(texts.select("doc_key", per_text(probe, probe_type).alias("found")).select("doc_key", "found.*"))
+    probed = checkpoint(texts.withColumn("seen", per_text(probe, probe_type)).select("doc_key", "seen.*"))
 
     found = (
         _occurrences(probed, prefixes)
@@ -70,7 +70,8 @@ def contamination(
     )
     return (
         probed.join(found, "doc_key", "left")
-        .select("doc_key", "doc_key.doc_id", "n_words", *(F.coalesce(c, F.array()).alias(c) for c in ("hits", "item_ids")))
+        .select("doc_key", "doc_key.doc_id", "n_words", "hits", "item_ids")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("hits", "item_ids")})
         .withColumn("n_hit", _covered_words(F.col("hits")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
     )

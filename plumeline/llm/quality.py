@@ -71,11 +71,12 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
 def score_quality(
     docs: DataFrame, classifier: TextClassifier, host: ColumnOrName = "source", path: ColumnOrName = "lang"
 ) -> DataFrame:
-    """One row per input row: ``doc_key``, ``doc_id``, ``text_score``, ``host_rate``, ``path_rate``, ``score``, ``kept``.
+    """One row per input row, with its ``doc_key``, ``doc_id``, ``score`` and whether it is ``kept``.
 
-    ``score`` is the probability that the document is good, and it is kept from 0.5 on. The two rates are
-    posterior means that leave the document itself out. ``host`` and ``path`` name its site and the section
-    within it; for crawled text, derive them with ``url_host`` and ``url_path``.
+    ``score`` is the probability that the document is good, and it is kept from 0.5 on. ``text_score`` is
+    that probability by the text alone; ``host_rate`` and ``path_rate`` are posterior means that leave the
+    document itself out. ``host`` and ``path`` name its site and the section within it. For crawled text,
+    derive them with ``url_host`` and ``url_path``.
 
     A text that is null or only white space scores 0. A null host or path is the empty one. A repeated row
     gets the same result each time and counts towards its site as often as it occurs. Extra columns are

@@ -111,7 +111,9 @@ def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     added_tokens_are_plain = not any(
-        token["content"].isalpha() or " " in token["content"] or any(map(token.get, ["lstrip", "rstrip", "single_word"]))
+        token["content"].isalpha()
+        or " " in token["content"]
+        or any(map(token.get, ["lstrip", "rstrip", "single_word"]))
         for token in settings["added_tokens"]
     )
     return (

@@ -40,7 +40,8 @@ def test_batch_encoding_equals_the_tokenizers(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 100_000)
     definition = tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder, tokenizer, rng = BatchEncoder(definition), Tokenizer.from_str(definition), random.Random(1)
-    parts = [*"  \n\t\0\x1c\x85  　'.<|1é×я中😀́", "the", "'s", "'ll", "s", "End", "<|endoftext|>"]
+    parts = [*"  \n\t\0\x1c\x85\u00a0\u2003\u3000'.<|1é×я中😀\u0301"]
+    parts += ["the", "'s", "'ll", "s", "End", "<|endoftext|>"]
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(600)]
         ids, offsets = encoder.encode(pa.array(texts)[1:])

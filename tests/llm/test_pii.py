@@ -76,9 +76,9 @@ def test_revealing_terms_are_removed_or_generalised_wherever_they_stand(letters)
 def test_odd_rows(spark):
     runs = "a" * 200_000 + " @ " + "1" * 200_000 + " x@y" + ".z" * 50_000
     rows = [(1, None), (2, ""), (3, runs), (4, "é 1.1.1.1," * 5000), (5, "a@b.c"), (5, "a@b.c"), (5, "none")]
-    rows += [(None, "﻿call +1 10.20.30.40﻿ now")]
+    rows += [(None, "\ufeffcall +1 10.20.30.40\ufeff now")]
     assert rows_of(sanitise(corpus(spark, rows)).selectExpr("doc_id", "text", "size(spans)")) == [
-        (None, "﻿call [phone]﻿ now", 2),
+        (None, "\ufeffcall [phone]\ufeff now", 2),
         (1, "", 0),
         (2, "", 0),
         (3, runs[: runs.index("x@")] + "[email]", 1),

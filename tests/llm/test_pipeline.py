@@ -16,7 +16,8 @@ SCHEMAS = {
 def write_tables(spark, tmp_path):
     def write(**tables):
         for name, schema in SCHEMAS.items():
-            with_clashing_columns(frame(spark, tables.get(name, []), schema)).write.parquet(f"{tmp_path}/{name}.parquet")
+            rows = frame(spark, tables.get(name, []), schema)
+            with_clashing_columns(rows).write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
     return write
@@ -27,7 +28,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, write_tables):
     # The junk is made up for the test.
     junk = {100 + i: prose(100 + i, 100 + 200 * i).upper().replace(" ", "!! ") for i in range(10)}
     item = prose(500, 30)
-    planted = {200: None, 201: "", -1: clean[3].replace("a", "A", 1), 300: clean[19] + " Again.", 400: item + prose(9, 90)}
+    planted = {200: None, 201: "", -1: clean[3].replace("a", "A", 1), 300: clean[19] + " Again."}
+    planted[400] = item + prose(9, 90)
     rows = [*(clean | junk | planted).items(), (5, clean[5]), (None, prose(600, 80))]
     folder = write_tables(
         documents=[(*row, None, "web") for row in rows],

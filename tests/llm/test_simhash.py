@@ -60,7 +60,7 @@ def test_a_dense_group_is_spanned_without_listing_its_pairs(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 20_000)
-    texts = [None, "", " \t\v", "One", "oNE", "É one two", long, long + " more", "a b c d a b c d"]
+    texts = [None, "", " \t\v", "One", "oNE", "É one\u00a0two", long, long + " more", "a b c d a b c d"]
     rows = [*enumerate(texts), (3, "One"), (None, "quite another text")]
     docs = corpus(spark, rows)
     found = rows_of(near_duplicates(docs), "doc_id", "fingerprint", "component_id")
