@@ -4,14 +4,18 @@ Each day is described by a few measures, and each measure is compared with what
 sensor. How those deviations normally go together is then learned from the whole fleet, and a day's
 score is its Mahalanobis distance under that model. A day with fewer readings and a longer gap is thus
 one anomaly, not two, while a combination that never occurs stands out even if each part is mild.
+
+The feed's first and last day are incomplete, so they are compared with the same hours of the other days.
 """
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.analytics.signal_faults import MAD_TO_DEVIATION
-from plumeline.functions.clock import POLL_INTERVAL, boundaries_crossed, day_of
+from plumeline.functions.clock import POLL_INTERVAL, boundaries_crossed, day_of, midnight, plus_seconds, time_literal
 from plumeline.functions.columns import or_zero
 from plumeline.functions.values import finite, in_alarm, is_good
 from plumeline.operators.points import points
@@ -35,8 +39,8 @@ LEAST_SPREADS = {
 _OUTLYING_SCORE = 5.0
 _VARIANCE_FLOOR = 0.1
 
-# Deviations are held to this, so that one absurd value can't overflow the sums of the whole fleet.
-_MAX_DEVIATION = 1000.0
+# Beyond this, deviations grow only by their logarithm. They keep their order, and can't overflow a sum.
+_HUGE_DEVIATION = 100.0
 
 
 def tag_day_anomalies(readings: DataFrame, master: DataFrame) -> DataFrame:
@@ -68,7 +72,10 @@ def _daily_measures(readings: DataFrame, master: DataFrame) -> DataFrame:
     return (
         points(readings, master)
         .look_back(prev_ts="ts", prev_value=good_value)
-        .rows.groupBy(*SERIES, day_of("ts").alias("day"))
+        .rows.withColumn("day", day_of("ts"))
+        .select("*", F.inline(_comparisons(readings)))
+        .where("counts")
+        .groupBy(*SERIES, "day", "hours", "is_judged")
         .agg(
             F.count("*").alias("points"),
             F.avg(good_value).alias("level"),
@@ -82,9 +89,34 @@ def _daily_measures(readings: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def _comparisons(readings: DataFrame) -> Column:
+    """For the ``hours`` of a whole day, the first and the last: if a point ``counts``, and its day ``is_judged``."""
+    first, last = readings.agg(
+        F.greatest(F.min("ts"), plus_seconds(F.min("run_ts"), -POLL_INTERVAL)), F.least(F.max("ts"), F.max("run_ts"))
+    ).first()
+    first, last = (time_literal(moment or datetime.min) for moment in (first, last))
+
+    def time_of_day(ts: Column) -> Column:
+        return ts - midnight(day_of(ts))
+
+    is_last = F.col("day") >= day_of(last)
+    is_first = (F.col("day") <= day_of(first)) & ~is_last
+    kinds = {
+        "whole": (F.lit(True), ~is_first & ~is_last),
+        "first": (is_first | (time_of_day(F.col("ts")) >= time_of_day(first)), is_first),
+        "last": (is_last | (time_of_day(F.col("ts")) <= time_of_day(last)), is_last),
+    }
+    return F.array(
+        *(
+            F.struct(F.lit(hours).alias("hours"), counts.alias("counts"), is_judged.alias("is_judged"))
+            for hours, (counts, is_judged) in kinds.items()
+        )
+    )
+
+
 def _deviations(measures: DataFrame) -> DataFrame:
     """Each measure as its distance from the sensor's median day, in robust standard deviations."""
-    sensor = Window.partitionBy(*SERIES)
+    sensor = Window.partitionBy(*SERIES, "hours")
     centred = measures.withColumns(
         {"usual_level": F.median("level").over(sensor)}
         | {name: F.col(name) - F.median(name).over(sensor) for name in LEAST_SPREADS}
@@ -94,9 +126,9 @@ def _deviations(measures: DataFrame) -> DataFrame:
         least = LEAST_SPREADS[name] * (F.abs("usual_level") if name == "level" else F.lit(1))
         spread = F.greatest(MAD_TO_DEVIATION * F.median(F.abs(name)).over(sensor), least)
         deviation = or_zero(finite(F.try_divide(name, spread)))
-        return F.signum(deviation) * F.least(F.abs(deviation), F.lit(_MAX_DEVIATION))
+        return F.signum(deviation) * _HUGE_DEVIATION * F.log1p(F.abs(deviation) / _HUGE_DEVIATION)
 
-    return centred.withColumns({name: standardized(name) for name in LEAST_SPREADS}).drop("usual_level")
+    return centred.withColumns({name: standardized(name) for name in LEAST_SPREADS}).where("is_judged")
 
 
 def _fit_distance(deviations: DataFrame) -> Column:

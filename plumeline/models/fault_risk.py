@@ -16,6 +16,7 @@ from plumeline.operators.points import series_rows
 from plumeline.schemas import SERIES
 
 FEATURES = ("bad_today", "bad_share", "ends_bad", "doubtful_share", "log_rows", "bad_week_share", "usual_log_odds")
+MAX_ITERATIONS = 500
 
 
 def health_history(readings: DataFrame) -> DataFrame:
@@ -65,9 +66,12 @@ def train(history: DataFrame, before: date, model_path: str) -> None:
     neutral = history.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in FEATURES))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=25),
+        LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS),
     ]
-    Pipeline(stages=stages).fit(examples.union(neutral)).write().overwrite().save(model_path)
+    model = Pipeline(stages=stages).fit(examples.union(neutral))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the fault model did not converge in {MAX_ITERATIONS} iterations")
+    model.write().overwrite().save(model_path)
 
 
 def score(history: DataFrame, model_path: str) -> DataFrame:

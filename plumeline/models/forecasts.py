@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from plumeline.analytics.waste import STREAM, monthly_figures
 from plumeline.functions.clock import (
-    DAY,
     HOUR,
     end_of_month_number,
     midnight,
@@ -18,38 +17,38 @@ from plumeline.functions.clock import (
 )
 from plumeline.functions.columns import or_zero
 from plumeline.functions.values import finite
-from plumeline.models.regression import fit_per_group, predict
+from plumeline.models.regression import effect, fit_per_group, recent_median, robust_weight
 from plumeline.operators.points import hourly_means
 from plumeline.schemas import SERIES
 
-_PROFILE_DAYS = 28
-_MIN_HOURS_PER_PROFILE_DAY = 8
+_PROFILE_HALF_LIFE_HOURS = 21 * 24
 _LEVEL_HALF_LIFE_HOURS = 60
+_LEVEL_HALF_LIFE_MONTHS = 4
 
-# A waste figure this many times above or below its stream's median is a slip, and isn't learned from.
-_IMPLAUSIBLE_FACTOR = 5
+# A change between months that is this many times the usual one counts half in learning growth and cycle.
+_ODD_CHANGE = 4
 
 
 def hourly_forecast(readings: DataFrame, cutoff: date, hours: int = 48, min_recent_hours: int = 72) -> DataFrame:
     """Each active sensor's hourly means from midnight on ``cutoff``: a recent level plus a daily profile.
 
     The profile is the mean distance of each hour of the day from that day's median, so drift and level
-    shifts don't blur it. The level is what remains, with recent hours weighing most.
+    shifts don't blur it. The level is what remains. All history counts in both, the recent most, and
+    a day counts in the profile by how complete it is.
     """
     start, age, mean = midnight(F.lit(cutoff)), F.col("age"), F.col("mean")
-    span = F.col("ts").between(plus_seconds(start, -_PROFILE_DAYS * DAY), plus_seconds(start, hours * HOUR))
     same_day = Window.partitionBy(*SERIES, F.floor(F.col("hour") / 24))
     past = age > 0
-    usable_day = past & (F.count("*").over(same_day) >= _MIN_HOURS_PER_PROFILE_DAY)
+    swing_weight = F.when(past, F.pow(0.5, age / _PROFILE_HALF_LIFE_HOURS) * F.count("*").over(same_day) / 24)
     weight = F.when(past, F.pow(0.5, age / _LEVEL_HALF_LIFE_HOURS))
     per_hour_of_day = (
-        hourly_means(readings.where(span))
+        hourly_means(readings.where(F.col("ts") < plus_seconds(start, hours * HOUR)))
         .repartition(*SERIES)
         .withColumn("age", period_number(start, HOUR) - F.col("hour"))
-        .withColumn("swing", F.when(usable_day, mean - F.median(mean).over(same_day)))
+        .withColumns({"swing": swing_weight * (mean - F.median(mean).over(same_day)), "swing_weight": swing_weight})
         .groupBy(*SERIES, F.pmod("hour", 24).alias("hour_of_day"))
         .agg(
-            (or_zero(F.sum("swing")) / (F.count("swing") + 1)).alias("profile"),
+            or_zero(F.sum("swing") / (F.sum("swing_weight") + 0.5)).alias("profile"),
             F.sum(weight).alias("weight"),
             F.sum(weight * mean).alias("weighted"),
             F.count_if(age.between(1, 7 * 24)).alias("recent_hours"),
@@ -77,31 +76,36 @@ def hourly_forecast(readings: DataFrame, cutoff: date, hours: int = 48, min_rece
 
 
 def waste_forecast(waste: DataFrame, first_month: date, months: int = 3, min_history: int = 24) -> DataFrame:
-    """Each waste stream's figures from ``first_month`` on, by its own growth rate and yearly cycle."""
-    value, month = F.col("value"), F.col("month")
-    past = month < 0
-    usual = F.col("usual")
-    plausible = past & (value > usual / _IMPLAUSIBLE_FACTOR) & (value < usual * _IMPLAUSIBLE_FACTOR)
+    """Each waste stream's figures from ``first_month`` on, by its own growth rate, yearly cycle and recent level.
+
+    Growth and cycle are learned from the changes between months, among which a lasting step is one odd
+    value and a slip two; odd changes weigh little. The level is the recent median of what remains. So every
+    figure counts, a slip does no harm and a step is followed. The scale is logarithmic but allows for zero.
+    """
+    value, month, unit = F.col("value"), F.col("month"), F.col("unit")
+    past, stream = month < 0, Window.partitionBy(*STREAM)
+    terms = {"size": F.when(past, F.asinh(value / unit)), **_calendar(month)}
     figures = (
         monthly_figures(waste)
         .withColumn("month", month_number("month_end") - month_number(F.lit(first_month)))
         .where(month < months)
-        .withColumn("usual", F.median(F.when(past, value)).over(Window.partitionBy(*STREAM)))
-        .withColumns({"log_value": F.when(plausible, F.log(value)), **_calendar(month)})
-    )
-    models = fit_per_group(
-        figures,
-        STREAM,
-        "log_value",
-        list(_calendar(month)),
-        0.01,
-        F.count_if(past).alias("history"),
-        F.max(usual).alias("usual"),
-        F.map_from_entries(F.collect_list(F.when(~past, F.struct(month, value)))).alias("actuals"),
+        .withColumn("unit", F.greatest(F.median(F.when(past & (value > 0), value)).over(stream) / 100, F.lit(1e-9)))
     )
-    forecast = F.coalesce(finite(F.exp(predict(**_calendar(month)))), F.greatest(usual, F.lit(0.0)))
+    changes = {name: term - F.lag(term).over(stream.orderBy(month)) for name, term in terms.items()}
+    weighed = figures.withColumns(changes).withColumn("trust", robust_weight("size", stream, _ODD_CHANGE))
+    shapes = fit_per_group(weighed, STREAM, "size", ["sine", "cosine"], 0.01, weight=F.col("trust"))
+    shape = or_zero(finite(F.col("intercept") * month + effect(**_calendar(month))))
+    level = recent_median(terms["size"] - shape, F.abs(month), _LEVEL_HALF_LIFE_MONTHS)
+    forecast = F.greatest(finite(unit * F.sinh(F.col("level") + shape)), F.lit(0.0))
     return (
-        models.where(F.col("history") >= min_history)
+        figures.join(shapes, list(STREAM))
+        .groupBy(*shapes.columns, "unit")
+        .agg(
+            level.alias("level"),
+            F.count_if(past).alias("history"),
+            F.map_from_entries(F.collect_list(F.when(~past, F.struct(month, value)))).alias("actuals"),
+        )
+        .where(F.col("history") >= min_history)
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .select(
             *STREAM,
@@ -114,4 +118,4 @@ def waste_forecast(waste: DataFrame, first_month: date, months: int = 3, min_his
 
 def _calendar(month: Column) -> dict[str, Column]:
     angle = month * (2 * math.pi / 12)
-    return {"trend": month.cast("double"), "sine": F.sin(angle), "cosine": F.cos(angle)}
+    return {"sine": F.sin(angle), "cosine": F.cos(angle)}

@@ -10,6 +10,7 @@ from plumeline.schemas import SERIES
 from plumeline.session import checkpoint
 
 HOURS = 24
+MAX_ITERATIONS = 500
 
 # A day whose hourly means vary by no more than this has no shape.
 _FLAT_RANGE = 1e-6
@@ -37,7 +38,9 @@ def assign_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     vectors = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if vectors.isEmpty():
         return vectors.withColumn("cluster", F.lit(0)).drop("features")
-    model = KMeans(k=clusters, predictionCol="cluster", seed=1, maxIter=50, tol=0.01).fit(vectors)
+    model = KMeans(k=clusters, predictionCol="cluster", seed=1, maxIter=MAX_ITERATIONS, tol=0.01).fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the clusters did not settle in {MAX_ITERATIONS} iterations")
     return model.transform(vectors).drop("features")
 
 

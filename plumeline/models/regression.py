@@ -1,29 +1,46 @@
 """A separate linear model for every group, fitted by one aggregation."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from plumeline.functions.columns import or_zero
+from plumeline.functions.columns import ColumnOrName, or_zero
+
+# A variance below this share of the mean square is rounding error.
+_LEAST_VARIANCE = 1e-12
+
+_WEIGHT_STEPS = 1e9
 
 
 def fit_per_group(
-    rows: DataFrame, keys: Sequence[str], target: str, features: Sequence[str], ridge: float, *carried: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    target: str,
+    features: Sequence[str],
+    ridge: float,
+    *carried: Column,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """Ridge regression of ``target`` on a few ``features``, over the rows that have a target.
+    """Ridge regression of ``target`` on a few ``features``, over the rows that have a target, by their ``weight``.
 
     Returns one row per group with ``intercept``, a ``weight_<feature>`` each, and the aggregates in
     ``carried``. ``ridge`` is relative to each feature's variance, and a constant feature gets no weight.
     """
-    used = {name: F.when(F.col(target).isNotNull(), F.col(name)) for name in (*features, target)}
+    used = (*features, target)
+    counted = F.when(F.col(target).isNotNull(), 1.0 if weight is None else weight)
+
+    def mean(*factors: str) -> Column:
+        return F.try_divide(F.sum(math.prod(map(F.col, factors), start=counted)), F.sum(counted))
+
+    def covariance(row: str, name: str) -> Column:
+        varies = mean(row, row) - mean(row) ** 2 > _LEAST_VARIANCE * mean(row, row)
+        return or_zero(F.when(varies, mean(row, name) - mean(row) * mean(name))) * (1 + ridge * (row == name))
+
     model = rows.groupBy(*keys).agg(
-        *(F.avg(column).alias(f"_mean_{name}") for name, column in used.items()),
-        *(
-            (F.covar_pop(used[row], used[name]) * (1 + ridge * (row == name))).alias(_cell(row, name))
-            for row in features
-            for name in used
-        ),
+        *(mean(name).alias(f"_mean_{name}") for name in used),
+        *(covariance(row, name).alias(_cell(row, name)) for row in features for name in used),
         *carried,
     )
     # Gauss-Jordan elimination of the normal equations, with one column per cell.
@@ -44,9 +61,21 @@ def fit_per_group(
     return model.select([name for name in model.columns if not name.startswith("_")])
 
 
-def predict(**features: Column) -> Column:
-    """The prediction of a model from :func:`fit_per_group` that is on the same row."""
-    return F.col("intercept") + sum(F.col(f"weight_{name}") * value for name, value in features.items())
+def effect(**features: Column) -> Column:
+    """What ``features`` add to the prediction of a model from :func:`fit_per_group` that is on the same row."""
+    return sum(F.col(f"weight_{name}") * value for name, value in features.items())
+
+
+def robust_weight(name: str, group: WindowSpec, usual_sizes: float) -> Column:
+    """Near 1 for ordinary values, a half at ``usual_sizes`` times the group's median size, and ever less beyond."""
+    size = F.abs(name)
+    scale = F.coalesce(F.nullif(F.median(size).over(group), F.lit(0)), F.avg(size).over(group) / 100)
+    return 1 / (1 + or_zero(F.try_divide(size, usual_sizes * scale)) ** 2)
+
+
+def recent_median(value: ColumnOrName, age: Column, half_life: float) -> Column:
+    """An aggregate: the median of all values, each counting half as much for every ``half_life`` of its ``age``."""
+    return F.percentile(value, 0.5, F.floor(_WEIGHT_STEPS * F.pow(0.5, age / half_life)) + 1)
 
 
 def _cell(row: str, column: str) -> str:

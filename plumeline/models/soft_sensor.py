@@ -10,17 +10,17 @@ from plumeline.functions.clock import HOUR, midnight, period_number, period_star
 from plumeline.functions.columns import or_zero, present
 from plumeline.functions.text import quantity_of, station_of
 from plumeline.functions.values import EMISSION_TYPE, finite
-from plumeline.models.regression import fit_per_group
+from plumeline.models.regression import fit_per_group, recent_median, robust_weight
 from plumeline.operators.points import hourly_means
 from plumeline.session import checkpoint
 
 STACK = ("plant", "station")
 
 _RIDGE = 0.05
-_ANCHOR_HOURS = 72
+_LEVEL_HALF_LIFE_HOURS = 48
 
-# Training hours in which an analyser is this many deviations from its daily median are spikes.
-_SPIKE_DEVIATIONS = 3
+# An hour counts half in training if an analyser swings this many times as far as it usually does.
+_ODD_SWING = 6
 
 
 def soft_sensor_estimates(
@@ -32,8 +32,9 @@ def soft_sensor_estimates(
 ) -> DataFrame:
     """Hourly estimates of ``target`` from ``cutoff`` on, from a linear model per stack trained before it.
 
-    The weights are learned from swings around each day's median, and applied around the levels of the
-    last training hours. An analyser that was recalibrated during training then spoils neither.
+    The weights are learned from swings around each day's median, and applied around levels in which
+    recent hours count most. An analyser that was recalibrated during training then spoils neither. Every
+    training hour is used, and spikes weigh little.
     """
     quantities = [target, *inputs]
     relevant = readings.where((F.col("type") == EMISSION_TYPE) & quantity_of().isin(quantities))
@@ -62,15 +63,14 @@ def _train(hours: DataFrame, target: str, inputs: Sequence[str]) -> DataFrame:
     quantities = [target, *inputs]
     stack, stack_day = Window.partitionBy(*STACK), Window.partitionBy(*STACK, F.floor(F.col("hour") / 24))
     swing_of = {f"swing_{name}": F.col(name) - F.median(name).over(stack_day) for name in quantities}
-    swings = hours.withColumns(swing_of).withColumn("recency", F.row_number().over(stack.orderBy(F.desc("hour"))))
-    excess = [F.abs(swing) - _SPIKE_DEVIATIONS * F.stddev_pop(swing).over(stack) for swing in swing_of]
-    is_recent = F.col("recency") <= _ANCHOR_HOURS
+    swings = hours.withColumns(swing_of).withColumn("age", F.max("hour").over(stack) - F.col("hour"))
     return fit_per_group(
-        swings.withColumn("calm_swing", F.when(F.greatest(*excess) <= 0, F.col(f"swing_{target}"))),
+        swings.withColumn("trust", F.least(*(robust_weight(swing, stack, _ODD_SWING) for swing in swing_of))),
         STACK,
-        "calm_swing",
+        f"swing_{target}",
         [f"swing_{name}" for name in inputs],
         _RIDGE,
         F.count("*").alias("hours"),
-        *(F.median(F.when(is_recent, F.col(name))).alias(f"level_{name}") for name in quantities),
+        *(recent_median(name, F.col("age"), _LEVEL_HALF_LIFE_HOURS).alias(f"level_{name}") for name in quantities),
+        weight=F.col("trust"),
     )

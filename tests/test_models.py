@@ -198,3 +198,31 @@ def test_fleet_models_cope_with_odd_rows_and_with_none(spark, tmp_path, query, m
     assert np.isfinite(result[measure]).all()
     assert not result.duplicated([*KEYS, "day"]).any()
     assert query(spark, write_inputs(tmp_path / "empty")).isEmpty()
+
+
+def test_history_older_than_a_month_shapes_the_daily_profile(spark):
+    old = [at("2023-12-01 00:00") + timedelta(hours=hour) for hour in range(240)]
+    recent = [at("00:00") + timedelta(hours=hour) for hour in range(96) if hour % 24 != 12]
+    rows = frame(spark, [reading(ts, 50 if ts.hour == 12 else 10) for ts in old + recent], READINGS)
+    forecasts = dict(rows_of(hourly_forecast(rows, date(2024, 1, 19)), "hour_start", "forecast"))
+    assert forecasts[at("2024-01-19 12:00")] > 35
+    assert forecasts[at("2024-01-19 13:00")] == pytest.approx(10, abs=0.1)
+
+
+def test_waste_forecast_follows_a_lasting_step_and_not_a_slip(spark):
+    rng, months = random.Random(5), [date(2021 + number // 12, number % 12 + 1, 15) for number in range(33)]
+    streams = {"step": [10] * 21 + [60] * 12, "slip": [10] * 32 + [10_000], "stopped": [10] * 21 + [0] * 12}
+    streams["noisy step"] = [value * rng.uniform(0.95, 1.05) for value in streams["step"]]
+    figures = [(month, tag, float(value)) for tag in streams for month, value in zip(months, streams[tag])]
+    waste = frame(spark, [(month, "North", "waste", tag, value, None) for month, tag, value in figures], WASTE)
+    forecasts = dict(rows_of(waste_forecast(waste, date(2023, 10, 1), months=1), "tag", "forecast"))
+    assert forecasts == pytest.approx({"step": 60, "noisy step": 60, "slip": 10, "stopped": 0}, rel=0.1, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    ("model", "query"), [("fault_risk", "next_day_fault_risk"), ("profiles", "daily_profile_clusters")]
+)
+def test_a_model_that_does_not_converge_raises(spark, monkeypatch, model, query):
+    monkeypatch.setattr(f"plumeline.models.{model}.MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        getattr(predictions, query)(spark, data_folder("sf0.001"))
