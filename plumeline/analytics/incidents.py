@@ -1,44 +1,46 @@
 """Faults that happen together, grouped into incidents and blamed on a plant's link, a station or a sensor.
 
-There are three kinds of symptom: a spell of bad statuses, a silence, and failed polls. The widest
-cause that explains a symptom takes it:
-
-* ``plant_link``: most polls of the plant failed, or a plant with several stations delivered nothing.
-  It explains the silences that are centred in it and not much longer than it.
-* ``station``: overlapping symptoms on several of a station's sensors, and on more than half of them.
-* ``sensor``: whatever remains, one incident per tag.
+There are four kinds of symptom: a spell of bad statuses, a silence, rows delivered late, and failed polls.
+The widest cause that explains a symptom takes it:
+
+* ``plant_link``: most polls of the plant failed, or it delivered nothing while several sensors were due.
+  It explains the silences and delays that are centred in it and not much longer than it.
+* ``station``: overlapping symptoms on several of a station's sensors, and on more than half of those
+  that were in service then.
+* ``sensor``: whatever remains, one incident per tag. A delay alone is no incident.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.analytics.operations import has_failed
-from plumeline.functions.clock import POLL_INTERVAL, day_of, floor_time, micros_between, plus_seconds
+from plumeline.functions.clock import MICROS_PER_SECOND, POLL_INTERVAL, day_of, floor_time, micros_between, plus_seconds
 from plumeline.functions.columns import or_zero, present
 from plumeline.functions.text import station_of
 from plumeline.functions.values import BAD, has_status
-from plumeline.operators.intervals import find_holes, label_overlaps, mark_holes
+from plumeline.operators.intervals import MIN_HOLE, find_holes, label_overlaps, mark_holes
 from plumeline.operators.points import points, series_rows
 from plumeline.operators.rows import stack
 from plumeline.operators.skew import lookup
+from plumeline.operators.timeline import Timeline
 from plumeline.schemas import SERIES
 from plumeline.session import checkpoint
 
-# A series with fewer rows is a misspelling of another, and isn't counted as a sensor of its station.
-_MIN_SENSOR_ROWS = 5
-
+_SITE = ("plant", "station")
 _INCIDENT = ("plant", "cause", "culprit", "opened")
 
 
 def fault_incidents(readings: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per incident: its ``cause``, the ``culprit``'s name, its span, and the symptoms it explains."""
-    stations = checkpoint(_station_sizes(readings))
-    links = checkpoint(_link_failures(readings, outcomes, stations))
-    symptoms = checkpoint(_with_link_failure(_sensor_symptoms(readings), links))
+    suspected = checkpoint(_link_failures(readings, outcomes))
+    matched = checkpoint(_with_link_failure(_sensor_symptoms(readings), suspected))
+    links = checkpoint(_confirmed(suspected, matched))
 
-    on_link = symptoms.where(present("opened")).unionByName(links, allowMissingColumns=True)
+    link = ["plant", "opened"]
+    on_link = lookup(matched, links, link, "left_semi").unionByName(links, allowMissingColumns=True)
     on_link = on_link.withColumns({"cause": F.lit("plant_link"), "culprit": F.col("plant")})
-    on_site = _blame_on_site(symptoms.where(F.col("opened").isNull()).drop("opened"), stations)
+    unexplained = lookup(matched.where(F.col("kind") != "delay"), links, link, "left_anti").drop("opened")
+    on_site = _blame_on_site(checkpoint(unexplained), readings)
     return (
         on_link.unionByName(on_site, allowMissingColumns=True)
         .groupBy(*_INCIDENT)
@@ -48,6 +50,7 @@ def fault_incidents(readings: DataFrame, outcomes: DataFrame) -> DataFrame:
             F.count_distinct("type", "tag").alias("sensors"),
             or_zero(F.sum("bad_points")).alias("bad_points"),
             F.count_if(F.col("kind") == "silence").alias("silences"),
+            F.count_if(F.col("kind") == "delay").alias("delays"),
             or_zero(F.sum("failed_polls")).alias("failed_polls"),
         )
         .drop("opened")
@@ -58,15 +61,18 @@ def _station() -> Column:
     return F.coalesce(station_of(), "tag").alias("station")
 
 
-def _station_sizes(readings: DataFrame) -> DataFrame:
-    sensors = series_rows(readings).groupBy(*SERIES).count().where(F.col("count") >= _MIN_SENSOR_ROWS)
-    return sensors.groupBy("plant", _station()).agg(F.count("*").alias("station_size"))
-
-
 def _sensor_symptoms(readings: DataFrame) -> DataFrame:
     line = points(readings).look_ahead(repaired_ts=F.when(~has_status(BAD), F.col("ts")))
-    suspect = checkpoint(mark_holes(line).rows.where(has_status(BAD) | F.col("is_hole")))
-    silences = suspect.where("is_hole").select(*SERIES, "start_ts", "end_ts", "gap", "usual_gap")
+    is_delayed = F.col("run_ts") > plus_seconds("ts", MIN_HOLE)
+    suspect = checkpoint(mark_holes(line).rows.where(has_status(BAD) | F.col("is_hole") | is_delayed))
+    first_missed = plus_seconds("start_ts", F.floor(F.col("usual_gap") / MICROS_PER_SECOND)).alias("due_ts")
+    silences = suspect.where("is_hole").select(*SERIES, "start_ts", "end_ts", "gap", "usual_gap", first_missed)
+    delays = (
+        suspect.where(is_delayed)
+        .groupBy(*SERIES, F.col("run_ts").alias("end_ts"))
+        .agg(F.min("ts").alias("start_ts"), F.min("ts").alias("due_ts"), F.lit(0).alias("usual_gap"))
+        .withColumn("gap", micros_between("start_ts", "end_ts"))
+    )
     bad_spells = (
         suspect.where(has_status(BAD))
         .groupBy(*SERIES, "repaired_ts")
@@ -77,11 +83,11 @@ def _sensor_symptoms(readings: DataFrame) -> DataFrame:
         )
         .drop("repaired_ts")
     )
-    return stack("kind", bad_spell=bad_spells, silence=silences).select("*", _station())
+    return stack("kind", bad_spell=bad_spells, silence=silences, delay=delays).select("*", _station())
 
 
-def _link_failures(readings: DataFrame, outcomes: DataFrame, stations: DataFrame) -> DataFrame:
-    """The separate periods in which a plant's link was down, each ``opened`` at its start."""
+def _link_failures(readings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The separate periods in which a plant's link may have been down, each ``opened`` at its start."""
     failed_slots = (
         outcomes.where(present("plant"))
         .groupBy("plant", "job_name", "run_ts")
@@ -91,8 +97,7 @@ def _link_failures(readings: DataFrame, outcomes: DataFrame, stations: DataFrame
         .where(2 * F.col("failed_polls") > F.col("polls"))
         .withColumn("end_ts", plus_seconds("start_ts", POLL_INTERVAL))
     )
-    large_plants = stations.groupBy("plant").count().where(F.col("count") > 1)
-    deliveries = checkpoint(readings.select("plant", "run_ts").distinct().join(large_plants, "plant"))
+    deliveries = checkpoint(readings.select("plant", "run_ts").distinct())
     evidence = checkpoint(stack("kind", polls=failed_slots, hole=find_holes(deliveries, ["plant"], "run_ts")))
     return (
         label_overlaps(evidence, ["plant"], ["kind"], "opened")
@@ -102,8 +107,20 @@ def _link_failures(readings: DataFrame, outcomes: DataFrame, stations: DataFrame
     )
 
 
+def _confirmed(links: DataFrame, symptoms: DataFrame) -> DataFrame:
+    """A plant of slow sensors often has nothing to deliver. A pause counts only if several were due in it."""
+    was_due = F.col("due_ts").between(F.col("start_ts"), plus_seconds("end_ts", -POLL_INTERVAL))
+    return (
+        links.join(symptoms.where(present("opened")).select(*SERIES, "opened", "due_ts"), ["plant", "opened"], "left")
+        .groupBy(*links.columns)
+        .agg(F.count_distinct(F.when(was_due, F.struct("type", "tag"))).alias("overdue"))
+        .where(present("failed_polls") | (F.col("overdue") > 1))
+        .drop("overdue")
+    )
+
+
 def _with_link_failure(symptoms: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each silence the ``opened`` of the link failure that explains it, if one does.
+    """Give each silence and delay the ``opened`` of the link failure that explains it, if one does.
 
     A plant's failures don't overlap and last ten minutes or more, so a day has few of them, and the
     middle of a silence lies in one at most.
@@ -123,16 +140,15 @@ def _with_link_failure(symptoms: DataFrame, links: DataFrame) -> DataFrame:
     return joined.select(*symptoms.columns, F.get(F.filter("failures", explains), 0).start_ts.alias("opened"))
 
 
-def _blame_on_site(symptoms: DataFrame, stations: DataFrame) -> DataFrame:
-    site, cluster = ["plant", "station"], ["plant", "station", "opened"]
-    clustered = label_overlaps(symptoms, site, ["type", "tag", "kind"], "opened")
-    affected = F.col("affected")
+def _blame_on_site(symptoms: DataFrame, readings: DataFrame) -> DataFrame:
+    cluster = [*_SITE, "opened"]
+    clustered = checkpoint(label_overlaps(symptoms, _SITE, ["type", "tag", "kind"], "opened"))
     station_faults = (
         clustered.groupBy(*cluster)
-        .agg(F.count_distinct("type", "tag").alias("affected"))
-        .where(affected > 1)
-        .transform(lookup, stations, site)
-        .where(2 * affected > F.col("station_size"))
+        .agg(F.count_distinct("type", "tag").alias("affected"), F.max("end_ts").alias("closed"))
+        .where(F.col("affected") > 1)
+        .transform(_with_sensors_in_service, readings)
+        .where(2 * F.col("affected") > F.col("in_service"))
     )
     return lookup(clustered, station_faults, cluster, "left").withColumns(
         {
@@ -140,3 +156,22 @@ def _blame_on_site(symptoms: DataFrame, stations: DataFrame) -> DataFrame:
             "culprit": F.when(present("affected"), F.col("station")).otherwise(F.col("tag")),
         }
     )
+
+
+def _with_sensors_in_service(clusters: DataFrame, readings: DataFrame) -> DataFrame:
+    """Count the station's sensors that began by a cluster's end, less those that had ended before its start."""
+    lives = series_rows(readings).groupBy(*SERIES).agg(F.min("ts").alias("began"), F.max("ts").alias("ended"))
+    moments = stack(
+        "kind",
+        began=lives.select("plant", _station(), F.col("began").alias("at")),
+        cluster=clusters.withColumn("at", F.explode(F.array("opened", "closed"))),
+        ended=lives.select("plant", _station(), F.col("ended").alias("at")),
+    )
+    # The kinds sort so that a sensor counts at the very moments when it begins and ends.
+    return (
+        Timeline.of(checkpoint(moments), _SITE, ["at", "kind"])
+        .sum_before(**{kind: (F.col("kind") == kind).cast("int") for kind in ("began", "ended")})
+        .rows.where(F.col("kind") == "cluster")
+        .groupBy(*_SITE, "opened", "affected")
+        .agg((F.max("began") - F.min("ended")).alias("in_service"))
+    )

@@ -9,11 +9,11 @@ import pytest
 from plumeline.analytics.incidents import fault_incidents
 from plumeline.models.anomalies import tag_day_anomalies
 from plumeline.operators.points import points
-from plumeline.queries import analyses
+from plumeline.queries import analyses, predictions
 from plumeline.schemas import READINGS, STEP_OUTCOMES, TAG_MASTER
 from plumeline.sources.inputs import read_input
 from tests.odd_tables import odd_tables
-from tests.support import at, frame, reading, rows_of, write_inputs
+from tests.support import at, data_folder, frame, reading, rows_of, write_inputs
 
 
 def test_planted_anomalies_rank_first_each_for_its_own_reason(spark):
@@ -82,3 +82,57 @@ def test_every_symptom_is_in_exactly_one_incident(spark, tmp_path):
     totals = analyses.fault_incident_causes(spark, folder).groupBy().sum("bad_points", "silences").first()
     bad_points = points(read_input(spark, folder, "readings")).rows.where("status = 'Bad'")
     assert tuple(totals) == (bad_points.count(), analyses.outages_with_failed_steps(spark, folder).count())
+
+
+def test_incomplete_first_and_last_days_of_a_healthy_fleet_are_no_outliers(spark):
+    rng, times = random.Random(2), [at("13:00") + timedelta(minutes=30 * step) for step in range(14 * 48 - 9)]
+    assert times[-1].hour == 8
+    rows = [
+        reading(ts, rng.gauss(100 + 30 * math.sin(ts.hour * math.pi / 12), 3), tag=f"every {step}")
+        for step in (1, 2, 4, 48)
+        for ts in times[::-step]
+    ]
+    scores = tag_day_anomalies(frame(spark, rows, READINGS), frame(spark, [], TAG_MASTER))
+    assert max(rows_of(scores, "score")) < (5,)
+
+
+def test_absurd_values_keep_their_order(spark):
+    values = {3: 1e6, 6: 1e12, 9: 1e9}
+    rows = [reading(at("10:00") + timedelta(days=day), values.get(day, 10)) for day in range(100)]
+    ranked = tag_day_anomalies(frame(spark, rows, READINGS), frame(spark, [], TAG_MASTER))
+    assert [day.day - 15 for _, day in rows_of(ranked, "position", "day")[:3]] == [6, 9, 3]
+
+
+def incidents_without_polls(spark, rows):
+    return rows_of(fault_incidents(frame(spark, rows, READINGS), frame(spark, [], STEP_OUTCOMES)), "cause", "sensors")
+
+
+def test_a_healthy_plant_of_slow_sensors_has_no_incident(spark):
+    rows = [
+        reading(at("00:00") + timedelta(hours=hour, minutes=10 * number), tag=f"{station}.PH")
+        for hour in range(0, 48, 4)
+        for number, station in enumerate("ABCD")
+    ]
+    assert incidents_without_polls(spark, rows) == []
+
+
+def test_rows_held_back_at_a_plant_with_one_station_are_blamed_on_its_link(spark):
+    times = [at("00:00") + timedelta(minutes=10 * slot) for slot in range(60)]
+    rows = [reading(ts, tag=tag, run="06:00" if 4 <= ts.hour < 6 else ts) for ts in times for tag in ("A.SO2", "A.NOX")]
+    assert incidents_without_polls(spark, rows) == [("plant_link", 2)]
+
+
+def test_a_station_is_sized_by_the_sensors_in_service_however_few_rows_they_have(spark):
+    statuses = {"10:00": "Good", "10:10": "Bad", "10:20": "Bad", "10:30": "Good"}
+    rows = [reading(ts, 1, status, tag=f"A.{number}") for ts, status in statuses.items() for number in range(3)]
+    retired = [reading(f"09:{minute}0", tag=f"A.old{number}") for minute in range(6) for number in range(9)]
+    assert incidents_without_polls(spark, rows + retired) == [("station", 3)]
+
+
+def test_on_the_sample_links_have_evidence_and_the_last_day_is_ordinary(spark):
+    folder = data_folder("sf0.01")
+    links = analyses.fault_incident_causes(spark, folder).where("cause = 'plant_link'").collect()
+    assert links and all(link.sensors > 1 or link.failed_polls for link in links)
+    days = predictions.tag_day_anomalies(spark, folder).toArrow().to_pandas()
+    worst = days[days.position <= 20].day
+    assert (worst == date(2024, 1, 31)).mean() < 3 / days.day.nunique()
