@@ -21,7 +21,7 @@ from plumeline.session import checkpoint, shuffle_partitions
 CROWDED_ROWS_RANGE = (200_000, 2_000_000)
 CROWDED_ROWS_SETTING = "spark.plumeline.crowdedRows"
 
-# The limit rises until at most this many keys can exceed it, which bounds what is collected or broadcast.
+# Up to this many crowded keys are collected and broadcast. More are kept in a table and joined.
 MAX_CROWDED_KEYS = 50_000
 
 MAX_BROADCAST_ROWS = 500_000
@@ -37,65 +37,70 @@ class Crowding:
     """Which values of ``keys`` hold more than ``limit`` rows.
 
     Keys are known by their hash. If two collide, a quiet key is treated as crowded, which is harmless.
+    ``sample`` holds the share ``fraction`` of the rows, and ``few`` says that ``hashes`` may be broadcast.
     """
 
     keys: tuple[str, ...]
     limit: int
     hashes: DataFrame | None
+    few: bool
+    sample: DataFrame
+    fraction: float
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
-        """Count a sample of ``rows``. This runs a job, so pass a scan or a checkpoint."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> "Crowding":
+        """Count a sample of ``rows``. This runs a job, so pass a scan or a checkpoint.
+
+        With a ``position``, the sample is kept so that :meth:`cut` needn't read the rows again.
+        """
         spark = rows.sparkSession
         least, most = _limit_range(spark)
         fraction = min(1.0, _COUNTED_PER_LIMIT / least)
-        heaviest = (
-            rows.sample(fraction, _SEED)
-            .select(F.xxhash64(*keys).alias("key_hash"))
-            .rollup("key_hash")
-            .count()
-            .where(F.col("count") > least * fraction)
-            .orderBy(F.desc("count"))
-            .take(MAX_CROWDED_KEYS + 1)
-        )
+        sample = rows.sample(fraction, _SEED).withColumn("_key_hash", F.xxhash64(*keys))
+        if position is not None:
+            sample = checkpoint(sample.select("_key_hash", position.alias("_position")))
+        counts = sample.rollup("_key_hash").count().where(F.col("count") > least * fraction)
+        heaviest = counts.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS + 2)
         estimates = {key_hash: count / fraction for key_hash, count in heaviest}
-        total = estimates.pop(None, 0)
-        half_a_partition = total / (2 * shuffle_partitions(spark))
-        limit = int(max(least, min(half_a_partition, most), total / MAX_CROWDED_KEYS))
+        half_a_partition = estimates.pop(None, 0) / (2 * shuffle_partitions(spark))
+        limit = int(max(least, min(half_a_partition, most)))
         crowded = [key_hash for key_hash, size in estimates.items() if size > limit]
-        hashes = spark.createDataFrame(pa.table({"_key_hash": crowded})) if crowded else None
-        return cls(tuple(keys), limit, hashes)
+        few = len(crowded) <= MAX_CROWDED_KEYS
+        if few:
+            hashes = spark.createDataFrame(pa.table({"_key_hash": crowded})) if crowded else None
+        else:
+            hashes = checkpoint(counts.where(F.col("count") > limit * fraction).select("_key_hash").dropna())
+        return cls(tuple(keys), limit, hashes, few, sample, fraction)
+
+    def share(self, per_key: DataFrame) -> DataFrame:
+        """Mark a table with one row per crowded key for broadcast, if they are few."""
+        return F.broadcast(per_key) if self.few else per_key
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of quiet keys and those of crowded keys; the latter is None if there are none."""
         if self.hashes is None:
             return rows, None
-        hashes, matches = F.broadcast(self.hashes), _has_hash(self.keys)
+        hashes, matches = self.share(self.hashes), _has_hash(self.keys)
         return rows.join(hashes, matches, "left_anti"), rows.join(hashes, matches, "left_semi")
 
-    def cut(self, crowded: DataFrame, position: Column) -> "Cuts":
-        """Cut each crowded key along ``position`` into ranges well below the limit.
+    def cut(self, position: Column) -> "Cuts":
+        """Cut each crowded key along the measured ``position`` into ranges well below the limit.
 
-        The cuts are quantiles of a sample, not fixed periods, so a burst is spread as evenly as a steady
+        The cuts are quantiles of the sample, not fixed periods, so a burst is spread as evenly as a steady
         feed. They are fixed here, so that a task that is run again sees the same as its first attempt.
         """
         slice_rows = max(1, self.limit // _SLICES_PER_LIMIT)
         stride = min(_SORTED_PER_SLICE, slice_rows)
-        quantiles = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % stride == 0)
-        cuts = (
-            crowded.sample(stride / slice_rows, _SEED)
-            .groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
+        quantiles = F.filter(F.sort_array(F.collect_list("_position")), lambda _, i: (i + 1) % stride == 0)
+        cuts = checkpoint(
+            self.sample.sample(min(1.0, stride / slice_rows / self.fraction), _SEED + 1)
+            .join(self.share(self.hashes), "_key_hash", "left_semi")
+            .groupBy("_key_hash")
             .agg(quantiles.alias("_cuts"))
-            .withColumn("_repeated", F.size("_cuts") > F.size(F.array_distinct("_cuts")))
-        )
-        fixed = cuts.toArrow()
-        return Cuts(
-            self.keys,
-            position,
-            per_key=crowded.sparkSession.createDataFrame(fixed, cuts.schema).drop("_repeated"),
-            most=max(map(len, fixed["_cuts"]), default=0),
-            piled=any(fixed["_repeated"].to_pylist()),
         )
+        count = F.size("_cuts")
+        most, piled = cuts.agg(F.max(count), F.bool_or(count > F.size(F.array_distinct("_cuts")))).first()
+        return Cuts(self.keys, position, self.share(cuts), most or 0, bool(piled))
 
 
 @dataclass(frozen=True)
@@ -110,7 +115,7 @@ class Cuts:
 
     def number(self, crowded: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice, by a binary search that is unrolled so that it compiles."""
-        rows = crowded.join(F.broadcast(self.per_key), _has_hash(self.keys), "left").withColumn(name, F.lit(0))
+        rows = crowded.join(self.per_key, _has_hash(self.keys), "left").withColumn(name, F.lit(0))
         for bit in reversed(range(self.most.bit_length())):
             probe = F.col(name) + (1 << bit)
             is_passed = F.get("_cuts", probe - 1) < self.position

@@ -47,12 +47,12 @@ class Timeline:
         ``spread_by`` names some of the keys to shuffle on. Joins and groupings that use only those
         then need no shuffle of their own.
         """
-        crowding = Crowding.measure(rows, spread_by or keys)
+        crowding = Crowding.measure(rows, spread_by or keys, _position(order))
         quiet, crowded = crowding.split(rows)
         line = cls(tuple(keys), tuple(order), crowding, quiet.repartition(*crowding.keys))
         if crowded is None:
             return line
-        cuts = crowding.cut(crowded, _position(order))
+        cuts = crowding.cut(_position(order))
         sliced = cuts.number(crowded, _NUMBER).withColumn(SLICE, F.struct(_NUMBER, *keys)).drop(_NUMBER)
         return replace(line, crowded=sliced if cuts.piled else _shuffle_slices(sliced, keys), piled=cuts.piled)
 
@@ -87,14 +87,15 @@ class Timeline:
     def lookup(self, dimension: DataFrame, how: str = "left") -> "Timeline":
         """Add the columns of a table that has one row for each value of the ``spread_by`` keys.
 
-        Its rows for crowded keys, at most ``MAX_CROWDED_KEYS``, are broadcast; the rest meet the quiet
-        rows where those already are.
+        Its rows for crowded keys are broadcast while those are few; the rest meet the quiet rows where
+        those already are.
         """
         on = list(self.crowding.keys)
         require_same_types(self.quiet, dimension, on)
         _, for_crowded = self.crowding.split(dimension)
         return self.map(
-            lambda rows: rows.join(dimension, on, how), lambda rows: rows.join(F.broadcast(for_crowded), on, how)
+            lambda rows: rows.join(dimension, on, how),
+            lambda rows: rows.join(self.crowding.share(for_crowded), on, how),
         )
 
     def keep_greatest(self, *rank: str) -> "Timeline":

@@ -168,3 +168,13 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     assert dict(connected_components(frame(spark, edges, "a long, b long")).collect()) == (
         dict.fromkeys(chain, 0) | dict.fromkeys([120, *range(100, 110)], 100) | {200: 200, 201: 200}
     )
+
+
+def test_more_crowded_keys_than_can_be_broadcast_are_all_split(spark, sliced, monkeypatch):
+    monkeypatch.setattr("plumeline.operators.skew.MAX_CROWDED_KEYS", 2)
+    rows = [(key, step) for key, size in enumerate([20, 20, 20, 20, 20, 20, 3]) for step in range(size)]
+    line = Timeline.of(frame(spark, rows, "key long, step long"), ["key"], ["step"])
+    assert (line.crowding.limit, line.crowding.few, line.quiet.count()) == (12, False, 3)
+    labels = frame(spark, [(key, -key) for key in range(7)], "key long, label long")
+    result = line.lookup(labels).sum_before(earlier=F.lit(1)).rows
+    assert rows_of(result, "key", "step", "earlier", "label") == [(key, step, step, -key) for key, step in rows]
