@@ -1,18 +1,27 @@
-"""Reading and appending to a relational database over JDBC. The caller supplies the connection."""
+"""Reading and appending to a relational database over JDBC. The caller supplies the connection.
+
+JDBC passes times through the JVM's zone, which moves those in a daylight-saving gap. Where that zone has
+such gaps, times are therefore written as text that the database casts, and are read together with the
+database's own hour and minute. Executors are assumed to share the zone.
+"""
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plumeline.functions.clock import DAY, MINUTE, period_number, plus_seconds
 from plumeline.operators.rows import normalize_missing
 from plumeline.session import runs_locally
 
 SETTINGS_PREFIX = "spark.plumeline.jdbc."
 
+_DERBY = "jdbc:derby:"
 _BATCH_ROWS = 10_000
 _FILL_ATTEMPTS = 3
 
@@ -40,51 +49,77 @@ class Database:
             return cls(spark, options.pop("url"), options)
         if not (or_in_memory and runs_locally(spark)):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(spark, f"{_DERBY}memory:{uuid.uuid4().hex};create=true")
 
     def read(self, table: str, time_column: str | None = None, slices: int = 8) -> DataFrame:
         """A table or a parenthesized query, fetched in ``slices`` parallel ranges of ``time_column``.
 
         The outer ranges are open and the first takes the nulls, so each row is in exactly one.
         """
-        options = {"preferTimestampNTZ": "true", "fetchsize": str(_BATCH_ROWS), **self.options}
-        if self.url.startswith("jdbc:derby:"):
-            # Spark stores text in Derby as CLOB, which Derby refuses to compare.
-            options["pushDownPredicate"] = "false"
         predicates = self._time_ranges(table, time_column, slices) if time_column else None
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
-
-    def append(self, rows: DataFrame, table: str, replacing: Sequence[str] = (), connections: int = 8) -> None:
+        rows = self._fetch(table, predicates)
+        times = {name: f"minute_{number}" for number, name in enumerate(self._times_at_risk(rows))}
+        if not times:
+            return rows
+        minutes = ", ".join(
+            f"60 * {{fn HOUR({self._quoted(name)})}} + {{fn MINUTE({self._quoted(name)})}} AS {self._quoted(minute)}"
+            for name, minute in times.items()
+        )
+        restored = {
+            name: plus_seconds(name, -F.pmod((period_number(name, MINUTE) - F.col(minute)) * MINUTE, F.lit(DAY)))
+            for name, minute in times.items()
+        }
+        timed = self._fetch(f"(SELECT whole.*, {minutes} FROM (SELECT * FROM {table}) whole) timed", predicates)
+        return timed.withColumns(restored).drop(*times.values())
+
+    def append(
+        self,
+        rows: DataFrame,
+        table: str,
+        replacing: Sequence[str] = (),
+        connections: int = 8,
+        clearing: str | None = None,
+    ) -> None:
         """Add all of ``rows`` to ``table`` or none, creating it if need be.
 
         Stored rows that agree with a new row in the ``replacing`` columns are deleted in the same
-        transaction. With a key that is an upsert; with ``day`` it replaces whole days.
+        transaction, which with a key is an upsert. So are those that meet the SQL condition ``clearing``.
 
         Each task commits on its own, so the tasks fill a staging table and one statement moves it over.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        staging, times = f"{table}_{uuid.uuid4().hex[:12]}", self._times_at_risk(rows)
+        staged = rows.withColumns({name: F.col(name).cast("string") for name in times})
         columns = ", ".join(map(self._quoted, rows.columns))
-        statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"]
+        values = ", ".join(self._text_as_time(name) if name in times else self._quoted(name) for name in rows.columns)
+        statements = [f"DELETE FROM {table} WHERE {clearing}"] if clearing else []
         if replacing:
             agree = " AND ".join(
                 f"(staged.{key} = {table}.{key} OR staged.{key} IS NULL AND {table}.{key} IS NULL)"
                 for key in map(self._quoted, replacing)
             )
-            statements.insert(0, f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {agree})")
+            source = f"(SELECT {values} FROM {staging})" if times else staging
+            statements.append(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {source} staged WHERE {agree})")
 
         self.load(rows.limit(0), table)
-        self.load(rows.limit(0), staging)
+        self.load(staged.limit(0), staging)
         try:
-            self._fill_exactly(rows, staging, connections)
-            self.execute(*statements)
+            self._fill_exactly(staged, staging, connections)
+            self.execute(*statements, f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}")
         finally:
             self.execute(f"DROP TABLE {staging}")
 
     def load(self, rows: DataFrame, table: str, connections: int = 8) -> None:
         """Insert in batches over at most ``connections``. Faster than :meth:`append`, but not all-or-nothing."""
+        if self._times_at_risk(rows) and not rows.isEmpty():
+            self.append(rows, table, connections=connections)
+            return
         options = {"batchsize": str(_BATCH_ROWS), "numPartitions": str(connections), **self.options}
         normalize_missing(rows).write.jdbc(self.url, table, mode="append", properties=options)
 
+    def between(self, column: str, first: date, last: date) -> str:
+        """The SQL condition that ``column`` lies from ``first`` to ``last``."""
+        return f"{self._quoted(column)} BETWEEN {_literal(first)} AND {_literal(last)}"
+
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
         with self._transaction() as connection:
@@ -101,19 +136,51 @@ class Database:
             self.execute(f"DELETE FROM {staging}")
         raise RuntimeError(f"{staging} did not receive exactly {expected} rows in {_FILL_ATTEMPTS} attempts")
 
+    def _fetch(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {"preferTimestampNTZ": "true", "fetchsize": str(_BATCH_ROWS), **self.options}
+        if self.url.startswith(_DERBY):
+            # Spark stores text in Derby as CLOB, which Derby refuses to compare.
+            options["pushDownPredicate"] = "false"
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+
+    def _times_at_risk(self, rows: DataFrame) -> list[str]:
+        if self.spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset():
+            return []
+        return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+
+    def _text_as_time(self, name: str) -> str:
+        column = self._quoted(name)
+        text = f"CAST({column} AS CHAR(26))"
+        if self.url.startswith(_DERBY):
+            # Derby's own cast passes through the JVM's zone, but this function doesn't.
+            return f"TIMESTAMP({text}) AS {column}"
+        own_type = self._dialect().getJDBCType(self.spark._jvm.org.apache.spark.sql.types.DataTypes.TimestampNTZType)
+        time_type = own_type.get().databaseTypeDefinition() if own_type.isDefined() else "TIMESTAMP"
+        return f"CAST({text} AS {time_type}) AS {column}"
+
     def _time_ranges(self, table: str, time_column: str, slices: int) -> list[str] | None:
-        """Spark can derive such ranges itself, but not for timestamps without a zone."""
+        """Ranges of about equally many rows, by the database's count per day. A stray time doesn't stretch them."""
         column = self._quoted(time_column)
-        first, last = self.read(f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds").first()
-        if first == last or slices < 2:
+        days = self._fetch(
+            f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n FROM {table}"
+            f" WHERE {column} IS NOT NULL GROUP BY CAST({column} AS DATE)) days"
+        ).collect()
+        total, before, times = sum(count for *_, count in days), 0, set()
+        for first, last, count in sorted(days):
+            shares = ((total * number / slices - before) / count for number in range(1, slices))
+            times.update(first + (last - first) * share for share in shares if 0 <= share < 1)
+            before += count
+        if not times:
             return None
-        times = (first + (last - first) * number / slices for number in range(1, slices))
-        cuts = [f"{{ts '{time.isoformat(' ')}'}}" for time in times]
+        cuts = [_literal(time) for time in sorted(times)]
         inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
         return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
     def _quoted(self, name: str) -> str:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+        return self._dialect().quoteIdentifier(name)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -130,3 +197,7 @@ class Database:
             raise
         finally:
             connection.close()
+
+
+def _literal(moment: date) -> str:
+    return f"{{ts '{moment.isoformat(' ')}'}}" if isinstance(moment, datetime) else f"{{d '{moment}'}}"

@@ -77,3 +77,30 @@ def test_the_connection_comes_from_the_session_and_is_never_printed(spark):
     assert "made-up" not in repr(database)
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_settings(spark)
+
+
+def test_a_stray_time_does_not_put_all_rows_in_one_slice(spark, database):
+    rows = [reading(at("10:00") + timedelta(minutes=minute)) for minute in range(39)] + [reading("1970-01-01 00:00")]
+    database.append(frame(spark, rows, READINGS), "readings")
+    sizes = database.read("readings", "ts", slices=4).groupBy(F.spark_partition_id()).count()
+    assert rows_of(sizes, "count") == [(10,)] * 4
+
+
+def test_a_read_can_be_sliced_by_a_date(database, minutes):
+    rows = [(None, 0), (MONDAY, 1), (TUESDAY, 2)]
+    database.append(minutes(*rows), "report")
+    assert rows_of(database.read("report", "day", slices=2)) == rows
+
+
+def test_times_in_a_daylight_saving_gap_of_the_jvm_do_not_move(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    rows = [reading(ts) for ts in (None, "2024-03-10 02:30:00.000001", "2024-03-10 03:30", "2024-11-03 01:30")]
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database.load(frame(spark, rows, READINGS), "readings")
+        database.append(frame(spark, rows[:2], READINGS), "readings", replacing=["ts"])
+        assert rows_of(database.read("readings", "ts", slices=3)) == rows
+    finally:
+        zones.setDefault(usual)
+    assert rows_of(database.read("readings")) == rows
