@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.functions.text import folder_name
+from plumeline.operators.skew import lookup
 from plumeline.schemas import TAG_MASTER
 from plumeline.sources.table import FileFormat
 
@@ -31,6 +33,7 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBER = r"(?:-?[0-9]+(?:\.[0-9]+)?)?"
 _CONFIG_LINE = rf'\A{_FIELD},{_FIELD},{_FIELD},("{_NUMBER}"|{_NUMBER})\z'
 
+_FILE_NAMES = "_file_names"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -41,20 +44,23 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.read.schema("line string").text(folder)
     if "file" in lines.columns:
-        encoded_name = F.translate(F.substr("file", F.lit(2)), "~", "%")
-    else:
-        encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+        return lookup(lines, spark.read.parquet(f"{folder}/{_FILE_NAMES}/list"), ["file"]).select("file_name", "line")
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return lines.select(F.url_decode(encoded_name).alias("file_name"), "line")
 
 
 def lay_out_config_files(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines as UTF-8 text, one subfolder per file so that a long file is written in parts."""
+    """Write a table of lines as UTF-8 text, one subfolder per file so that a long file is written in parts.
+
+    Not every file name is a valid folder name, so the real ones are listed in a hidden table beside them.
+    """
     line = F.translate("line", "\r\n", "  ")
     # A byte order mark would be dropped if it opened a part. An empty line before it is harmless.
     line = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    file = F.concat(F.lit("_"), F.translate(F.url_encode("file_name"), "%", "~"))
+    file = F.concat(F.lit("_"), folder_name("file_name")).alias("file")
     ordered = lines.withColumn("file", file).sortWithinPartitions("file", "line_id")
     ordered.select("file", line.alias("line")).write.partitionBy("file").text(folder)
+    lines.select(file, "file_name").distinct().write.parquet(f"{folder}/{_FILE_NAMES}/list")
 
 
 def parse_config_lines(lines: DataFrame) -> DataFrame:
