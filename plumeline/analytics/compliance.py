@@ -1,33 +1,49 @@
 """What a permit asks of continuous monitoring: valid daily averages within limits, and regular calibration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import HOUR, boundaries_crossed, day_of, floor_time, month_end
-from plumeline.functions.columns import present
+from plumeline.functions.clock import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    boundaries_crossed,
+    day_of,
+    floor_time,
+    micros_between,
+    month_end,
+)
+from plumeline.functions.columns import holds, present
 from plumeline.functions.values import CALIBRATING, has_status, in_alarm, is_good
+from plumeline.operators.medians import with_median
 from plumeline.operators.points import points
 from plumeline.schemas import SERIES
 
 
-def daily_limit_compliance(readings: DataFrame, master: DataFrame, min_valid_hours: int = 18) -> DataFrame:
+def daily_limit_compliance(readings: DataFrame, master: DataFrame, min_capture: float = 0.75) -> DataFrame:
     """Per sensor with a threshold and month: its valid daily averages, and how many were above the threshold.
 
-    Limits apply to averages, not to single readings. An hour is valid if two thirds of its points are
-    good, and a day if it has ``min_valid_hours``, whose means are averaged with equal weight.
+    Limits apply to averages, not to single readings, and validity goes by the sensor's own cadence: its
+    median gap. An hour is valid if two thirds of the points that it has, or should have, are good. A day
+    is valid with the share ``min_capture`` of the hours in which the sensor should report, and its
+    average weighs those hours equally. A sensor with a single point has no cadence and no valid day.
     """
-    sensor = [*SERIES, "threshold"]
-    hour_is_valid = 3 * F.count_if(is_good()) >= 2 * F.count("*")
-    day_is_valid = F.count("hour_mean") >= min_valid_hours
+    sensor = [*SERIES, "threshold", "cadence"]
+
+    def expected_in(seconds: int) -> Column:
+        return F.greatest(F.round(seconds * MICROS_PER_SECOND / F.col("cadence")), F.lit(1))
+
+    hour_is_valid = 3 * F.count_if(is_good()) >= 2 * F.greatest(F.count("*"), expected_in(HOUR))
+    day_is_valid = present("cadence") & (F.count("hour_mean") >= min_capture * F.least(expected_in(DAY), F.lit(24)))
+    spaced = points(readings, master).where(present("threshold")).look_back(prev_ts="ts")
     return (
-        points(readings, master)
-        .rows.where(present("threshold"))
-        .groupBy(*sensor, floor_time("ts", HOUR).alias("hour_start"))
+        with_median(spaced.with_columns(gap=micros_between("prev_ts", "ts")), "gap", "cadence", lower=True)
+        .rows.groupBy(*sensor, floor_time("ts", HOUR).alias("hour_start"))
         .agg(F.when(hour_is_valid, F.avg(F.when(is_good(), F.col("value")))).alias("hour_mean"))
         .groupBy(*sensor, day_of("hour_start").alias("day"))
         # Rounded, so that a day spent exactly on the limit doesn't exceed it through the order of summing.
         .agg(F.when(day_is_valid, F.round(F.avg("hour_mean"), 9)).alias("day_mean"))
-        .groupBy(*sensor, month_end("day").alias("month_end"))
+        .groupBy(*SERIES, "threshold", month_end("day").alias("month_end"))
         .agg(
             F.count("*").alias("reported_days"),
             F.count("day_mean").alias("valid_days"),
@@ -37,20 +53,22 @@ def daily_limit_compliance(readings: DataFrame, master: DataFrame, min_valid_hou
     )
 
 
-def calibration_log(readings: DataFrame) -> DataFrame:
+def calibration_log(readings: DataFrame, max_pause: int = 2 * DAY) -> DataFrame:
     """Every calibration, with how long it kept the sensor out of service and the step it left in the values.
 
-    A calibration is all the calibrating points between two good ones. A large ``shift`` from the good
-    value before to the one after shows that the sensor had been reading wrong.
+    A calibration is an unbroken run of calibrating points, at most ``max_pause`` seconds apart. A large
+    ``shift`` from the good value before to the one after shows that the sensor had been reading wrong.
     """
     good_point = F.when(is_good(), F.struct("ts", "value"))
+    continues = F.col("was_calibrating") & (boundaries_crossed("prev_ts", "ts") <= max_pause)
     return (
         points(readings)
-        .look_back(before=good_point)
+        .look_back(before=good_point, prev_ts="ts", was_calibrating=has_status(CALIBRATING))
         .look_ahead(after=good_point)
+        .mark_sections(~holds(continues), "start_ts")
         .rows.where(has_status(CALIBRATING))
-        .groupBy(*SERIES, "before", "after")
-        .agg(F.min("ts").alias("start_ts"), F.count("*").alias("points"))
+        .groupBy(*SERIES, "start_ts", "before", "after")
+        .agg(F.count("*").alias("points"))
         .select(
             *SERIES,
             "start_ts",

@@ -68,11 +68,17 @@ def sensor_reliability(readings: DataFrame) -> DataFrame:
 def availability_rollup(health: DataFrame) -> DataFrame:
     """The share of good minutes in a health report per day and plant, per day, per plant and overall."""
     levels = F.array(*(F.lit(level) for level in ("day_plant", "day", "plant", "all")))
-    totals = health.cube("day", "plant").agg(
+    cube = health.cube("day", "plant").agg(
         F.get(levels, F.grouping_id().cast("int")).alias("level"),
         or_zero(F.sum(F.when(has_status(GOOD), F.col("minutes")))).alias("good_minutes"),
         or_zero(F.sum("minutes")).alias("total_minutes"),
     )
+    # A cube of no rows lacks even its grand total.
+    totals = (
+        cube.unionByName(health.sparkSession.range(1).select(F.lit("all").alias("level")), allowMissingColumns=True)
+        .groupBy("level", "day", "plant")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("good_minutes", "total_minutes")))
+    )
     availability = F.try_divide("good_minutes", "total_minutes").alias("availability")
     return totals.select("level", "day", "plant", "good_minutes", "total_minutes", availability)
 

@@ -4,6 +4,7 @@ levels AS (
     UNION ALL SELECT 'day', day, NULL, status, minutes FROM health
     UNION ALL SELECT 'plant', NULL, plant, status, minutes FROM health
     UNION ALL SELECT 'all', NULL, NULL, status, minutes FROM health
+    UNION ALL SELECT 'all', NULL, NULL, NULL, 0
 )
 SELECT level, day, plant,
        coalesce(sum(minutes) FILTER (status = 'Good'), 0)::BIGINT AS good_minutes,
