@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import functools
 import uuid
 from dataclasses import dataclass
 
@@ -16,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -55,8 +60,9 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        new_path, settings = _hadoop(self.spark)
+        path = new_path(self.path)
+        return path.getFileSystem(settings), path
 
 
 class OwnFolder(Location):
@@ -71,3 +77,9 @@ class OwnFolder(Location):
         system, path = self._resolve()
         system.delete((self / first)._resolve()[1], False)
         system.delete(path, True)
+
+
+@functools.lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class and the session's Hadoop settings, both of which are slow to fetch."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()

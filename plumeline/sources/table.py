@@ -1,9 +1,10 @@
 """A folder of files with a declared schema, and safe ways to change it.
 
 Plain files have no transactions, so each change here is built to be repeated after a stop. A change
-that is computed from the table's own rows can't simply be recomputed once it has begun to overwrite
-them. It is therefore written to a staging folder first and copied in from there; if the copy is cut
-short, readers see the staged rows and the next writer completes it. One writer per table is assumed.
+that is computed from the table's own rows can't simply be recomputed once it has begun to displace
+them. It is therefore written to a staging folder, once, and its folders are then renamed into place; if
+that is cut short, readers see the staged rows and the next writer completes it. The version that it
+supersedes is kept under ``_superseded``. One writer per table is assumed.
 """
 
 import json
@@ -61,6 +62,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self._staging = root / "_staging" / name
+        self._superseded = root / "_superseded" / name
         self._batches = root / "_batches" / name
 
     def read(self, partitions: Partitions = None) -> DataFrame:
@@ -70,14 +72,18 @@ class Table:
         """
         names = _folder_values(partitions)
         rows = self._load(self.location, names)
-        for staged, replaced in self._unfinished():
-            untouched = rows.limit(0) if replaced is None else rows.where(~self._folder_value().isin(replaced))
+        for staged in self._unfinished():
+            pending = self._pending(staged)
+            untouched = rows.limit(0) if pending is None else rows.where(~self._in_partitions(pending))
             rows = untouched.union(self._load(staged / "rows", names))
         return rows
 
+    def exists(self) -> bool:
+        return self.location.exists() or bool(self._unfinished())
+
     def read_existing(self, partitions: Partitions = None) -> DataFrame:
         """Like :meth:`read`, for jobs that would do harm by taking a missing table for an empty one."""
-        if not (self.location.exists() or self._unfinished()):
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.location.path}")
         return self.read(partitions)
 
@@ -87,20 +93,27 @@ class Table:
             return None
         return [name for (name,) in rows.select(self._folder_value()).distinct().collect()]
 
+    def within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Those of ``rows`` that fall in ``partitions``."""
+        return rows if partitions is None else rows.where(self._in_partitions(_folder_values(partitions)))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, repeats included. Each task writes those that it holds, so nothing is shuffled."""
         self._recover()
         self._writer(rows).mode("append").save(self.location.path)
 
-    def begin_batch(self, batch_id: int) -> None:
-        """Prepare to append the rows marked ``batch_id``, taking out any that an earlier attempt left."""
-        begun = self._batches / str(batch_id)
-        if not begun.exists():
-            begun.create()
-            return
-        # The output of a killed write lies hidden until the next one commits, so let that happen first.
-        self.append(no_rows(self.spark, self.schema))
-        self.delete(F.col("batch_id") == batch_id)
+    def begin_batch(self, batch_id: int, partitions: Partitions = None) -> None:
+        """Prepare to append the rows marked ``batch_id``, taking out any that an earlier attempt left.
+
+        Each attempt notes the ``partitions`` that it will add to, so that a retry need search no others.
+        """
+        attempts = self._batches / f"batch-{batch_id}"
+        earlier = [json.loads((attempts / name).read_text()) for name in attempts.names() if name.isdecimal()]
+        if earlier:
+            # The output of a killed write lies hidden until the next one commits, so let that happen first.
+            self.append(no_rows(self.spark, self.schema))
+            self.delete(F.col("batch_id") == batch_id, None if None in earlier else set().union(*earlier))
+        (attempts / str(len(earlier))).create(json.dumps(_folder_values(partitions)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that come from elsewhere and could be computed again."""
@@ -117,15 +130,15 @@ class Table:
 
         A partition that gets no rows is emptied, and rows of other partitions are an error.
         """
-        self._recover()
         names = _folder_values(partitions)
-        staged = self._stage(rows, names, sort_by)
-        if self.location.exists():
-            (staged / _READY).create(json.dumps(names))
-            self._copy_in(staged, names)
-        else:
-            (staged / "rows").move_to(self.location)
-        staged.discard(first=_READY)
+        self._commit(self._stage(rows, names, sort_by), names)
+
+    def replace_filled(self, rows: DataFrame) -> set[str]:
+        """Replace the partitions that ``rows`` fall in, and return the folder values of those left as they were."""
+        staged = self._stage(rows, None, ())
+        filled = self._partitions_under(staged / "rows")
+        self._commit(staged, sorted(filled))
+        return self._partitions_under(self.location) - filled
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``."""
@@ -143,6 +156,8 @@ class Table:
         The key must determine the partition.
         """
         incoming = checkpoint(self._fit(incoming))
+        if incoming.isEmpty():
+            return
         repeated = incoming.groupBy(*keys).count().where(F.col("count") > 1).first()
         if repeated:
             raise ValueError(f"cannot upsert into {self.location.path}: repeated key {repeated}")
@@ -169,27 +184,48 @@ class Table:
             raise
         return staged
 
+    def _commit(self, staged: OwnFolder, names: list[str] | None) -> None:
+        """The marker names the partitions to empty, or holds null if the staged rows are the whole table."""
+        # An earlier change is completed only now, since the staged rows may have been read from its files.
+        self._recover()
+        emptied = None if names is None else sorted(set(names) - self._partitions_under(staged / "rows"))
+        (staged / _READY).create(json.dumps(emptied))
+        self._publish(staged)
+        staged.discard(first=_READY)
+
     def _recover(self) -> None:
-        for staged, names in self._unfinished():
-            self._copy_in(staged, names)
+        for staged in self._unfinished():
+            self._publish(staged)
             (staged / _COMPLETED).create()
 
-    def _unfinished(self) -> list[tuple[Location, list[str] | None]]:
-        """The staged change, if any, whose writer stopped before it was copied in."""
+    def _unfinished(self) -> list[Location]:
+        """The staged change, if any, whose writer stopped before all of it was in place."""
         folders = [self._staging / name for name in self._staging.names()]
-        return [
-            (staged, json.loads((staged / _READY).read_text()))
-            for staged in folders
-            if (staged / _READY).exists() and not (staged / _COMPLETED).exists()
-        ]
-
-    def _copy_in(self, staged: Location, names: list[str] | None) -> None:
-        self._overwrite(self._load(staged / "rows"), "static" if names is None else "dynamic")
-        if names is not None:
-            emptied = set(names) - self._partitions_under(staged / "rows")
-            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            for name in emptied & self._partitions_under(self.location):
-                nothing.write.save(self._partition_path(self.location, name), self.file_format.name, "overwrite")
+        return [staged for staged in folders if (staged / _READY).exists() and not (staged / _COMPLETED).exists()]
+
+    def _pending(self, staged: Location) -> list[str] | None:
+        """The partitions that a staged change has yet to replace, or None for the whole table."""
+        emptied = json.loads((staged / _READY).read_text())
+        if emptied is None:
+            return None if (staged / "rows").exists() else []
+        return sorted({*emptied, *self._partitions_under(staged / "rows")})
+
+    def _publish(self, staged: Location) -> None:
+        pending, kept = self._pending(staged), self._superseded / staged.name
+
+        def swap(new: Location, current: Location) -> None:
+            if current.exists():
+                kept.make_folder()
+                current.move_to(kept / current.name)
+            if new.exists():
+                new.move_to(current)
+
+        if pending is None:
+            swap(staged / "rows", self.location)
+            return
+        self.location.make_folder()
+        for folder in map(self._partition_folder, pending):
+            swap(staged / "rows" / folder, self.location / folder)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.location.path)
@@ -202,7 +238,8 @@ class Table:
         if names is None:
             paths = [folder.path] if folder.exists() else []
         else:
-            paths = [self._partition_path(folder, name) for name in self._partitions_under(folder) & set(names)]
+            wanted = self._partitions_under(folder).intersection(names)
+            paths = [(folder / self._partition_folder(name)).path for name in wanted]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
@@ -215,9 +252,12 @@ class Table:
         (column,) = self.partition_by
         return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
 
-    def _partition_path(self, folder: Location, name: str) -> str:
+    def _in_partitions(self, names: list[str]) -> Column:
+        return self._folder_value().isin(names) if names else F.lit(False)
+
+    def _partition_folder(self, name: str) -> str:
         (column,) = self.partition_by
-        return (folder / f"{column}={name}").path
+        return f"{column}={name}"
 
     def _partitions_under(self, folder: Location) -> set[str]:
         (column,) = self.partition_by

@@ -60,7 +60,7 @@ def test_delete_can_empty_a_partition_and_touches_no_other(table):
     table.delete(F.col("day") == MONDAY)
     assert rows_of(table.read()) == [ROWS[0], ROWS[3]]
     after = data_files(table)
-    assert others < after
+    assert others == after
     table.delete(F.col("day") == MONDAY)
     assert data_files(table) == after
 
@@ -93,7 +93,7 @@ def test_a_stop_after_the_old_files_are_gone_loses_no_row(table, rows, monkeypat
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_overwrite", stop_halfway)
+        patch.setattr(Table, "_publish", stop_halfway)
         table.upsert(rows((MONDAY, "a", 2)), ["day", "key"])
     expected = [*ROWS[:2], (MONDAY, "a", 2), ROWS[3]]
     assert rows_of(table.read()) == expected
@@ -120,3 +120,33 @@ def test_a_retried_batch_is_stored_once_despite_a_killed_writers_leftovers(table
 def test_a_finished_change_leaves_nothing_in_staging(table, rows, tmp_path):
     table.upsert(rows((MONDAY, "a", 2)), ["day", "key"])
     assert not list((tmp_path / "_staging" / "things").iterdir())
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3, 4])
+def test_a_stop_between_any_two_renames_is_completed_with_the_files_as_written(table, rows, monkeypatch, renames):
+    move_to, done = Location.move_to, []
+
+    def move_then_stop(source, target):
+        move_to(source, target)
+        done.append({file.name for file in Path(table.location.path).parent.rglob("part-*")})
+        if len(done) == min(renames, 4 if table.partition_by else 3):
+            raise Stopped
+
+    expected = [ROWS[0], (MONDAY, "x", 2)] if table.partition_by else [(MONDAY, "x", 2)]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", move_then_stop)
+        table.replace(rows(expected[-1]), [MONDAY, TUESDAY] if table.partition_by else None)
+    assert rows_of(table.read()) == expected
+    table._recover()
+    assert rows_of(table.spark.read.schema(SCHEMA).parquet(table.location.path), *SCHEMA.names) == expected
+    assert {Path(file).name for file in data_files(table)} <= done[0]
+
+
+@partitioned
+def test_a_retry_opens_only_the_partitions_of_its_earlier_attempts(table, rows):
+    table.begin_batch(2, [MONDAY])
+    table.append(rows((MONDAY, "x", 2)))
+    # Corrupted on purpose, so that opening this partition would fail.
+    Path(table.location.path, f"day={TUESDAY}", "part-unreadable.parquet").write_text("not Parquet")
+    table.begin_batch(2, [MONDAY, TUESDAY])
+    assert rows_of(table.read([MONDAY])) == ROWS[1:3]
