@@ -12,7 +12,8 @@ from plumeline.functions.clock import time_literal
 from plumeline.functions.values import EMISSION_TYPE
 from plumeline.operators.polls import assemble_batch
 from plumeline.operators.rows import conform, days_between, on_days
-from plumeline.plans import daily_report, exports, maintenance
+from plumeline.plans import daily_report, exports, maintenance, reloading, spelling_repair
+from plumeline.plans.alarm_register import refresh_alarm_register
 from plumeline.plans.ingest import IngestOptions, run_ingest
 from plumeline.plans.run_log import utc_now
 from plumeline.queries.catalog import named_queries
@@ -28,6 +29,7 @@ from plumeline.streaming.daily_report import start_daily_report
 from plumeline.streaming.feed_volume import start_feed_volume
 from plumeline.streaming.ingest import start_ingest
 from plumeline.streaming.latest_values import start_latest_values
+from plumeline.streaming.live_alarms import start_live_alarms
 from plumeline.streaming.plant_windows import start_plant_windows
 from plumeline.streaming.silence_alerts import start_silence_alerts
 
@@ -49,9 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill a store with existing readings, waste and tag master."""
+    """Fill a store with existing readings, waste, tag master and list of plants."""
     source = InputFolder(spark, args.data)
-    history = [source.read(name) if source.has(name) else None for name in ("readings", "waste", "tag_master")]
+    names = ("readings", "waste", "tag_master", "plants")
+    history = [source.read(name) if source.has(name) else None for name in names]
     maintenance.load_history(_store(spark, args), *history)
 
 
@@ -65,7 +68,7 @@ def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.load_history(
         _store(spark, args),
         fetched(args.readings, READINGS, args.time_column),
-        fetched(args.waste, WASTE),
+        fetched(args.waste, WASTE, args.month_column),
         fetched(args.master, TAG_MASTER),
     )
 
@@ -85,7 +88,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the health and alarm reports of yesterday, of given days, or of the days that gained rows."""
+    """Store the health and alarm reports of yesterday, of given days, or of the days that changed."""
     store = _store(spark, args)
     if args.new_batches:
         daily_report.report_new_batches(store)
@@ -98,14 +101,15 @@ def refresh_late(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _store(spark, args)
     readings, master = store.readings.read_existing(_days(args)), store.tag_master.read_existing()
     for state in ("status", "alarm"):
-        daily_report.refresh_late_days(readings, master, store, state).groupBy("change").count().show()
+        daily_report.refresh_late_days(readings, master, store, state, _days(args)).groupBy("change").count().show()
 
 
 def sync_reports(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace days of both reports in the database that the spark.plumeline.jdbc.* settings name."""
+    """Replace days, or all, of both reports in the database that the spark.plumeline.jdbc.* settings name."""
     store, database = _store(spark, args), Database.from_settings(spark)
+    requested = database.between("day", *(args.days or (date.min, date.max)))
     for name, table in {"tag_health": store.tag_health, "tag_alarm": store.tag_alarm}.items():
-        database.append(table.read(_days(args)), name, replacing=["day"])
+        database.append(table.read_existing(_days(args)), name, clearing=requested)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,8 +117,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     landing, store = InputFolder(spark, args.landing), _store(spark, args)
     if args.job == "ingest":
         running = start_ingest(landing, store, args.drain)
+    elif args.job == "live-alarms":
+        running = start_live_alarms(_landed_readings(landing), landing.stream("tag_config"), store, args.drain)
     else:
-        running = READING_STREAMS[args.job](assemble_batch(landing.stream("landed")).readings, store, args.drain)
+        running = READING_STREAMS[args.job](_landed_readings(landing), store, args.drain)
     running.awaitTermination()
 
 
@@ -135,6 +141,21 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.upsert_readings(_store(spark, args), on_days(readings, _days(args)) if args.days else readings)
 
 
+def reload_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one day's readings of one type by the landed ones, and rebuild that day's reports."""
+    reloading.reload_day(args.day, InputFolder(spark, args.landing), _store(spark, args), args.type)
+
+
+def refresh_register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored register of exceedances up to date with the ingested readings."""
+    refresh_alarm_register(_store(spark, args), args.everything).groupBy("change").count().show()
+
+
+def repair_spellings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give plants, types, tags and statuses one spelling across the stored tables."""
+    spelling_repair.repair_spellings(_store(spark, args)).groupBy("table_name", "column_name").sum("row_count").show()
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop resent copies from the stored readings and merge small files."""
     summary = maintenance.compact_readings(_store(spark, args), _days(args))
@@ -142,7 +163,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables, or on what a store holds."""
     function = named_queries()[args.name]
     if args.store and "store" not in inspect.signature(function).parameters:
         raise SystemExit(f"{args.name} has nothing to keep in a store")
@@ -182,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     for table in ("readings", "waste", "master"):
         options.add_argument(f"--{table}", metavar="TABLE")
     options.add_argument("--time-column", default="ts", help="column of the readings by which their read is sliced")
+    options.add_argument("--month-column", default="month_end", help="the same for the waste")
     options.add_argument("--slices", type=int, default=8, help="parallel connections")
 
     options = add_job(ingest, from_landing=True)
@@ -192,26 +214,29 @@ def build_parser() -> argparse.ArgumentParser:
 
     which_days = add_job(report).add_mutually_exclusive_group()
     which_days.add_argument("--run-time", type=datetime.fromisoformat, help="report the day before (default: now)")
-    which_days.add_argument("--new-batches", action="store_true", help="report the days that gained rows")
+    which_days.add_argument("--new-batches", action="store_true", help="report the days that changed")
     add_days(which_days)
 
     options = add_job(stream, from_landing=True)
-    options.add_argument("job", choices=["ingest", *READING_STREAMS])
+    options.add_argument("job", choices=["ingest", "live-alarms", *READING_STREAMS])
     options.add_argument("--drain", action="store_true", help="process what has landed, then stop")
 
     for command in (refresh_late, sync_reports, export, compact):
         add_days(add_job(command))
     add_days(add_job(reload, from_landing=True))
 
-    options = add_job(delete_day)
-    options.add_argument("day", type=date.fromisoformat)
-    options.add_argument("--type", default=EMISSION_TYPE)
+    for options in (add_job(delete_day), add_job(reload_day, from_landing=True)):
+        options.add_argument("day", type=date.fromisoformat)
+        options.add_argument("--type", default=EMISSION_TYPE)
+
+    add_job(refresh_register).add_argument("--everything", action="store_true", help="not only sensors with new rows")
+    add_job(repair_spellings)
 
     queries = named_queries()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(function)}" for name, function in queries.items())
     options = add(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     options.add_argument("name", choices=queries, metavar="NAME")
-    options.add_argument("--data", required=True, help="folder of input tables")
+    options.add_argument("--data", required=True, help="folder of input tables, or of a store")
     options.add_argument("--store", help="where to keep the tables that the query stores")
     options.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
     return parser
@@ -221,5 +246,9 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.store, args.outbox, EXPORT_FORMATS[args.export_format])
 
 
+def _landed_readings(landing: InputFolder) -> DataFrame:
+    return assemble_batch(landing.stream("landed")).readings
+
+
 def _days(args: argparse.Namespace) -> list[date] | None:
     return days_between(*args.days) if args.days else None

@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """False without conditions. They are paired up, so that thousands don't nest too deeply to plan."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def present(*names: str) -> Column:
     """True if none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return all_of(F.col(name).isNotNull() for name in names)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import day_of, parse_landed_time, previous_month_end
+from plumeline.functions.clock import parse_landed_time, previous_month_end
 from plumeline.functions.columns import present
 from plumeline.functions.values import finite, is_waste, nan_to_null
 from plumeline.operators.master import with_plant_labels
@@ -13,6 +13,8 @@ from plumeline.operators.rows import normalize_missing, route_by_type
 from plumeline.operators.skew import broadcast_if_small, lookup
 from plumeline.schemas import READINGS, WASTE, WASTE_REVISIONS
 
+PARSED_TIME = "parsed_ts"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -23,19 +25,24 @@ class Batch:
     rejected: DataFrame
 
 
+def with_parsed_time(landed: DataFrame) -> DataFrame:
+    """Add ``PARSED_TIME`` unless it is there, so that rows which are kept for several uses are parsed once."""
+    return landed if PARSED_TIME in landed.columns else landed.withColumn(PARSED_TIME, parse_landed_time("ts"))
+
+
 def assemble_batch(landed: DataFrame) -> Batch:
     """Parse and route the rows of any number of runs, as a table or as a stream.
 
     Waste rows carry no time of their own and are filed under the month before their run. Sensor rows
     whose time can't be read are rejected unchanged, with a ``reason``.
     """
-    sensor_rows, waste_rows = route_by_type(landed)
-    readings = sensor_rows.withColumn("ts", parse_landed_time("ts")).where(present("ts"))
+    sensor_rows, waste_rows = route_by_type(with_parsed_time(landed))
+    readings = sensor_rows.withColumn("ts", F.col(PARSED_TIME)).where(present("ts"))
     waste = waste_rows.withColumn("month_end", previous_month_end("run_ts"))
     return Batch(
         readings=normalize_missing(readings).select(READINGS.names),
         waste=normalize_missing(waste).select(*WASTE.names, "run_ts"),
-        rejected=sensor_rows.withColumn("reason", _time_defect()).where(present("reason")),
+        rejected=sensor_rows.withColumn("reason", _time_defect()).where(present("reason")).drop(PARSED_TIME),
     )
 
 
@@ -45,7 +52,7 @@ def validate_runs(landed: DataFrame, plants: DataFrame) -> DataFrame:
     accepted = F.col("route") == "accepted"
     routes = ("waste_rows", "accepted", "missing_ts", "malformed_ts")
     return (
-        with_plant_labels(landed, plants)
+        with_plant_labels(with_parsed_time(landed), plants)
         .withColumn("route", route)
         .groupBy("run_ts")
         .agg(
@@ -63,16 +70,16 @@ def runs_with_waste(landed: DataFrame) -> DataFrame:
     return landed.groupBy("run_ts").agg(F.bool_or(is_waste()).alias("has_waste"))
 
 
-def days_by_run(landed: DataFrame) -> DataFrame:
-    """Each run with every ``day`` for which it brings readings. Its other rows give a null day."""
-    return landed.select("run_ts", F.when(~is_waste(), day_of(parse_landed_time("ts"))).alias("day")).distinct()
+def superseding_polls(stored: DataFrame, polled: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The rows of each month's latest poll, unless the stored month came from a later run still.
 
-
-def superseding_polls(stored: DataFrame, polled: DataFrame) -> DataFrame:
-    """The rows of each month's latest poll, unless the stored month came from a later run still."""
+    A poll may come in several batches, so what other batches than ``batch_id`` stored of it is included.
+    """
     poll = ["month_end", "run_ts"]
-    latest = polled.select(poll).union(stored.select(poll)).groupBy("month_end").agg(F.max("run_ts").alias("run_ts"))
-    return lookup(polled, broadcast_if_small(latest), poll, "left_semi")
+    runs = polled.select(*poll, F.lit(True).alias("is_new")).union(stored.select(*poll, F.lit(False)))
+    latest = runs.groupBy("month_end").agg(F.max(F.struct("run_ts", "is_new")).alias("last")).where("last.is_new")
+    rows = polled.unionByName(stored.where(F.col("batch_id") != F.lit(batch_id)))
+    return lookup(rows, broadcast_if_small(latest.select("month_end", "last.run_ts")), poll, "left_semi")
 
 
 def poll_revisions(stored: DataFrame, polled: DataFrame) -> DataFrame:
@@ -109,4 +116,4 @@ def poll_revisions(stored: DataFrame, polled: DataFrame) -> DataFrame:
 
 
 def _time_defect() -> Column:
-    return F.when(F.col("ts").isNull(), "missing_ts").when(parse_landed_time("ts").isNull(), "malformed_ts")
+    return F.when(F.col("ts").isNull(), "missing_ts").when(F.col(PARSED_TIME).isNull(), "malformed_ts")

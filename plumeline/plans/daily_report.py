@@ -1,13 +1,15 @@
 """The morning report: compute and store the health and alarm minutes of yesterday, or of any days."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import arrived_on_time
-from plumeline.operators.rows import conform, days_of, on_days, stack
+from plumeline.functions.clock import arrived_on_time, day_of, time_literal
+from plumeline.functions.columns import or_zero, present
+from plumeline.operators.rows import conform, days_of, no_rows, on_days, stack
+from plumeline.operators.skew import broadcast_if_small, lookup, without_keys
 from plumeline.operators.time_in_state import REPORT_KEYS, seconds_in_state, whole_minutes
 from plumeline.plans.run_log import RunLog, utc_now
 from plumeline.session import checkpoint
@@ -16,6 +18,7 @@ from plumeline.sources.store import Store
 from plumeline.sources.table import Table
 
 JOB_NAME = "report"
+REBUILD_JOB_NAME = "report_rebuild"
 
 
 def run_daily_report(
@@ -28,64 +31,107 @@ def run_daily_report(
 
     The readings and the master are the store's own unless a ``source`` is given, and are shuffled once
     for both reports. Each day's rows are replaced whole and no other day is touched, so a run that
-    stopped between the two tables is simply run again.
+    stopped between the two tables is simply run again. Given ``days``, the run is logged under the last
+    of them as a job of its own, and leaves the morning run's log alone.
     """
-    yesterday = (run_time or utc_now()).date() - timedelta(days=1)
-    days = [yesterday] if days is None else days
-    with RunLog(store, JOB_NAME, yesterday) as log:
-        with log.step("measure_states"):
-            readings = on_days(source.read("readings"), days) if source else store.readings.read_existing(days)
-            master = source.read("tag_master") if source else store.tag_master.read_existing()
-            seconds = checkpoint(seconds_in_state(readings, master, ["status", "alarm"]))
-        log.run_steps(
-            store_health=lambda: store_report(store, "status", seconds, days),
-            store_alarm=lambda: store_report(store, "alarm", seconds, days),
-        )
+    job_name = JOB_NAME if days is None else REBUILD_JOB_NAME
+    if days is None:
+        days = [(run_time or utc_now()).date() - timedelta(days=1)]
+
+    def read() -> tuple[DataFrame, DataFrame]:
+        if source:
+            return on_days(source.read("readings"), days), source.read("tag_master")
+        return store.readings.read_existing(days), store.tag_master.read_existing()
+
+    if days:
+        with RunLog(store, job_name, max(days), run_time) as log:
+            rebuild_reports(log, read, days)
+
+
+def rebuild_reports(log: RunLog, read: Callable[[], tuple[DataFrame, DataFrame]], days: Sequence[date]) -> None:
+    """The logged steps that replace ``days`` in both reports. ``read`` gives their readings and the master."""
+    with log.step("measure_states"):
+        seconds = checkpoint(seconds_in_state(*read(), ["status", "alarm"]))
+    log.run_steps(
+        store_health=lambda: store_report(log.store, "status", seconds, days),
+        store_alarm=lambda: store_report(log.store, "alarm", seconds, days),
+    )
 
 
 def backfill_report(readings: DataFrame, master: DataFrame, store: Store, state: str) -> None:
     """Rebuild the report on ``state`` (``status`` or ``alarm``) for every day that has readings."""
-    store_report(store, state, seconds_in_state(readings, master, [state]), days_of(readings))
+    table = report_table(store, state)
+    minutes = conform(whole_minutes(seconds_in_state(readings, master, [state]), state), table.schema)
+    # Only of a stored day that got no rows must we ask whether it has readings, and is thus to be emptied.
+    untouched = [date.fromisoformat(day) for day in table.replace_filled(minutes)]
+    if untouched and (emptied := days_of(on_days(readings, untouched))):
+        table.replace(no_rows(store.spark, table.schema), emptied)
 
 
 def report_new_batches(store: Store) -> None:
-    """Rebuild both reports for the days that gained rows since this was last done."""
-    unreported = checkpoint(store.applied_runs.read().join(store.reported_batches.read(), "batch_id", "left_anti"))
-    days = days_of(unreported)
+    """Rebuild both reports for the days that gained rows, or were marked stale, since this was last done."""
+    applied = store.deliveries.read().where(~F.col("repeated")).select("batch_id", "day").distinct()
+    unreported = checkpoint(applied.join(store.reported_batches.read(), "batch_id", "left_anti"))
+    stale = days_of(store.stale_days.read())
+    days = sorted({*days_of(unreported), *stale})
     if days:
         run_daily_report(store, days=days)
-        store.reported_batches.record(unreported.select("batch_id").distinct())
+        store.reported_batches.append(unreported.select("batch_id").distinct())
+    if stale:
+        store.stale_days.delete(F.col("day").isin(stale))
 
 
-def refresh_late_days(readings: DataFrame, master: DataFrame, store: Store, state: str = "status") -> DataFrame:
-    """Repair a stored report for the days whose readings came after their morning run.
+def refresh_late_days(
+    readings: DataFrame, master: DataFrame, store: Store, state: str = "status", days: Sequence[date] | None = None
+) -> DataFrame:
+    """Repair a stored report where readings came after their morning run.
 
-    Returns the rows that were ``inserted``, ``updated`` or ``removed``, with their ``old_minutes``.
-    Only days on which something differs are written, so a second refresh writes nothing.
+    Returns the rows that were ``inserted``, ``updated`` or ``removed``, with their ``old_minutes``. Only the
+    days and tags that got a late row since the last refresh are computed again, so a second refresh computes
+    nothing. Given ``days``, all their late rows count, and the next refresh starts where it would have.
     """
-    table, keys = report_table(store, state), [*REPORT_KEYS, state]
-    late_days = days_of(readings.where(~arrived_on_time()))
-    new = whole_minutes(seconds_in_state(on_days(readings, late_days), master, [state]), state)
-    old = on_days(table.read(), late_days).withColumnRenamed("minutes", "old_minutes")
+    table, pair = report_table(store, state), ["day", "tag"]
+    if "batch_id" not in readings.columns:
+        readings = readings.withColumn("batch_id", F.lit(None).cast("long"))
+    arrived = _since_last_refresh(readings, store, state) if days is None else on_days(readings, days)
+    marks = [F.max(name).alias(name) for name in ("run_ts", "batch_id")]
+    late = broadcast_if_small(arrived.where(~arrived_on_time()).groupBy(day_of("ts").alias("day"), "tag").agg(*marks))
+    late_days = days_of(late)
+
+    affected = lookup(on_days(readings, late_days).withColumn("day", day_of("ts")), late, pair, "left_semi")
+    new = whole_minutes(seconds_in_state(affected, master, [state]), state) if late_days else table.read([])
+    changes = checkpoint(_changes(lookup(table.read(late_days), late, pair, "left_semi"), new, state))
+
+    def applied(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        remaining = changes.where(F.col("change") != "removed").select(stored.columns)
+        return without_keys(stored, changed, [*REPORT_KEYS, state]).union(remaining)
+
+    table.merge(changes, applied)
+    if late_days and days is None:
+        store.late_refreshes.append(late.agg(F.lit(state).alias("state"), *marks))
+    return changes
+
+
+def _since_last_refresh(readings: DataFrame, store: Store, state: str) -> DataFrame:
+    """A run can land after later ones, so stored readings are also new if their batch is."""
+    marks = store.late_refreshes.read().where(F.col("state") == state)
+    last_run, last_batch = marks.agg(F.max("run_ts"), or_zero(F.max("batch_id"))).first()
+    if last_run is None:
+        return readings
+    return readings.where((F.col("run_ts") > time_literal(last_run)) | (F.col("batch_id") > last_batch))
+
+
+def _changes(old: DataFrame, new: DataFrame, state: str) -> DataFrame:
     sides = new.withColumn("is_new", F.lit(True)).unionByName(
-        old.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        old.withColumnRenamed("minutes", "old_minutes").withColumn("is_new", F.lit(False)), allowMissingColumns=True
     )
     change = (
         F.when(F.bool_and("is_new"), "inserted")
         .when(~F.bool_or("is_new"), "removed")
         .when(~F.max("minutes").eqNullSafe(F.max("old_minutes")), "updated")
-        .otherwise("unchanged")
-    )
-    compared = checkpoint(
-        sides.groupBy(*keys).agg(
-            change.alias("change"), F.max("old_minutes").alias("old_minutes"), F.max("minutes").alias("minutes")
-        )
     )
-    changes = compared.where(F.col("change") != "unchanged")
-    changed_days = days_of(changes)
-    if changed_days:
-        table.replace(on_days(compared, changed_days).where(F.col("change") != "removed"), changed_days)
-    return changes
+    figures = (F.max(name).alias(name) for name in ("old_minutes", "minutes"))
+    return sides.groupBy(*REPORT_KEYS, state).agg(change.alias("change"), *figures).where(present("change"))
 
 
 def stored_reports(store: Store) -> DataFrame:

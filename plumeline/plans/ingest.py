@@ -1,22 +1,24 @@
 """The ten-minute ingest: landed polls become stored readings, waste, tag master, exports and a log.
 
-All runs that are waiting are applied as one batch, with the result that applying them one by one
-would have. A run is entered in ``applied_runs`` only after every write has succeeded, and each write
-can be repeated, so a job that is stopped anywhere picks up without losing or doubling a row.
+All files that are waiting are read once and applied as one batch, with the result that applying their
+runs one by one would have. They are entered in the ``deliveries`` ledger only after every write has
+succeeded, and each write can be repeated, so a job that is stopped anywhere picks up without losing or
+doubling a row. The ledger accounts for every landed row as stored, set aside or repeated.
 """
 
 from dataclasses import dataclass, replace
-from datetime import date
-from typing import NamedTuple
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import midnight, time_literal
-from plumeline.functions.columns import or_zero
-from plumeline.operators.polls import Batch, assemble_batch, days_by_run
-from plumeline.operators.rows import days_of, no_rows, single_value, union_readings_waste
-from plumeline.operators.skew import broadcast_if_small, lookup, without_keys
+from plumeline.functions.clock import day_of, midnight, time_literal
+from plumeline.functions.columns import any_of, holds, present
+from plumeline.functions.values import is_waste
+from plumeline.operators.deliveries import PART, describe_parts, mark_repeats, plant_outcomes
+from plumeline.operators.polls import Batch, assemble_batch, with_parsed_time
+from plumeline.operators.rows import no_rows, single_value, union_readings_waste
+from plumeline.operators.skew import broadcast_if_small, without_keys
 from plumeline.plans.exports import export_batch, write_snapshots
 from plumeline.plans.maintenance import (
     READING_KEY,
@@ -27,7 +29,7 @@ from plumeline.plans.maintenance import (
     upsert_master,
 )
 from plumeline.plans.run_log import RunLog, utc_now
-from plumeline.schemas import TAG_CONFIG
+from plumeline.schemas import DELIVERIES, TAG_CONFIG
 from plumeline.session import checkpoint
 from plumeline.sources.inputs import InputFolder
 from plumeline.sources.store import Store
@@ -41,12 +43,14 @@ class IngestOptions:
 
     ``store_once`` keeps only the first row for each plant, type, tag and time; otherwise repeats and
     corrections are all appended. ``single_table`` keeps the waste figures among the readings. Where
-    they have their own table, ``record_revisions`` also stores what each poll changed in it.
+    they have their own table, ``record_revisions`` also stores what each poll changed in it, judging a
+    poll by its first batch. ``apply_settings`` is turned off where another job keeps the master.
     """
 
     store_once: bool = False
     single_table: bool = False
     record_revisions: bool = False
+    apply_settings: bool = True
 
 
 def run_ingest(
@@ -56,102 +60,159 @@ def run_ingest(
     today: date | None = None,
     landed: DataFrame | None = None,
 ) -> None:
-    """Apply the runs and tag settings in the landing folder that the store hasn't seen.
+    """Apply the deliveries and tag settings in the landing folder that the store hasn't seen.
 
-    A stream passes the ``landed`` rows of its batch, which saves looking through the older ones. The
-    log is filed under ``today``.
+    A stream passes the ``landed`` rows of its batch with their ``file``, which saves listing the folder.
+    The log is filed under the day of the latest run. Only a failure that comes before any run is known
+    goes under ``today``, and finding nothing to do leaves the log as it is.
     """
+    settings = {"update_master": lambda: _update_master(landing, store)} if options.apply_settings else {}
     with RunLog(store, JOB_NAME, today or utc_now().date()) as log:
         with log.step("find_new_runs", file=landing.root.path):
-            waiting = _waiting_runs(landing.read("landed") if landed is None else landed, store)
-        if waiting is None:
-            log.run_steps(update_master=lambda: _update_master(landing, store))
+            arrivals = _Arrivals.find(landing, store, landed)
+        if arrivals is None or not arrivals.days:
+            log.run_steps(**settings)
+            if arrivals is not None:
+                store.deliveries.record(arrivals.parts)
+            log.discard()
             return
 
-        batch_id = waiting.batch_id
+        log.file_under(arrivals.last_run)
+        batch_id, months = arrivals.batch_id, arrivals.gathered("months")
         with log.step("assemble_batch"):
-            store.readings.begin_batch(batch_id)
-            batch = assemble_batch(waiting.rows)
+            days = [found.day for found in arrivals.days if found.day]
+            store.readings.begin_batch(batch_id, days + months if options.single_table else days)
+            batch = assemble_batch(arrivals.rows)
             if options.store_once:
-                batch = replace(batch, readings=checkpoint(_unseen_readings(batch.readings, store)))
+                nearby = store.readings.read(days).where(arrivals.extent())
+                batch = replace(batch, readings=checkpoint(_unseen_readings(batch.readings, nearby)))
         if options.single_table:
-            storing = {"store_rows": lambda: _store_together(store, batch, batch_id)}
+            storing = {"store_rows": lambda: _store_together(store, batch, batch_id, months)}
         else:
             store_waste = revise_waste if options.record_revisions else replace_waste_months
-            storing = {
-                "store_readings": lambda: store.readings.append(as_stored_readings(batch.readings, batch_id)),
-                "store_waste": lambda: store_waste(store, batch.waste),
-            }
+            storing = {"store_readings": lambda: store.readings.append(as_stored_readings(batch.readings, batch_id))}
+            if months:
+                storing["store_waste"] = lambda: store_waste(store, batch.waste, batch_id)
         rejected = batch.rejected.withColumn("batch_id", F.lit(batch_id))
         log.run_steps(
             **storing,
-            update_master=lambda: _update_master(landing, store),
+            **settings,
             quarantine=lambda: store.rejected_landed.overwrite_partitions(rejected),
             snapshot_batch=lambda: _snapshot_batch(store, batch),
             export_batch=lambda: export_batch(store, batch, batch_id),
         )
         with log.step("mark_applied"):
-            store.applied_runs.record(days_by_run(waiting.rows).withColumn("batch_id", F.lit(batch_id)))
+            if store.plants.exists():
+                log.include(_store_plant_outcomes(store, arrivals))
+            store.deliveries.record(arrivals.parts)
 
 
-class _Waiting(NamedTuple):
-    rows: DataFrame
-    batch_id: int
-
+@dataclass(frozen=True)
+class _Arrivals:
+    """What is waiting: the ``rows`` to apply, and the ``parts`` to enter in the ledger, repeated ones too.
 
-def _waiting_runs(landed: DataFrame, store: Store) -> _Waiting | None:
-    """The rows of runs that are not applied yet, and the number of the batch that they form."""
-    applied = store.applied_runs.read()
-    latest_run, latest_batch = applied.agg(F.max("run_ts"), or_zero(F.max("batch_id"))).first()
-    first_run = single_value(landed.select("run_ts").distinct().exceptAll(applied.select("run_ts")), F.min("run_ts"))
-    if first_run is None:
-        return None
-    # Unless a run landed out of order, this bound alone picks the rows, and lets scans skip older files.
-    rows = landed.where(F.col("run_ts") >= time_literal(first_run))
-    if latest_run is not None and first_run < latest_run:
-        rows = lookup(rows, applied, ["run_ts"], "left_anti")
-    return _Waiting(rows, latest_batch + 1)
+    ``days`` sums up the rows per day of measurement, with a null day for those that have none.
+    """
 
+    batch_id: int
+    rows: DataFrame
+    parts: DataFrame
+    days: list[Row]
+
+    @classmethod
+    def find(cls, landing: InputFolder, store: Store, landed: DataFrame | None) -> "_Arrivals | None":
+        ledger = store.deliveries.read()
+        if landed is None and (landed := landing.read_new_files("landed", ledger)) is None:
+            return None
+        batch_id = (single_value(ledger, F.max("batch_id")) or 0) + 1 if store.deliveries.exists() else 1
+        rows = checkpoint(with_parsed_time(landed))
+        entry = {"batch_id": F.lit(batch_id), "run_day": day_of("run_ts"), "processing_ts": time_literal(utc_now())}
+        parts = checkpoint(mark_repeats(describe_parts(rows), ledger).withColumns(entry))
+        summary = (
+            parts.groupBy("repeated", "day")
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.max("run_ts").alias("last_run"),
+                F.min("plant").alias("first_plant"),
+                F.max("plant").alias("last_plant"),
+                F.collect_set("month_end").alias("months"),
+                F.collect_set("run_day").alias("run_days"),
+            )
+            .collect()
+        )
+        if any(found.repeated for found in summary):
+            rows = without_keys(rows, broadcast_if_small(parts.where("repeated").select(*PART)), PART)
+        return cls(batch_id, rows.drop("file"), parts, [found for found in summary if not found.repeated])
+
+    @property
+    def last_run(self) -> datetime:
+        return max(found.last_run for found in self.days)
+
+    def gathered(self, name: str) -> list[date]:
+        return sorted({value for found in self.days for value in found[name]})
+
+    def extent(self) -> Column:
+        """Where stored readings could share a key with these, in terms that Parquet checks against file statistics."""
+        return any_of(
+            [
+                F.col("ts").between(time_literal(found.first_ts), time_literal(found.last_ts))
+                & (F.col("plant").between(found.first_plant, found.last_plant) | F.col("plant").isNull())
+                for found in self.days
+                if found.day
+            ]
+        )
 
-def _unseen_readings(readings: DataFrame, store: Store) -> DataFrame:
-    """The first row for each key that the store lacks.
 
-    A batch is far smaller than the days that it touches, so those are first narrowed by the batch's hashes.
-    """
+def _unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first row for each key that ``stored`` lacks. The batch's hashes narrow that before any shuffle."""
     first = readings.groupBy(*READING_KEY).agg(F.min(F.struct("run_ts", "status", "value")).alias("first"))
     key_hash = F.xxhash64(*READING_KEY).alias("key_hash")
-    stored = store.readings.read(days_of(readings)).select(*READING_KEY, key_hash)
-    candidates = lookup(stored, readings.select(key_hash).distinct(), ["key_hash"], "left_semi").distinct()
+    hashes = broadcast_if_small(readings.select(key_hash))
+    candidates = stored.select(*READING_KEY, key_hash).join(hashes, "key_hash", "left_semi").distinct()
     return without_keys(first.select(*READING_KEY, "first.*"), candidates, READING_KEY)
 
 
-def _store_together(store: Store, batch: Batch, batch_id: int) -> None:
-    """With one table, a waste poll clears every row timed at its month's mark, sensor rows too."""
-    last_polls = batch.waste.groupBy(midnight("month_end").alias("ts")).agg(F.max("run_ts").alias("cleared_by"))
-    last_polls = broadcast_if_small(last_polls)
-    store.readings.delete(F.col("ts") == midnight("day"), days_of(last_polls))
-    rows = lookup(union_readings_waste(batch.readings, batch.waste), last_polls, ["ts"], "left")
-    surviving = rows.where(F.col("cleared_by").isNull() | (F.col("run_ts") >= F.col("cleared_by")))
-    store.readings.append(as_stored_readings(surviving, batch_id))
+def _store_together(store: Store, batch: Batch, batch_id: int, months: list[date]) -> None:
+    """With one table, a waste poll clears every earlier row timed at its month's mark, sensor rows too."""
+    stored = store.readings.read(months)
+    rows = union_readings_waste(batch.readings, batch.waste)
+    polls = rows.unionByName(stored.where(present("batch_id")), allowMissingColumns=True).where(is_waste())
+    last_polls = polls.groupBy("ts").agg(F.max("run_ts")).collect()
+    is_cleared = any_of(
+        [(F.col("ts") == time_literal(mark)) & (F.col("run_ts") < time_literal(run)) for mark, run in last_polls]
+    )
+    store.readings.delete((F.col("ts") == midnight("day")) & (F.col("batch_id").isNull() | is_cleared), months)
+    store.readings.append(as_stored_readings(rows.where(~holds(is_cleared)), batch_id))
+
+
+def _store_plant_outcomes(store: Store, arrivals: _Arrivals) -> DataFrame:
+    """Work out each plant's outcomes anew for the days of these runs, so that a late delivery mends its poll."""
+    run_days, table = arrivals.gathered("run_days"), store.outcomes_of("deliveries")
+    new = arrivals.parts.where(F.col("run_day").isin(run_days)).select(DELIVERIES.names)
+    plants = [plant for (plant,) in store.plants.read().select("plant").collect()]
+    table.overwrite_partitions(plant_outcomes(store.deliveries.read(run_days).union(new), plants, JOB_NAME))
+    return table.read(run_days)
 
 
 def _update_master(landing: InputFolder, store: Store) -> None:
-    """Apply the settings from the earliest unseen run on, so that a late delivery can't undo a newer one.
+    """Apply the settings from the earliest run in a new file on, so that a late delivery can't undo a newer one.
 
     Edits are rare. Without any, the master is rewritten only once, which tidies a freshly loaded one.
     """
-    settings = landing.read("tag_config") if landing.has("tag_config") else no_rows(store.spark, TAG_CONFIG)
-    unseen = settings.select("run_ts").distinct().exceptAll(store.applied_settings.read())
-    first_run = single_value(unseen, F.min("run_ts"))
-    if first_run is not None:
-        settings = settings.where(F.col("run_ts") >= time_literal(first_run))
-    elif store.applied_settings.location.exists():
+    new = landing.read_new_files("tag_config", store.applied_settings.read()) if landing.has("tag_config") else None
+    if new is None and store.applied_settings.exists():
         return
+    settings, files = no_rows(store.spark, TAG_CONFIG), []
+    if new is not None:
+        files = new.inputFiles()
+        if first_run := single_value(new, F.min("run_ts")):
+            settings = landing.read("tag_config").where(F.col("run_ts") >= time_literal(first_run))
     upsert_master(store, settings)
     write_snapshots(store, master=store.tag_master.read())
-    store.applied_settings.record(unseen)
+    store.applied_settings.append(landing.file_table(files))
 
 
 def _snapshot_batch(store: Store, batch: Batch) -> None:
     readings = as_stored_readings(batch.readings).drop("batch_id", "day")
-    write_snapshots(store, readings=readings, waste=as_stored_waste(batch.waste))
+    write_snapshots(store, readings=readings, waste=as_stored_waste(batch.waste).drop("batch_id"))

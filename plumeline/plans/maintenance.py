@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from plumeline.functions.values import EMISSION_TYPE
 from plumeline.operators.master import merge_master
 from plumeline.operators.points import settle
 from plumeline.operators.polls import poll_revisions, superseding_polls
-from plumeline.operators.rows import normalize_missing
+from plumeline.operators.rows import days_of, normalize_missing
 from plumeline.schemas import READINGS, SERIES, TAG, TIME
 from plumeline.session import checkpoint, run_together
 from plumeline.sources.csv_files import parse_config_lines, read_config_files
@@ -29,17 +30,22 @@ def as_stored_readings(readings: DataFrame, batch_id: Column | int | None = None
     return normalize_missing(readings).withColumns(added)
 
 
-def as_stored_waste(waste: DataFrame) -> DataFrame:
-    """Waste rows with their text id. History that no run brought gets a null ``run_ts``."""
+def as_stored_waste(waste: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """Waste rows with their text id and batch. History that no run brought gets a null ``run_ts``."""
     if "run_ts" not in waste.columns:
         waste = waste.withColumn("run_ts", F.lit(None).cast(TIME))
-    return normalize_missing(waste).withColumn("u_id", reading_id(midnight("month_end")))
+    added = {"u_id": reading_id(midnight("month_end")), "batch_id": F.lit(batch_id).cast("long")}
+    return normalize_missing(waste).withColumns(added)
 
 
 def load_history(
-    store: Store, readings: DataFrame | None = None, waste: DataFrame | None = None, master: DataFrame | None = None
+    store: Store,
+    readings: DataFrame | None = None,
+    waste: DataFrame | None = None,
+    master: DataFrame | None = None,
+    plants: DataFrame | None = None,
 ) -> None:
-    """Append existing tables to a store, as when setting it up."""
+    """Append existing tables to a store, as when setting it up. A list of ``plants`` replaces the stored one."""
     loads = []
     if readings is not None:
         loads.append(lambda: store.readings.append(as_stored_readings(readings)))
@@ -47,9 +53,17 @@ def load_history(
         loads.append(lambda: store.waste.append(as_stored_waste(waste)))
     if master is not None:
         loads.append(lambda: store.tag_master.append(normalize_missing(master)))
+    if plants is not None:
+        loads.append(lambda: store.plants.overwrite(plants))
     run_together(store.spark, *loads)
 
 
+def mark_stale(store: Store, days: Sequence[date]) -> None:
+    """Note that the reports of ``days`` must be rebuilt. Do this before the change, so that a stop can't hide it."""
+    if days:
+        store.stale_days.append(store.spark.createDataFrame(pa.table({"day": days})).coalesce(1))
+
+
 def upsert_master(store: Store, edits: DataFrame) -> DataFrame:
     """Merge tag settings into the stored master, and return it with each row's ``change``.
 
@@ -66,7 +80,7 @@ def upsert_master(store: Store, edits: DataFrame) -> DataFrame:
 def upsert_readings(store: Store, readings: DataFrame) -> None:
     """Merge readings by plant, type, tag and time, so that corrections win and repeats vanish.
 
-    Only the days that ``readings`` touch are rewritten. Rows without a full key are set aside.
+    Only the days that ``readings`` touch are rewritten, and marked stale. Rows without a full key are set aside.
     """
     keyed = present(*READING_KEY)
 
@@ -75,29 +89,35 @@ def upsert_readings(store: Store, readings: DataFrame) -> None:
 
     def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         set_aside_keyless(stored)
-        versions = stored.where(keyed).union(incoming).select(*READINGS.names, "batch_id")
+        versions = stored.where(keyed).unionByName(incoming).select(*READINGS.names, "batch_id")
         return as_stored_readings(settle(versions).rows, F.col("batch_id"))
 
+    incoming = as_stored_readings(readings.where(keyed))
+    days = days_of(incoming)
     set_aside_keyless(readings)
-    store.readings.merge(as_stored_readings(readings.where(keyed)), latest_versions)
+    if days:
+        mark_stale(store, days)
+        store.readings.replace(latest_versions(store.readings.read(days), incoming), days)
 
 
-def replace_waste_months(store: Store, polled: DataFrame) -> None:
+def replace_waste_months(store: Store, polled: DataFrame, batch_id: int | None = None) -> None:
     """Let each month's latest poll replace that month for all plants. Without waste rows nothing is written."""
     months = store.waste.partitions_of(polled)
     if months:
-        store.waste.overwrite_partitions(as_stored_waste(superseding_polls(store.waste.read(months), polled)))
+        latest = superseding_polls(store.waste.read(months), as_stored_waste(polled, batch_id), batch_id)
+        store.waste.replace_filled(latest)
 
 
-def revise_waste(store: Store, polled: DataFrame) -> None:
+def revise_waste(store: Store, polled: DataFrame, batch_id: int | None = None) -> None:
     """Replace waste months and record what each poll changed. The record is saved first, while it can be."""
     stored = store.waste.read(store.waste.partitions_of(polled))
     store.waste_revisions.upsert(poll_revisions(stored, polled), ["run_ts", "plant", "tag"])
-    replace_waste_months(store, polled)
+    replace_waste_months(store, polled, batch_id)
 
 
 def delete_day(store: Store, day: date, reading_type: str = EMISSION_TYPE) -> None:
-    """Remove one day's readings of one type ahead of a reload. No other day is read or written."""
+    """Remove one day's readings of one type and mark it stale. No other day is read or written."""
+    mark_stale(store, [day])
     store.readings.delete(F.col("type") == reading_type, [day])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from plumeline.functions.text import folder_name
 from plumeline.operators.log_rows import latest_runs, log_rows
-from plumeline.schemas import STEP_OUTCOMES
+from plumeline.schemas import STORED_OUTCOMES
 from plumeline.session import run_together, shuffle_partitions
 from plumeline.sources.store import Store
 
@@ -30,39 +30,59 @@ def replace_run_log(store: Store, outcomes: DataFrame) -> None:
 
     Each day and job has its own folder, so different jobs can save their logs at the same time.
     """
-    rows = log_rows(latest_runs(outcomes)).withColumn("job", folder_name("job_name"))
     # The work lies in the number of folders, so those are spread over all tasks; a huge log stays in its parts.
-    rows = rows.repartition(shuffle_partitions(store.spark), "day", "job", F.spark_partition_id())
+    tasks = shuffle_partitions(store.spark)
+    _write_log(store, latest_runs(outcomes).repartition(tasks, "day", "job_name", F.spark_partition_id()))
+
+
+def _write_log(store: Store, outcomes: DataFrame) -> None:
+    rows = log_rows(outcomes).withColumn("job", folder_name("job_name"))
     tables = (store.run_log, store.run_log_copy)
     run_together(store.spark, *(partial(table.overwrite_partitions, rows) for table in tables))
 
 
 class RunLog:
-    """Notes the steps of one run and saves them when the ``with`` block ends, also if it fails."""
+    """Notes the steps of one run and saves them when the ``with`` block ends, also if it fails.
+
+    They replace the job's log of ``day``, and are added to its step history.
+    """
 
-    def __init__(self, store: Store, job_name: str, day: date):
+    def __init__(self, store: Store, job_name: str, day: date, run_ts: datetime | None = None):
         self.store = store
-        self._run = {"run_ts": utc_now(), "day": day, "job_name": job_name}
+        self._run = {"run_ts": run_ts or utc_now(), "day": day, "job_name": job_name}
         self._outcomes: list[dict] = []
+        self._included: DataFrame | None = None
 
     def __enter__(self) -> "RunLog":
         return self
 
     def __exit__(self, kind, failure, trace) -> None:
         try:
-            outcomes = pa.Table.from_pylist(self._outcomes, to_arrow_schema(STEP_OUTCOMES))
-            replace_run_log(self.store, self.store.spark.createDataFrame(outcomes, STEP_OUTCOMES))
+            if self._outcomes:
+                self._save()
         except Exception:
             if failure is None:
                 raise
             logger.exception("the log of the failed run of %s could not be saved", self._run["job_name"])
 
+    def file_under(self, run_ts: datetime) -> None:
+        """For a job that learns from its input which run it is."""
+        self._run |= {"run_ts": run_ts, "day": run_ts.date()}
+
+    def include(self, outcomes: DataFrame) -> None:
+        """Show in the log each day's latest run of further outcomes, which are stored already."""
+        self._included = latest_runs(outcomes)
+
+    def discard(self) -> None:
+        """For a run that found nothing to do, and shouldn't displace the log of one that did."""
+        self._outcomes.clear()
+
     @contextmanager
     def step(
         self, method_name: str, plant: str | None = None, sub_sections: str | None = None, file: str | None = None
     ) -> Iterator[None]:
         """Note whether the block passes. A failure is noted with its stack and then raised."""
-        outcome = self._run | {"method_name": method_name, "plant": plant, "sub_sections": sub_sections, "file": file}
+        outcome = {"method_name": method_name, "plant": plant, "sub_sections": sub_sections, "file": file}
         try:
             yield
         except Exception as failure:
@@ -82,3 +102,12 @@ class RunLog:
                 steps[name]()
 
         run_together(self.store.spark, *(partial(noted, name) for name in steps))
+
+    def _save(self) -> None:
+        noted = pa.Table.from_pylist([self._run | step for step in self._outcomes], to_arrow_schema(STORED_OUTCOMES))
+        own = self.store.spark.createDataFrame(noted, STORED_OUTCOMES).coalesce(1)
+        run_together(
+            self.store.spark,
+            lambda: _write_log(self.store, own if self._included is None else own.unionByName(self._included)),
+            lambda: self.store.outcomes_of(self._run["job_name"]).append(own),
+        )

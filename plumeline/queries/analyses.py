@@ -6,6 +6,7 @@ from plumeline.analytics import (
     alarms,
     audits,
     baselines,
+    combinations,
     compliance,
     health,
     incidents,
@@ -62,6 +63,11 @@ def peak_concurrent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.peak_concurrent_alarms(*read_inputs(spark, data_dir, "readings", "tag_master"))
 
 
+def alarm_combination_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of alarm and fault at a station imply another in the same hour."""
+    return combinations.combination_rules(*read_inputs(spark, data_dir, "readings", "tag_master"))
+
+
 def deadband_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alarm raises with and without a five percent deadband."""
     return alarms.deadband_alarm_counts(*read_inputs(spark, data_dir, "readings", "tag_master"))

@@ -1,12 +1,19 @@
 """The ingest and its parts, run on stored copies of the input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumeline.operators import polls
+from plumeline.operators.deliveries import delivery_history
 from plumeline.operators.rows import normalize_missing, stack, union_readings_waste, waste_as_readings
-from plumeline.plans.daily_report import report_new_batches
+from plumeline.plans.alarm_register import refresh_alarm_register
+from plumeline.plans.daily_report import report_new_batches, stored_reports
 from plumeline.plans.ingest import IngestOptions, run_ingest
 from plumeline.plans.maintenance import load_history, replace_waste_months, revise_waste
+from plumeline.plans.reloading import reload_day
+from plumeline.session import scratch_folder
 from plumeline.sources.inputs import InputFolder, read_input, read_inputs
 from plumeline.sources.store import Store
 
@@ -33,14 +40,38 @@ def ingest_single_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarm report of every day that gained rows from the landed runs, under the edited master."""
-    store = Store.scratch(spark)
-    readings, master = read_inputs(spark, data_dir, "readings", "tag_master")
-    load_history(store, readings=readings, master=master)
+    store = _store_with_readings_and_master(spark, data_dir)
     run_ingest(InputFolder(spark, data_dir), store)
     report_new_batches(store)
     return store.tag_alarm.read()
 
 
+def plant_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's polls and loads, as stored by an ingest to which half the plants deliver late."""
+    store, landing = Store.scratch(spark), InputFolder(spark, scratch_folder(spark, "landing"))
+    landed, plants = read_inputs(spark, data_dir, "landed", "plants")
+    load_history(store, plants=plants)
+    for turn in range(2):
+        landing.deliver("landed", landed.where(F.pmod(F.xxhash64("plant"), F.lit(2)) == turn))
+        run_ingest(landing, store, IngestOptions(apply_settings=False))
+    return delivery_history(store.step_outcomes())
+
+
+def alarm_register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ingesting every landed run changes in the stored register of exceedances."""
+    store = _store_with_readings_and_master(spark, data_dir)
+    refresh_alarm_register(store)
+    run_ingest(InputFolder(spark, data_dir), store, IngestOptions(apply_settings=False))
+    return refresh_alarm_register(store).drop("batch_id")
+
+
+def reload_emission_day(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 31)) -> DataFrame:
+    """Both reports of ``day`` after its emission rows were replaced by the landed ones."""
+    store = _store_with_readings_and_master(spark, data_dir)
+    reload_day(day, InputFolder(spark, data_dir), store)
+    return stored_reports(store)
+
+
 def assemble_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows and tag settings as the readings, waste and master rows that an ingest would store."""
     landed, tag_config = read_inputs(spark, data_dir, "landed", "tag_config")
@@ -77,3 +108,10 @@ def waste_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     load_history(store, waste=waste)
     revise_waste(store, polls.assemble_batch(landed).waste)
     return store.waste_revisions.read()
+
+
+def _store_with_readings_and_master(spark: SparkSession, data_dir: str) -> Store:
+    store = Store.scratch(spark)
+    readings, master = read_inputs(spark, data_dir, "readings", "tag_master")
+    load_history(store, readings=readings, master=master)
+    return store

@@ -9,7 +9,7 @@ from plumeline.functions.columns import present
 from plumeline.operators.rows import stack, waste_as_readings
 from plumeline.plans.daily_report import stored_reports
 from plumeline.plans.maintenance import load_history
-from plumeline.schemas import ALARM_EVENTS, FEED_VOLUME, LANDED, PLANT_WINDOWS, SILENCE_ALERTS
+from plumeline.schemas import ALARM_EVENTS, FEED_VOLUME, LANDED, LIVE_ALARM_EVENTS, PLANT_WINDOWS, SILENCE_ALERTS
 from plumeline.session import scratch_folder
 from plumeline.sources.inputs import InputFolder, read_input, read_inputs
 from plumeline.sources.store import Store
@@ -18,6 +18,7 @@ from plumeline.streaming.daily_report import start_daily_report
 from plumeline.streaming.feed_volume import start_feed_volume
 from plumeline.streaming.ingest import start_ingest
 from plumeline.streaming.latest_values import start_latest_values
+from plumeline.streaming.live_alarms import start_live_alarms
 from plumeline.streaming.plant_windows import start_plant_windows
 from plumeline.streaming.runner import replay
 from plumeline.streaming.silence_alerts import start_silence_alerts
@@ -29,7 +30,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Da
     load_history(store, *read_inputs(spark, data_dir, "readings", "waste", "tag_master"))
     landing.deliver("tag_config", read_input(spark, data_dir, "tag_config"))
     landed = read_input(spark, data_dir, "landed")
-    replay(landed, landing, "landed", lambda: start_ingest(landing, store, drain=True), deliveries)
+    replay({"landed": landed}, landing, lambda: start_ingest(landing, store, drain=True), deliveries)
     return stack(
         "target",
         readings=store.readings.read().where(present("batch_id")),
@@ -53,6 +54,15 @@ def stream_alarm_events(spark: SparkSession, data_dir: str, deliveries: int = 2)
     return store.alarm_events.read().select(ALARM_EVENTS.names)
 
 
+def stream_threshold_updates(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Every run that raised or cleared a sensor's alarm, by a new reading or by an edited threshold."""
+    store, landing = Store.scratch(spark), InputFolder(spark, scratch_folder(spark, "landing"))
+    load_history(store, master=read_input(spark, data_dir, "tag_master"))
+    histories = {name: read_input(spark, data_dir, name) for name in ("readings", "tag_config")}
+    replay(histories, landing, lambda: start_live_alarms(*map(landing.stream, histories), store, True), deliveries)
+    return store.live_alarm_events.read().select(LIVE_ALARM_EVENTS.names)
+
+
 def stream_silence_alerts(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Every time that a sensor delivered nothing for more than a day, and when it came back."""
     store = _replay_readings(spark, data_dir, start_silence_alerts, deliveries)
@@ -77,5 +87,5 @@ def _replay_readings(
     store, landing = Store.scratch(spark), InputFolder(spark, scratch_folder(spark, "landing"))
     readings, master = read_inputs(spark, data_dir, "readings", "tag_master")
     load_history(store, master=master)
-    replay(readings, landing, "readings", lambda: start(landing.stream("readings"), store, drain=True), deliveries)
+    replay({"readings": readings}, landing, lambda: start(landing.stream("readings"), store, drain=True), deliveries)
     return store

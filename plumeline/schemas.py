@@ -57,8 +57,23 @@ INPUTS = {
 
 # batch_id names the ingest batch that stored a row; it is null for rows loaded as history.
 STORED_READINGS = extend(READINGS, u_id=TEXT, batch_id=COUNT, day=DATE)
-STORED_WASTE = extend(WASTE, u_id=TEXT, run_ts=TIME)
-APPLIED_RUNS = columns(run_ts=TIME, day=DATE, batch_id=COUNT)
+STORED_WASTE = extend(WASTE, u_id=TEXT, run_ts=TIME, batch_id=COUNT)
+STORED_OUTCOMES = extend(STEP_OUTCOMES, row_count=COUNT)
+DELIVERIES = columns(
+    file=TEXT,
+    run_ts=TIME,
+    plant=TEXT,
+    day=DATE,
+    month_end=DATE,
+    row_count=COUNT,
+    delivery_rows=COUNT,
+    delivery_checksum=COUNT,
+    repeated=FLAG,
+    batch_id=COUNT,
+    processing_ts=TIME,
+    run_day=DATE,
+)
+REPLACED_SPELLINGS = columns(table_name=TEXT, column_name=TEXT, spelling=TEXT, replacement=TEXT, row_count=COUNT)
 FAILED_VALIDATION = extend(LANDED, reason=TEXT)
 REJECTED_LANDED = extend(FAILED_VALIDATION, batch_id=COUNT)
 REJECTED_READINGS = extend(READINGS, week=DATE)
@@ -90,6 +105,16 @@ LATEST_VALUES = columns(
 ALARM_EVENTS = columns(
     plant=TEXT, type=TEXT, tag=TEXT, ts=TIME, event=TEXT, value=NUMBER, threshold=NUMBER, run_ts=TIME
 )
+LIVE_ALARMS = columns(plant=TEXT, type=TEXT, tag=TEXT, ts=TIME, value=NUMBER, status=TEXT, threshold=NUMBER, alarm=TEXT)
+LIVE_ALARM_EVENTS = columns(
+    plant=TEXT, type=TEXT, tag=TEXT, run_ts=TIME, event=TEXT, cause=TEXT, ts=TIME, value=NUMBER, threshold=NUMBER
+)
+ALARM_REGISTER = columns(
+    plant=TEXT, type=TEXT, tag=TEXT, start_ts=TIME, points=COUNT, peak_value=NUMBER, cleared_ts=TIME
+)
+ALARM_CHANGES = columns(
+    plant=TEXT, type=TEXT, tag=TEXT, start_ts=TIME, change=TEXT, points=COUNT, peak_value=NUMBER, cleared_ts=TIME
+)
 SILENCE_ALERTS = columns(plant=TEXT, type=TEXT, tag=TEXT, last_heard_ts=TIME, resumed_ts=TIME)
 PLANT_WINDOWS = columns(plant=TEXT, window_start=TIME, sensors=COUNT, bad_sensors=COUNT, alarm_sensors=COUNT)
 FEED_VOLUME = columns(

@@ -1,11 +1,16 @@
 """Input tables, read with their declared schemas as batches or as streams."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumeline.schemas import INPUTS
 from plumeline.sources.files import Location
+from plumeline.sources.store import Store
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,10 +22,16 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_input(spark, folder, name) for name in names]
 
 
+def with_file(rows: DataFrame) -> DataFrame:
+    """Add the ``file`` that each row of a scan or a stream comes from."""
+    return rows.select("*", _file_name("_metadata.file_path"))
+
+
 class InputFolder:
     """A folder in which each table is ``<name>.parquet``: one file, or a tree of deliveries.
 
-    The landing folder of the ingest is such a folder, holding ``landed`` and ``tag_config``.
+    The landing folder of the ingest is such a folder, holding ``landed`` and ``tag_config``. The folder of
+    a store can be read in the same way, and gives the stored tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,8 +42,25 @@ class InputFolder:
         return self._table(name).exists()
 
     def read(self, name: str) -> DataFrame:
+        if not self.has(name) and (store := Store(self.spark, self.root.path)).readings.exists():
+            return store.as_input(name)
         return self.spark.read.schema(INPUTS[name]).parquet(self._table(name).path, recursiveFileLookup=True)
 
+    def read_new_files(self, name: str, known: DataFrame) -> DataFrame | None:
+        """The rows, each with its ``file``, of the files that ``known`` doesn't name; None if there are none."""
+        everything = self.read(name)
+        listed = everything.inputFiles()
+        new = [file for (file,) in self.file_table(listed).join(known, "file", "left_anti").collect()]
+        if not new:
+            return None
+        reader = self.spark.read.schema(INPUTS[name])
+        return with_file(everything if len(new) == len(listed) else reader.parquet(*map(_as_path, new)))
+
+    def file_table(self, files: list[str]) -> DataFrame:
+        """A list of ``inputFiles``, spelt as :func:`with_file` spells them."""
+        listed = self.spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+        return listed.select(_file_name("file")).coalesce(1)
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. A micro-batch takes all new deliveries, so it never cuts a run in two."""
         self._table(name).make_folder()
@@ -48,3 +76,13 @@ class InputFolder:
 
     def _table(self, name: str) -> Location:
         return self.root / f"{name}.parquet"
+
+
+def _file_name(uri: str) -> Column:
+    """Spark writes an address without a host in two ways."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("file")
+
+
+def _as_path(uri: str) -> str:
+    """Readers take a path unencoded, and as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

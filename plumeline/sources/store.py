@@ -1,9 +1,12 @@
 """The layout of the stored tables."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumeline import schemas
+from plumeline.operators.rows import no_rows
 from plumeline.schemas import COUNT, DATE, TEXT, TIME, extend
 from plumeline.session import scratch_folder
 from plumeline.sources.csv_files import LOSSLESS_CSV
@@ -30,22 +33,34 @@ class Store:
         self.waste = Table(root, "waste", schemas.STORED_WASTE, ["month_end"])
         self.tag_master = Table(root, "tag_master", schemas.TAG_MASTER)
         self.configuration = Table(root, "configuration", schemas.CONFIGURATION)
-        self.applied_runs = Table(root, "applied_runs", schemas.APPLIED_RUNS)
-        self.applied_settings = Table(root, "applied_settings", schemas.columns(run_ts=TIME))
-        self.reported_batches = Table(root, "reported_batches", schemas.columns(batch_id=COUNT))
+        self.plants = Table(root, "plants", schemas.PLANTS)
+        self.deliveries = Table(root, "deliveries", schemas.DELIVERIES, ["run_day"])
+        self.applied_settings = Table(root, "applied_settings", schemas.columns(file=TEXT))
+        self.replaced_spellings = Table(root, "replaced_spellings", schemas.REPLACED_SPELLINGS)
         self.waste_revisions = Table(root, "waste_revisions", schemas.WASTE_REVISIONS, ["month_end"])
 
         self.tag_health = Table(root, "tag_health", schemas.TAG_HEALTH, ["day"])
         self.tag_alarm = Table(root, "tag_alarm", schemas.TAG_ALARM, ["day"])
+        self.reported_batches = Table(root, "reported_batches", schemas.columns(batch_id=COUNT))
+        self.stale_days = Table(root, "stale_days", schemas.columns(day=DATE))
+        self.late_refreshes = Table(root, "late_refreshes", schemas.columns(state=TEXT, run_ts=TIME, batch_id=COUNT))
+
+        self.alarm_register = Table(root, "alarm_register", extend(schemas.ALARM_REGISTER, week=DATE), ["week"])
+        self.alarm_changes = Table(root, "alarm_changes", extend(schemas.ALARM_CHANGES, batch_id=COUNT), ["batch_id"])
+        self.registered_batches = Table(root, "registered_batches", schemas.columns(batch_id=COUNT))
 
         self.latest_values = Table(root, "latest_values", schemas.LATEST_VALUES)
         self.alarm_events = Table(root, "alarm_events", extend(schemas.ALARM_EVENTS, batch_id=COUNT), ["batch_id"])
+        self.live_alarms = Table(root, "live_alarms", schemas.LIVE_ALARMS)
+        event_schema = extend(schemas.LIVE_ALARM_EVENTS, batch_id=COUNT)
+        self.live_alarm_events = Table(root, "live_alarm_events", event_schema, ["batch_id"])
         self.silence_alerts = Table(root, "silence_alerts", extend(schemas.SILENCE_ALERTS, week=DATE), ["week"])
         self.plant_windows = Table(root, "plant_windows", extend(schemas.PLANT_WINDOWS, week=DATE), ["week"])
         self.feed_volume = Table(root, "feed_volume", extend(schemas.FEED_VOLUME, week=DATE), ["week"])
 
         self.rejected_landed = Table(root, "rejected_landed", schemas.REJECTED_LANDED, ["batch_id"])
         self.failed_validation = Table(root, "failed_validation", schemas.FAILED_VALIDATION)
+        self.rejected_reloads = Table(root, "rejected_reloads", extend(schemas.FAILED_VALIDATION, day=DATE), ["day"])
         self.rejected_readings = Table(root, "rejected_readings", schemas.REJECTED_READINGS, ["week"])
         self.rejected_settings = Table(root, "rejected_settings", schemas.TAG_CONFIG)
         self.rejected_lines = Table(root, "rejected_lines", schemas.REJECTED_LINES)
@@ -62,6 +77,23 @@ class Store:
         """A new, empty store in the cluster's shared folder, for trying a job without touching real tables."""
         return cls(spark, scratch_folder(spark, "store"))
 
+    def outcomes_of(self, writer: str) -> Table:
+        """The step history of one job. Each has its own table, so that jobs can end at the same time."""
+        return Table(self.root / "step_outcomes", writer, schemas.STORED_OUTCOMES, ["day"])
+
+    def step_outcomes(self) -> DataFrame:
+        """The step history of all jobs."""
+        writers = [name for name in (self.root / "step_outcomes").names() if not name.startswith("_")]
+        histories = (self.outcomes_of(writer).read() for writer in writers)
+        return functools.reduce(DataFrame.union, histories, no_rows(self.spark, schemas.STORED_OUTCOMES))
+
+    def as_input(self, name: str) -> DataFrame:
+        """What the store holds of the input table ``name``, so that any analysis can run on it."""
+        tables = {"readings": self.readings, "waste": self.waste, "tag_master": self.tag_master, "plants": self.plants}
+        if name != "step_outcomes" and name not in tables:
+            raise FileNotFoundError(f"{self.root.path} is a store, and a store keeps no {name}")
+        return (tables[name].read() if name in tables else self.step_outcomes()).select(schemas.INPUTS[name].names)
+
     def snapshot(self, name: str, schema: StructType) -> Table:
         """The CSV copy called ``name``."""
         return Table(self.outbox, f"{name}_snapshot", schema, file_format=LOSSLESS_CSV)

@@ -4,40 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeline.functions.clock import (
-    HOUR,
-    arrived_on_time,
-    boundaries_crossed,
-    day_of,
-    epoch_seconds,
-    period_start,
-    week_start,
-)
+from plumeline.functions.clock import HOUR, arrived_on_time, boundaries_crossed, day_of, floor_time, week_start
 from plumeline.functions.values import is_good
+from plumeline.schemas import COUNT, extend
+from plumeline.session import checkpoint
 from plumeline.sources.store import Store
+from plumeline.sources.table import Table
 from plumeline.streaming.runner import start_stream
 
 
-def start_feed_volume(readings: DataFrame, store: Store, drain: bool = False, grace: int = HOUR) -> StreamingQuery:
-    """Keep ``store.feed_volume`` current, by the hour in which rows arrived.
+def start_feed_volume(readings: DataFrame, store: Store, drain: bool = False) -> StreamingQuery:
+    """Keep ``store.feed_volume`` current, by the hour of the run that brought the rows.
 
-    Arrival time only moves forward, so a watermark on it can drop an hour's state ``grace`` seconds after its end.
+    Each batch stores its own counts, and the weeks that it touches are added up again. There is no
+    watermark, so a run is counted however late it lands.
     """
-    hours = (
-        readings.withColumn("arrived", F.timestamp_seconds(epoch_seconds("run_ts")))
-        .withWatermark("arrived", f"{grace} seconds")
-        .groupBy("plant", F.window("arrived", f"{HOUR} seconds"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_good()).alias("good_rows"),
-            F.count_if(~arrived_on_time()).alias("missed_report"),
-            F.max(boundaries_crossed("ts", "run_ts")).alias("max_delay_seconds"),
-        )
-        .withColumn("hour_start", period_start(F.unix_seconds("window.start"), 1))
-        .withColumn("week", week_start(day_of("hour_start")))
-    )
+    folder = store.stream_folder("feed_volume")
+    partial_counts = Table(folder, "partial_counts", extend(store.feed_volume.schema, batch_id=COUNT), ["week"])
 
-    def handle_batch(changed: DataFrame, _: int) -> None:
-        store.feed_volume.upsert(changed, ["plant", "hour_start"])
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = checkpoint(
+            batch.groupBy("plant", floor_time("run_ts", HOUR).alias("hour_start"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(is_good()).alias("good_rows"),
+                F.count_if(~arrived_on_time()).alias("missed_report"),
+                F.max(boundaries_crossed("ts", "run_ts")).alias("max_delay_seconds"),
+            )
+            .withColumns({"week": week_start(day_of("hour_start")), "batch_id": F.lit(batch_id)})
+        )
+        weeks = partial_counts.partitions_of(counts)
+        partial_counts.begin_batch(batch_id, weeks)
+        partial_counts.append(counts)
+        totals = (F.sum(name).alias(name) for name in ("row_count", "good_rows", "missed_report"))
+        store.feed_volume.overwrite_partitions(
+            partial_counts.read(weeks)
+            .groupBy("week", "plant", "hour_start")
+            .agg(*totals, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        )
 
-    return start_stream(hours, handle_batch, store.stream_folder("feed_volume"), drain, "update")
+    return start_stream(readings, handle_batch, folder, drain)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.plans.ingest import IngestOptions, run_ingest
-from plumeline.sources.inputs import InputFolder
+from plumeline.sources.inputs import InputFolder, with_file
 from plumeline.sources.store import Store
 from plumeline.streaming.runner import start_stream
 
@@ -12,11 +12,11 @@ from plumeline.streaming.runner import start_stream
 def start_ingest(landing: InputFolder, store: Store, drain: bool = False) -> StreamingQuery:
     """Ingest each new delivery, storing a reading once however often a plant sends it.
 
-    A batch that Spark repeats and a run that is landed again are both recognised by the batch
-    ingest's record of applied runs.
+    A batch that Spark repeats and a delivery that is landed again are both recognised by the batch
+    ingest's ledger.
     """
 
     def handle_batch(landed: DataFrame, _: int) -> None:
         run_ingest(landing, store, IngestOptions(store_once=True), landed=landed)
 
-    return start_stream(landing.stream("landed"), handle_batch, store.stream_folder("ingest"), drain)
+    return start_stream(with_file(landing.stream("landed")), handle_batch, store.stream_folder("ingest"), drain)

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from plumeline.functions.values import GOOD, alarm_label, has_status
 from plumeline.operators.master import with_threshold
 from plumeline.operators.points import PRECEDENCE, series_rows
+from plumeline.operators.skew import without_keys
 from plumeline.schemas import SERIES
+from plumeline.session import checkpoint
 from plumeline.sources.store import Store
 from plumeline.streaming.runner import start_stream
 
@@ -16,6 +18,7 @@ def start_latest_values(readings: DataFrame, store: Store, drain: bool = False)
     """Keep ``store.latest_values`` current. A late row never displaces a newer measurement.
 
     "Latest" is a maximum, so it is combined before the shuffle and the state is one row per sensor.
+    Every batch judges all sensors by the master as it then is, also those that sent nothing.
     """
     latest = (
         series_rows(readings)
@@ -28,7 +31,9 @@ def start_latest_values(readings: DataFrame, store: Store, drain: bool = False)
     )
 
     def handle_batch(changed: DataFrame, _: int) -> None:
-        judged = with_threshold(changed, store.tag_master.read_existing()).withColumn("alarm", alarm_label())
-        store.latest_values.upsert(judged, SERIES)
+        changed = checkpoint(changed.drop("run_ts"))
+        current = without_keys(store.latest_values.read().drop("alarm"), changed, SERIES).unionByName(changed)
+        judged = with_threshold(current, store.tag_master.read_existing()).withColumn("alarm", alarm_label())
+        store.latest_values.replace(judged)
 
     return start_stream(latest, handle_batch, store.stream_folder("latest_values"), drain, "update")

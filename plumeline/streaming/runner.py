@@ -1,6 +1,7 @@
 """Starting a stream, carrying state between its batches, and replaying stored history through it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,11 @@ class CarriedState:
     def __init__(self, folder: Location, schema: StructType):
         self._copies = [Table(folder, f"state_{parity}", schema) for parity in ("even", "odd")]
 
+    def seed(self, rows: DataFrame) -> None:
+        """Give the first batch a state to start from. Once there is any state, this does nothing."""
+        if not self._copies[1].exists():
+            self._copies[1].replace(rows)
+
     def before(self, batch_id: int) -> DataFrame:
         return self._copies[(batch_id - 1) % 2].read()
 
@@ -52,19 +58,21 @@ class CarriedState:
 
 
 def replay(
-    history: DataFrame, landing: InputFolder, name: str, drain: Callable[[], StreamingQuery], deliveries: int = 2
+    histories: Mapping[str, DataFrame], landing: InputFolder, drain: Callable[[], StreamingQuery], deliveries: int = 2
 ) -> None:
-    """Feed stored rows to a stream as they once arrived: whole runs, in order.
+    """Feed stored tables, by name, to a stream as they once arrived: whole runs, in order.
 
     The span of runs is cut into equal ``deliveries``. After each, ``drain`` starts the stream anew
     from its checkpoint and lets it catch up.
     """
-    first, last = history.agg(F.min("run_ts"), F.max("run_ts")).first()
+    runs = reduce(DataFrame.union, (history.select("run_ts") for history in histories.values()))
+    first, last = runs.agg(F.min("run_ts"), F.max("run_ts")).first()
     if first is None:
         return
     cuts = [time_literal(first + (last - first) * number / deliveries) for number in range(deliveries)]
     run_ts = F.col("run_ts")
     spans = [(run_ts >= start) & (run_ts < end) for start, end in pairwise(cuts)] + [run_ts >= cuts[-1]]
     for span in spans:
-        landing.deliver(name, history.where(span))
+        for name, history in histories.items():
+            landing.deliver(name, history.where(span))
         drain().awaitTermination()

@@ -49,8 +49,38 @@ def test_from_loading_history_to_reloading_a_day(spark, store, landing, database
     assert spark.read.csv(str(tmp_path / "outbox" / "daily_export"), header=True).count() == 3
     run("delete-day", "2024-01-15")
     assert store.readings.read().isEmpty()
+    run("report", "--new-batches")
+    run("sync-reports", "--days", "2024-01-15", "2024-01-15")
+    assert database.read("tag_alarm").isEmpty()
     run("reload", "--landing", landing.root.path, "--days", "2024-01-15", "2024-01-15")
     assert rows_of(store.readings.read(), "ts") == [(at("10:10"),), (at("10:30"),)]
+    run("report", "--new-batches")
+    assert alarm_minutes(store.tag_alarm.read()) == [(date(2024, 1, 15), 20)]
+
+
+def test_analyses_run_on_what_the_ingest_stored_and_on_its_own_steps(spark, store, landing, tmp_path):
+    def run(*arguments):
+        main([*arguments, "--store", store.root.path])
+
+    def query(name, *columns):
+        main(["query", name, "--data", store.root.path, "--output", str(tmp_path / name)])
+        return rows_of(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    plants, master = [("North", "NOR", 1), ("South", "SOU", 2)], [("Emission", "S.SO2", "SO2", 5.0)]
+    run("load", "--data", write_inputs(tmp_path / "history", plants=plants, tag_master=master))
+    for time in ("10:10", "10:40"):
+        row = (at(time), f"2024-01-15 {time}:00", "North", "Emission", "S.SO2", 9.0, "Good")
+        landing.deliver("landed", frame(spark, [row], LANDED))
+        run("ingest", "--landing", landing.root.path)
+    assert query("alarm_episodes", "start_ts", "points") == [(at("10:10"), 2)]
+    assert query("missed_and_slow_runs", "job_name", "expected_slots", "missed_slots") == [("ingest", 4, 2)]
+    assert query("failure_streaks", "plant", "method_name", "attempts") == [("South", "poll_plant", 2)]
+
+    run("repair-spellings")
+    run("reload-day", "2024-01-15", "--landing", landing.root.path)
+    run("refresh-register")
+    run("stream", "live-alarms", "--landing", landing.root.path, "--drain")
+    assert [table.read().count() for table in (store.tag_alarm, store.alarm_register, store.live_alarms)] == [1, 1, 1]
 
 
 def test_a_store_is_filled_from_a_database_with_other_column_names(spark, store, database):

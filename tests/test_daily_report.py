@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumeline.operators.rows import conform
 from plumeline.operators.time_in_state import health_report
 from plumeline.plans.daily_report import backfill_report, refresh_late_days, run_daily_report, stored_reports
-from plumeline.plans.maintenance import delete_day, load_history
+from plumeline.plans.maintenance import as_stored_readings, delete_day, load_history
 from plumeline.schemas import READINGS, TAG_HEALTH, TAG_MASTER
 from tests.support import Stopped, at, data_files, frame, reading, rows_of, stop
 
@@ -38,6 +38,7 @@ def test_a_recomputed_day_replaces_all_its_rows_and_no_others(readings, master,
     delete_day(store, MONDAY)
     run_daily_report(store, TUESDAY_MORNING)
     assert rows_of(stored_reports(store), "report", "day") == [("alarm", SUNDAY), ("health", SUNDAY)]
+    assert set(rows_of(store.run_log.read(), "day", "job_name")) == {(MONDAY, "report"), (MONDAY, "report_rebuild")}
 
 
 def test_a_stop_between_the_two_tables_is_logged_and_mended_by_a_rerun(readings, master, store, monkeypatch):
@@ -68,7 +69,7 @@ def test_a_missing_master_fails_the_run_instead_of_emptying_the_day(readings, ma
     assert store.tag_health.read([MONDAY]).count() == 2
 
 
-def test_late_rows_repair_only_their_day_and_only_once(spark, readings, master, store):
+def test_late_rows_repair_only_their_day_and_only_once(spark, readings, master, store, monkeypatch):
     backfill_report(readings, master, store, "status")
     sunday_files = {file for file in data_files(store.tag_health) if str(SUNDAY) in file}
     late = [reading("10:00", run=TUESDAY_MORNING), reading("10:04", 1, "Uncertain", run=TUESDAY_MORNING)]
@@ -82,10 +83,26 @@ def test_late_rows_repair_only_their_day_and_only_once(spark, readings, master,
     assert rows_of(store.tag_health.read()) == rows_of(health_report(everything, master))
     files = data_files(store.tag_health)
     assert sunday_files < files
+    monkeypatch.setattr("plumeline.plans.daily_report.seconds_in_state", stop)
     assert refresh_late_days(everything, master, store).isEmpty()
     assert data_files(store.tag_health) == files
 
 
+def test_a_late_run_that_is_stored_after_a_later_one_is_still_refreshed(spark, readings, master, store):
+    load_history(store, readings)
+    backfill_report(readings, master, store, "status")
+    for batch_id, (ts, run) in enumerate([("10:20", "2024-01-18 10:00"), ("2024-01-14 11:00", "2024-01-17 10:00")], 1):
+        store.readings.append(as_stored_readings(frame(spark, [reading(ts, run=run)], READINGS), batch_id))
+        refresh_late_days(store.readings.read(), master, store)
+    assert rows_of(store.tag_health.read()) == rows_of(health_report(store.readings.read(), master))
+
+
+def test_a_backfill_empties_a_day_without_sensors_and_spares_one_without_readings(spark, readings, master, store):
+    backfill_report(readings, master, store, "status")
+    backfill_report(frame(spark, [reading("10:00", tag="unlisted")], READINGS), master, store, "status")
+    assert rows_of(store.tag_health.read(), "day") == [(SUNDAY,)]
+
+
 def test_a_result_must_fit_its_table(spark):
     result = frame(spark, [(MONDAY, "North", "S.SO2", "Good", 5)], "a date, b string, c string, d string, e int")
     assert conform(result, TAG_HEALTH).schema == TAG_HEALTH

@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from plumeline.operators.deliveries import delivery_history
 from plumeline.plans.daily_report import report_new_batches
 from plumeline.plans.ingest import IngestOptions, run_ingest
 from plumeline.plans.maintenance import load_history
-from plumeline.schemas import LANDED, READINGS, TAG_CONFIG, TAG_MASTER, WASTE
+from plumeline.schemas import LANDED, PLANTS, READINGS, TAG_CONFIG, TAG_MASTER, WASTE
+from plumeline.sources.inputs import InputFolder
 from tests.support import Stopped, at, data_files, frame, reading, rows_of, stop
 
 TODAY = date(2024, 1, 15)
@@ -90,7 +92,7 @@ def test_runs_applied_one_by_one_and_never_twice(spark, stocked, landing, land):
 def test_a_failure_is_logged_and_raised_and_the_next_run_resumes(stocked, landing, land, monkeypatch):
     land(FIRST_RUN)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(stocked.applied_runs, "record", stop)
+        patch.setattr(stocked.deliveries, "record", stop)
         run_ingest(landing, stocked, today=TODAY)
     (failure,) = stocked.run_log.read().where("status = 'Failed'").collect()
     assert (failure.method_name, failure.error) == ("mark_applied", "Stopped: made-up stop")
@@ -121,7 +123,7 @@ def test_in_one_table_a_poll_clears_sensor_rows_at_the_months_mark(spark, store,
     load_history(store, frame(spark, [reading(mark, 1), reading("2023-12-31 00:00:01", 2)], READINGS))
     land([sensor_row("10:00", mark, 3.0), sensor_row("10:10", mark, 4.0), waste_row("10:10", 5.0)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(store.applied_runs, "record", stop)
+        patch.setattr(store.deliveries, "record", stop)
         run_ingest(landing, store, options)
     run_ingest(landing, store, options)
     assert rows_of(store.readings.read(), "value", "type") == [(2.0, "Emission"), (4.0, "Emission"), (5.0, "waste")]
@@ -143,3 +145,55 @@ def test_revisions_and_reports_follow_new_batches_once(stocked, landing, land):
     before = data_files(stocked.tag_alarm)
     report_new_batches(stocked)
     assert data_files(stocked.tag_alarm) == before
+
+
+def test_a_run_in_several_deliveries_is_stored_whole_and_every_row_is_accounted_for(spark, store, landing, land):
+    def polls():
+        return rows_of(delivery_history(store.step_outcomes()), "plant", "method_name", "status", "row_count")
+
+    north, south = FIRST_RUN[:4], FIRST_RUN[4:]
+    load_history(store, plants=frame(spark, [("North", "NOR", 1), ("South", "SOU", 2)], PLANTS))
+    land(north)
+    land(north)
+    run_ingest(landing, store)
+    from_north = [("North", "load_rows", "Failed", 3), ("North", "poll_plant", "passed", 4)]
+    assert polls() == [*from_north, ("South", "poll_plant", "Failed", 0)]
+
+    land(south)
+    land(north)
+    run_ingest(landing, store)
+    assert polls() == [*from_north, ("South", "load_rows", "passed", 1), ("South", "poll_plant", "passed", 1)]
+    assert rows_of(store.waste.read(), "plant", "value") == [("North", 5.0), ("South", 6.0)]
+    assert rows_of(store.run_log.read().where("plant IS NOT NULL"), "day", "plant", "method_name", "status") == [
+        (TODAY, *outcome[:3]) for outcome in polls()
+    ]
+
+    land([sensor_row("10:10", "2024-01-15 10:07:00")])
+    run_ingest(landing, store)
+    assert (store.readings.read().count(), store.rejected_landed.read().count()) == (3, 1)
+    assert rows_of(store.deliveries.read().groupBy("repeated").sum("row_count")) == [(False, 6), (True, 8)]
+    assert set(rows_of(store.run_log.read(), "day")) == {(TODAY,)}
+
+
+@pytest.mark.parametrize("single_table", [False, True])
+def test_a_retried_second_part_of_a_waste_poll_joins_the_first_once(store, landing, land, monkeypatch, single_table):
+    options = IngestOptions(single_table=single_table, apply_settings=False)
+    land([waste_row("10:10", 5.0)])
+    run_ingest(landing, store, options)
+    land([waste_row("10:10", 6.0, "South"), waste_row("10:00", 1.0)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store.deliveries, "record", stop)
+        run_ingest(landing, store, options)
+    run_ingest(landing, store, options)
+    assert rows_of((store.readings if single_table else store.waste).read(), "value") == [(5.0,), (6.0,)]
+
+
+def test_applied_files_are_never_opened_again(spark, store, tmp_path):
+    landing = InputFolder(spark, str(tmp_path / "Süd 100% +"))
+    landing.deliver("landed", frame(spark, FIRST_RUN, LANDED).coalesce(1))
+    run_ingest(landing, store)
+    for file in tmp_path.glob("S*/landed.parquet/*/part-*"):
+        file.write_text("corrupted on purpose")
+    landing.deliver("landed", frame(spark, SECOND_RUN, LANDED))
+    run_ingest(landing, store)
+    assert store.readings.read().count() == 3

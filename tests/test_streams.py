@@ -7,11 +7,13 @@ import pytest
 
 from plumeline.plans.daily_report import stored_reports
 from plumeline.plans.maintenance import load_history
-from plumeline.schemas import LANDED, READINGS, TAG_MASTER
+from plumeline.schemas import LANDED, READINGS, TAG_CONFIG, TAG_MASTER
 from plumeline.streaming.alarm_events import start_alarm_events
 from plumeline.streaming.daily_report import start_daily_report
+from plumeline.streaming.feed_volume import start_feed_volume
 from plumeline.streaming.ingest import start_ingest
 from plumeline.streaming.latest_values import start_latest_values
+from plumeline.streaming.live_alarms import start_live_alarms
 from plumeline.streaming.plant_windows import start_plant_windows
 from plumeline.streaming.silence_alerts import start_silence_alerts
 from tests.support import at, data_files, frame, reading, rows_of
@@ -119,3 +121,44 @@ def test_a_sensor_counts_once_per_window_across_batches(feed, store):
         *((at(start), 1, 1, 1) for start in ("07:20", "07:30", "07:40", "07:50", "08:00")),
         (at("08:10"), 1, 1, 0),
     ]
+
+
+def test_runs_are_counted_once_however_late_they_land(feed, store):
+    feed(start_feed_volume, reading("10:00"), reading("14:00"))
+    feed(start_feed_volume, reading("14:10"))
+    feed(start_feed_volume, reading("10:10", status="Bad"), reading("1969-07-20 20:17"), repeat=True)
+    assert rows_of(store.feed_volume.read(), "hour_start", "row_count", "good_rows") == [
+        (at("1969-07-20 20:00"), 1, 1),
+        (at("10:00"), 2, 1),
+        (at("14:00"), 2, 2),
+    ]
+
+
+def test_the_latest_value_of_a_quiet_sensor_follows_the_master(spark, feed, store):
+    feed(start_latest_values, reading("10:00", 40))
+    store.tag_master.overwrite(frame(spark, [("Emission", "S.SO2", "SO2", 20.0)], TAG_MASTER))
+    feed(start_latest_values, reading("10:10", tag="S.NOX"))
+    assert rows_of(store.latest_values.read(), "tag", "alarm") == [("S.NOX", "No Alarm"), ("S.SO2", "Alarm")]
+
+
+def test_an_edit_rejudges_a_sensor_that_sent_nothing_across_restarts(spark, feed, store, landing):
+    def start(readings, store, drain):
+        return start_live_alarms(readings, landing.stream("tag_config"), store, drain)
+
+    def edit(run, threshold):
+        landing.deliver("tag_config", frame(spark, [(at(run), "Emission", "S.SO2", "SO2", threshold)], TAG_CONFIG))
+
+    edit("10:10", 70.0)
+    feed(start, reading("10:00", 60), repeat=True)
+    edit("10:20", 20.0)
+    start(landing.stream("readings"), store, drain=True).awaitTermination()
+    assert rows_of(store.live_alarms.read(), "value", "threshold", "alarm") == [(60.0, 20.0, "Alarm")]
+    edit("09:00", 99.0)
+    feed(start, reading("10:30", 10), repeat=True)
+    assert rows_of(store.live_alarm_events.read(), "run_ts", "event", "cause", "threshold") == [
+        (at("10:00"), "raised", "reading", 50.0),
+        (at("10:10"), "cleared", "threshold", 70.0),
+        (at("10:20"), "raised", "threshold", 20.0),
+        (at("10:30"), "cleared", "reading", 20.0),
+    ]
+    assert rows_of(store.tag_master.read(), "threshold") == [(20.0,)]
