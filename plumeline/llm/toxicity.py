@@ -30,8 +30,11 @@ MAX_TERMS = 1_000
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = (4, 6)
-_MIN_SIGNIFICANCE = 12.0
-_MIN_TOXIC_SHARE = 0.5
+
+# A term is offered to the model from this G statistic on, if at least this share of its documents seems toxic.
+_MIN_SIGNIFICANCE = 6.0
+_MIN_TOXIC_SHARE = 0.3
+
 _STEPS, _LEARNING_RATE, _SPARSITY = 600, 0.1, 0.1
 
 
