@@ -8,6 +8,10 @@ fingerprints are compared after it.
 Three things keep large groups cheap. Equal fingerprints are searched once. Fingerprints that share a
 segment travel in blocks, so a crowded signature becomes block pairs that are spread over the tasks. And
 a block pair yields only a spanning forest of its links, never all of them.
+
+A segment has only some two million values, so from about a billion fingerprints on, unrelated ones fill
+whole blocks. Signatures are then *narrowed*: the other bits are cut into ``k + 1`` parts, of which one must
+be equal, and each part in turn joins the signature. That finds the same links among far fewer candidates.
 """
 
 import functools
@@ -32,6 +36,8 @@ BLOCK_SIZE = 512
 
 _BITS = 64
 _HASH_SEED = 42
+_SIGNATURE = ("variant", "wildcard", "mask")
+_NO_WILDCARD = -1
 
 # Block pairs of up to this many comparisons are verified inside the join, which spares most of them Python.
 _COMPARED_IN_JOIN = 256
@@ -78,20 +84,26 @@ def drop_near_duplicates(
     return keep_once(docs, near_duplicates(docs, shingle_words, max_distance).where("kept"))
 
 
-def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def spanning_links(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE, narrowed: bool | None = None
+) -> DataFrame:
     """Pairs of ``fingerprint`` values that connect just what all pairs within ``max_distance`` would connect."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    blocks = checkpoint(_blocks(prints.select("fingerprint").distinct(), max_distance // 2 + 1, block_size))
-    ours = _signatures(blocks, wildcard_value=0).toDF("wildcard", "variant", "our_block", "ours")
-    theirs = _signatures(blocks, wildcard_value=1).toDF("wildcard", "variant", "their_block", "theirs")
+    segments = np.array_split(range(_BITS), max_distance // 2 + 1)
+    if narrowed is None:
+        narrowed = prints.count() > block_size << len(segments[-1])
+    masks = _masks(segments, parts=max_distance + 1 if narrowed else 0)
+    blocks = checkpoint(_blocks(prints.select("fingerprint").distinct().select("*", F.inline(masks)), block_size))
+    ours = _signatures(blocks, wildcard_value=0).toDF(*_SIGNATURE, "our_block", "ours")
+    theirs = _signatures(blocks, wildcard_value=1).toDF(*_SIGNATURE, "their_block", "theirs")
 
     def has_close_partner(ours: Column) -> Column:
         return F.exists("theirs", lambda theirs: F.bit_count(ours.bitwiseXOR(theirs)) <= max_distance)
 
     return (
-        ours.join(theirs, ["variant", "wildcard"])
-        .where((F.col("wildcard") >= 0) | (F.col("our_block") <= F.col("their_block")))
+        ours.join(theirs, list(_SIGNATURE))
+        .where((F.col("wildcard") != _NO_WILDCARD) | (F.col("our_block") <= F.col("their_block")))
         .where((F.size("ours") * F.size("theirs") > _COMPARED_IN_JOIN) | F.exists("ours", has_close_partner))
         .select("ours", "theirs")
         .repartition(shuffle_partitions(prints.sparkSession), "ours", "theirs")
@@ -107,41 +119,42 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(ones > len(hashes) // 2).view(np.int64)[0])
 
 
-def _blocks(prints: DataFrame, segments: int, block_size: int) -> DataFrame:
-    """For each segment from bit ``low`` to ``high`` and each of its values, the fingerprints in blocks."""
-    bounds = itertools.pairwise(_BITS * i // segments for i in range(segments + 1))
-    cuts = [
-        F.struct(F.lit(low).alias("low"), F.lit(end - 1).alias("high"), _bits(low, end).alias("value"))
-        for low, end in bounds
-    ]
-    rows = prints.select("fingerprint", F.inline(F.array(*cuts)))
-    sizes = rows.groupBy("low", "value").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+def _masks(segments: list[np.ndarray], parts: int) -> Column:
+    """Each segment's ``low`` and ``high`` bit and its ``mask``, once with each of ``parts`` of the other bits."""
+    masks = []
+    for segment in segments:
+        for part in np.array_split(np.setdiff1d(range(_BITS), segment), parts) if parts else [[]]:
+            mask = np.uint64(sum(1 << int(bit) for bit in [*segment, *part])).view(np.int64)
+            fields = {"low": int(segment[0]), "high": int(segment[-1]), "mask": mask}
+            masks.append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
+    return F.array(*masks)
+
+
+def _blocks(masked: DataFrame, block_size: int) -> DataFrame:
+    """For each mask and each ``value`` under it, the fingerprints in blocks of about ``block_size`` at most."""
+    rows = masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    sizes = rows.groupBy("mask", "value").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
-        lookup(rows, sizes.where(F.col("blocks") > 1), ["low", "value"], "left")
+        lookup(rows, sizes.where(F.col("blocks") > 1), ["mask", "value"], "left")
         .fillna({"blocks": 1})
-        .groupBy("low", "high", "value", "blocks", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).alias("block"))
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
+        .groupBy("low", "high", "mask", "value", "blocks", "block")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     )
 
 
-def _bits(low: int, end: int) -> Column:
-    mask = np.uint64((1 << end) - (1 << low)).view(np.int64)
-    return F.col("fingerprint").bitwiseAND(F.lit(int(mask)).cast("long"))
-
-
 def _signatures(blocks: DataFrame, wildcard_value: int) -> DataFrame:
     """One side of the join: the variants whose wildcard hides ``wildcard_value``, and the whole segments.
 
     Segments that differ in one bit thus meet once, and equal ones meet once instead of at every wildcard.
-    A whole segment has a negative ``wildcard``.
     """
     variants = (
         blocks.withColumn("wildcard", F.explode(F.sequence("low", "high")))
         .where(F.bit_get("value", "wildcard") == wildcard_value)
-        .select("wildcard", F.expr("value & ~shiftleft(1L, wildcard)"), "block", "members")
+        .select(F.expr("value & ~shiftleft(1L, wildcard)"), "wildcard", "mask", "block", "members")
     )
     shared = blocks.where((F.col("blocks") > 1) | (F.size("members") > 1))
-    return variants.union(shared.select(-1 - F.col("low"), "value", "block", "members"))
+    return variants.union(shared.select("value", F.lit(_NO_WILDCARD), "mask", "block", "members"))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

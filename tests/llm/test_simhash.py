@@ -39,14 +39,14 @@ def links_of(spark, prints, *settings):
     return [(a & UNSIGNED, b & UNSIGNED) for a, b in spanning_links(signed, *settings).collect()]
 
 
-@pytest.mark.parametrize("max_distance", [1, 4, 5])
-def test_links_connect_what_all_pairs_would(spark, max_distance):
+@pytest.mark.parametrize(("max_distance", "narrowed"), [(1, False), (4, False), (4, True), (5, False)])
+def test_links_connect_what_all_pairs_would(spark, max_distance, narrowed):
     rng = random.Random(max_distance)
     prints = [0, UNSIGNED, *(rng.getrandbits(64) for _ in range(100))]
     for _ in range(500):
         flipped = rng.sample(range(64), rng.randint(max_distance - 1, max_distance + 1))
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in flipped))
-    found = components(prints, links_of(spark, prints, max_distance, 3))
+    found = components(prints, links_of(spark, prints, max_distance, 3, narrowed))
     assert found == components(prints, close_pairs(prints, max_distance))
 
 
