@@ -1,12 +1,12 @@
 """Packing documents into training sequences as a cutting-stock problem.
 
-A document is cut only where it must be: into full sequences and one remainder. The histogram of piece
-lengths, which has at most one entry per position in a sequence, is all that leaves the executors.
-:mod:`plumeline.llm.cutting_stock` turns it into patterns, and the n-th piece of a length then takes the
-n-th slot of that length.
+A document is cut into full sequences and one remainder. The histogram of piece lengths, which has at most
+one entry per position in a sequence, is all that leaves the executors. :mod:`plumeline.llm.cutting_stock`
+turns it into patterns, and the n-th piece of a length then takes the n-th slot of that length.
 """
 
 import functools
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumeline.functions.columns import ColumnOrName
 from plumeline.llm.buffers import cut_bytes, flat_bytes
 from plumeline.llm.corpus import or_empty
 from plumeline.llm.cutting_stock import Pattern, choose_patterns
@@ -24,61 +25,46 @@ from plumeline.session import checkpoint, shuffle_partitions
 
 SEQUENCE_LENGTH = 1024
 END_ID = 0
+MAX_PADDING = 0.01
 
 _ID_BYTES = 4
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, sequence_length: int = SEQUENCE_LENGTH, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    sequence_length: int = SEQUENCE_LENGTH,
+    end_id: int = END_ID,
+    max_padding: float = MAX_PADDING,
+    content: ColumnOrName = "ids",
 ) -> DataFrame:
-    """The rows of :func:`token_pieces`, each with its ``sequence_id`` and its ``offset`` in that sequence."""
-    return place_pieces(token_pieces(docs, tokenizer_path, sequence_length, end_id), sequence_length)
+    """One row per piece of each text's token ids and ``end_id``.
 
+    A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, its ``sequence_id`` and
+    its ``offset`` there. Sequences are numbered from 0 and filled without gaps. ``ids`` holds little-endian
+    unsigned 32-bit integers; where something less will do, pass that as ``content`` and spare their shuffle.
 
-def token_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, sequence_length: int = SEQUENCE_LENGTH, end_id: int = END_ID
-) -> DataFrame:
-    """Each text's ids and ``end_id``, in pieces: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
+    Remainders stay whole unless that leaves over the share ``max_padding`` empty, as when most have one
+    awkward length. Those of such lengths are then cut once more, each at another place.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is ``end_id`` alone, and a
-    long one gives as many pieces as it needs. Every row is packed, also a repeated one or one without an
-    id. Extra columns are ignored and an empty table gives no rows.
+    A null or empty text is ``end_id`` alone, and a long one gives as many pieces as it needs. Every row is
+    packed, also a repeated one or one without an id. Extra columns are ignored and an empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
-    cut = functools.partial(_pieces, definition=definition, sequence_length=sequence_length, end_id=end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id").alias("seed"), text)
 
+    def cut_and_solve(awkward: list[int]) -> tuple[DataFrame, Counter[Pattern]]:
+        cut = functools.partial(_pieces, definition=definition, size=sequence_length, end_id=end_id, awkward=awkward)
+        pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
+        pieces = checkpoint(pieces.select("doc_id", "start", "length", content, "doc_tokens"))
+        return pieces, choose_patterns(dict(pieces.groupBy("length").count().collect()), sequence_length)
 
-def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``start`` and a ``length``.
-
-    Sequences are numbered from 0 and filled without gaps. Other columns are shuffled along, so drop those
-    that aren't needed; any that bear one of the two new names are replaced.
-    """
-    spark = pieces.sparkSession
-    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(spark)))
-    pieces = pieces.drop("sequence_id", "offset")
-    sharded = checkpoint(pieces.select(F.struct("*").alias("piece"), "length", shard.alias("shard")))
-    counts = sharded.groupBy("length", "shard").count()
-    histogram = dict(counts.groupBy("length").sum("count").take(sequence_length + 1))
-    slots = _slots(spark, choose_patterns(histogram, sequence_length))
-
-    # One length may hold most pieces, so they are ranked within shards, and the shards one after another.
-    in_earlier_shards = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    within_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("piece.doc_id", "piece.start"))
-    ranked = sharded.join(counts.withColumn("before", in_earlier_shards), ["length", "shard"])
-    return (
-        ranked.withColumn("rank", F.col("before") + within_shard - 1)
-        .join(F.broadcast(slots), "length")
-        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .select(
-            "piece.*",
-            F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
-        )
-    )
+    pieces, patterns = cut_and_solve([])
+    if awkward := _awkward_lengths(patterns, sequence_length, max_padding):
+        pieces, patterns = cut_and_solve(awkward)
+    return _place(pieces, patterns)
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -96,24 +82,26 @@ def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, sequence_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, size: int, end_id: int, awkward: list[int]
 ) -> Iterator[pa.RecordBatch]:
     encoder = BatchEncoder(definition.value)
     for docs in _small_batches(batches):
         ids, offsets = encoder.encode(docs["text"])
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-        doc_tokens = np.diff(offsets) + 1
-        counts = -(-doc_tokens // sequence_length)
-        owner = np.repeat(np.arange(len(docs)), counts)
-        start = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * sequence_length
-        length = np.minimum(sequence_length, doc_tokens[owner] - start)
+        offsets = offsets + np.arange(len(offsets))
+        doc_tokens = np.diff(offsets)
+        remainders = doc_tokens % size
+        extra_cuts = (offsets[1:] - docs["seed"].to_numpy() % remainders.clip(1))[np.isin(remainders, awkward)]
+        regular_cuts = [cut for first, end in itertools.pairwise(offsets) for cut in range(first, end, size)]
+        cuts = np.unique(np.concatenate([regular_cuts, extra_cuts, offsets]))
+        owner = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(owner),
-                "start": start,
-                "length": length,
+                "start": cuts[:-1] - offsets[owner],
+                "length": np.diff(cuts),
+                "ids": cut_bytes(ids.view(np.uint8), _ID_BYTES * cuts).cast(pa.binary()),
                 "doc_tokens": doc_tokens[owner],
-                "ids": cut_bytes(ids.view(np.uint8), _ID_BYTES * np.append(0, np.cumsum(length))).cast(pa.binary()),
             }
         )
 
@@ -125,6 +113,35 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from map(batch.slice, firsts, sizes)
 
 
+def _awkward_lengths(patterns: Counter[Pattern], size: int, max_padding: float) -> list[int]:
+    """The lengths in badly filled patterns, if the padding beyond that of one last sequence is too much."""
+    padding = {pattern: size - sum(pattern) for pattern in patterns}
+    wasted_sequences = sum(padding[pattern] * uses for pattern, uses in patterns.items()) / size
+    if wasted_sequences <= 1 + max_padding * patterns.total():
+        return []
+    return sorted({length for pattern in patterns if padding[pattern] > max_padding * size for length in pattern})
+
+
+def _place(pieces: DataFrame, patterns: Mapping[Pattern, int]) -> DataFrame:
+    """One length may hold most pieces, so they are ranked within shards, and the shards one after another."""
+    spark = pieces.sparkSession
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(spark))))
+    in_earlier_shards = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
+    shards = sharded.groupBy("length", "shard").count().withColumn("before", in_earlier_shards)
+    within_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy(*pieces.columns))
+    return (
+        sharded.join(shards, ["length", "shard"])
+        .withColumn("rank", F.col("before") + within_shard - 1)
+        .join(F.broadcast(_slots(spark, patterns)), "length")
+        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+        .select(
+            *pieces.columns,
+            F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
+            F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
+        )
+    )
+
+
 def _slots(spark: SparkSession, patterns: Mapping[Pattern, int]) -> DataFrame:
     """For each pattern and length in it, the ranks of the pieces that go there.
 

@@ -77,10 +77,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The placed pieces of ``docs`` with a checksum for their ids, which then needn't be shuffled."""
-    pieces = packing.token_pieces(docs)
-    return packing.place_pieces(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    )
+    return packing.pack_documents(docs, content=F.crc32("ids").alias("ids_crc32"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,16 @@ def test_odd_rows_and_a_crowded_length_come_back_from_their_sequences(spark, pla
     assert all(set(ids[ends[sequence_id] :]) <= {9} for sequence_id, ids in sequences.items())
 
 
+def test_remainders_are_cut_again_only_if_they_would_leave_much_padding(spark):
+    awkward = [(i, " a" * 39) for i in range(600)]
+    pieces = pack_documents(corpus(spark, awkward), sequence_length=64).collect()
+    ends = filled(pieces, 64)
+    assert sum(ends.values()) == 600 * 40 > 0.99 * 64 * len(ends)
+    assert len({(piece.doc_id, piece.start + i) for piece in pieces for i in range(piece.length)}) == 600 * 40
+    complements = [(600 + i, " a" * 23) for i in range(600)]
+    assert pack_documents(corpus(spark, awkward + complements), sequence_length=64).count() == 1200
+
+
 @pytest.mark.parametrize(("text", "padded"), [("a b c", 4), ("a b c d", 1024)])
 def test_only_a_power_of_two_is_left_unpadded(spark, text, padded):
     assert len(assemble_sequences(pack_documents(corpus(spark, [(1, text)]))).first().ids) == 4 * padded
