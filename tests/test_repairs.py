@@ -19,7 +19,8 @@ MASTER = [("Emission", tag, "SO2", 50.0) for tag in ("S.SO2", "T.SO2")]
 
 
 def landed_rows(spark, *points):
-    return frame(spark, [(at("12:00"), ts, "North", "Emission", "S.SO2", value, "Good") for ts, value in points], LANDED)
+    rows = [(at("12:00"), ts, "North", "Emission", "S.SO2", value, "Good") for ts, value in points]
+    return frame(spark, rows, LANDED)
 
 
 def files_of(day, *tables):
