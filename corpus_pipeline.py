@@ -7,15 +7,19 @@ short, blank and null texts go in the first stage, repeated rows in the second,
 on until the last, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.llm.corpus import read_table
 from plumeline.llm.decontamination import drop_contaminated
 from plumeline.llm.exact_dedup import drop_exact_duplicates
+from plumeline.llm.packing import assemble_sequences, pack_documents
 from plumeline.llm.quality import drop_low_quality, fit_classifier
 from plumeline.llm.queries import packing_manifest
 from plumeline.llm.simhash import drop_near_duplicates
-from plumeline.session import scratch_folder
+from plumeline.session import build_session, scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir`` and return the last one's result."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write its padded training sequences, token ids and all."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    parser.add_argument("--tokenizer", help="a tokenizers file (default: the byte-level one in $TOKENIZER_DIR)")
+    args = parser.parse_args(argv)
+    clean = _apply(STAGES[:-1], SparkSession.getActiveSession() or build_session("corpus"), args.data)
+    assemble_sequences(pack_documents(clean, args.tokenizer)).write.parquet(args.output)
+
+
+def _apply(stages: Sequence[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main()
