@@ -52,3 +52,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, write_tables):
 
 def test_empty_tables(spark, write_tables):
     assert rows_of(corpus_pipeline.run(spark, write_tables())) == []
+
+
+def test_the_command_line_writes_token_ids(spark, write_tables):
+    folder = write_tables(documents=[(1, "a a a", "en", "web"), (2, "a a a", "en", "web")])
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/sequences"])
+    assert rows_of(spark.read.parquet(f"{folder}/sequences").selectExpr("tokens", "length(ids)")) == [(4, 16)]
