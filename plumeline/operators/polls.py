@@ -79,7 +79,8 @@ def superseding_polls(stored: DataFrame, polled: DataFrame, batch_id: int | None
     runs = polled.select(*poll, F.lit(True).alias("is_new")).union(stored.select(*poll, F.lit(False)))
     latest = runs.groupBy("month_end").agg(F.max(F.struct("run_ts", "is_new")).alias("last")).where("last.is_new")
     rows = polled.unionByName(stored.where(F.col("batch_id") != F.lit(batch_id)))
-    return lookup(rows, broadcast_if_small(latest.select("month_end", "last.run_ts")), poll, "left_semi")
+    # One row per month, so the calendar bounds this broadcast.
+    return rows.join(F.broadcast(latest.select("month_end", "last.run_ts")), poll, "left_semi")
 
 
 def poll_revisions(stored: DataFrame, polled: DataFrame) -> DataFrame:

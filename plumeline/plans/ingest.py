@@ -29,7 +29,7 @@ from plumeline.plans.maintenance import (
     upsert_master,
 )
 from plumeline.plans.run_log import RunLog, utc_now
-from plumeline.schemas import DELIVERIES, TAG_CONFIG
+from plumeline.schemas import TAG_CONFIG
 from plumeline.session import checkpoint
 from plumeline.sources.inputs import InputFolder
 from plumeline.sources.store import Store
@@ -73,12 +73,12 @@ def run_ingest(
         if arrivals is None or not arrivals.days:
             log.run_steps(**settings)
             if arrivals is not None:
-                store.deliveries.record(arrivals.parts)
+                arrivals.record(store)
             log.discard()
             return
 
         log.file_under(arrivals.last_run)
-        batch_id, months = arrivals.batch_id, arrivals.gathered("months")
+        batch_id, months = arrivals.batch_id, arrivals.months
         with log.step("assemble_batch"):
             days = [found.day for found in arrivals.days if found.day]
             store.readings.begin_batch(batch_id, days + months if options.single_table else days)
@@ -104,7 +104,7 @@ def run_ingest(
         with log.step("mark_applied"):
             if store.plants.exists():
                 log.include(_store_plant_outcomes(store, arrivals))
-            store.deliveries.record(arrivals.parts)
+            arrivals.record(store)
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,7 @@ class _Arrivals:
     rows: DataFrame
     parts: DataFrame
     days: list[Row]
+    run_days: list[date]
 
     @classmethod
     def find(cls, landing: InputFolder, store: Store, landed: DataFrame | None) -> "_Arrivals | None":
@@ -143,14 +144,25 @@ class _Arrivals:
         )
         if any(found.repeated for found in summary):
             rows = without_keys(rows, broadcast_if_small(parts.where("repeated").select(*PART)), PART)
-        return cls(batch_id, rows.drop("file"), parts, [found for found in summary if not found.repeated])
+        run_days = sorted({day for found in summary for day in found.run_days})
+        return cls(batch_id, rows.drop("file"), parts, [found for found in summary if not found.repeated], run_days)
+
+    def ledger(self, store: Store) -> DataFrame:
+        """The ledger of these runs' days with the new parts in it. A file that a stream replays is entered once."""
+        stored = store.deliveries.read(self.run_days)
+        return stored.union(self.parts.join(stored, "file", "left_anti").select(stored.columns))
+
+    def record(self, store: Store) -> None:
+        if self.run_days:
+            store.deliveries.replace(self.ledger(store), self.run_days)
 
     @property
     def last_run(self) -> datetime:
         return max(found.last_run for found in self.days)
 
-    def gathered(self, name: str) -> list[date]:
-        return sorted({value for found in self.days for value in found[name]})
+    @property
+    def months(self) -> list[date]:
+        return sorted({month for found in self.days for month in found.months})
 
     def extent(self) -> Column:
         """Where stored readings could share a key with these, in terms that Parquet checks against file statistics."""
@@ -188,11 +200,10 @@ def _store_together(store: Store, batch: Batch, batch_id: int, months: list[date
 
 def _store_plant_outcomes(store: Store, arrivals: _Arrivals) -> DataFrame:
     """Work out each plant's outcomes anew for the days of these runs, so that a late delivery mends its poll."""
-    run_days, table = arrivals.gathered("run_days"), store.outcomes_of("deliveries")
-    new = arrivals.parts.where(F.col("run_day").isin(run_days)).select(DELIVERIES.names)
+    table = store.outcomes_of("deliveries")
     plants = [plant for (plant,) in store.plants.read().select("plant").collect()]
-    table.overwrite_partitions(plant_outcomes(store.deliveries.read(run_days).union(new), plants, JOB_NAME))
-    return table.read(run_days)
+    table.overwrite_partitions(plant_outcomes(arrivals.ledger(store), plants, JOB_NAME))
+    return table.read(arrivals.run_days)
 
 
 def _update_master(landing: InputFolder, store: Store) -> None:

@@ -146,10 +146,6 @@ class Table:
         if touched != []:
             self.replace(combine(self.read(touched), self._fit(incoming)), touched)
 
-    def record(self, rows: DataFrame) -> None:
-        """Add to a small table by rewriting it. Unlike an append, this is all or nothing and leaves no small files."""
-        self.merge(rows, lambda stored, new: stored.union(new))
-
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Update the rows whose key is stored and insert the others. A key that comes twice raises.
 

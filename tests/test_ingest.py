@@ -92,7 +92,7 @@ def test_runs_applied_one_by_one_and_never_twice(spark, stocked, landing, land):
 def test_a_failure_is_logged_and_raised_and_the_next_run_resumes(stocked, landing, land, monkeypatch):
     land(FIRST_RUN)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(stocked.deliveries, "record", stop)
+        patch.setattr(stocked.deliveries, "replace", stop)
         run_ingest(landing, stocked, today=TODAY)
     (failure,) = stocked.run_log.read().where("status = 'Failed'").collect()
     assert (failure.method_name, failure.error) == ("mark_applied", "Stopped: made-up stop")
@@ -123,7 +123,7 @@ def test_in_one_table_a_poll_clears_sensor_rows_at_the_months_mark(spark, store,
     load_history(store, frame(spark, [reading(mark, 1), reading("2023-12-31 00:00:01", 2)], READINGS))
     land([sensor_row("10:00", mark, 3.0), sensor_row("10:10", mark, 4.0), waste_row("10:10", 5.0)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(store.deliveries, "record", stop)
+        patch.setattr(store.deliveries, "replace", stop)
         run_ingest(landing, store, options)
     run_ingest(landing, store, options)
     assert rows_of(store.readings.read(), "value", "type") == [(2.0, "Emission"), (4.0, "Emission"), (5.0, "waste")]
@@ -182,7 +182,7 @@ def test_a_retried_second_part_of_a_waste_poll_joins_the_first_once(store, landi
     run_ingest(landing, store, options)
     land([waste_row("10:10", 6.0, "South"), waste_row("10:00", 1.0)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(store.deliveries, "record", stop)
+        patch.setattr(store.deliveries, "replace", stop)
         run_ingest(landing, store, options)
     run_ingest(landing, store, options)
     assert rows_of((store.readings if single_table else store.waste).read(), "value") == [(5.0,), (6.0,)]

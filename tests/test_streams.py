@@ -57,6 +57,7 @@ def test_ingest_stores_a_reading_once_however_it_comes_again(spark, store, landi
     expected = [(at("10:00"), at("10:10")), (at("10:10"), at("10:20"))]
     assert rows_of(store.readings.read(), "ts", "run_ts") == expected
     assert store.batch_export.read().count() == 2
+    assert rows_of(store.deliveries.read().groupBy().sum("row_count")) == [(5,)]
 
 
 def test_without_drain_the_ingest_keeps_waiting(store, landing):
