@@ -24,6 +24,10 @@ from pyspark.sql.types import DataType
 from plumeline.functions.columns import ColumnOrName, as_column
 from plumeline.operators.skew import broadcast_if_small
 
+ARROW_BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -73,8 +77,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python small batches, unless the session sets a size. The JVM and the worker each hold several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def per_text(function: Callable[[bytes], object], result_type: str, text: ColumnOrName = "text") -> Column:
     """Apply ``function`` to the UTF-8 bytes of each text, in Arrow batches."""
+    limit_arrow_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

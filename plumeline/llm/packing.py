@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import ColumnOrName
-from plumeline.llm.buffers import cut_bytes, flat_bytes
-from plumeline.llm.corpus import or_empty
+from plumeline.llm.buffers import cut_bytes
+from plumeline.llm.corpus import limit_arrow_batches, or_empty
 from plumeline.llm.cutting_stock import Pattern, choose_patterns
 from plumeline.llm.tokens import BatchEncoder, tokenizer_definition
 from plumeline.session import checkpoint, shuffle_partitions
@@ -28,7 +28,6 @@ END_ID = 0
 MAX_PADDING = 0.01
 
 _ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def pack_documents(
@@ -51,6 +50,7 @@ def pack_documents(
     A null or empty text is ``end_id`` alone, and a long one gives as many pieces as it needs. Every row is
     packed, also a repeated one or one without an id. Extra columns are ignored and an empty table gives no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
     text = F.make_valid_utf8(or_empty("text")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id").alias("seed"), text)
@@ -85,7 +85,7 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, size: int, end_id: int, awkward: list[int]
 ) -> Iterator[pa.RecordBatch]:
     encoder = BatchEncoder(definition.value)
-    for docs in _small_batches(batches):
+    for docs in batches:
         ids, offsets = encoder.encode(docs["text"])
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
         offsets = offsets + np.arange(len(offsets))
@@ -104,13 +104,7 @@ def _pieces(
                 "doc_tokens": doc_tokens[owner],
             }
         )
-
-
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, offsets = flat_bytes(batch["text"])
-        _, firsts, sizes = np.unique(offsets[:-1] // _TEXT_BYTES_AT_ONCE, return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts, sizes)
+        pa.default_memory_pool().release_unused()
 
 
 def _awkward_lengths(patterns: Counter[Pattern], size: int, max_padding: float) -> list[int]:
