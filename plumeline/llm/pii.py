@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.llm.corpus import keyed_texts, let
-from plumeline.operators.skew import broadcast_if_small, lookup
+from plumeline.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from plumeline.session import checkpoint
 
 # The look-behinds and possessive quantifiers change no match. They keep the search linear, and off the
@@ -33,6 +33,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 KINDS = (*ENTITY_PATTERNS, GENERALISED, REMOVED)
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+_COMMON_TERMS = 200_000
+_SAMPLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -192,9 +194,13 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePo
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Where ``terms`` occur. Each affected text is searched with a pattern of just the terms that it holds."""
-    terms = broadcast_if_small(terms)
+    terms, mentions = checkpoint(terms), _mentions(texts)
+    if terms.count() <= MAX_BROADCAST_ROWS:
+        terms = F.broadcast(terms)
+    else:
+        mentions = mentions.join(F.broadcast(_commonest_others(texts, terms)), "term", "left_anti")
     held = checkpoint(
-        lookup(_mentions(texts), terms, ["term"], "left_semi")
+        lookup(mentions, terms, ["term"], "left_semi")
         .groupBy("doc_key")
         .agg(F.array_join(F.collect_set("term"), "|").alias("choices"))
     )
@@ -205,6 +211,12 @@ def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(places, terms, ["term"]).select("doc_key", "start", "end", "kind", "replacement")
 
 
+def _commonest_others(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """A bounded list of frequent terms that aren't among ``terms``. Most mentions are of these, and need no shuffle."""
+    counts = _mentions(texts.sample(_SAMPLED_SHARE, seed=7)).groupBy("term").count()
+    return counts.join(terms, "term", "left_anti").orderBy(F.desc("count"), "term").limit(_COMMON_TERMS).select("term")
+
+
 def _edited(text: Column, edits: Column) -> Column:
     """Apply the edits. In UTF-32 a code point's place is known, so that a cut needn't walk the text again."""
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from plumeline.llm import queries
+from plumeline.llm import pii, queries
 from plumeline.llm.pii import DisclosurePolicy, revealing_terms, sanitise
 from tests.llm.support import corpus, prose
 from tests.support import rows_of
@@ -63,7 +63,11 @@ def test_disclosure_is_the_share_of_the_entitys_information(letters):
     assert found == [("Quillam", pytest.approx(expected)), ("Zorbel", pytest.approx(expected))]
 
 
-def test_revealing_terms_are_removed_or_generalised_wherever_they_stand(letters):
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_revealing_terms_are_removed_or_generalised_wherever_they_stand(letters, monkeypatch, too_many_to_broadcast):
+    if too_many_to_broadcast:
+        monkeypatch.setattr(pii, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(pii, "_SAMPLED_SHARE", 1.0)
     docs = letters.where("doc_id != 21")
     result = {row.doc_id: row for row in sanitise(docs).collect()}
     assert result[0].text == "Dear 😀 note0  [email-related], [email]"
