@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
-from plumeline.llm import line_chunks
+from plumeline.llm import line_chunks, queries
+from plumeline.llm.corpus import read_table
 from plumeline.llm.line_chunks import remove_repeated_chunks
 from tests.llm.support import corpus, prose
-from tests.support import rows_of
+from tests.support import data_folder, rows_of
 
 
 def plain_chunks(lines):
@@ -71,3 +72,9 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert rows_of(remove_repeated_chunks(corpus(spark, []))) == []
+
+
+def test_query_agrees_with_brute_force(spark):
+    folder = data_folder("sf0.001")
+    rows = rows_of(read_table(spark, folder, "documents"), "doc_id", "text")
+    assert rows_of(queries.deduplicated_lines(spark, folder)) == brute_force(rows)

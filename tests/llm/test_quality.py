@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumeline.llm import queries
 from plumeline.llm.corpus import read_table
 from plumeline.llm.quality import drop_low_quality, fit_classifier, score_quality
 from plumeline.llm.training import binary_labels, sample_texts
@@ -82,3 +83,10 @@ def test_the_training_sample_is_bounded_and_leaves_out_contradictions(spark):
     labels = binary_labels(labelled(spark, [(i, 1) for i in range(100)] + [(0, 0)]), "quality")
     docs = corpus(spark, [(i % 20, "text") for i in range(60)])
     assert (sample_texts(docs, labels, 7).count(), sample_texts(docs, labels, 99).count()) == (7, 19)
+
+
+def test_query_gives_every_document_a_probability(spark):
+    folder = data_folder("sf0.001")
+    scores = rows_of(queries.quality_scores(spark, folder), "doc_id", "score", "kept")
+    assert [row[:1] for row in scores] == rows_of(read_table(spark, folder, "documents"), "doc_id")
+    assert all(0 <= score <= 1 and kept == (score >= 0.5) for _, score, kept in scores)

@@ -1,3 +1,5 @@
+"""The addresses here are made up for the tests."""
+
 import itertools
 import re
 
