@@ -35,7 +35,9 @@ _STEM_LETTERS = (4, 6)
 _MIN_SIGNIFICANCE = 6.0
 _MIN_TOXIC_SHARE = 0.3
 
-_STEPS, _LEARNING_RATE, _SPARSITY = 600, 0.1, 0.1
+
+_STEPS, _LEARNING_RATE = 600, 0.1
+_SPARSITY, _DROPOUT = 0.1, 0.4
 
 
 @dataclass(frozen=True)
@@ -144,17 +146,23 @@ class _Examples:
 
 
 def _minimise_risk(positives: _Examples, unlabelled: _Examples, prior: float) -> np.ndarray:
-    """Projected Adam on the non-negative risk, with a penalty that drops terms which decide few examples."""
+    """Projected Adam on the non-negative risk, with a penalty that drops terms which decide few examples.
+
+    Each step hides a share of the terms, so that none is left weak because another usually comes with it.
+    """
+    rng = np.random.default_rng(0)
     parameters = np.append(np.ones(positives.terms), math.log(prior / (1 - prior)))
     penalty = np.append(np.full(positives.terms, _SPARSITY * prior / positives.size), 0)
     momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        _, missing_positives = positives.risk(parameters, 1)
-        toxic_part, toxic_gradient = positives.risk(parameters, -1)
-        whole, whole_gradient = unlabelled.risk(parameters, -1)
+        visible = np.append(rng.random(positives.terms) >= _DROPOUT, True)
+        _, missing_positives = positives.risk(visible * parameters, 1)
+        toxic_part, toxic_gradient = positives.risk(visible * parameters, -1)
+        whole, whole_gradient = unlabelled.risk(visible * parameters, -1)
         clean_gradient = whole_gradient - prior * toxic_gradient
         is_overfitting = whole - prior * toxic_part < 0
-        gradient = penalty + (-clean_gradient if is_overfitting else prior * missing_positives + clean_gradient)
+        risk_gradient = -clean_gradient if is_overfitting else prior * missing_positives + clean_gradient
+        gradient = penalty + visible * risk_gradient
 
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
