@@ -2,8 +2,12 @@
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut wherever it has a local
 minimum. A cut depends only on the lines around it, so a passage is cut alike wherever it stands, and no
-two cuts are adjacent, so every chunk has at least two lines. Chunks are first counted by their hash. Only
-those whose hash repeats are fetched and compared byte by byte.
+two cuts are adjacent, so every chunk has at least two lines. A line as long as a paragraph, which would
+be several lines had it been wrapped, is also a chunk by itself. Chunks are first counted by their hash.
+Only those whose hash repeats are fetched and compared byte by byte.
+
+Lines at the edge of a passage share their chunk with the text around it, and so may stay. The text is
+shuffled once, and that shuffle serves both to fetch chunks and to remove them.
 """
 
 import functools
@@ -12,27 +16,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.corpus import keyed_texts, let
-from plumeline.operators.skew import broadcast_if_small, lookup
+from plumeline.operators.skew import lookup
 from plumeline.session import checkpoint
 
 WINDOW_LINES = 2
+PARAGRAPH_WORDS = 50
 
 
-def remove_repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES, min_copies: int = 2) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window_lines: int = WINDOW_LINES, min_copies: int = 2, paragraph_words: int = PARAGRAPH_WORDS
+) -> DataFrame:
     """One row per input row: ``doc_id``, the cleaned ``text``, ``n_lines`` and ``removed_lines``.
 
     A chunk that occurs ``min_copies`` times or more, in one document or in many, stays only where it
-    first occurs in the document with the least id. Chunks with fewer than two non-blank lines always
-    stay. Lines end at a line feed, and those that stay are unchanged.
+    first occurs in the document with the least id. To be removed it needs two non-blank lines, or must be
+    one line of over ``paragraph_words`` words. Lines end at a line feed, and those that stay are unchanged.
 
     A null text comes back empty, with no lines. A repeated row is one document and doesn't erase itself.
     Extra columns are ignored and an empty table gives no rows.
     """
     line_numbers = F.sequence("first_line", F.col("first_line") + F.col("lines") - 1)
     removals = (
-        repeated_chunks(docs, window_lines, min_copies)
+        repeated_chunks(docs, window_lines, min_copies, paragraph_words)
         .groupBy("doc_key")
-        .agg(F.flatten(F.collect_list(line_numbers)).alias("removed"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(line_numbers))).alias("removed"))
     )
 
     def remaining(lines: Column) -> Column:
@@ -40,26 +47,25 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES, mi
         return F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
 
     untouched = F.col("removed").isNull()
-    return (
-        keyed_texts(docs)
-        .join(removals, "doc_key", "left")
-        .select(
-            "doc_key.doc_id",
-            F.when(untouched, F.col("text")).otherwise(let(_lines(), remaining)).alias("text"),
-            F.when(F.col("text") == "", 0).otherwise(F.size(_lines())).cast("long").alias("n_lines"),
-            F.when(untouched, 0).otherwise(F.size("removed")).cast("long").alias("removed_lines"),
-        )
+    return _beside_texts(keyed_texts(docs), removals, "left").select(
+        "doc_key.doc_id",
+        F.when(untouched, F.col("text")).otherwise(let(_lines(), remaining)).alias("text"),
+        F.when(F.col("text") == "", 0).otherwise(F.size(_lines())).cast("long").alias("n_lines"),
+        F.when(untouched, 0).otherwise(F.size("removed")).cast("long").alias("removed_lines"),
     )
 
 
-def repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES, min_copies: int = 2) -> DataFrame:
-    """The chunks to remove: ``doc_key``, ``first_line`` (from 1) and their number of ``lines``."""
-    if window_lines < 1 or min_copies < 2:
-        raise ValueError("window_lines must be at least 1 and min_copies at least 2")
+def repeated_chunks(
+    docs: DataFrame, window_lines: int = WINDOW_LINES, min_copies: int = 2, paragraph_words: int = PARAGRAPH_WORDS
+) -> DataFrame:
+    """The chunks to remove, which may overlap: ``doc_key``, ``first_line`` (from 1) and their number of ``lines``."""
+    if window_lines < 1 or paragraph_words < 1 or min_copies < 2:
+        raise ValueError("window_lines and paragraph_words must be at least 1, and min_copies at least 2")
     texts = keyed_texts(docs)
-    chunks = checkpoint(texts.select("doc_key", F.inline(let(_lines(), lambda lines: _chunks(lines, window_lines)))))
-    frequent = chunks.groupBy("chunk_hash").count().where(F.col("count") >= min_copies)
-    suspects = checkpoint(_with_content(lookup(chunks, frequent, ["chunk_hash"], "left_semi"), texts))
+    described = let(_lines(), lambda lines: F.concat(_chunks(lines, window_lines), _paragraphs(lines, paragraph_words)))
+    chunks = checkpoint(texts.select("doc_key", F.inline(described)))
+    frequent = chunks.groupBy("hash").count().where(F.col("count") >= min_copies)
+    suspects = _with_content(lookup(chunks, frequent, ["hash"], "left_semi"), texts)
 
     place = F.struct("doc_key", "first_line")
     originals = suspects.groupBy("content").agg(F.min(place).alias("original"), F.count("*").alias("copies"))
@@ -78,15 +84,25 @@ def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
+def _described(chunk: Column, first_line: Column) -> Column:
+    return F.struct(first_line.alias("first_line"), F.size(chunk).alias("lines"), _chunk_hash(chunk).alias("hash"))
+
+
+def _paragraphs(lines: Column, words: int) -> Column:
+    """The lines of over ``words`` words, each as a chunk."""
+    is_long = rf"^\s*+(?:\S++\s++){{{words}}}+\S"
+    return F.array_compact(
+        F.transform(lines, lambda line, i: F.when(line.rlike(is_long), _described(F.array(line), i + 1)))
+    )
+
+
 def _chunks(lines: Column, window_lines: int) -> Column:
-    """The ``first_line``, number of ``lines`` and ``chunk_hash`` of each chunk that may be removed."""
+    """The ``first_line``, number of ``lines`` and ``hash`` of each chunk with two or more non-blank lines."""
 
     def describe(first: Column, following: Column) -> Column:
-        size = F.coalesce(following, F.size(lines) + 1) - first
-        chunk = F.slice(lines, first, size)
+        chunk = F.slice(lines, first, F.coalesce(following, F.size(lines) + 1) - first)
         has_substance = F.size(F.filter(chunk, lambda line: F.btrim(line, F.lit(" \t\r")) != "")) > 1
-        described = F.struct(first.alias("first_line"), size.alias("lines"), _chunk_hash(chunk).alias("chunk_hash"))
-        return F.when(has_substance, described)
+        return F.when(has_substance, _described(chunk, first))
 
     rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window_lines))
     return let(
@@ -120,12 +136,16 @@ def _first_lines(rolling: Column) -> Column:
 
 def _with_content(chunks: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each chunk's ``content``, splitting a text once however many of its chunks are wanted."""
-    wanted = checkpoint(chunks.groupBy("doc_key").agg(F.collect_set(F.struct("first_line", "lines")).alias("wanted")))
+    wanted = chunks.groupBy("doc_key").agg(F.collect_set(F.struct("first_line", "lines")).alias("wanted"))
 
     def fetch(lines: Column) -> Column:
         return F.transform(
             "wanted", lambda at: at.withField("content", F.array_join(F.slice(lines, at.first_line, at.lines), "\n"))
         )
 
-    affected = texts.join(broadcast_if_small(wanted.select("doc_key")), "doc_key", "left_semi")
-    return affected.join(wanted, "doc_key").select("doc_key", F.inline(let(_lines(), fetch)))
+    return _beside_texts(texts, wanted, "inner").select("doc_key", F.inline(let(_lines(), fetch)))
+
+
+def _beside_texts(texts: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
+    """A task holds the line numbers of its own documents, so that their texts stream past unsorted."""
+    return texts.join(line_numbers.hint("shuffle_hash"), "doc_key", how)

@@ -9,7 +9,7 @@ from plumeline.llm import line_chunks, queries
 from plumeline.llm.corpus import read_table
 from plumeline.llm.line_chunks import remove_repeated_chunks
 from tests.llm.support import corpus, prose
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, rows_of, session_settings
 
 
 def plain_chunks(lines):
@@ -25,8 +25,11 @@ def brute_force(rows):
     for doc_id, text in sorted(rows):
         lines, kept = text.split("\n") if text else [], []
         for chunk in plain_chunks(lines):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
+            stays = chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2
+            for line in chunk:
+                if stays and not (line in seen and len(line.split()) > 50):
+                    kept.append(line)
+                seen.add(line)
             seen.add(chunk)
         results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     return results
@@ -55,6 +58,34 @@ def test_a_passage_is_found_however_it_is_shifted_and_other_lines_stay(spark):
         assert text.split("\n")[: doc_id + 1] == own[doc_id] and text.endswith(f"after {doc_id}")
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_a_repeated_paragraph_goes_whatever_stands_around_it(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(line_chunks, "_chunk_hash", lambda lines: F.lit(0))
+    paragraph, shorter = prose(1, 51), f" {prose(2, 50)} "
+    rows = [
+        (1, f"a\n{paragraph}\n{shorter}"),
+        (2, f"{shorter}\nb\n{paragraph}\nc\n{paragraph}"),
+        (3, f"d\n{paragraph}!"),
+        (4, f"a\n{paragraph}\n{shorter}"),
+        (5, paragraph),
+    ]
+    assert rows_of(remove_repeated_chunks(corpus(spark, rows))) == [
+        (*rows[0], 3, 0),
+        (2, f"{shorter}\nb\nc", 5, 2),
+        (*rows[2], 2, 0),
+        (4, "", 3, 3),
+        (5, "", 1, 1),
+    ]
+
+
+def test_the_text_is_shuffled_once_even_if_nothing_is_broadcast(spark, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        queries.deduplicated_lines(spark, data_folder("sf0.001")).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     rows = [(1, None), (2, ""), (3, long), (4, long), (5, "a\nb"), (5, "a\nb"), (None, "c\nd"), (6, "c\nd")]
