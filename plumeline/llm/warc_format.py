@@ -3,14 +3,22 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
+import pyarrow as pa
+
 _VERSION = "WARC/1.1"
 _SKIPPED_AT_ONCE = 1 << 20
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 
+_GZIP_MEMBER = re.compile(rb"(\x1f\x8b\x08)")
+_PLAIN_RECORD = re.compile(rb"\r\n\r\n(WARC/)")
+_RECORD_HEAD = re.compile(rb"WARC/\d+\.\d+\r\n(?:[^\r\n]+\r\n)*?content-length:", re.IGNORECASE)
+_SEARCHED_AT_ONCE, _HEAD_BYTES = 1 << 20, 1 << 14
+
 
 def encode_record(headers: Mapping[str, str | None], block: bytes, compress: bool) -> bytes:
     """A record, as a gzip member of its own if ``compress``.
@@ -33,6 +41,21 @@ def split_http(headers: Mapping[str, str], block: bytes) -> tuple[bytes | None,
     return block[:end], block[end:]
 
 
+def open_records(file: pa.NativeFile, start: int, end: int, compressed: bool) -> io.BufferedIOBase:
+    """The plain bytes of the records that begin between two offsets. Adjacent ranges lose and repeat none.
+
+    Where a record begins can only be guessed from the middle of a file, and a payload that is itself an
+    archive can mislead the guess. The range before it then ends within a record, so reading that one raises.
+    """
+    if (start, end) != (0, file.size()):
+        first = _next_record(file, start, end, compressed) if start else 0
+        if first is None:
+            return io.BytesIO()
+        following = _next_record(file, end, file.size(), compressed) or file.size()
+        file = file.get_stream(first, following - first)
+    return io.BufferedReader(pa.CompressedInputStream(file, "gzip") if compressed else file)
+
+
 class RecordScanner:
     """Yields each record's headers, with lower-case names. A block that isn't read is skipped.
 
@@ -90,5 +113,24 @@ class RecordScanner:
         return data
 
 
+def _next_record(file: pa.NativeFile, start: int, end: int, compressed: bool) -> int | None:
+    for offset in range(start, end, _SEARCHED_AT_ONCE):
+        searched = min(_SEARCHED_AT_ONCE, end - offset)
+        window = file.read_at(searched + _HEAD_BYTES, offset)
+        for found in (_GZIP_MEMBER if compressed else _PLAIN_RECORD).finditer(window):
+            head = window[found.start(1) : found.start() + _HEAD_BYTES]
+            if found.start() < searched and _RECORD_HEAD.match(_inflated_head(head) if compressed else head):
+                return offset + found.start(1)
+    return None
+
+
+def _inflated_head(member: bytes) -> bytes:
+    """Empty where bytes only happen to begin like a gzip member."""
+    try:
+        return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(member, _HEAD_BYTES)
+    except zlib.error:
+        return b""
+
+
 def _escaped(text: str) -> str:
     return _CONTROL_CHARACTERS.sub(lambda found: quote(found[0]), text)

@@ -1,12 +1,12 @@
 """WARC archives as a Python data source named ``warc``.
 
-The reader deals whole files to tasks, since a record can't safely be found from the middle of one. It
-parses a record's headers first and tests the pushed-down filters on them. The block of a record that
-fails, or whose payload isn't among the columns, is passed over: by a seek in a plain file, and without
-being kept or decoded in a compressed one. Paths may be on any file system that pyarrow opens.
+The reader bundles small files, deals those of the usual size whole, and cuts oversized ones into byte
+ranges. It parses a record's headers first and tests the pushed-down filters on them. The block of a record
+that fails, or whose payload isn't among the columns, is passed over: by a seek in a whole plain file, and
+otherwise without being kept or decoded. Paths may be on any file system that pyarrow opens.
 """
 
-import io
+import itertools
 import operator
 import os
 import posixpath
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
-from plumeline.llm.warc_format import RecordScanner, encode_record, split_http
+from plumeline.llm.warc_format import RecordScanner, encode_record, open_records, split_http
 
 # The columns that hold one header each.
 HEADER_COLUMNS = {
@@ -47,6 +47,9 @@ SCHEMA = StructType(
 )
 FILE_BYTES = 128 << 20
 
+# Twice the size that the standard recommends for an archive.
+SPLIT_BYTES = 2 << 30
+
 _FILTERABLE = {*HEADER_COLUMNS, "content_length", "file"}
 _OWN_COLUMN = {header.lower() for header in HEADER_COLUMNS.values()} | {"content-length"}
 _BATCH_BYTES, _BATCH_ROWS = 8 << 20, 4096
@@ -63,20 +66,27 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names), where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(SCHEMA.names),
+    where: Column | str = "true",
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all below a folder; none for an empty folder.
 
     Spark doesn't prune the columns of a Python source, so name those that are needed. The parts of
     ``where`` that concern headers are pushed down; later filters are not. Spark keeps just one set of
     pushed filters per loaded source, so two differently filtered uses would otherwise get the same rows.
+
+    A file of over ``split_bytes`` is shared among tasks. Should a cut fall in a payload that is itself an
+    archive, the job fails rather than return wrong records; raise ``split_bytes`` for such a file.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     reader = spark.read.format(WarcSource.name()).schema(StructType([SCHEMA[name] for name in columns]))
-    records = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism).where(where)
+    records = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism, splitBytes=split_bytes)
     # The optimizer moves no filter past the generator that makes its columns.
-    return records.select(F.inline(F.array(F.struct(*columns))))
+    return records.where(where).select(F.inline(F.array(F.struct(*columns))))
 
 
 def write_warc(records: DataFrame, folder: str, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:
@@ -86,7 +96,11 @@ def write_warc(records: DataFrame, folder: str, compress: bool = True, file_byte
 
 
 class WarcSource(ds.DataSource):
-    """Reads with the options ``minPartitions`` and ``partitionBytes``; writes with ``compress`` and ``fileBytes``."""
+    """The ``warc`` format.
+
+    It reads with the options ``minPartitions``, ``partitionBytes`` and ``splitBytes``, and writes with
+    ``compress`` and ``fileBytes``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -96,8 +110,8 @@ class WarcSource(ds.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        sizing = int(self.options.get("minPartitions", 1)), int(self.options.get("partitionBytes", FILE_BYTES))
-        return WarcReader(self.options["path"], schema, *sizing)
+        sizing = {"minPartitions": 1, "partitionBytes": FILE_BYTES, "splitBytes": SPLIT_BYTES}
+        return WarcReader(self.options["path"], schema, *(int(self.options.get(*option)) for option in sizing.items()))
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -106,12 +120,27 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options["path"], compress, int(self.options.get("fileBytes", FILE_BYTES)))
 
 
+@dataclass(frozen=True)
+class _ByteRange:
+    path: str
+    start: int
+    size: int
+
+
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, min_partitions: int = 1, partition_bytes: int = FILE_BYTES):
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        min_partitions: int = 1,
+        partition_bytes: int = FILE_BYTES,
+        split_bytes: int = SPLIT_BYTES,
+    ):
         self.system, self.root = _resolve(path)
         self.schema = to_arrow_schema(schema)
         self.min_partitions = min_partitions
         self.partition_bytes = partition_bytes
+        self.split_bytes = split_bytes
         self.filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
@@ -119,22 +148,23 @@ class WarcReader(ds.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Bundle the files, largest first, into partitions of about equal size."""
-        files = sorted(self._archives(), key=lambda file: (-file.size, file.path))
-        target = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        """Bundle the files and ranges, largest first, into partitions of about equal size."""
+        files = self._archives()
+        target = min(self.partition_bytes, sum(file.size for file in files) // self.min_partitions + 1)
+        parts = [part for file in files for part in self._ranges(file, target)]
         bundles, filled = [[]], 0
-        for file in files:
-            if bundles[-1] and filled + file.size > target:
+        for part in sorted(parts, key=lambda part: (-part.size, part.path, part.start)):
+            if bundles[-1] and filled + part.size > target:
                 bundles.append([])
                 filled = 0
-            bundles[-1].append(file.path)
-            filled += file.size
+            bundles[-1].append(part)
+            filled += part.size
         return [ds.InputPartition(bundle) for bundle in bundles]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in partition.value:
-            for row in self._rows(path):
+        for part in partition.value:
+            for row in self._rows(part):
                 rows.append(row)
                 size += len(row.get("payload", b""))
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -150,14 +180,18 @@ class WarcReader(ds.DataSourceReader):
         found = self.system.get_file_info(fs.FileSelector(self.root, recursive=True))
         return [file for file in found if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _ranges(self, file: fs.FileInfo, size: int) -> list[_ByteRange]:
+        starts = range(0, file.size, size) if file.size > self.split_bytes else [0]
+        return [_ByteRange(file.path, start, end - start) for start, end in itertools.pairwise([*starts, file.size])]
+
+    def _rows(self, part: _ByteRange) -> Iterator[dict]:
         wants_block = not {"http_head", "payload"}.isdisjoint(self.schema.names)
-        source = self.system.open_input_stream(path) if path.endswith(".gz") else self.system.open_input_file(path)
-        with io.BufferedReader(source) as stream:
-            scanner = RecordScanner(stream, path)
+        with self.system.open_input_file(part.path) as file:
+            stream = open_records(file, part.start, part.start + part.size, part.path.endswith(".gz"))
+            scanner = RecordScanner(stream, part.path)
             for headers in scanner:
                 row = {column: headers.get(header.lower()) for column, header in HEADER_COLUMNS.items()}
-                row.update(content_length=int(headers["content-length"]), file=path)
+                row.update(content_length=int(headers["content-length"]), file=part.path)
                 if all(_evaluate(condition, row) for condition in self.filters):
                     row["other_headers"] = [field for field in headers.items() if field[0] not in _OWN_COLUMN]
                     if wants_block:

@@ -1,7 +1,9 @@
 import gzip
+import random
 
 import pytest
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.llm import queries
@@ -26,8 +28,8 @@ def pages(spark, rows):
     return with_clashing_columns(frame(spark, rows, "page_id long, url string, html string").coalesce(2))
 
 
-def scan(path, columns, *filters):
-    reader = WarcReader(str(path), StructType([SCHEMA[name] for name in columns]))
+def scan(path, columns, *filters, **sizing):
+    reader = WarcReader(str(path), StructType([SCHEMA[name] for name in columns]), **sizing)
     assert not reader.pushFilters(list(filters))
     batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -74,7 +76,43 @@ def test_small_files_share_a_partition_and_drafts_are_ignored(tmp_path):
     for name, size in {"a.warc": 900, "b.warc": 400, "c.warc.gz": 300, "d.warc": 200, "e.warc.gz.open": 10}.items():
         (tmp_path / name).write_bytes(b"x" * size)
     partitions = WarcReader(str(tmp_path), SCHEMA, partition_bytes=1000).partitions()
-    assert [[path.split("/")[-1][0] for path in partition.value] for partition in partitions] == [["a"], list("bcd")]
+    assert [[part.path.split("/")[-1][0] for part in bundle.value] for bundle in partitions] == [["a"], list("bcd")]
+
+
+@pytest.mark.parametrize("name", ["large.warc", "large.warc.gz"])
+@pytest.mark.parametrize("range_bytes", [1, 97, 3000])
+def test_ranges_of_an_oversized_file_give_each_record_once(tmp_path, name, range_bytes):
+    rng = random.Random(1)
+    # Made-up payloads that begin like a record or a gzip member.
+    payloads = [b"\r\n\r\nWARC/1.1\r\n\x1f\x8b\x08" + rng.randbytes(rng.choice([0, 20, 900])) for _ in range(20)]
+    (tmp_path / name).write_bytes(b"".join(encode_record({}, each, name.endswith(".gz")) for each in payloads))
+    found = scan(tmp_path, ["payload"], partition_bytes=range_bytes, split_bytes=0)
+    assert sorted(payload for (payload,) in found) == sorted(payloads)
+
+
+def test_ranges_agree_with_the_whole_also_where_records_share_a_gzip_member(foreign):
+    columns = ["record_type", "payload"]
+    assert scan(foreign, columns, partition_bytes=10, split_bytes=0) == scan(foreign, columns)
+
+
+@pytest.mark.parametrize("name", ["nested.warc", "nested.warc.gz"])
+def test_a_cut_inside_an_archived_archive_raises(tmp_path, name):
+    compress = name.endswith(".gz")
+    inner = encode_record({}, b"inner", compress) * 50
+    outer = encode_record({}, inner, compress=False)
+    (tmp_path / name).write_bytes(gzip.compress(outer, compresslevel=0) if compress else outer)
+    reader = WarcReader(str(tmp_path), StructType([SCHEMA["file"]]), partition_bytes=500, split_bytes=0)
+    with pytest.raises((ValueError, OSError), match="cut short|Truncated"):
+        list(reader.read(reader.partitions()[0]))
+    assert scan(tmp_path, ["payload"]) == [(inner,)]
+
+
+def test_one_oversized_file_is_read_by_several_tasks(spark, tmp_path):
+    records = (encode_record({}, b"%03d" % number, compress=True) for number in range(200))
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(records))
+    found = rows_of(read_warc(spark, str(tmp_path), split_bytes=0).select("payload", F.spark_partition_id()))
+    assert [int(payload) for payload, _ in found] == list(range(200))
+    assert len({task for _, task in found}) == spark.sparkContext.defaultParallelism
 
 
 def test_spark_pushes_header_filters_and_applies_the_rest(spark, tmp_path, capsys):
