@@ -62,14 +62,14 @@ def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill a store from tables or parenthesized queries of the database, matching columns by position."""
     database = Database.from_settings(spark)
 
-    def fetched(table: str | None, schema: StructType, time_column: str | None = None) -> DataFrame | None:
-        return conform(database.read(table, time_column, args.slices), schema) if table else None
+    def fetched(table: str | None, schema: StructType, slice_column: str) -> DataFrame | None:
+        return conform(database.read(table, slice_column, args.slices), schema) if table else None
 
     maintenance.load_history(
         _store(spark, args),
         fetched(args.readings, READINGS, args.time_column),
         fetched(args.waste, WASTE, args.month_column),
-        fetched(args.master, TAG_MASTER),
+        fetched(args.master, TAG_MASTER, args.tag_column),
     )
 
 
@@ -204,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{table}", metavar="TABLE")
     options.add_argument("--time-column", default="ts", help="column of the readings by which their read is sliced")
     options.add_argument("--month-column", default="month_end", help="the same for the waste")
+    options.add_argument("--tag-column", default="tag", help="the same for the master; empty for one connection")
     options.add_argument("--slices", type=int, default=8, help="parallel connections")
 
     options = add_job(ingest, from_landing=True)

@@ -51,12 +51,13 @@ class Database:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(spark, f"{_DERBY}memory:{uuid.uuid4().hex};create=true")
 
-    def read(self, table: str, time_column: str | None = None, slices: int = 8) -> DataFrame:
-        """A table or a parenthesized query, fetched in ``slices`` parallel ranges of ``time_column``.
+    def read(self, table: str, slice_column: str | None = None, slices: int = 8) -> DataFrame:
+        """A table or a parenthesized query, fetched in ``slices`` parallel ranges of ``slice_column``.
 
-        The outer ranges are open and the first takes the nulls, so each row is in exactly one.
+        That holds times, dates or text. The outer ranges are open and the first takes the nulls, so each row
+        is in exactly one.
         """
-        predicates = self._time_ranges(table, time_column, slices) if time_column else None
+        predicates = self._ranges(table, self._quoted(slice_column), slices) if slice_column else None
         rows = self._fetch(table, predicates)
         times = {name: f"minute_{number}" for number, name in enumerate(self._times_at_risk(rows))}
         if not times:
@@ -158,9 +159,27 @@ class Database:
         time_type = own_type.get().databaseTypeDefinition() if own_type.isDefined() else "TIMESTAMP"
         return f"CAST({text} AS {time_type}) AS {column}"
 
-    def _time_ranges(self, table: str, time_column: str, slices: int) -> list[str] | None:
-        """Ranges of about equally many rows, by the database's count per day. A stray time doesn't stretch them."""
-        column = self._quoted(time_column)
+    def _ranges(self, table: str, column: str, slices: int) -> list[str] | None:
+        """Conditions that each hold for about equally many rows."""
+        ((_, kind),) = self._fetch(f"(SELECT {column} FROM {table}) sliced").dtypes
+        cuts = (self._text_cuts if kind == "string" else self._time_cuts)(table, column, slices)
+        if not cuts:
+            return None
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _text_cuts(self, table: str, column: str, slices: int) -> list[str]:
+        """The database finds these, since only it knows the order in which it compares text."""
+        filled = f"FROM {table} WHERE {column} IS NOT NULL"
+        total = int(self._fetch(f"(SELECT COUNT(*) AS n {filled}) counted").first()[0])
+        picks = (
+            f"(SELECT {column} {filled} ORDER BY {column} OFFSET {rank} ROWS FETCH NEXT 1 ROWS ONLY) picked"
+            for rank in sorted({total * number // slices for number in range(1, slices)})
+        )
+        return [self._dialect().compileValue(cut) for pick in picks for (cut,) in self._fetch(pick).collect()]
+
+    def _time_cuts(self, table: str, column: str, slices: int) -> list[str]:
+        """These go by the database's count per day, so that a stray time doesn't stretch the ranges."""
         days = self._fetch(
             f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n FROM {table}"
             f" WHERE {column} IS NOT NULL GROUP BY CAST({column} AS DATE)) days"
@@ -170,11 +189,7 @@ class Database:
             shares = ((total * number / slices - before) / count for number in range(1, slices))
             times.update(first + (last - first) * share for share in shares if 0 <= share < 1)
             before += count
-        if not times:
-            return None
-        cuts = [_literal(time) for time in sorted(times)]
-        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
-        return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+        return [_literal(time) for time in sorted(times)]
 
     def _quoted(self, name: str) -> str:
         return self._dialect().quoteIdentifier(name)

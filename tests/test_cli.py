@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from plumeline.cli import main
-from plumeline.schemas import LANDED, READINGS
+from plumeline.schemas import LANDED, READINGS, TAG_MASTER
 from plumeline.sources.database import SETTINGS_PREFIX, Database
 from tests.support import at, frame, reading, rows_of, session_settings, write_inputs
 
@@ -90,6 +90,14 @@ def test_a_store_is_filled_from_a_database_with_other_column_names(spark, store,
     assert rows_of(store.readings.read(), *READINGS.names) == rows
 
 
+def test_the_master_is_loaded_in_slices_of_its_tags(spark, store, database):
+    tags = ["A.SO2", "B.NOX", "C.DUST"]
+    rows = [tuple(tag if name == "tag" else None for name in TAG_MASTER.names) for tag in tags]
+    frame(spark, rows, TAG_MASTER).write.option("createTableColumnTypes", "tag VARCHAR(9)").jdbc(database.url, "tags")
+    main(["load-database", "--store", store.root.path, "--master", "tags", "--slices", "2"])
+    assert rows_of(store.tag_master.read(), *TAG_MASTER.names) == rows
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     data = write_inputs(tmp_path / "data", readings=[reading("10:00"), reading("10:10", status="Bad")])
     main(["query", "sensor_reliability", "--data", data, "--output", str(tmp_path / "result")])

@@ -92,6 +92,16 @@ def test_a_read_can_be_sliced_by_a_date(database, minutes):
     assert rows_of(database.read("report", "day", slices=2)) == rows
 
 
+@pytest.mark.parametrize(("tags", "sizes"), [(39, [10, 10, 10, 10]), (0, [1])])
+def test_a_read_can_be_sliced_by_text(spark, database, tags, sizes):
+    rows = [(None,), *((f"Süd's {number:02}",) for number in range(tags))]
+    database.execute('CREATE TABLE master ("tag" VARCHAR(20))')
+    database.append(frame(spark, rows, "tag string"), "master")
+    result = database.read("master", "tag", slices=4)
+    assert rows_of(result) == rows
+    assert [size for (size,) in rows_of(result.groupBy(F.spark_partition_id()).count(), "count")] == sizes
+
+
 def test_times_in_a_daylight_saving_gap_of_the_jvm_do_not_move(spark, database):
     zones = spark._jvm.java.util.TimeZone
     rows = [reading(ts) for ts in (None, "2024-03-10 02:30:00.000001", "2024-03-10 03:30", "2024-11-03 01:30")]
