@@ -78,6 +78,17 @@ def test_soft_sensor_beats_the_training_average(spark, folder, hourly):
     assert error_ratio(result, "estimate", later.groupby(keys[:2]).naive.first()) <= 0.8
 
 
+@pytest.mark.parametrize(("hours_since_step", "expected"), [(40, 100.0), (120, 200.0)])
+def test_soft_sensor_weighs_a_step_against_all_earlier_hours(spark, hours_since_step, expected):
+    rows = [
+        reading(at("00:00") - timedelta(hours=age), value, tag=f"S.{quantity}")
+        for age in range(400)
+        for quantity, value in {"SO2": 200 if age <= hours_since_step else 100, "NOX": 5, "DUST": 7}.items()
+    ]
+    estimates = soft_sensor_estimates(frame(spark, rows, READINGS), at("00:00").date())
+    assert rows_of(estimates, "estimate") == [(expected,)]
+
+
 def test_waste_forecast_beats_the_last_figure(spark, folder):
     waste = pd.read_parquet(f"{folder}/waste.parquet")
     figures = waste[np.isfinite(waste.value)].groupby(["plant", "tag", "month_end"]).value.max().reset_index()
