@@ -2,9 +2,9 @@
 
 Every stage takes the documents that the one before it kept, and all but the last return them with the
 same columns. Each result is written to the cluster's shared folder and read again, so that a lost
-executor costs part of one stage at most. The operators' docstrings say what becomes of odd rows; in
-short, blank and null texts go in the first stage, repeated rows in the second, extra columns are handed
-on until the last, and an empty table stays empty.
+executor costs part of one stage at most. Every stage also stands alone: it reads texts of any length
+whole, takes a null id as the least, and leaves an empty table empty. Extra columns are handed on until the
+last stage, whatever their names.
 """
 
 import argparse
@@ -23,27 +23,42 @@ from plumeline.session import build_session, scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the ``labels`` of these documents."""
+    """Drop what the quality classifier rejects. It learns from the ``labels`` of these documents.
+
+    Null and blank texts go, a null ``source`` or ``lang`` is the empty one, and repeats stay or go together.
+    """
     return drop_low_quality(docs, fit_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
+
+    A null text equals an empty one, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the least id."""
+    """Of each group of near copies, keep the one with the least id.
+
+    Null and blank texts form one group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more lies in passages of ``benchmark``."""
+    """Drop documents of which a twentieth or more lies in passages of ``benchmark``.
+
+    Null and blank texts stay, and repeats stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    A null or empty text is the end-of-text id alone, and a repeated row is packed each time.
+    """
     return packing_manifest(docs)
 
 
