@@ -55,7 +55,8 @@ class TextClassifier:
 def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> TextClassifier:
     """Learn from at most ``max_rows`` documents whose ``doc_id`` has a ``quality`` of 1 or 0 in ``labels``.
 
-    Null and contradictory labels are ignored. Without examples of both classes, no text gives evidence.
+    Null and contradictory labels are ignored. Without examples of both classes, no text gives evidence and
+    the odds are even, so that only blank texts are rejected.
     """
     sample = sample_texts(docs, binary_labels(labels, "quality"), max_rows)
     rows = sample.select("doc_id", "label", per_text(shape_features, "array<double>").alias("features"))
@@ -63,9 +64,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     width = len(shape_features(b""))
     features, is_good = rows["features"].combine_chunks().flatten().to_numpy(), rows["label"].to_numpy()
     good, bad = int(is_good.sum()), int((1 - is_good).sum())
-    base_log_odds = float(np.log((good + 1) / (bad + 1)))
-    weights = _fit_logistic(features.reshape(-1, width), is_good) if good and bad else base_log_odds * np.eye(width)[0]
-    return TextClassifier(weights, base_log_odds)
+    if not (good and bad):
+        return TextClassifier(np.zeros(width), 0.0)
+    return TextClassifier(_fit_logistic(features.reshape(-1, width), is_good), float(np.log((good + 1) / (bad + 1))))
 
 
 def score_quality(
@@ -78,9 +79,9 @@ def score_quality(
     document itself out. ``host`` and ``path`` name its site and the section within it. For crawled text,
     derive them with ``url_host`` and ``url_path``.
 
-    A text that is null or only white space scores 0. A null host or path is the empty one. A repeated row
-    gets the same result each time and counts towards its site as often as it occurs. Extra columns are
-    ignored and an empty table gives no rows.
+    A text that is null or only white space scores 0 and says nothing about its site. A null host or path is
+    the empty one. A repeated row gets the same result each time and counts towards its site as often as it
+    occurs. Extra columns are ignored and an empty table gives no rows.
     """
     is_blank = ~or_empty("text").rlike(r"\S")
     judged = checkpoint(
@@ -92,14 +93,14 @@ def score_quality(
         )
     ).withColumn("text_score", _probability(F.col("evidence") + classifier.base_log_odds))
 
-    own = F.col("text_score")
-    totals = F.count("*").alias("n"), F.sum(own).alias("good"), F.sum(own * own).alias("squares")
+    own, counted = F.col("text_score"), (F.col("evidence") > float("-inf")).cast("long")
+    totals = F.sum(counted).alias("n"), F.sum(own).alias("good"), F.sum(own * own).alias("squares")
     paths = checkpoint(judged.groupBy("host", "path").agg(*totals))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    corpus_rate, corpus_weight, host_weight = _hyperparameters(paths)
+    corpus_rate, corpus_weight, host_weight = _hyperparameters(paths.where(F.col("n") > 0))
 
-    host_rate = (F.col("host_good") - own + corpus_weight * corpus_rate) / (F.col("host_n") - 1 + corpus_weight)
-    path_rate = (F.col("good") - own + host_weight * host_rate) / (F.col("n") - 1 + host_weight)
+    host_rate = (F.col("host_good") - own + corpus_weight * corpus_rate) / (F.col("host_n") - counted + corpus_weight)
+    path_rate = (F.col("good") - own + host_weight * host_rate) / (F.col("n") - counted + host_weight)
     score = F.round(_probability(F.col("evidence") + _log_odds(path_rate)), 9)
     return lookup(judged, lookup(paths, hosts, ["host"]), ["host", "path"]).select(
         "doc_key",

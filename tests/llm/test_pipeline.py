@@ -50,6 +50,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, write_tables):
     assert {piece.doc_id for piece in pack(spark, docs, folder).collect()} == {None, *clean}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality", [None, 3, 3, 4]),
+        ("exact_dedup", [2, 3, 4]),
+        ("near_dedup", [None, 1, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, write_tables, name, kept_ids):
+    texts = [(1, None), (2, ""), (3, "Twice."), (3, "Twice."), (None, "Twice."), (4, prose(1, 3000))]
+    folder = write_tables(
+        documents=[(*row, None, None) for row in texts], labels=[(None, 1), (3, None)], benchmark=[(None, None)]
+    )
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder)
+    one_per_row = result.where("start = 0") if name == "packing" else result
+    assert [doc_id for (doc_id,) in rows_of(one_per_row, "doc_id")] == kept_ids
+
+
 def test_empty_tables(spark, write_tables):
     assert rows_of(corpus_pipeline.run(spark, write_tables())) == []
 

@@ -90,3 +90,12 @@ def test_query_gives_every_document_a_probability(spark):
     scores = rows_of(queries.quality_scores(spark, folder), "doc_id", "score", "kept")
     assert [row[:1] for row in scores] == rows_of(read_table(spark, folder, "documents"), "doc_id")
     assert all(0 <= score <= 1 and kept == (score >= 0.5) for _, score, kept in scores)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
+def test_neither_blank_texts_nor_one_class_of_labels_condemn_the_rest(spark, labels):
+    rows = [(1, "One.", "a", "x"), (2, "Two.", "a", "x"), (3, None, "a", "x"), (4, " ", "a", "y"), (5, "", "b", "x")]
+    docs = frame(spark, rows, "doc_id long, text string, source string, lang string")
+    classifier = fit_classifier(docs, frame(spark, labels, "doc_id long, quality int"))
+    scores = rows_of(score_quality(docs, classifier), "doc_id", "path_rate", "kept")
+    assert scores == [(doc_id, pytest.approx(0.5), doc_id <= 2) for doc_id in range(1, 6)]
