@@ -46,23 +46,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc_key"), or_empty("text").alias("text"))
 
 
-def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_key`` in ``kept``. Of repeats, the least by its other columns stays."""
-    key, repeat = _unused_name(), _unused_name()
-    others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
-    return (
-        docs.withColumn(key, document_key())
-        .join(kept.select(F.col("doc_key").alias(key)), key, "left_semi")
-        .withColumn(repeat, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-        .where(F.col(repeat) == 1)
-        .drop(key, repeat)
-    )
+def each_once(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` per ``doc_key``. Of repeats, the least by its other columns stays.
+
+    Only rows whose id repeats are compared, and each task thins its own before they are shuffled.
+    """
+    doc_id, shared_id, repeat = F.col("doc_id").cast("long"), _unused_name(), _unused_name()
+    counts = docs.groupBy(doc_id.alias(shared_id)).count()
+    shared = broadcast_if_small(counts.where(F.col("count") > 1).select(shared_id))
+    alone, together = (docs.join(shared, doc_id.eqNullSafe(F.col(shared_id)), how) for how in ("anti", "semi"))
+    by_others = Window.partitionBy(document_key()).orderBy(F.to_json(F.struct(docs.colRegex("`(?!text$).*`"))))
+    return alone.union(together.withColumn(repeat, F.row_number().over(by_others)).where(f"{repeat} = 1").drop(repeat))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` isn't in ``dropped``. While few go, no text is shuffled."""
     key = _unused_name()
-    keys = broadcast_if_small(dropped.select(F.col("doc_key").alias(key)))
+    keys = broadcast_if_small(dropped.select(F.col("doc_key").alias(key)).distinct())
     return docs.join(keys, document_key() == F.col(key), "left_anti")
 
 

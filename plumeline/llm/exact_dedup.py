@@ -11,7 +11,7 @@ import functools
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plumeline.llm.corpus import keep_once, keyed_texts, let, lower_ascii
+from plumeline.llm.corpus import each_once, keyed_texts, let, lower_ascii, without
 from plumeline.operators.skew import broadcast_if_small, lookup
 from plumeline.session import checkpoint, shuffle_partitions
 
@@ -46,7 +46,7 @@ def exact_duplicates(docs: DataFrame, fold_case: bool = True, block_bytes: int =
 
 def drop_exact_duplicates(docs: DataFrame, fold_case: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns. A repeated row stays once."""
-    return keep_once(docs, exact_duplicates(docs, fold_case, block_bytes).where("kept"))
+    return without(each_once(docs), exact_duplicates(docs, fold_case, block_bytes).where(~F.col("kept")))
 
 
 def identities(docs: DataFrame, fold_case: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:

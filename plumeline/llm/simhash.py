@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from plumeline.functions.columns import ColumnOrName
-from plumeline.llm.corpus import keep_once, keyed_texts, per_text
+from plumeline.llm.corpus import each_once, keyed_texts, per_text, without
 from plumeline.operators.components import connected_components
 from plumeline.operators.skew import lookup
 from plumeline.session import checkpoint, shuffle_partitions
@@ -81,7 +81,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns. A repeated row stays once."""
-    return keep_once(docs, near_duplicates(docs, shingle_words, max_distance).where("kept"))
+    return without(each_once(docs), near_duplicates(docs, shingle_words, max_distance).where(~F.col("kept")))
 
 
 def spanning_links(
