@@ -2,12 +2,14 @@
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut wherever it has a local
 minimum. A cut depends only on the lines around it, so a passage is cut alike wherever it stands, and no
-two cuts are adjacent, so every chunk has at least two lines. A line as long as a paragraph, which would
-be several lines had it been wrapped, is also a chunk by itself. Chunks are first counted by their hash.
+two cuts are adjacent, so every chunk has at least two lines. Chunks are first counted by their hash.
 Only those whose hash repeats are fetched and compared byte by byte.
 
-Lines at the edge of a passage share their chunk with the text around it, and so may stay. The text is
-shuffled once, and that shuffle serves both to fetch chunks and to remove them.
+Lines at the edge of a passage share their chunk with the text around it, and a passage of a few long lines
+may have no chunk to itself. So each line also opens a *paragraph*: the fewest lines that hold over a set
+number of words. Paragraphs of which the chunks left something are counted and compared in the same way.
+
+The text is shuffled once, and that shuffle serves both to fetch lines and to remove them.
 """
 
 import functools
@@ -15,6 +17,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.functions.columns import or_zero
 from plumeline.llm.corpus import keyed_texts, let
 from plumeline.operators.skew import lookup
 from plumeline.session import checkpoint
@@ -28,26 +31,21 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the cleaned ``text``, ``n_lines`` and ``removed_lines``.
 
-    A chunk that occurs ``min_copies`` times or more, in one document or in many, stays only where it
-    first occurs in the document with the least id. To be removed it needs two non-blank lines, or must be
-    one line of over ``paragraph_words`` words. Lines end at a line feed, and those that stay are unchanged.
+    A chunk of two or more non-blank lines that occurs ``min_copies`` times or more, in one document or in
+    many, stays only where it first occurs in the document with the least id. No run of whole lines with over
+    ``paragraph_words`` words is left that often either. Lines end at a line feed, and those that stay are
+    unchanged.
 
-    A null text comes back empty, with no lines. A repeated row is one document and doesn't erase itself.
-    Extra columns are ignored and an empty table gives no rows.
+    A null text comes back empty, with no lines, and a long one is read whole. A repeated row is one document
+    and doesn't erase itself. Extra columns are ignored and an empty table gives no rows.
     """
-    line_numbers = F.sequence("first_line", F.col("first_line") + F.col("lines") - 1)
-    removals = (
-        repeated_chunks(docs, window_lines, min_copies, paragraph_words)
-        .groupBy("doc_key")
-        .agg(F.array_distinct(F.flatten(F.collect_list(line_numbers))).alias("removed"))
-    )
+    removals = _removals(repeated_chunks(docs, window_lines, min_copies, paragraph_words))
 
     def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), "removed")
-        return F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
+        return F.array_join(F.transform(_kept(F.size(lines)), lambda number: F.element_at(lines, number)), "\n")
 
     untouched = F.col("removed").isNull()
-    return _beside_texts(keyed_texts(docs), removals, "left").select(
+    return _beside(keyed_texts(docs), removals, "left").select(
         "doc_key.doc_id",
         F.when(untouched, F.col("text")).otherwise(let(_lines(), remaining)).alias("text"),
         F.when(F.col("text") == "", 0).otherwise(F.size(_lines())).cast("long").alias("n_lines"),
@@ -58,12 +56,26 @@ def remove_repeated_chunks(
 def repeated_chunks(
     docs: DataFrame, window_lines: int = WINDOW_LINES, min_copies: int = 2, paragraph_words: int = PARAGRAPH_WORDS
 ) -> DataFrame:
-    """The chunks to remove, which may overlap: ``doc_key``, ``first_line`` (from 1) and their number of ``lines``."""
+    """The chunks and paragraphs to remove, which may overlap: ``doc_key``, ``first_line`` (from 1) and ``lines``."""
     if window_lines < 1 or paragraph_words < 1 or min_copies < 2:
         raise ValueError("window_lines and paragraph_words must be at least 1, and min_copies at least 2")
+
+    def outline(lines: Column) -> Column:
+        return F.struct(
+            F.size(lines).alias("n_lines"),
+            _chunks(lines, window_lines).alias("chunks"),
+            _paragraphs(lines, paragraph_words).alias("paragraphs"),
+        )
+
     texts = keyed_texts(docs)
-    described = let(_lines(), lambda lines: F.concat(_chunks(lines, window_lines), _paragraphs(lines, paragraph_words)))
-    chunks = checkpoint(texts.select("doc_key", F.inline(described)))
+    outlines = checkpoint(texts.select("doc_key", F.inline(F.array(let(_lines(), outline)))))
+    chunks = _repeats(outlines.select("doc_key", F.inline("chunks")), texts, min_copies)
+    paragraphs = _beside(outlines, _removals(chunks), "left").select("doc_key", F.inline(_paragraphs_left()))
+    return chunks.union(_repeats(paragraphs, texts, min_copies))
+
+
+def _repeats(chunks: DataFrame, texts: DataFrame, min_copies: int) -> DataFrame:
+    """Of the ``chunks`` whose bytes occur ``min_copies`` times or more, all but the first."""
     frequent = chunks.groupBy("hash").count().where(F.col("count") >= min_copies)
     suspects = _with_content(lookup(chunks, frequent, ["hash"], "left_semi"), texts)
 
@@ -76,6 +88,16 @@ def repeated_chunks(
     )
 
 
+def _removals(chunks: DataFrame) -> DataFrame:
+    """Each ``doc_key`` with the numbers of its ``removed`` lines."""
+    numbers = F.sequence("first_line", F.col("first_line") + F.col("lines") - 1)
+    return chunks.groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("removed"))
+
+
+def _kept(n_lines: Column) -> Column:
+    return F.array_except(F.sequence(F.lit(1), n_lines), "removed")
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
@@ -89,11 +111,32 @@ def _described(chunk: Column, first_line: Column) -> Column:
 
 
 def _paragraphs(lines: Column, words: int) -> Column:
-    """The lines of over ``words`` words, each as a chunk."""
-    is_long = rf"^\s*+(?:\S++\s++){{{words}}}+\S"
-    return F.array_compact(
-        F.transform(lines, lambda line, i: F.when(line.rlike(is_long), _described(F.array(line), i + 1)))
-    )
+    """From each line with a word on, the fewest lines that hold over ``words`` words, described like a chunk."""
+
+    def describe(line_of_word: Column) -> Column:
+        def opened_by(first: Column, word: Column) -> Column:
+            last = F.get(line_of_word, word + words)
+            opens = ~first.eqNullSafe(F.get(line_of_word, word - 1)) & last.isNotNull()
+            return F.when(opens, _described(F.slice(lines, first, last - first + 1), first))
+
+        return F.array_compact(F.transform(line_of_word, opened_by))
+
+    numbered = F.transform(lines, lambda line, i: F.array_repeat(i + 1, F.regexp_count(line, F.lit(r"\S+"))))
+    return let(F.flatten(numbered), describe)
+
+
+def _paragraphs_left() -> Column:
+    """The ``paragraphs`` with a line that isn't ``removed``. They overlap, so fetching the others would cost much."""
+
+    def next_kept(kept: Column) -> Column:
+        """For each line, the first one from it on that stays."""
+        return F.flatten(F.transform(kept, lambda line, i: F.array_repeat(line, line - or_zero(F.get(kept, i - 1)))))
+
+    def reaching(following: Column) -> Column:
+        return F.filter("paragraphs", lambda at: F.get(following, at.first_line - 1) < at.first_line + at.lines)
+
+    left = let(let(_kept(F.col("n_lines")), next_kept), reaching)
+    return F.when(F.col("removed").isNull(), F.col("paragraphs")).otherwise(left)
 
 
 def _chunks(lines: Column, window_lines: int) -> Column:
@@ -143,9 +186,9 @@ def _with_content(chunks: DataFrame, texts: DataFrame) -> DataFrame:
             "wanted", lambda at: at.withField("content", F.array_join(F.slice(lines, at.first_line, at.lines), "\n"))
         )
 
-    return _beside_texts(texts, wanted, "inner").select("doc_key", F.inline(let(_lines(), fetch)))
+    return _beside(texts, wanted, "inner").select("doc_key", F.inline(let(_lines(), fetch)))
 
 
-def _beside_texts(texts: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
-    """A task holds the line numbers of its own documents, so that their texts stream past unsorted."""
-    return texts.join(line_numbers.hint("shuffle_hash"), "doc_key", how)
+def _beside(documents: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
+    """A task holds the line numbers of its own documents, so that those stream past unsorted."""
+    return documents.join(line_numbers.hint("shuffle_hash"), "doc_key", how)

@@ -17,24 +17,37 @@ def plain_chunks(lines):
     mixed = [(own ^ (before << 1 | before >> 63)) % (1 << 64) for before, own in itertools.pairwise(hashes)]
     rolling = [value - (value >> 63 << 64) for value in mixed]
     cuts = [i for i in range(2, len(lines) - 1) if rolling[i - 1] > rolling[i] <= rolling[i + 1]]
-    return [tuple(lines[start:end]) for start, end in itertools.pairwise([0, *cuts, len(lines)])]
+    chunks = itertools.starmap(range, itertools.pairwise([0, *cuts, len(lines)]))
+    return [chunk for chunk in chunks if sum(bool(lines[i].strip()) for i in chunk) > 1]
 
 
-def brute_force(rows):
-    seen, results = set(), []
+def plain_paragraphs(lines, words):
+    for start in (i for i, line in enumerate(lines) if line.split()):
+        totals = enumerate(itertools.accumulate(len(line.split()) for line in lines[start:]), start + 1)
+        yield from itertools.islice((range(start, end) for end, total in totals if total > words), 1)
+
+
+def brute_force(rows, words=50):
+    chunks, paragraphs, results = set(), set(), []
     for doc_id, text in sorted(rows):
-        lines, kept = text.split("\n") if text else [], []
-        for chunk in plain_chunks(lines):
-            stays = chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2
-            for line in chunk:
-                if stays and not (line in seen and len(line.split()) > 50):
-                    kept.append(line)
-                seen.add(line)
-            seen.add(chunk)
-        results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+        lines = text.split("\n") if text else []
+        removed = lines_seen_before(lines, plain_chunks(lines), chunks)
+        left = [span for span in plain_paragraphs(lines, words) if not removed.issuperset(span)]
+        removed |= lines_seen_before(lines, left, paragraphs)
+        kept = [line for i, line in enumerate(lines) if i not in removed]
+        results.append((doc_id, "\n".join(kept), len(lines), len(removed)))
     return results
 
 
+def lines_seen_before(lines, spans, seen):
+    repeated = set()
+    for span in spans:
+        content = tuple(lines[i] for i in span)
+        repeated.update(span if content in seen else ())
+        seen.add(content)
+    return repeated
+
+
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_agrees_with_brute_force(spark, monkeypatch, hashes_collide):
     if hashes_collide:
@@ -47,6 +60,24 @@ def test_agrees_with_brute_force(spark, monkeypatch, hashes_collide):
     assert rows_of(remove_repeated_chunks(corpus(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_short_paragraphs_agree_with_brute_force(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(line_chunks, "_chunk_hash", lambda lines: F.lit(0))
+    rng = random.Random(2)
+    lines = ["", " ", "a", "b c\r", "d\te é", "f g h i j k"]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 25)))) for i in range(150)]
+    assert brute_force(rows, words=4) != brute_force(rows)
+    assert rows_of(remove_repeated_chunks(corpus(spark, rows), paragraph_words=4)) == brute_force(rows, words=4)
+
+
+def test_a_passage_of_few_lines_goes_wherever_the_cuts_fall(spark):
+    passages = ["\n".join(prose(10 * lines + n, 50 // lines + 1) for n in range(lines)) for lines in range(2, 7)]
+    rows = [(i, f"before {i}\n{passages[i % 5]}\nafter {i}") for i in range(40)]
+    expected = rows[:5] + [(i, f"before {i}\nafter {i}") for i in range(5, 40)]
+    assert rows_of(remove_repeated_chunks(corpus(spark, rows)), "doc_id", "text") == expected
+
+
 def test_a_passage_is_found_however_it_is_shifted_and_other_lines_stay(spark):
     passage = [prose(line, 6) for line in range(60)]
     own = {i: [f"own line {i} {n}" for n in range(i)] + ["one shared line"] for i in range(1, 7)}
