@@ -12,13 +12,15 @@ number of words. Paragraphs of which the chunks left something are counted and c
 The text is shuffled once, and that shuffle serves both to fetch lines and to remove them.
 """
 
+import bisect
 import functools
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import or_zero
-from plumeline.llm.corpus import keyed_texts, let
+from plumeline.llm.corpus import keyed_texts, let, per_text
 from plumeline.operators.skew import lookup
 from plumeline.session import checkpoint
 
@@ -64,11 +66,12 @@ def repeated_chunks(
         return F.struct(
             F.size(lines).alias("n_lines"),
             _chunks(lines, window_lines).alias("chunks"),
-            _paragraphs(lines, paragraph_words).alias("paragraphs"),
+            _paragraphs(lines, F.col("sizes")).alias("paragraphs"),
         )
 
     texts = keyed_texts(docs)
-    outlines = checkpoint(texts.select("doc_key", F.inline(F.array(let(_lines(), outline)))))
+    sized = texts.withColumn("sizes", per_text(lambda text: _paragraph_sizes(text, paragraph_words), "array<int>"))
+    outlines = checkpoint(sized.select("doc_key", F.inline(F.transform(F.array(_lines()), outline))))
     chunks = _repeats(outlines.select("doc_key", F.inline("chunks")), texts, min_copies)
     paragraphs = _beside(outlines, _removals(chunks), "left").select("doc_key", F.inline(_paragraphs_left()))
     return chunks.union(_repeats(paragraphs, texts, min_copies))
@@ -110,19 +113,20 @@ def _described(chunk: Column, first_line: Column) -> Column:
     return F.struct(first_line.alias("first_line"), F.size(chunk).alias("lines"), _chunk_hash(chunk).alias("hash"))
 
 
-def _paragraphs(lines: Column, words: int) -> Column:
-    """From each line with a word on, the fewest lines that hold over ``words`` words, described like a chunk."""
+def _paragraph_sizes(text: bytes, words: int) -> list[int]:
+    """For each line, the fewest lines from it on that hold over ``words`` words; 0 if it is blank or too late."""
+    before = [0, *itertools.accumulate(map(len, map(bytes.split, text.split(b"\n"))))]
+    return [
+        bisect.bisect_right(before, start + words) - i if start < end and start + words < before[-1] else 0
+        for i, (start, end) in enumerate(itertools.pairwise(before))
+    ]
 
-    def describe(line_of_word: Column) -> Column:
-        def opened_by(first: Column, word: Column) -> Column:
-            last = F.get(line_of_word, word + words)
-            opens = ~first.eqNullSafe(F.get(line_of_word, word - 1)) & last.isNotNull()
-            return F.when(opens, _described(F.slice(lines, first, last - first + 1), first))
 
-        return F.array_compact(F.transform(line_of_word, opened_by))
-
-    numbered = F.transform(lines, lambda line, i: F.array_repeat(i + 1, F.regexp_count(line, F.lit(r"\S+"))))
-    return let(F.flatten(numbered), describe)
+def _paragraphs(lines: Column, sizes: Column) -> Column:
+    """The paragraph that each line opens, described like a chunk."""
+    return F.array_compact(
+        F.transform(sizes, lambda size, i: F.when(size > 0, _described(F.slice(lines, i + 1, size), i + 1)))
+    )
 
 
 def _paragraphs_left() -> Column:
