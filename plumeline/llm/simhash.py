@@ -16,7 +16,8 @@ be equal, and each part in turn joins the signature. That finds the same links a
 
 import functools
 import itertools
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ _HASH_SEED = 42
 _SIGNATURE = ("variant", "wildcard", "mask")
 _NO_WILDCARD = -1
 
+# A text is hashed in stretches of a quarter of a megabyte, each running on to the end of its last word.
+_STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
 # Block pairs of up to this many comparisons are verified inside the join, which spares most of them Python.
 _COMPARED_IN_JOIN = 256
 
@@ -112,11 +116,23 @@ def spanning_links(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(ones > len(hashes) // 2).view(np.int64)[0])
+    ones, total = np.zeros(_BITS, np.uint32), 0
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED)), np.uint64)
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+    return int(np.packbits(ones > total // 2).view(np.int64)[0])
+
+
+def _shingles_by_stretch(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """Words and their bits take many times the room of the text, so only one stretch's are held at a time."""
+    carried, has_shingle = [], False
+    for stretch in _STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        yield map(b" ".join, zip(*(words[i:] for i in range(size))))
+        carried, has_shingle = words[max(0, len(words) - size + 1) :], has_shingle or len(words) >= size
+    if carried and not has_shingle:
+        yield [b" ".join(carried)]
 
 
 def _masks(segments: list[np.ndarray], parts: int) -> Column:

@@ -5,7 +5,7 @@ import re
 import pytest
 from xxhash import xxh64
 
-from plumeline.llm import queries
+from plumeline.llm import queries, simhash
 from plumeline.llm.corpus import read_table
 from plumeline.llm.simhash import drop_near_duplicates, near_duplicates, spanning_links
 from tests.llm.support import corpus, prose
@@ -14,9 +14,9 @@ from tests.support import data_folder, frame, rows_of
 UNSIGNED = (1 << 64) - 1
 
 
-def plain_fingerprint(text):
+def plain_fingerprint(text, size=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    shingles = [" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
     hashes = [xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
@@ -39,6 +39,14 @@ def links_of(spark, prints, *settings):
     return [(a & UNSIGNED, b & UNSIGNED) for a, b in spanning_links(signed, *settings).collect()]
 
 
+@pytest.mark.parametrize("size", [1, 2, 4, 5])
+def test_a_fingerprint_does_not_depend_on_where_its_stretches_end(monkeypatch, size):
+    monkeypatch.setattr(simhash, "_STRETCH", re.compile(rb".{1,3}\S*", re.DOTALL))
+    rng = random.Random(size)
+    for text in ("".join(rng.choices("aBé \n\t", k=rng.randint(0, 40))) for _ in range(500)):
+        assert simhash._fingerprint(text.encode(), size) & UNSIGNED == plain_fingerprint(text, size), text
+
+
 @pytest.mark.parametrize(("max_distance", "narrowed"), [(1, False), (4, False), (4, True), (5, False)])
 def test_links_connect_what_all_pairs_would(spark, max_distance, narrowed):
     rng = random.Random(max_distance)
