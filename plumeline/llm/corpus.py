@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from plumeline.functions.columns import ColumnOrName, as_column
-from plumeline.operators.skew import broadcast_if_small
+from plumeline.operators import skew
+from plumeline.session import checkpoint, shuffle_partitions
 
 ARROW_BATCH_BYTES = 4 << 20
 
@@ -53,16 +54,25 @@ def each_once(docs: DataFrame) -> DataFrame:
     """
     doc_id, shared_id, repeat = F.col("doc_id").cast("long"), _unused_name(), _unused_name()
     counts = docs.groupBy(doc_id.alias(shared_id)).count()
-    shared = broadcast_if_small(counts.where(F.col("count") > 1).select(shared_id))
+    shared = skew.broadcast_if_small(counts.where(F.col("count") > 1).select(shared_id))
     alone, together = (docs.join(shared, doc_id.eqNullSafe(F.col(shared_id)), how) for how in ("anti", "semi"))
     by_others = Window.partitionBy(document_key()).orderBy(F.to_json(F.struct(docs.colRegex("`(?!text$).*`"))))
     return alone.union(together.withColumn(repeat, F.row_number().over(by_others)).where(f"{repeat} = 1").drop(repeat))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_key`` isn't in ``dropped``. While few go, no text is shuffled."""
+    """The rows of ``docs`` whose ``doc_key`` isn't in ``dropped``.
+
+    While few go, no text is shuffled. Beyond that, each task holds its share of the keys if that is as few, so
+    that the texts stream past instead of being sorted and spilled.
+    """
     key = _unused_name()
-    keys = broadcast_if_small(dropped.select(F.col("doc_key").alias(key)).distinct())
+    keys = checkpoint(dropped.select(F.col("doc_key").alias(key)).distinct())
+    count = keys.count()
+    if count <= skew.MAX_BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    elif count <= skew.MAX_BROADCAST_ROWS * shuffle_partitions(docs.sparkSession):
+        keys = keys.hint("shuffle_hash")
     return docs.join(keys, document_key() == F.col(key), "left_anti")
 
 

@@ -6,7 +6,7 @@ from tests.llm.support import corpus, with_clashing_columns
 from tests.support import frame, rows_of, session_settings
 
 
-@pytest.fixture(params=["broadcast", "shuffled"], autouse=True)
+@pytest.fixture(params=["broadcast", "shuffled"])
 def both_plans(request, spark, monkeypatch):
     if request.param == "shuffled":
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
@@ -14,7 +14,7 @@ def both_plans(request, spark, monkeypatch):
         yield
 
 
-def test_repeats_stay_once_and_rows_that_share_only_an_id_are_judged_apart(spark):
+def test_repeats_stay_once_and_rows_that_share_only_an_id_are_judged_apart(spark, both_plans):
     rows = [(1, "a", "z"), (1, "a", "y"), (1, "b", "x"), (1, "gone", "x"), (2, "a", None), (3, "gone", "x")]
     rows += [(None, None, "w"), (None, "gone", "w")] * 200
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, source string").coalesce(2))
@@ -23,7 +23,18 @@ def test_repeats_stay_once_and_rows_that_share_only_an_id_are_judged_apart(spark
     assert rows_of(kept, *docs.columns[:3]) == [(None, None, "w"), (1, "a", "y"), (1, "b", "x"), (2, "a", None)]
 
 
-def test_repeats_are_thinned_before_they_meet_in_one_task(spark, capsys):
+def test_repeats_are_thinned_before_they_meet_in_one_task(spark, both_plans, capsys):
     docs = corpus(spark, [(1, "a"), (1, "a"), (2, "b")]).repartition(2)
     without(each_once(docs), keyed_texts(docs).where("text = 'b'")).explain()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
+
+
+@pytest.mark.parametrize(("dropped", "join"), [(2, "BroadcastHashJoin"), (6, "ShuffledHashJoin"), (7, "SortMergeJoin")])
+def test_texts_are_sorted_only_if_a_task_could_not_hold_its_keys(spark, monkeypatch, capsys, dropped, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    docs = corpus(spark, [(i, "a") for i in range(9)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without(docs, keyed_texts(docs).where(f"doc_key.doc_id < {dropped}"))
+        kept.explain()
+        assert join in capsys.readouterr().out
+        assert rows_of(kept, "doc_id") == [(i,) for i in range(dropped, 9)]
