@@ -33,6 +33,7 @@ GENERALISED, REMOVED = "generalised", "removed"
 KINDS = (*ENTITY_PATTERNS, GENERALISED, REMOVED)
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+_ENTITY = ("kind", "value")
 _COMMON_TERMS = 200_000
 _SAMPLED_SHARE = 0.01
 
@@ -41,9 +42,9 @@ _SAMPLED_SHARE = 0.01
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    The two co-occur in a document if the term is among the ``context_words`` before or after the entity.
-    That must happen in ``min_contexts`` different wordings, since neither one sighting nor its copies show
-    an association. The other two fields are the thresholds on the disclosure.
+    The two co-occur in every document that holds both, however far apart. They must share ``min_contexts``
+    different texts, since neither one sighting nor its exact copies show an association. The last two fields
+    are the thresholds on the disclosure.
     """
 
     context_words: int = 8
@@ -65,19 +66,9 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """
     texts = keyed_texts(docs)
     entities = checkpoint(_entities(texts, policy.context_words))
-    terms = _term_spans(texts, _revealing_terms(texts, entities, policy))
-    spans = entities.withColumn("replacement", F.format_string("[%s]", "kind")).select(terms.columns).union(terms)
-
-    is_entity = F.col("kind").isin(*ENTITY_PATTERNS)
-    earlier = Window.partitionBy("doc_key").orderBy("start", ~is_entity, F.desc("end"), "kind")
-    covered = F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spans = _spans(texts, entities, checkpoint(_revealing_terms(texts, entities, policy)))
     edit = F.struct("start", "covered", F.struct("start", "end", "kind", "replacement").alias("span"))
-    edits = (
-        spans.withColumn("covered", covered)
-        .where(is_entity | (F.col("end") > F.col("covered")))
-        .groupBy("doc_key")
-        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-    )
+    edits = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     return texts.join(edits, "doc_key", "left").select(
         "doc_key.doc_id",
         F.coalesce("edits.span", F.array()).alias("spans"),
@@ -88,7 +79,21 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The terms that :func:`sanitise` acts on, for review: ``term``, ``disclosure``, ``kind`` and ``replacement``."""
     texts = keyed_texts(docs)
-    return _revealing_terms(texts, checkpoint(_entities(texts, policy.context_words)), policy)
+    entities = checkpoint(_entities(texts, policy.context_words))
+    terms = checkpoint(_revealing_terms(texts, entities, policy))
+    acted_on = _spans(texts, entities, terms).where(F.col("kind").isin(GENERALISED, REMOVED))
+    return terms.join(acted_on.select(F.col("value").alias("term")).distinct(), "term", "left_semi")
+
+
+def _spans(texts: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """The spans of all entities and of the ``terms`` outside them. Earlier spans reach up to ``covered``."""
+    of_terms = _term_spans(texts, terms)
+    spans = entities.withColumn("replacement", F.format_string("[%s]", "kind")).select(of_terms.columns).union(of_terms)
+
+    is_entity = F.col("kind").isin(*ENTITY_PATTERNS)
+    earlier = Window.partitionBy("doc_key").orderBy("start", ~is_entity, F.desc("end"), "kind")
+    covered = F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return spans.withColumn("covered", covered).where(is_entity | (F.col("end") > F.col("covered")))
 
 
 def _entities(texts: DataFrame, context_words: int) -> DataFrame:
@@ -161,21 +166,47 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return texts.select("doc_key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
 
 
-def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    entity = ["kind", "value"]
-    with_entity = entities.select("doc_key", "copies", *entity).distinct().groupBy(entity)
+def _holders(entities: DataFrame, min_contexts: int) -> DataFrame:
+    """A row per document and entity in it, for the entities that are seen often enough to be given away.
+
+    ``with_entity`` counts the input rows that hold the entity, and ``alike`` those of them with this text.
+    """
+    held = entities.select("doc_key", "doc_key.text_hash", "copies", *_ENTITY).distinct()
+    per_text = held.groupBy(*_ENTITY, "text_hash").agg(F.sum("copies").alias("alike"))
+    per_entity = per_text.groupBy(*_ENTITY).agg(F.sum("alike").alias("with_entity"), F.count("*").alias("texts"))
+    supported = per_entity.where(F.col("texts") >= min_contexts)
+    held = lookup(lookup(held, supported, _ENTITY), per_text, [*_ENTITY, "text_hash"])
+    return held.select("doc_key", *_ENTITY, "with_entity", "alike")
+
+
+def _co_occurrences(texts: DataFrame, entities: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """For an entity and a term, how many of the ``total`` rows are ``with_entity``, ``with_term`` and ``with_both``.
+
+    Pairs are left out only if they lack support, or if the term is too common to reach the threshold even with
+    all of the entity's documents. The commonest terms are held against that bound before any pair is shuffled.
+    """
+    holders = broadcast_if_small(_holders(entities, policy.min_contexts))
+    per_term = checkpoint(_mentions(texts).groupBy("term").agg(F.count("*").alias("with_term")))
+    all_mentions = per_term.agg(F.sum("with_term")).first()[0] or 0
+    commonest = per_term.where(F.col("with_term") * _COMMON_TERMS > all_mentions)
+    most_with_term = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1.0 - policy.generalise_from))
+    # The rows of one text add up to 1. Unlike a distinct count, that can be summed before the shuffle.
+    different_texts = F.round(F.sum(1 / F.col("alike")))
     together = (
-        entities.select("*", F.xxhash64("context").alias("wording"), F.explode("context").alias("term"))
-        .groupBy("doc_key", "copies", *entity, "term")
-        .agg(F.min("wording").alias("wording"))
-        .groupBy(*entity, "term")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("wording").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        _mentions(texts.join(holders.select("doc_key"), "doc_key", "left_semi"))
+        .join(F.broadcast(commonest), "term", "left")
+        .join(holders, "doc_key")
+        .where(F.col("with_term").isNull() | (F.col("with_term") <= most_with_term))
+        .groupBy(*_ENTITY, "with_entity", "term")
+        .agg(F.count("*").alias("with_both"), different_texts.alias("texts"))
     )
-    counts = lookup(together, with_entity.agg(F.sum("copies").alias("with_entity")), entity)
-    counts = lookup(counts, _mentions(texts).groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
+    return lookup(together.where(F.col("texts") >= policy.min_contexts), per_term, ["term"])
 
-    information = F.log2(F.lit(texts.count()) / F.col("with_entity"))
+
+def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    total = texts.count()
+    counts = _co_occurrences(texts, entities, total, policy)
+    information = F.log2(F.lit(total) / F.col("with_entity"))
     mutual_information = information + F.log2(F.col("with_both") / F.col("with_term"))
     is_removed = F.col("worst.disclosure") >= policy.remove_from
     return (
@@ -194,7 +225,7 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePo
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Where ``terms`` occur. Each affected text is searched with a pattern of just the terms that it holds."""
-    terms, mentions = checkpoint(terms), _mentions(texts)
+    mentions = _mentions(texts)
     if terms.count() <= MAX_BROADCAST_ROWS:
         terms = F.broadcast(terms)
     else:
@@ -207,8 +238,8 @@ def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     pattern = F.format_string(f"(?<![{_TERM_CHARACTERS}])(?:%s)(?![{_TERM_CHARACTERS}])", "choices")
     affected = texts.join(broadcast_if_small(held.select("doc_key")), "doc_key", "left_semi").join(held, "doc_key")
     found = _located(affected.select("doc_key", F.inline(_matches(pattern, "term", context_words=0))))
-    places = found.select("doc_key", "start", "end", F.col("value").alias("term"))
-    return lookup(places, terms, ["term"]).select("doc_key", "start", "end", "kind", "replacement")
+    places = found.select("doc_key", "start", "end", "value", F.col("value").alias("term"))
+    return lookup(places, terms, ["term"]).select("doc_key", "start", "end", "value", "kind", "replacement")
 
 
 def _commonest_others(texts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from plumeline.llm import pii, queries
 from plumeline.llm.pii import DisclosurePolicy, revealing_terms, sanitise
+from plumeline.operators import skew
 from tests.llm.support import corpus, prose
 from tests.support import rows_of
 
@@ -60,7 +61,23 @@ def letters(spark):
 def test_disclosure_is_the_share_of_the_entitys_information(letters):
     found = rows_of(revealing_terms(letters, DisclosurePolicy(generalise_from=0.5)), "term", "disclosure")
     expected = math.log((6 / 7) / (7 / 300)) / math.log(300 / 7)
-    assert found == [("Quillam", pytest.approx(expected)), ("Zorbel", pytest.approx(expected))]
+    assert found == [("Quillam", pytest.approx(expected)), ("Zorbel", pytest.approx(1))]
+
+
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_terms_count_however_far_from_the_entity(spark, monkeypatch, too_many_to_broadcast):
+    if too_many_to_broadcast:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(pii, "_COMMON_TERMS", 0)
+    form = prose(0, 30)
+    signed = [(i, f"Zorbel Quillam {form} note{i} {form} desk@mail.example") for i in range(3)]
+    copies = [(10 + i, f"Vexmoor {form} draft{i % 2} desk@mail.example") for i in range(6)]
+    docs = corpus(spark, [*signed, signed[0], *copies, (20, "Quillam"), *((100 + i, form) for i in range(989))])
+    expected = math.log((4 / 5) / (10 / 1000)) / math.log(1000 / 10)
+    assert rows_of(revealing_terms(docs), "term", "disclosure", "kind") == [
+        ("Quillam", pytest.approx(expected), "generalised"),
+        ("Zorbel", pytest.approx(1), "removed"),
+    ]
 
 
 @pytest.mark.parametrize("too_many_to_broadcast", [False, True])
