@@ -42,9 +42,10 @@ _SAMPLED_SHARE = 0.01
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    The two co-occur in every document that holds both, however far apart. They must share ``min_contexts``
-    different texts, since neither one sighting nor its exact copies show an association. The last two fields
-    are the thresholds on the disclosure.
+    The two co-occur in every document that holds both, however far apart. Neither one sighting nor its exact
+    copies show an association, so they must share ``min_contexts`` different texts. Fewer texts will do if the
+    term is among the ``context_words`` before or after the entity in that many different wordings. The other
+    two fields are the thresholds on the disclosure.
     """
 
     context_words: int = 8
@@ -97,7 +98,7 @@ def _spans(texts: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame
 
 
 def _entities(texts: DataFrame, context_words: int) -> DataFrame:
-    """The valid matches of all patterns, each with the terms of its ``context``."""
+    """The valid matches of all patterns, each with the terms of its ``context`` and a hash of its ``wording``."""
     text = F.col("text")
     has_digit = text.rlike("[0-9]")
     worth_searching = {"email": text.contains("@"), "ip": has_digit, "card": has_digit, "phone": text.contains("+")}
@@ -110,20 +111,33 @@ def _entities(texts: DataFrame, context_words: int) -> DataFrame:
 
 
 def _matches(pattern: Column, kind: str, context_words: int) -> Column:
-    """Each match of ``pattern`` in ``text``, with its ``index`` and the length of the ``gap`` before it."""
+    """Each match of ``pattern`` in ``text``, with its ``index`` and the length of the ``gap`` before it.
+
+    The context reaches past neighbouring matches. The wording ends at them, so that a list is not many wordings.
+    """
+
+    def nearest(before: Column, after: Column) -> Column:
+        return F.concat(*(F.slice(side, 1, context_words) for side in (F.reverse(_terms(before)), _terms(after))))
+
+    def describe(gaps: Column, values: Column) -> Column:
+        def stretch(first: Column, last: Column) -> Column:
+            """The text from the gap numbered ``first`` to that numbered ``last``."""
+            rest = F.transform(F.sequence(first + 1, last), lambda j: F.array(F.get(values, j - 1), F.get(gaps, j)))
+            return F.concat_ws("", F.get(gaps, first), F.flatten(rest))
 
-    def describe(gaps: Column) -> Column:
         def one(value: Column, i: Column) -> Column:
             fields = {"kind": F.lit(kind), "index": i, "value": value, "gap": F.length(gaps[i])}
             if context_words:
-                sides = F.reverse(_terms(gaps[i])), _terms(gaps[i + 1])
-                nearest = F.concat(*(F.slice(side, 1, context_words) for side in sides))
-                fields["context"] = F.when(_is_valid(F.lit(kind), value), nearest)
+                is_valid = _is_valid(F.lit(kind), value)
+                sides = stretch(i - context_words, i), stretch(i + 1, i + 1 + context_words)
+                fields["context"] = F.when(is_valid, nearest(*sides))
+                fields["wording"] = F.when(is_valid, F.xxhash64(nearest(gaps[i], gaps[i + 1])))
             return F.struct(*(column.alias(name) for name, column in fields.items()))
 
-        return F.transform(F.regexp_extract_all("text", pattern, 0), one)
+        return F.transform(values, one)
 
-    return let(F.split("text", pattern), describe)
+    matches = F.regexp_extract_all("text", pattern, 0)
+    return let(F.split("text", pattern), lambda gaps: let(matches, lambda values: describe(gaps, values)))
 
 
 def _located(matches: DataFrame) -> DataFrame:
@@ -174,7 +188,8 @@ def _holders(entities: DataFrame, min_contexts: int) -> DataFrame:
     held = entities.select("doc_key", "doc_key.text_hash", "copies", *_ENTITY).distinct()
     per_text = held.groupBy(*_ENTITY, "text_hash").agg(F.sum("copies").alias("alike"))
     per_entity = per_text.groupBy(*_ENTITY).agg(F.sum("alike").alias("with_entity"), F.count("*").alias("texts"))
-    supported = per_entity.where(F.col("texts") >= min_contexts)
+    wordings = entities.groupBy(*_ENTITY).agg(F.count_distinct("wording").alias("wordings"))
+    supported = per_entity.join(wordings, list(_ENTITY)).where(F.greatest("texts", "wordings") >= min_contexts)
     held = lookup(lookup(held, supported, _ENTITY), per_text, [*_ENTITY, "text_hash"])
     return held.select("doc_key", *_ENTITY, "with_entity", "alike")
 
@@ -200,7 +215,14 @@ def _co_occurrences(texts: DataFrame, entities: DataFrame, total: int, policy: D
         .groupBy(*_ENTITY, "with_entity", "term")
         .agg(F.count("*").alias("with_both"), different_texts.alias("texts"))
     )
-    return lookup(together.where(F.col("texts") >= policy.min_contexts), per_term, ["term"])
+    beside = (
+        entities.select(*_ENTITY, "wording", F.explode("context").alias("term"))
+        .groupBy(*_ENTITY, "term")
+        .agg(F.count_distinct("wording").alias("wordings"))
+        .where(F.col("wordings") >= policy.min_contexts)
+    )
+    pairs = lookup(together, beside, [*_ENTITY, "term"], "left")
+    return lookup(pairs.where(F.greatest("texts", "wordings") >= policy.min_contexts), per_term, ["term"])
 
 
 def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:

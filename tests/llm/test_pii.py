@@ -94,6 +94,15 @@ def test_revealing_terms_are_removed_or_generalised_wherever_they_stand(letters,
     assert not any(result[100 + i].spans for i in range(286))
 
 
+@pytest.mark.parametrize("entity", ["desk@mail.example", "paid 25 by 4111 1111 1111 1111"])
+def test_wordings_count_within_one_document(spark, entity):
+    varied = " ".join(f"{prose(i, 20)} Zorbel {entity}" for i in range(3))
+    repeated = f"{prose(3, 20)} Vexmoor other@mail.example {prose(4, 20)} " * 3
+    others = [(100 + i, f"{prose(i % 5, 20)} paid 25 by") for i in range(50)]
+    docs = corpus(spark, [(1, varied), (2, repeated), *others])
+    assert rows_of(revealing_terms(docs), "term", "disclosure") == [("Zorbel", pytest.approx(1))]
+
+
 def test_odd_rows(spark):
     runs = "a" * 200_000 + " @ " + "1" * 200_000 + " x@y" + ".z" * 50_000
     rows = [(1, None), (2, ""), (3, runs), (4, "é 1.1.1.1," * 5000), (5, "a@b.c"), (5, "a@b.c"), (5, "none")]
