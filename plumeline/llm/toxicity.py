@@ -26,7 +26,6 @@ from plumeline.session import checkpoint
 
 MAX_POSITIVES = 5_000
 MAX_UNLABELLED = 30_000
-MAX_TERMS = 1_000
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = (4, 6)
@@ -63,11 +62,10 @@ def fit_toxicity(
     prior: float,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` toxic, given the toxic share ``prior`` of ``docs``.
 
-    The three limits bound the samples and the vocabulary, and with them all that is collected. Null ids
+    The two limits bound the samples, and every significant term in those is offered to the model. Null ids
     are not sampled and a repeated id is sampled once. Without a confirmed document, nothing is toxic.
     """
     if not 0 < prior < 1:
@@ -77,7 +75,7 @@ def fit_toxicity(
     sample = checkpoint(
         positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
     )
-    terms = _telling_terms(sample, prior, max_terms)
+    terms = _telling_terms(sample, prior)
     if not terms:
         return ToxicityModel({}, -math.inf)
 
@@ -104,8 +102,8 @@ def text_terms(text: bytes) -> set[str]:
     return words.union(*([word[:size] + "-" for word in words if len(word) >= size] for size in _STEM_LETTERS))
 
 
-def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> list[str]:
-    """The terms that are most significantly, by a G-test, more common in positives than in unlabelled text."""
+def _telling_terms(sample: DataFrame, prior: float) -> list[str]:
+    """All terms that are significantly, by a G-test, more common in positives than in unlabelled text."""
     positive = F.col("positive")
     positives, unlabelled = sample.agg(F.count_if(positive), F.count_if(~positive)).first()
     if not positives:
@@ -125,7 +123,7 @@ def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> list[str]
         .where(F.col("significance") >= _MIN_SIGNIFICANCE)
         .orderBy(F.desc("significance"), "term")
         .select("term")
-        .take(max_terms)
+        .collect()
     ]
 
 

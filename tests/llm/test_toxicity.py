@@ -30,6 +30,19 @@ def test_unlabelled_toxic_documents_do_not_teach_that_insults_are_harmless(spark
     assert found == [(i, i % 2) for i in range(100)]
 
 
+def test_every_significant_term_is_learnt_however_many_there_are(spark):
+    # Made up for the test: 1,200 insults, each too short to have a stem.
+    insults = [f"{number:03x}" for number in range(1200)]
+    toxic = [(i, " ".join(insults[i % 600 :: 600])) for i in range(3600)]
+    clean = [(3600 + i, "good day") for i in range(14_400)]
+    confirmed = frame(spark, [(doc_id,) for doc_id, _ in toxic], "doc_id long")
+    model = fit_toxicity(corpus(spark, toxic + clean), confirmed, prior=0.2)
+    found = rows_of(score_toxicity(corpus(spark, toxic[:600] + clean[:1]), model), "doc_id", "predicted")
+    assert sum(predicted for _, predicted in found) == 600
+    assert found[-1] == (3600, 0)
+    assert model.weights.keys() == set(insults)
+
+
 def test_odd_rows(spark, model):
     long, insult = prose(1, 100_000), "ZUGNUK, Krazzak!"
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} {insult}"), (5, insult), (5, insult), (None, insult)]
