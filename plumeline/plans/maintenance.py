@@ -1,10 +1,11 @@
 """Changes to the stored readings, waste and tag master: loading, merging, replacing, deleting, compacting."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import day_of, midnight, week_start
@@ -14,7 +15,8 @@ from plumeline.functions.values import EMISSION_TYPE
 from plumeline.operators.master import merge_master
 from plumeline.operators.points import settle
 from plumeline.operators.polls import poll_revisions, superseding_polls
-from plumeline.operators.rows import days_of, normalize_missing
+from plumeline.operators.rows import days_of, normalize_missing, single_value
+from plumeline.operators.skew import Crowding
 from plumeline.schemas import READINGS, SERIES, TAG, TIME
 from plumeline.session import checkpoint, run_together
 from plumeline.sources.csv_files import parse_config_lines, read_config_files
@@ -23,6 +25,13 @@ from plumeline.sources.table import Table
 
 READING_KEY = (*SERIES, "ts")
 
+# Compacted files are sorted by these columns. Copies are equal in them and in their value.
+_FILE_ORDER = ("day", "tag", "plant", "ts", "type", "status")
+
+# Compaction shares the rows among all cores, but keeps a task's share within these numbers: fewer
+# aren't worth a file, and more might not be sorted in memory.
+COMPACTED_ROWS_RANGE = (250_000, 2_000_000)
+
 
 def as_stored_readings(readings: DataFrame, batch_id: Column | int | None = None) -> DataFrame:
     """Readings with what the store adds: their text id, their day and the batch that brought them."""
@@ -129,10 +138,8 @@ def compact_readings(store: Store, days: Sequence[date] | None = None) -> DataFr
     """
     stored = store.readings.read(days)
     before = checkpoint(stored.groupBy("day", "type").agg(F.count("*").alias("rows_before")))
-    kept = stored.groupBy(*READING_KEY, "value", "status").agg(
-        F.min("run_ts").alias("run_ts"), F.min_by("batch_id", "run_ts").alias("batch_id")
-    )
-    store.readings.replace(as_stored_readings(kept, F.col("batch_id")), days, sort_by=["tag", "plant", "ts"])
+    kept = _earliest_copies(stored.drop("u_id"), single_value(before, F.sum("rows_before")) or 0)
+    store.readings.replace(as_stored_readings(kept, F.col("batch_id")), days, rebalance=False)
 
     after = store.readings.read(days).groupBy("day", "type", "run_ts").agg(F.count("*").alias("rows_after"))
     totals = [F.sum(name).alias(name) for name in ("rows_before", "rows_after")]
@@ -151,6 +158,25 @@ def load_configuration(store: Store, folder: str) -> DataFrame:
     return parsed
 
 
+def _earliest_copies(stored: DataFrame, row_count: int) -> DataFrame:
+    """The earliest of each set of copies, in sorted ranges. One shuffle both finds the copies and lays out the files.
+
+    No range can cut a set, so one that is too large for a task is reduced beforehand.
+    """
+    rows, piled = Crowding.measure(stored, [*_FILE_ORDER, "value"]).split(stored)
+    if piled is not None:
+        earliest = F.min("run_ts").alias("run_ts"), F.min_by("batch_id", "run_ts").alias("batch_id")
+        rows = rows.unionByName(piled.groupBy(*_FILE_ORDER, "value").agg(*earliest))
+    least, most = COMPACTED_ROWS_RANGE
+    share = max(least, min(row_count / stored.sparkSession.sparkContext.defaultParallelism, most))
+    # Spark would shuffle again to group by a double, so the value's hash stands in for it.
+    alike = [*_FILE_ORDER, F.hash("value")]
+    ranges = rows.repartitionByRange(math.ceil(row_count / share) or 1, *alike)
+    window = Window.partitionBy(*alike).orderBy("value", F.asc_nulls_last("run_ts"))
+    is_first = (F.row_number().over(window) == 1) | ~F.lag("value").over(window).eqNullSafe(F.col("value"))
+    return ranges.withColumn("is_first", is_first).where("is_first").drop("is_first")
+
+
 def _set_aside(table: Table, rows: DataFrame) -> None:
     """Keep each distinct rejected row once, however often it is offered."""
     table.merge(normalize_missing(rows), lambda stored, incoming: stored.union(incoming).distinct())

@@ -2,9 +2,12 @@
 
 import functools
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +26,34 @@ DEFAULT_SETTINGS = {
     ),
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_lock = threading.Lock()
+
 
 def build_session(app_name: str = "plumeline", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. No result depends on them."""
     return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves open a value, until the last thread that asked for it is done."""
+    key = (spark, name)
+    with _default_lock:
+        if is_open := key in _default_users or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _default_users[key] += 1
+    try:
+        yield
+    finally:
+        if is_open:
+            with _default_lock:
+                _default_users[key] -= 1
+                if not _default_users[key]:
+                    del _default_users[key]
+                    spark.conf.unset(name)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process's own JVM."""
     master = spark.conf.get("spark.master")

@@ -11,7 +11,7 @@ from plumeline.schemas import COUNT, DATE, TEXT, TIME, extend
 from plumeline.session import scratch_folder
 from plumeline.sources.csv_files import LOSSLESS_CSV
 from plumeline.sources.files import Location
-from plumeline.sources.table import PARQUET, FileFormat, Table
+from plumeline.sources.table import DENSE_PARQUET, PARQUET, FileFormat, Table
 
 
 class Store:
@@ -29,7 +29,7 @@ class Store:
         self.root = root = Location(spark, folder)
         self.outbox = Location(spark, outbox) if outbox else root / "outbox"
 
-        self.readings = Table(root, "readings", schemas.STORED_READINGS, ["day"])
+        self.readings = Table(root, "readings", schemas.STORED_READINGS, ["day"], DENSE_PARQUET)
         self.waste = Table(root, "waste", schemas.STORED_WASTE, ["month_end"])
         self.tag_master = Table(root, "tag_master", schemas.TAG_MASTER)
         self.configuration = Table(root, "configuration", schemas.CONFIGURATION)

@@ -11,14 +11,14 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.functions.columns import holds
 from plumeline.operators.rows import no_rows
 from plumeline.operators.skew import without_keys
-from plumeline.session import checkpoint
+from plumeline.session import checkpoint, default_setting
 from plumeline.sources.files import Location, OwnFolder
 
 # Values of a table's partition column, or None for the whole table.
@@ -27,6 +27,10 @@ Partitions = Iterable[object] | None
 # Spark's name for the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task keeps a file open for each of up to this many partitions. Only beyond that does Spark sort its rows.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 64
+
 _READY = "ready.json"
 _COMPLETED = "completed"
 
@@ -40,6 +44,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For a table that is large and rich in text. Each open file buffers one row group, so those are kept small.
+DENSE_PARQUET = FileFormat("parquet", {"compression": "zstd", "parquet.block.size": 32 << 20})
+
 
 class Table:
     """The table ``name`` below ``root``.
@@ -98,9 +105,9 @@ class Table:
         return rows if partitions is None else rows.where(self._in_partitions(_folder_values(partitions)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, repeats included. Each task writes those that it holds, so nothing is shuffled."""
+        """Add rows, repeats included. Each task writes those that it holds, as they come, so nothing is shuffled."""
         self._recover()
-        self._writer(rows).mode("append").save(self.location.path)
+        self._write(rows, self.location, "append")
 
     def begin_batch(self, batch_id: int, partitions: Partitions = None) -> None:
         """Prepare to append the rows marked ``batch_id``, taking out any that an earlier attempt left.
@@ -125,17 +132,18 @@ class Table:
         self._recover()
         self._overwrite(rows, "dynamic")
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None, sort_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = None, rebalance: bool = True) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table; they may be read from it.
 
-        A partition that gets no rows is emptied, and rows of other partitions are an error.
+        A partition that gets no rows is emptied, and rows of other partitions are an error. Rows that
+        already lie in tasks as they should in files need no ``rebalance``, which saves a shuffle.
         """
         names = _folder_values(partitions)
-        self._commit(self._stage(rows, names, sort_by), names)
+        self._commit(self._stage(rows, names, rebalance), names)
 
     def replace_filled(self, rows: DataFrame) -> set[str]:
         """Replace the partitions that ``rows`` fall in, and return the folder values of those left as they were."""
-        staged = self._stage(rows, None, ())
+        staged = self._stage(rows, None, rebalance=True)
         filled = self._partitions_under(staged / "rows")
         self._commit(staged, sorted(filled))
         return self._partitions_under(self.location) - filled
@@ -165,14 +173,13 @@ class Table:
         if touched != []:
             self.replace(self.read(touched).where(~holds(condition)), touched)
 
-    def _stage(self, rows: DataFrame, names: list[str] | None, sort_by: Sequence[str]) -> OwnFolder:
+    def _stage(self, rows: DataFrame, names: list[str] | None, rebalance: bool) -> OwnFolder:
         """Rebalancing gives a small partition one file, and still spreads a large one over many tasks."""
-        rows = rows.hint("rebalance", *self.partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         staged = OwnFolder(self._staging)
         try:
-            self._writer(rows).save((staged / "rows").path)
+            self._write(rows, staged / "rows", "error")
             if names is not None and not self._partitions_under(staged / "rows") <= set(names):
                 raise ValueError(f"rows for {self.location.path} lie outside the partitions {names}")
         except Exception:
@@ -224,11 +231,12 @@ class Table:
             swap(staged / "rows" / folder, self.location / folder)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.location.path)
+        self._write(rows, self.location, "overwrite", partitionOverwriteMode=mode)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, folder: Location, mode: str, **options: str) -> None:
         writer = self._fit(rows).write.format(self.file_format.name).options(**self.file_format.write_options)
-        return writer.partitionBy(self.partition_by)
+        with default_setting(rows.sparkSession, OPEN_FILES_SETTING, str(_OPEN_FILES)):
+            writer.partitionBy(self.partition_by).save(folder.path, mode=mode, **options)
 
     def _load(self, folder: Location, names: list[str] | None = None) -> DataFrame:
         if names is None:
