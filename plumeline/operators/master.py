@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.columns import present
 from plumeline.functions.values import WASTE_SUB_TYPE, finite, nan_to_null
 from plumeline.operators.rows import normalize_missing
-from plumeline.operators.skew import lookup
+from plumeline.operators.skew import broadcast_if_small, lookup
 from plumeline.schemas import TAG
 
 
@@ -36,6 +36,16 @@ def with_threshold(rows: DataFrame, master: DataFrame, how: str = "left") -> Dat
     return lookup(rows, strictest_thresholds(master), TAG, how)
 
 
+def with_registered(rows: DataFrame, master: DataFrame) -> DataFrame:
+    """Add ``registered``: whether the master lists the row's type and tag.
+
+    The rows are joined to the tags that it lacks, which are few enough to broadcast long after its own aren't.
+    """
+    unlisted = rows.select(*TAG).distinct().join(master, list(TAG), "left_anti").withColumn("unlisted", F.lit(True))
+    marked = lookup(rows, broadcast_if_small(unlisted), TAG, "left")
+    return marked.select(*rows.columns, (present(*TAG) & ~present("unlisted")).alias("registered"))
+
+
 def with_plant_labels(rows: DataFrame, plants: DataFrame) -> DataFrame:
     """Add ``plant_abbr`` and ``plant_code``, null for an unknown plant."""
     return rows.join(plants, "plant", "left").select(*rows.columns, "plant_abbr", "plant_code")

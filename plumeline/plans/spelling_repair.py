@@ -19,7 +19,7 @@ def repair_spellings(store: Store) -> DataFrame:
 
     The list is stored, and the days whose reports change are marked, before any table is touched. A repair
     only adds to the winning spellings, so a job that stopped between two tables chooses the same again.
-    Only partitions with a misspelt row are rewritten.
+    Only partitions with a misspelt row are rewritten, each row by the task that reads it.
     """
     tables = {"readings": store.readings, "waste": store.waste, "tag_master": store.tag_master}
     found = checkpoint(find_misspellings({name: table.read() for name, table in tables.items()}, store.plants.read()))
@@ -41,5 +41,5 @@ def repair_spellings(store: Store) -> DataFrame:
     for name in sorted(misspelt_tables):
         table, rows = tables[name], repaired[name]
         touched = table.partitions_of(rows.where("repaired"))
-        table.replace(table.within(rows, touched), touched)
+        table.replace(table.within(rows, touched), touched, rebalance=False)
     return found

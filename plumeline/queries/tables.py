@@ -3,18 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumeline.functions.columns import present
 from plumeline.operators import rows
 from plumeline.operators.log_rows import log_rows
+from plumeline.operators.master import with_registered
 from plumeline.operators.polls import assemble_batch
-from plumeline.operators.skew import lookup
 from plumeline.operators.spellings import Speller
 from plumeline.plans import maintenance, run_log
 from plumeline.plans.exports import export_days, write_snapshots
 from plumeline.plans.spelling_repair import repair_spellings
-from plumeline.schemas import READINGS, RUN_LOG, TAG
+from plumeline.schemas import READINGS, RUN_LOG
 from plumeline.session import scratch_folder
 from plumeline.sources.csv_files import lay_out_config_files
 from plumeline.sources.database import Database
@@ -70,8 +68,7 @@ def store_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     repair_spellings(store)
     both = rows.stack("source", readings=readings.drop("run_ts"), waste=rows.waste_as_readings(waste))
     repaired = Speller(store.replaced_spellings.read()).repair(rows.normalize_missing(both))
-    listed = store.tag_master.read().select(*TAG, F.lit(True).alias("listed")).distinct()
-    return lookup(repaired, listed, TAG, "left").select(*repaired.columns, present("listed").alias("registered"))
+    return with_registered(repaired, store.tag_master.read())
 
 
 def split_by_quality(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -6,9 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from plumeline.operators import skew
+from plumeline.operators.master import with_registered
 from plumeline.plans import maintenance
-from plumeline.schemas import READINGS
-from tests.support import at, data_files, frame, reading, rows_of
+from plumeline.plans.spelling_repair import repair_spellings
+from plumeline.schemas import READINGS, TAG_MASTER
+from tests.support import at, data_files, frame, reading, rows_of, session_settings
+from tests.test_plans import plan_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -49,3 +53,22 @@ def test_compaction_keeps_the_earliest_of_a_pile_of_copies(spark, store, sliced)
     maintenance.load_history(store, frame(spark, rows, READINGS))
     assert rows_of(maintenance.compact_readings(store)) == [(None, "Emission", 51, 2, 2)]
     assert rows_of(store.readings.read(), "value", "run_ts") == [(1.0, at("10:10")), (2.0, at("11:00"))]
+
+
+def test_a_spelling_repair_rewrites_the_readings_without_a_shuffle(spark, store, writes):
+    # The misspelling is made up for the test.
+    rows = [reading("10:00", tag=tag) for tag in ("S.SO2", "S.SO2", "s.so2 ")]
+    maintenance.load_history(store, frame(spark, rows, READINGS))
+    repair_spellings(store)
+    assert [shuffles(write["plan"]) for write in writes] == [0, 0]
+    assert rows_of(store.readings.read(), "tag") == [("S.SO2",)] * 3
+
+
+def test_rows_are_checked_against_a_large_master_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    master = frame(spark, [("Emission", tag, "SO2", 1.0) for tag in ("A", "A", "B", "C", None)], TAG_MASTER)
+    rows = frame(spark, [reading("10:00", tag=tag) for tag in ("A", "X", "X", None)], READINGS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        checked = with_registered(rows, master)
+        assert shuffles(plan_of(checked)) == 0
+        assert rows_of(checked, "tag", "registered") == [(None, False), ("A", True), ("X", False), ("X", False)]
