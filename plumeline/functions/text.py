@@ -9,7 +9,8 @@ from plumeline.functions.columns import ColumnOrName, as_column
 
 def epoch_text(ts: ColumnOrName) -> Column:
     """Epoch seconds with the fewest exact decimals, at least one: ``1705277400.0``, ``1705277400.25``."""
-    return F.regexp_replace(exact_epoch_seconds(ts).cast("string"), "0{1,5}$", "")
+    trimmed = F.rtrim(exact_epoch_seconds(ts).cast("string"), F.lit("0"))
+    return F.concat(trimmed, F.when(trimmed.endswith("."), "0").otherwise(""))
 
 
 def reading_id(ts: ColumnOrName = "ts") -> Column:

@@ -1,14 +1,17 @@
 """The stored register of exceedances, kept up to date with the readings that the ingest adds."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.analytics.alarms import alarm_episodes
 from plumeline.functions.clock import day_of, week_start
-from plumeline.functions.columns import or_zero
+from plumeline.functions.columns import holds, or_zero, present
+from plumeline.operators.master import strictest_thresholds
 from plumeline.operators.rows import days_of, single_value
-from plumeline.operators.skew import broadcast_if_small, lookup, without_keys
-from plumeline.schemas import SERIES
+from plumeline.operators.skew import MAX_BROADCAST_ROWS, lookup, without_keys
+from plumeline.schemas import SERIES, TAG
 from plumeline.session import checkpoint
 from plumeline.sources.store import Store
 
@@ -19,9 +22,10 @@ FIGURES = ("points", "peak_value", "cleared_ts")
 def refresh_alarm_register(store: Store, everything: bool = False) -> DataFrame:
     """Bring the register up to date, and return the episodes that were ``inserted``, ``updated`` or ``deleted``.
 
-    Only the series that gained rows since the last refresh are worked out again, or ``everything``, which
-    is needed after thresholds were edited or readings were changed by other jobs than the ingest. The
-    changes are stored before they are applied and the batch is noted last, so a stop loses none of them.
+    Only the series that gained rows since the last refresh are worked out again, and only as far back as
+    those rows can matter. ``everything`` is needed after thresholds were edited or readings were changed by
+    other jobs than the ingest. The changes are stored before they are applied and the batch is noted last,
+    so a stop loses none of them.
     """
     register, ledger = store.alarm_register, store.deliveries.read()
     done = single_value(store.registered_batches.read(), F.max("batch_id"))
@@ -29,13 +33,17 @@ def refresh_alarm_register(store: Store, everything: bool = False) -> DataFrame:
     if done == latest and not everything:
         return store.alarm_changes.read([])
 
-    readings, old = store.readings.read_existing(), register.read()
-    if done is not None and not everything:
+    readings, master, old = store.readings.read_existing(), store.tag_master.read_existing(), register.read()
+    thresholds, is_partial = strictest_thresholds(master), done is not None and not everything
+    if store.registered_thresholds.exists():
+        store.registered_thresholds.replace(store.registered_thresholds.read().intersect(thresholds))
+    if is_partial:
         is_new = F.col("batch_id") > done
         gained = store.readings.read(days_of(ledger.where(is_new))).where(is_new)
-        series = broadcast_if_small(gained.select(*SERIES).distinct())
-        readings, old = (lookup(rows, series, SERIES, "left_semi") for rows in (readings, old))
-    new = alarm_episodes(readings, store.tag_master.read_existing())
+        restarts = _restarts(gained, old, store.registered_thresholds.read())
+        old = _since(old, "start_ts", restarts)
+        readings = _readings_since(readings, checkpoint(lookup(restarts, thresholds, TAG, "left_semi")))
+    new = alarm_episodes(readings, master)
     changes = checkpoint(_differences(old, new).withColumn("batch_id", F.lit(latest).cast("long")))
 
     def applied(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -44,10 +52,51 @@ def refresh_alarm_register(store: Store, everything: bool = False) -> DataFrame:
 
     store.alarm_changes.merge(changes, lambda stored, found: stored.union(found).distinct())
     register.merge(changes, applied)
+    if not is_partial:
+        store.registered_thresholds.replace(thresholds)
     store.registered_batches.append(store.spark.range(latest, latest + 1, numPartitions=1).toDF("batch_id"))
     return changes.select(store.alarm_changes.schema.names)
 
 
+def _restarts(gained: DataFrame, register: DataFrame, unedited: DataFrame) -> DataFrame:
+    """For each series that gained rows, the ``restart_ts`` before which none of its episodes can change.
+
+    That is its earliest new time, or the start of the episode that wasn't cleared before it. It is null, for
+    the whole history, unless the series' threshold is among those ``unedited`` since the last full refresh.
+    """
+    firsts = gained.groupBy(*SERIES).agg(F.min("ts").alias("ts"))
+    reopened = lookup(register, firsts, SERIES).where(~holds(F.col("cleared_ts") < F.col("ts")))
+    earliest = firsts.union(reopened.select(*SERIES, "start_ts")).groupBy(*SERIES).agg(F.min("ts").alias("ts"))
+    restart_ts = F.when(present("threshold"), F.col("ts")).alias("restart_ts")
+    return checkpoint(lookup(earliest, unedited, TAG, "left").select(*SERIES, restart_ts))
+
+
+def _since(rows: DataFrame, time: str, restarts: DataFrame) -> DataFrame:
+    return lookup(rows, restarts, SERIES).where(~holds(F.col(time) < F.col("restart_ts"))).select(rows.columns)
+
+
+def _readings_since(readings: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The stored readings from their series' restart on. Days before every restart aren't opened.
+
+    If the series are too many to broadcast, those that reach back furthest still are. Only the days that
+    the others need too are then shuffled, and not the whole history.
+    """
+    day = day_of("restart_ts")
+    per_day = restarts.groupBy(day.alias("day")).agg(F.count("*").alias("series")).orderBy("day").collect()
+    if not per_day:
+        return readings.limit(0)
+    if per_day[0].day is not None:
+        readings = readings.where(F.col("day") >= per_day[0].day)
+    totals = accumulate(row.series for row in per_day)
+    beyond = [row.day for row, total in zip(per_day, totals) if total > MAX_BROADCAST_ROWS]
+    if not beyond:
+        return _since(readings, "ts", F.broadcast(restarts))
+    if beyond[0] is None:
+        return _since(readings, "ts", restarts)
+    is_recent, early = F.col("day") >= beyond[0], F.broadcast(restarts.where(~holds(day >= beyond[0])))
+    return _since(readings.where(~is_recent), "ts", early).union(_since(readings.where(is_recent), "ts", restarts))
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """A deleted episode shows its old figures, and any other its new ones."""
     before, after = F.col("before"), F.col("after")

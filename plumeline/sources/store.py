@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from plumeline import schemas
 from plumeline.operators.rows import no_rows
-from plumeline.schemas import COUNT, DATE, TEXT, TIME, extend
+from plumeline.schemas import COUNT, DATE, NUMBER, TEXT, TIME, extend
 from plumeline.session import scratch_folder
 from plumeline.sources.csv_files import LOSSLESS_CSV
 from plumeline.sources.files import Location
@@ -48,6 +48,8 @@ class Store:
         self.alarm_register = Table(root, "alarm_register", extend(schemas.ALARM_REGISTER, week=DATE), ["week"])
         self.alarm_changes = Table(root, "alarm_changes", extend(schemas.ALARM_CHANGES, batch_id=COUNT), ["batch_id"])
         self.registered_batches = Table(root, "registered_batches", schemas.columns(batch_id=COUNT))
+        threshold_schema = schemas.columns(type=TEXT, tag=TEXT, threshold=NUMBER)
+        self.registered_thresholds = Table(root, "registered_thresholds", threshold_schema)
 
         self.latest_values = Table(root, "latest_values", schemas.LATEST_VALUES)
         self.alarm_events = Table(root, "alarm_events", extend(schemas.ALARM_EVENTS, batch_id=COUNT), ["batch_id"])

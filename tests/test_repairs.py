@@ -125,3 +125,42 @@ def test_spellings_are_repaired_once_despite_a_stop_between_tables(spark, store,
     assert set(rows_of(store.stale_days.read())) == {(SUNDAY,), (MONDAY,)}
     files = data_files(store.readings)
     assert repair_spellings(store).isEmpty() and saturday < files == data_files(store.readings)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_a_refresh_goes_back_only_to_the_episode_that_new_rows_reach(
+    spark, store, landing, monkeypatch, broadcast_rows
+):
+    values = {"08:00": 60, "08:10": 1, "2024-01-16 09:00": 70, "2024-01-16 09:10": 1}
+    stored = [reading(ts, value, tag=tag) for ts, value in values.items() for tag in ("S.SO2", "T.SO2")]
+    load_history(store, frame(spark, stored, READINGS), master=frame(spark, MASTER, TAG_MASTER))
+    refresh_alarm_register(store)
+    gained = {"S.SO2": "2024-01-16 09:10:00", "T.SO2": "2024-01-17 09:00:00"}
+    landed = [(at("2024-01-17 12:00"), ts, "North", "Emission", tag, 90.0, "Good") for tag, ts in gained.items()]
+    landing.deliver("landed", frame(spark, landed, LANDED))
+    run_ingest(landing, store, IngestOptions(apply_settings=False))
+
+    recomputed, episodes = [], alarm_register.alarm_episodes
+
+    def noting(readings, master):
+        recomputed.extend(rows_of(readings, "tag", "value"))
+        return episodes(readings, master)
+
+    monkeypatch.setattr(alarm_register, "alarm_episodes", noting)
+    monkeypatch.setattr(alarm_register, "MAX_BROADCAST_ROWS", broadcast_rows)
+    assert rows_of(refresh_alarm_register(store), "tag", "start_ts", "change", "points", "cleared_ts") == [
+        ("S.SO2", at("2024-01-16 09:00"), "updated", 2, None),
+        ("T.SO2", at("2024-01-17 09:00"), "inserted", 1, None),
+    ]
+    assert recomputed == [("S.SO2", 1.0), ("S.SO2", 70.0), ("S.SO2", 90.0), ("T.SO2", 90.0)]
+
+
+def test_a_series_that_gains_rows_under_an_edited_threshold_is_refreshed_whole(spark, store, landing):
+    stored = [reading("08:00", 60), reading("08:10", 1)]
+    load_history(store, frame(spark, stored, READINGS), master=frame(spark, MASTER, TAG_MASTER))
+    refresh_alarm_register(store)
+    store.tag_master.overwrite(frame(spark, [("Emission", "S.SO2", "SO2", 65.0)], TAG_MASTER))
+    landing.deliver("landed", landed_rows(spark, ("2024-01-15 11:00:00", 70.0)))
+    run_ingest(landing, store, IngestOptions(apply_settings=False))
+    changes = rows_of(refresh_alarm_register(store), "start_ts", "change")
+    assert changes == [(at("08:00"), "deleted"), (at("11:00"), "inserted")]
