@@ -1,6 +1,7 @@
 """Jobs that write the stored readings sort and shuffle them no more than they must."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,9 @@ from plumeline.operators import skew
 from plumeline.operators.master import with_registered
 from plumeline.plans import maintenance
 from plumeline.plans.spelling_repair import repair_spellings
+from plumeline.queries.catalog import named_queries
 from plumeline.schemas import READINGS, TAG_MASTER
-from tests.support import at, data_files, frame, reading, rows_of, session_settings
+from tests.support import at, data_files, frame, reading, rows_of, session_settings, write_inputs
 from tests.test_plans import plan_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -72,3 +74,19 @@ def test_rows_are_checked_against_a_large_master_without_a_shuffle(spark, monkey
         checked = with_registered(rows, master)
         assert shuffles(plan_of(checked)) == 0
         assert rows_of(checked, "tag", "registered") == [(None, False), ("A", True), ("X", False), ("X", False)]
+
+
+STORING_JOBS = [
+    "ingest_polls",
+]
+
+
+@pytest.mark.parametrize("name", STORING_JOBS)
+def test_a_job_stores_readings_densely_and_without_sorting_them(spark, tmp_path, writes, name):
+    landed = [(at("2024-01-31 10:10"), "2024-01-31 10:00:00", "North", "Emission", "S.SO2", 1.0, "Good")]
+    readings = [reading("10:00"), reading("10:00", type="Water"), reading("2024-01-14 10:00")]
+    named_queries()[name](spark, write_inputs(tmp_path / "inputs", readings=readings, landed=landed))
+    assert len(writes) > 1 and not any(write["sorted"] for write in writes)
+    files = Path(writes[0]["path"].removeprefix("file:")).rglob("part-*")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert spark.conf.get(OPEN_FILES, None) is None
