@@ -79,6 +79,7 @@ def test_rows_are_checked_against_a_large_master_without_a_shuffle(spark, monkey
 STORING_JOBS = [
     "ingest_polls",
     "ingest_single_table",
+    "append_rows",
 ]
 
 
