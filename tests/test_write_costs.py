@@ -80,6 +80,7 @@ STORING_JOBS = [
     "ingest_polls",
     "ingest_single_table",
     "append_rows",
+    "delete_emission_day",
 ]
 
 
