@@ -81,6 +81,7 @@ STORING_JOBS = [
     "ingest_single_table",
     "append_rows",
     "delete_emission_day",
+    "ingest_then_report",
 ]
 
 
