@@ -82,6 +82,7 @@ STORING_JOBS = [
     "append_rows",
     "delete_emission_day",
     "ingest_then_report",
+    "stream_ingest",
 ]
 
 
