@@ -83,6 +83,7 @@ STORING_JOBS = [
     "delete_emission_day",
     "ingest_then_report",
     "stream_ingest",
+    "reload_emission_day",
 ]
 
 
