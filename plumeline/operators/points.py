@@ -26,9 +26,11 @@ def series_rows(readings: DataFrame) -> DataFrame:
     return keyed.select(*SERIES, "ts", "run_ts", "status", finite("value").alias("value"))
 
 
-def settle(rows: DataFrame, keys: Sequence[str] = SERIES, spread_by: Sequence[str] = SERIES) -> Timeline:
-    """Reduce rows shaped like :func:`series_rows` to points."""
-    return Timeline.of(rows, keys, ["ts"], spread_by).keep_greatest(*PRECEDENCE)
+def settle(
+    rows: DataFrame, keys: Sequence[str] = SERIES, spread_by: Sequence[str] = SERIES, order: Sequence[str] = ("ts",)
+) -> Timeline:
+    """Reduce rows shaped like :func:`series_rows` to points, one for each value of ``keys`` and ``order``."""
+    return Timeline.of(rows, keys, order, spread_by).keep_greatest(*PRECEDENCE)
 
 
 def points(readings: DataFrame, master: DataFrame | None = None) -> Timeline:

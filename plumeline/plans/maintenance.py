@@ -98,15 +98,17 @@ def upsert_readings(store: Store, readings: DataFrame) -> None:
 
     def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         set_aside_keyless(stored)
-        versions = stored.where(keyed).unionByName(incoming).select(*READINGS.names, "batch_id")
-        return as_stored_readings(settle(versions).rows, F.col("batch_id"))
+        versions = stored.where(keyed).unionByName(incoming).select(*READINGS.names, "batch_id", "day")
+        # Laid out by day and time, so that one shuffle both finds the versions and forms the files.
+        latest = settle(versions, keys=["day"], spread_by=["day"], order=["ts", *SERIES])
+        return as_stored_readings(latest.rows, F.col("batch_id"))
 
     incoming = as_stored_readings(readings.where(keyed))
     days = days_of(incoming)
     set_aside_keyless(readings)
     if days:
         mark_stale(store, days)
-        store.readings.replace(latest_versions(store.readings.read(days), incoming), days)
+        store.readings.replace(latest_versions(store.readings.read(days), incoming), days, rebalance=False)
 
 
 def replace_waste_months(store: Store, polled: DataFrame, batch_id: int | None = None) -> None:

@@ -1,6 +1,7 @@
 """Jobs that write the stored readings sort and shuffle them no more than they must."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -76,6 +77,14 @@ def test_rows_are_checked_against_a_large_master_without_a_shuffle(spark, monkey
         assert rows_of(checked, "tag", "registered") == [(None, False), ("A", True), ("X", False), ("X", False)]
 
 
+def test_an_upsert_shuffles_once_and_gives_a_small_day_one_file(spark, store, writes):
+    rows = [reading(f"2024-01-{day} 10:00", tag=tag) for day in (14, 15) for tag in "ABCDEFA"]
+    maintenance.upsert_readings(store, frame(spark, rows, READINGS))
+    assert [shuffles(write["plan"]) for write in writes] == [1]
+    assert store.readings.read().count() == 12
+    assert list(Counter(Path(file).parent for file in data_files(store.readings)).values()) == [1, 1]
+
+
 STORING_JOBS = [
     "ingest_polls",
     "ingest_single_table",
