@@ -23,6 +23,20 @@ SLICE = "_slice"
 _NUMBER = "_number"
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A window function ``over`` each of ``values`` that leaves out the current row.
+
+    For crowded keys it runs twice, inside each slice and over the slices as ``summarize``
+    reduces them, and ``combine`` makes one answer of the two.
+    """
+
+    values: dict[str, ColumnOrName]
+    summarize: Callable[[str], Column]
+    over: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
@@ -118,39 +132,35 @@ class Timeline:
 
     def look_back(self, **values: ColumnOrName) -> "Timeline":
         """Add each value as of the nearest earlier row on which it is not null."""
-        return self._scan(
+        scan = _Scan(
             values,
             summarize=lambda name: F.max_by(name, self._position_if_present(name)),
-            scan=lambda name, window: F.expr(f"lag(`{name}`) IGNORE NULLS").over(window),
+            over=lambda name, window: F.expr(f"lag(`{name}`) IGNORE NULLS").over(window),
             combine=F.coalesce,
         )
+        return self._scan(scan)
 
     def look_ahead(self, **values: ColumnOrName) -> "Timeline":
         """Add each value as of the nearest later row on which it is not null."""
-        return self._scan(
-            values,
-            summarize=lambda name: F.min_by(name, self._position_if_present(name)),
-            scan=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
-            combine=F.coalesce,
-        )
+        return self._scan(self._look_ahead(values))
 
     def sum_before(self, **values: ColumnOrName) -> "Timeline":
         """Add each value's sum over all earlier rows, 0 on the first."""
-        return self._scan(
+        scan = _Scan(
             values,
             summarize=F.sum,
-            scan=lambda name, window: or_zero(F.sum(name).over(_earlier(window))),
+            over=lambda name, window: or_zero(F.sum(name).over(_earlier(window))),
             combine=lambda inside, outside: inside + outside,
         )
+        return self._scan(scan)
 
     def max_before(self, **values: ColumnOrName) -> "Timeline":
         """Add each value's maximum over all earlier rows, null on the first."""
-        return self._scan(
-            values,
-            summarize=F.max,
-            scan=lambda name, window: F.max(name).over(_earlier(window)),
-            combine=F.greatest,
-        )
+        return self._scan(_max_before(values))
+
+    def max_before_and_next(self, before: dict[str, ColumnOrName], ahead: dict[str, ColumnOrName]) -> "Timeline":
+        """:meth:`max_before` and :meth:`look_ahead` in one pass over the rows."""
+        return self._scan(_max_before(before), self._look_ahead(ahead))
 
     def mark_runs(self, state: ColumnOrName, name: str) -> "Timeline":
         """Label each unbroken run of equal, non-null ``state`` with the position of its first row."""
@@ -188,30 +198,30 @@ class Timeline:
 
         return self.map(lambda rows: trail_within(rows, self._within_key()), trail_across)
 
-    def _scan(
-        self,
-        values: dict[str, ColumnOrName],
-        summarize: Callable[[str], Column],
-        scan: Callable[[str, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "Timeline":
-        """Evaluate ``scan``, a window function that leaves out the current row, for each value.
+    def _look_ahead(self, values: dict[str, ColumnOrName]) -> _Scan:
+        return _Scan(
+            values,
+            summarize=lambda name: F.min_by(name, self._position_if_present(name)),
+            over=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+            combine=F.coalesce,
+        )
 
-        For crowded keys it runs twice, inside each slice and over the slices as ``summarize``
-        reduces them, and ``combine`` makes one answer of the two.
-        """
+    def _scan(self, *scans: _Scan) -> "Timeline":
+        """Evaluate ``scans`` in one window."""
+        named = [(name, scan) for scan in scans for name in scan.values]
 
         def over_keys(rows: DataFrame) -> DataFrame:
-            return rows.withColumns({name: scan(name, self._within_key()) for name in values})
+            return rows.withColumns({name: scan.over(name, self._within_key()) for name, scan in named})
 
         def over_slices(rows: DataFrame) -> DataFrame:
-            summaries = rows.groupBy(SLICE).agg(*(summarize(name).alias(name) for name in values))
-            beyond = F.struct(*(scan(name, self._across_slices()).alias(name) for name in values))
+            summaries = rows.groupBy(SLICE).agg(*(scan.summarize(name).alias(name) for name, scan in named))
+            beyond = F.struct(*(scan.over(name, self._across_slices()).alias(name) for name, scan in named))
             joined = rows.join(summaries.select(SLICE, beyond.alias("_outside")), SLICE, "left")
-            results = {name: combine(scan(name, self._within_slice()), F.col("_outside")[name]) for name in values}
+            inside, outside = self._within_slice(), F.col("_outside")
+            results = {name: scan.combine(scan.over(name, inside), outside[name]) for name, scan in named}
             return joined.withColumns(results).drop("_outside")
 
-        inputs = {name: as_column(value) for name, value in values.items()}
+        inputs = {name: as_column(scan.values[name]) for name, scan in named}
         return self.with_columns(**inputs).map(over_keys, over_slices)
 
     def _position_if_present(self, name: str) -> Column:
@@ -229,6 +239,15 @@ class Timeline:
         return Window.partitionBy(*(f"{SLICE}.{key}" for key in self.keys)).orderBy(f"{SLICE}.{_NUMBER}")
 
 
+def _max_before(values: dict[str, ColumnOrName]) -> _Scan:
+    return _Scan(
+        values,
+        summarize=F.max,
+        over=lambda name, window: F.max(name).over(_earlier(window)),
+        combine=F.greatest,
+    )
+
+
 def _shuffle_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each slice together, in a stated number of partitions so that Spark won't merge them again.
 

@@ -1,9 +1,12 @@
 """An event whenever a sensor goes into or out of alarm."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumeline.functions.clock import time_literal
 from plumeline.functions.columns import holds, present
 from plumeline.functions.values import in_alarm, is_good
 from plumeline.operators.master import strictest_thresholds
@@ -30,25 +33,33 @@ def start_alarm_events(readings: DataFrame, store: Store, drain: bool = False) -
 
 
 def advance_alarms(before: DataFrame, readings: DataFrame, master: DataFrame) -> DataFrame:
-    """The rows of a batch that are an ``event``, and each sensor's latest row, which is its state.
+    """The rows of a batch that are an ``event``, and for each sensor a latest row with its ``ts`` and ``alarmed``.
 
     Good rows are taken as they arrive. An event can't be taken back, so a row that isn't newer than
-    all before it is skipped. The state joins in as a first row without a run.
+    all before it is skipped. The state joins in as a first row without a run. The row taken last is thus
+    the first to arrive with the newest time so far, and one running maximum finds it.
     """
     carried = before.where("is_latest").select(*SERIES, "ts", "alarmed")
-    rows = series_rows(readings).where(is_good()).drop("status").unionByName(carried, allowMissingColumns=True)
-    alarmed = F.col("alarmed")
-    changes_state = present("run_ts") & (alarmed != holds(F.col("was_alarmed")))
+    good = series_rows(readings).where(is_good()).select(*SERIES, "run_ts", "ts", (-F.col("value")).alias("negated"))
+    rows = good.unionByName(carried, allowMissingColumns=True)
+    line = Timeline.of(rows, SERIES, ["run_ts", "ts", "negated"], spread_by=TAG)
+    if line.piled:
+        line = line.keep_greatest("alarmed")
+
+    value, last = (-F.col("negated")).alias("value"), F.col("last")
+    earliness = time_literal(datetime.max) - F.coalesce("run_ts", time_literal(datetime.min))
+    candidate = F.struct("ts", earliness.alias("earliness"), "alarmed", value)
+    is_taken = ~holds(F.col("ts") <= last["ts"])
+    was_alarmed = F.coalesce(last["alarmed"], in_alarm(last["value"]))
+    alarmed = F.when(is_taken, F.coalesce("alarmed", in_alarm(value))).otherwise(was_alarmed)
+    changes_state = present("run_ts") & (alarmed != was_alarmed)
     return (
-        Timeline.of(rows, SERIES, ["run_ts", "ts"], spread_by=TAG)
-        .keep_greatest("value")
+        line.max_before_and_next({"last": candidate}, {"next_ts": "ts"})
         .lookup(strictest_thresholds(master), "inner")
-        .max_before(newest_ts="ts")
-        .where(~holds(F.col("ts") <= F.col("newest_ts")))
-        .with_columns(alarmed=F.coalesce(alarmed, in_alarm()))
-        .look_back(was_alarmed=alarmed)
-        .look_ahead(next_ts="ts")
         .with_columns(
+            ts=F.greatest("ts", last["ts"]),
+            value=value,
+            alarmed=alarmed,
             event=F.when(changes_state, F.when(alarmed, "raised").otherwise("cleared")),
             is_latest=F.col("next_ts").isNull(),
         )
