@@ -1,6 +1,6 @@
 """Live alarms that follow the master's edits: each sensor's current reading against the threshold in force."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,13 +38,15 @@ def start_live_alarms(readings: DataFrame, edits: DataFrame, store: Store, drain
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         edited = checkpoint(_as_settings(batch.where(F.col("source") == "edit")))
         before = settings.before(batch_id)
-        steps = checkpoint(_steps(sensors.before(batch_id), before, batch.where(F.col("source") == "reading"), edited))
+        steps = _steps(sensors.before(batch_id), before, batch.where(F.col("source") == "reading"), edited)
+        outcomes = checkpoint(_outcomes(steps))
 
         def store_events() -> None:
-            store.live_alarm_events.overwrite_partitions(_events(steps).withColumn("batch_id", F.lit(batch_id)))
+            store.live_alarm_events.overwrite_partitions(_events(outcomes).withColumn("batch_id", F.lit(batch_id)))
 
         def store_sensors() -> None:
-            current = sensors.save(batch_id, _greatest(steps, SERIES)).select(*SERIES, "reading.*", "setting.threshold")
+            after = sensors.save(batch_id, _greatest(outcomes.where("is_latest"), SERIES))
+            current = after.select(*SERIES, "reading.*", "setting.threshold")
             store.live_alarms.overwrite(current.withColumn("alarm", alarm_label()))
 
         def store_settings() -> None:
@@ -67,32 +69,44 @@ def _greatest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _steps(sensors: DataFrame, settings: DataFrame, readings: DataFrame, edits: DataFrame) -> DataFrame:
-    """The greatest ``reading`` and ``setting`` that each run brings a series. Its state is a step without a run."""
-    known = sensors.select(*SERIES, "reading").unionByName(
-        readings.select(*SERIES, "run_ts", F.struct("ts", *PRECEDENCE).alias("reading")), allowMissingColumns=True
-    )
+    """Every ``reading`` and ``setting`` that a run brings a series. Its state comes as steps without a run."""
+    carried = sensors.select(*SERIES, F.col("reading").withField("is_new", F.lit(False)).alias("reading"))
+    reading = F.struct("ts", *PRECEDENCE, F.lit(True).alias("is_new")).alias("reading")
+    known = carried.unionByName(readings.select(*SERIES, "run_ts", reading), allowMissingColumns=True)
     in_force = settings.unionByName(edits.withColumn("run_ts", F.col("setting.run_ts")), allowMissingColumns=True)
-    per_series = lookup(_greatest(in_force, (*TAG, "run_ts")), known.select(*SERIES).distinct(), TAG)
-    return _greatest(known.unionByName(per_series, allowMissingColumns=True), (*SERIES, "run_ts"))
-
-
-def _events(steps: DataFrame) -> DataFrame:
-    def alarmed(reading: Column, setting: Column) -> Column:
-        return in_alarm(reading["value"], setting["threshold"])
-
-    reading, setting = F.greatest("reading", "last_reading"), F.greatest("setting", "last_setting")
+    per_series = checkpoint(lookup(_greatest(in_force, (*TAG, "run_ts")), known.select(*SERIES).distinct(), TAG))
+    return known.unionByName(per_series, allowMissingColumns=True)
+
+
+def _outcomes(steps: DataFrame) -> DataFrame:
+    """The ``reading`` and ``setting`` in force after each run that is an ``event`` or a series' latest."""
+    line = Timeline.of(steps, SERIES, ["run_ts"])
+    if line.piled:
+        line = Timeline.of(checkpoint(_greatest(steps, (*SERIES, "run_ts"))), SERIES, ["run_ts"])
+    alarmed, is_latest = F.col("alarmed"), F.col("next_run").isNull()
+    # The state's two steps tie in the order, and only the one that has seen both counts.
+    is_whole = present("run_ts") | present("reading", "setting")
+    brought_reading = F.col("reading.is_new") & (F.col("reading.run_ts") == F.col("run_ts"))
+    changes_state = present("run_ts") & (alarmed != holds(F.col("was_alarmed")))
     return (
-        Timeline.of(steps, SERIES, ["run_ts"])
-        .max_before(last_reading="reading", last_setting="setting")
-        .rows.where(present("run_ts"))
-        .where(alarmed(reading, setting) != alarmed(F.col("last_reading"), F.col("last_setting")))
+        line.max_before_and_next({"last_reading": "reading", "last_setting": "setting"}, {"next_run": "run_ts"})
+        .where(~holds(F.col("run_ts") == F.col("next_run")))
+        .with_columns(reading=F.greatest("reading", "last_reading"), setting=F.greatest("setting", "last_setting"))
+        .with_columns(alarmed=in_alarm("reading.value", "setting.threshold"))
+        .look_back(was_alarmed=F.when(is_whole, alarmed))
+        .rows.where(changes_state | is_latest)
         .select(
             *SERIES,
             "run_ts",
-            F.when(alarmed(reading, setting), "raised").otherwise("cleared").alias("event"),
-            F.when(holds(F.col("reading") == reading), "reading").otherwise("threshold").alias("cause"),
-            reading["ts"].alias("ts"),
-            reading["value"].alias("value"),
-            setting["threshold"].alias("threshold"),
+            F.when(changes_state, F.when(alarmed, "raised").otherwise("cleared")).alias("event"),
+            F.when(brought_reading, "reading").otherwise("threshold").alias("cause"),
+            F.col("reading").dropFields("is_new").alias("reading"),
+            "setting",
+            is_latest.alias("is_latest"),
         )
     )
+
+
+def _events(outcomes: DataFrame) -> DataFrame:
+    figures = ("reading.ts", "reading.value", "setting.threshold")
+    return outcomes.where(present("event")).select(*SERIES, "run_ts", "event", "cause", *figures)
