@@ -8,6 +8,7 @@ doubling a row. The ledger accounts for every landed row as stored, set aside or
 
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import day_of, midnight, time_literal
 from plumeline.functions.columns import any_of, holds, present
 from plumeline.functions.values import is_waste
+from plumeline.operators import skew
 from plumeline.operators.deliveries import PART, describe_parts, mark_repeats, plant_outcomes
 from plumeline.operators.polls import Batch, assemble_batch, with_parsed_time
 from plumeline.operators.rows import no_rows, single_value, union_readings_waste
@@ -85,7 +87,8 @@ def run_ingest(
             batch = assemble_batch(arrivals.rows)
             if options.store_once:
                 nearby = store.readings.read(days).where(arrivals.extent())
-                batch = replace(batch, readings=checkpoint(_unseen_readings(batch.readings, nearby)))
+                unseen = _unseen_readings(batch.readings, nearby, arrivals.sparse_days)
+                batch = replace(batch, readings=checkpoint(unseen))
         if options.single_table:
             storing = {"store_rows": lambda: _store_together(store, batch, batch_id, months)}
         else:
@@ -132,6 +135,7 @@ class _Arrivals:
         summary = (
             parts.groupBy("repeated", "day")
             .agg(
+                F.sum("row_count").alias("row_count"),
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
                 F.max("run_ts").alias("last_run"),
@@ -164,6 +168,13 @@ class _Arrivals:
     def months(self) -> list[date]:
         return sorted({month for found in self.days for month in found.months})
 
+    @property
+    def sparse_days(self) -> list[date]:
+        """The days with the fewest rows, as many of them as can be broadcast together."""
+        by_size = sorted((found.row_count, found.day) for found in self.days if found.day)
+        totals = accumulate(row_count for row_count, _ in by_size)
+        return [day for (_, day), total in zip(by_size, totals, strict=True) if total <= skew.MAX_BROADCAST_ROWS]
+
     def extent(self) -> Column:
         """Where stored readings could share a key with these, in terms that Parquet checks against file statistics."""
         return any_of(
@@ -176,13 +187,23 @@ class _Arrivals:
         )
 
 
-def _unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first row for each key that ``stored`` lacks. The batch's hashes narrow that before any shuffle."""
-    first = readings.groupBy(*READING_KEY).agg(F.min(F.struct("run_ts", "status", "value")).alias("first"))
-    key_hash = F.xxhash64(*READING_KEY).alias("key_hash")
-    hashes = broadcast_if_small(readings.select(key_hash))
-    candidates = stored.select(*READING_KEY, key_hash).join(hashes, "key_hash", "left_semi").distinct()
-    return without_keys(first.select(*READING_KEY, "first.*"), candidates, READING_KEY)
+def _unseen_readings(readings: DataFrame, stored: DataFrame, sparse_days: list[date]) -> DataFrame:
+    """The first row for each key that ``stored`` lacks, found in one shuffle.
+
+    A few late rows can span whole stored days. On such ``sparse_days``, their hashes narrow ``stored`` beforehand.
+    """
+    key_hash, is_sparse = F.xxhash64(*READING_KEY).alias("key_hash"), F.col("day").isin(sparse_days)
+    hashes = F.broadcast(readings.withColumn("day", day_of("ts")).where(is_sparse).select(key_hash))
+    narrowed = stored.where(is_sparse).select(*READING_KEY, key_hash).join(hashes, "key_hash", "left_semi")
+    known = narrowed.select(*READING_KEY).union(stored.where(~is_sparse).select(*READING_KEY))
+    return (
+        readings.select(*READING_KEY, F.struct("run_ts", "status", "value").alias("sent"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*READING_KEY)
+        .agg(F.min("sent").alias("first"), F.bool_and(present("sent")).alias("is_unseen"))
+        .where("is_unseen")
+        .select(*READING_KEY, "first.*")
+    )
 
 
 def _store_together(store: Store, batch: Batch, batch_id: int, months: list[date]) -> None:
